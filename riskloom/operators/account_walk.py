@@ -64,7 +64,8 @@ def walk_in_pieces(
     """Walk accounts of any size, with about ``piece_rows`` rows in a task.
 
     Everything that reaches back without limit becomes a running total over a ledger. Besides the rows,
-    the ledger has an entry where a value is first used and one where a row leaves a time window.
+    the ledger has an entry where a value is first used and one where a row leaves a time window. Those
+    entries have only the order columns, so scans must take their values from other columns.
     """
     staged = stage(rows)
     # At equal times departures come first, and a first use comes just before its own row.

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.concurrency import together
 from riskloom.models.bundle import Model
 from riskloom.models.training_set import TrainingSet
 from riskloom.models.trees import with_mean_leaf
@@ -17,6 +20,7 @@ N_TREES = 200
 MAX_DEPTH = 20
 MIN_LEAF_ROWS = 20
 SEED = 42
+GROVE_TREES = 50
 
 
 def fit(
@@ -26,21 +30,36 @@ def fit(
     min_leaf_rows: int = MIN_LEAF_ROWS,
     seed: int = SEED,
 ) -> Model:
-    """Grow the trees on bootstrap samples of all train rows, trying six inputs at each split."""
+    """Grow the trees on bootstrap samples of all train rows, trying six inputs at each split.
+
+    MLlib leaves the executors idle while it chooses a level's splits. Trees are independent, so the
+    forest is grown as several groves side by side, which fill each other's gaps.
+    """
     spark = data.features.sparkSession
     # MLlib checkpoints each row's place in the trees, which spares walking them from the root at every level.
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    estimator = RandomForestClassifier(
-        weightCol="weight",
-        numTrees=n_trees,
-        maxDepth=max_depth,
-        minInstancesPerNode=min_leaf_rows,
-        featureSubsetStrategy="sqrt",
-        seed=seed,
-        cacheNodeIds=True,
-    )
-    return Model("random_forest", data.fills, trees=tree_table(spark, estimator.fit(data.for_mllib())))
+    rows = data.for_mllib().persist()
+
+    def grow_grove(first_tree: int) -> DataFrame:
+        estimator = RandomForestClassifier(
+            weightCol="weight",
+            numTrees=min(GROVE_TREES, n_trees - first_tree),
+            maxDepth=max_depth,
+            minInstancesPerNode=min_leaf_rows,
+            featureSubsetStrategy="sqrt",
+            # MLlib adds the partition number to the seed, so those of the groves must lie far apart.
+            seed=seed + (first_tree << 32),
+            cacheNodeIds=True,
+        )
+        return tree_table(spark, estimator.fit(rows)).withColumn("tree_id", F.col("tree_id") + first_tree)
+
+    try:
+        rows.count()
+        groves = together(spark, *(partial(grow_grove, first) for first in range(0, n_trees, GROVE_TREES)))
+    finally:
+        rows.unpersist()
+    return Model("random_forest", data.fills, trees=stage(reduce(DataFrame.union, groves)))
 
 
 def tree_table(spark: SparkSession, fitted: RandomForestClassificationModel) -> DataFrame:
@@ -55,7 +74,7 @@ def tree_table(spark: SparkSession, fitted: RandomForestClassificationModel) ->
         nodeData.rightChild as right_child,
         coalesce(try_divide(nodeData.impurityStats[1], nodeData.impurityStats[0] + nodeData.impurityStats[1]), 0)
             as leaf_value)"""
-    return stage(
+    return (
         spark.read.parquet(files.join(folder, "data"))
         .groupBy(F.col("treeID").cast("bigint").alias("tree_id"))
         .agg(F.expr(f"sort_array(collect_list({node})) as nodes"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from riskloom.models.bundle import TREE_COLUMNS, Model
 from riskloom.models.training_set import TrainingSet
 from riskloom.models.trees import with_mean_leaf
+from riskloom.models.vectors import as_matrix
 from riskloom.operators import quantiles
 from riskloom.operators.matrix import input_vector
 from riskloom.schemas import ddl
@@ -35,15 +36,14 @@ def fit(data: TrainingSet, n_trees: int = N_TREES, seed: int = SEED) -> Model:
     """Grow the trees without labels, then shift scores so that the train fraud rate lies above 0."""
 
     def grow(key: tuple, sample: pa.Table) -> pa.Table:
-        vectors = sample.sort_by("_draw")["inputs"].combine_chunks()
-        points = vectors.flatten().to_numpy().reshape(len(vectors), -1)
-        return _grow_tree(key[0].as_py(), points, np.random.default_rng([seed, key[0].as_py()]))
+        tree_id = key[0].as_py()
+        return _grow_tree(tree_id, as_matrix(sample.sort_by("_draw")["inputs"]), np.random.default_rng([seed, tree_id]))
 
     rows = data.part("train").select("transaction_id", input_vector(data.fills).alias("inputs"))
     trees = tree_samples(rows, data.n_train, n_trees, seed).groupBy("tree_id").applyInArrow(grow, ddl(TREE_COLUMNS))
     model = Model("isolation_forest", data.fills, trees=stage(trees))
     anomalies = stage(score(model, data.part("train")).select("anomaly"))
-    cut = quantiles.interpolated(anomalies, [], "anomaly", 1 - data.weights.contamination).first().quantile
+    _, cut = quantiles.interpolated(anomalies, 1 - data.weights.contamination)["anomaly"]
     return replace(model, intercept=-cut)
 
 

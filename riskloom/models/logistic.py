@@ -1,49 +1,97 @@
-"""The baseline: class-balanced logistic regression on standardized inputs."""
+"""The baseline: class-balanced logistic regression on standardized inputs.
+
+With only 30 terms, each task can work out its share of the whole Hessian. Newton's method then needs
+about ten passes over the data, where MLlib's L-BFGS needs over a hundred on these heavy-tailed inputs.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import sigmoid, sql_double
 from riskloom.models.bundle import Model
 from riskloom.models.training_set import TrainingSet
+from riskloom.models.vectors import as_matrix, sum_over_partitions
+from riskloom.operators.matrix import input_vector
+from riskloom.schemas import MODEL_INPUTS
 
 INVERSE_PENALTY = 1.0
 MAX_ITERATIONS = 200
+# The search ends when a full step promises to lower the objective by less than this share.
+TOLERANCE = 1e-7
+
+_TERMS = len(MODEL_INPUTS) + 1
+
+
+@dataclass(frozen=True)
+class Fit:
+    """A fitted model, the objective at its coefficients, and the number of passes that it took."""
+
+    model: Model
+    objective: float
+    iterations: int
+
 
+def fit(data: TrainingSet, inverse_penalty: float = INVERSE_PENALTY, max_iterations: int = MAX_ITERATIONS) -> Fit:
+    """Minimize half the squared coefficients plus ``inverse_penalty`` times the weighted log loss.
 
-def fit(
-    data: TrainingSet, inverse_penalty: float = INVERSE_PENALTY, max_iterations: int = MAX_ITERATIONS
-) -> tuple[Model, int]:
-    """Minimize ``objective``. Returns the model and the number of iterations taken."""
-    # MLlib divides the loss by the total weight, which for balanced weights is the number of rows.
-    estimator = LogisticRegression(
-        weightCol="weight",
-        regParam=1 / (inverse_penalty * data.n_train),
-        standardization=False,
-        maxIter=max_iterations,
-    )
-    fitted = estimator.fit(data.for_mllib(data.scaler))
-    model = Model("logistic_regression", data.fills, fitted.intercept, data.scaler, fitted.coefficients.toArray().tolist())
-    return model, max(fitted.summary.totalIterations, 1)
-
-
-def logit(model: Model) -> Column:
-    """The model's linear output for a feature row."""
+    The intercept, which is the last term, is not penalized.
+    """
+    weight = data.balanced_weight() * inverse_penalty
+    rows = data.part("train").select(input_vector(data.fills, data.scaler), "y_true", weight)
+    blocks = rows.toDF("inputs", "label", "weight").mapInArrow(_pack, "block binary").persist()
+    try:
+        best, least, step, iterations = np.zeros(_TERMS), np.inf, np.zeros(_TERMS), 0
+        while iterations < max_iterations:
+            iterations += 1
+            objective, gradient, hessian = _derivatives(blocks, best - step)
+            if not objective < least:
+                step /= 4
+                continue
+            best, least = best - step, objective
+            step = np.linalg.lstsq(hessian, gradient)[0]
+            if gradient @ step / 2 <= TOLERANCE * max(least, 1):
+                break
+    finally:
+        blocks.unpersist()
+    return Fit(Model("logistic_regression", data.fills, float(best[-1]), data.scaler, best[:-1].tolist()), least, iterations)
+
+
+def score(model: Model, features: DataFrame) -> DataFrame:
+    """Add the fraud probability as ``score``, without leaving the JVM."""
     inputs = model.scaler.expressions(model.fills).values()
     terms = (f"{sql_double(weight)} * ({value})" for weight, value in zip(model.coef, inputs, strict=True))
-    return F.expr(" + ".join([sql_double(model.intercept), *terms]))
+    return features.withColumn("score", sigmoid(F.expr(" + ".join([sql_double(model.intercept), *terms]))))
 
 
-def score(model: Model, features: DataFrame) -> DataFrame:
-    """Add the fraud probability as ``score``."""
-    return features.withColumn("score", sigmoid(logit(model)))
+def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch as one dense matrix in bytes, so that the passes convert no rows."""
+    for batch in batches:
+        columns = as_matrix(batch["inputs"]), np.ones(len(batch)), batch["label"], batch["weight"]
+        yield pa.record_batch({"block": [np.column_stack(columns).tobytes()]})
+
+
+def _derivatives(blocks: DataFrame, terms: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """The objective with its gradient and Hessian."""
 
+    def of_partition(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+        sums = np.zeros(1 + _TERMS + _TERMS**2)
+        for block in (block for batch in batches for block in batch["block"]):
+            rows = np.frombuffer(block.as_buffer()).reshape(-1, _TERMS + 2)
+            inputs, labels, weights = rows[:, :_TERMS], rows[:, -2], rows[:, -1]
+            logits = inputs @ terms
+            softplus = np.logaddexp(0, logits)
+            chance = np.exp(logits - softplus)
+            loss, gradient = weights @ (softplus - labels * logits), (weights * (chance - labels)) @ inputs
+            sums += np.hstack([loss, gradient, ((inputs.T * (weights * chance * (1 - chance))) @ inputs).ravel()])
+        return sums
 
-def objective(model: Model, data: TrainingSet, inverse_penalty: float = INVERSE_PENALTY) -> float:
-    """Half the squared coefficients plus ``inverse_penalty`` times the weighted log loss of the train rows."""
-    rows = data.part("train").select(data.balanced_weight().alias("weight"), "y_true", logit(model).alias("z"))
-    loss = rows.selectExpr("sum(weight * (greatest(z, 0) - z * y_true + log1p(exp(-abs(z)))))").first()[0]
-    return sum(weight**2 for weight in model.coef) / 2 + inverse_penalty * loss
+    (loss,), gradient, hessian = np.split(sum_over_partitions(blocks, of_partition), [1, 1 + _TERMS])
+    penalized = np.append(np.ones(_TERMS - 1), 0)
+    return float(loss + penalized @ terms**2 / 2), gradient + penalized * terms, hessian.reshape(_TERMS, -1) + np.diag(penalized)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from riskloom.models import lstm_cell
 from riskloom.models.bundle import Model
 from riskloom.models.training_set import TrainingSet
+from riskloom.models.vectors import as_matrix, sum_over_partitions
 from riskloom.operators.sequences import SEQUENCE_LENGTH, step_blocks
 from riskloom.schemas import MODEL_INPUTS
 from riskloom.sources.scratch import stage
@@ -88,7 +89,7 @@ def score(model: Model, features: DataFrame, wanted: Column) -> DataFrame:
         steps = np.empty((0, len(MODEL_INPUTS)))
         for batch in batches:
             carried = steps[-length:]
-            steps = np.vstack([carried, _matrix(batch["_step"])])
+            steps = np.vstack([carried, as_matrix(batch["_step"])])
             targets = np.flatnonzero(batch["_is_target"].to_numpy(zero_copy_only=False))
             seq = batch["account_txn_seq_num"].to_numpy()
             logits = [
@@ -113,11 +114,11 @@ def _train_and_average(
 ) -> tuple[tuple, float]:
     """Let every task go once through its share, and average the optimizer states by rows seen."""
 
-    def train_share(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def train_share(batches: Iterable[pa.RecordBatch]) -> np.ndarray | None:
         if not (received := list(batches)):
-            return
+            return None
         rows = pa.Table.from_batches(received).sort_by([(name, "ascending") for name in _BLOCK_ORDER])
-        steps = _matrix(rows["_step"].combine_chunks())
+        steps = as_matrix(rows["_step"])
         seq, labels = rows["account_txn_seq_num"].to_numpy(), rows["y_true"].to_numpy()
         random = np.random.default_rng([settings.seed, pass_number, rows["_worker"][0].as_py()])
         targets = random.permutation(np.flatnonzero(~rows["_is_copy"].to_numpy()))
@@ -129,19 +130,13 @@ def _train_and_average(
             batch_loss, gradient = lstm_cell.loss_and_gradient(*weights, windows, labels[batch], fraud_weight)
             own = lstm_cell.adam_step(own, gradient, settings.learning_rate)
             loss += batch_loss * len(batch)
-        values = np.hstack([np.hstack(own) * len(targets), len(targets), loss])
-        yield pa.record_batch({"position": np.arange(len(values)), "value": values})
+        return np.hstack([np.hstack(own) * len(targets), len(targets), loss])
 
-    sums = shares.mapInArrow(train_share, "position bigint, value double").groupBy("position").sum("value")
-    totals = sums.toArrow().sort_by("position").column(1).to_numpy()
+    totals = sum_over_partitions(shares, train_share)
     n_updates, n_rows, loss = totals[-3:]
     return (*np.split(totals[:-3] / n_rows, 3), n_updates / n_rows), float(loss)
 
 
-def _matrix(vectors: pa.Array) -> np.ndarray:
-    return vectors.flatten().to_numpy().reshape(len(vectors), len(MODEL_INPUTS))
-
-
 def _windows(steps: np.ndarray, targets: np.ndarray, seq: np.ndarray, length: int) -> np.ndarray:
     """The targets' windows as (step, input, target), with zeros before an account's first row."""
     back = np.arange(length - 1, -1, -1)[:, None]

@@ -22,10 +22,11 @@ MLLIB_PARTITION_ROWS = 250_000
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Features of a whole history, computed once. Each statistic is worked out when first asked for."""
+    """The features of a history, computed once, with the cuts and fills that were fitted on it."""
 
     features: DataFrame
     split: TimeSplit
+    fills: Fills
 
     @classmethod
     def build(
@@ -34,17 +35,13 @@ class TrainingSet:
         """Compute and stage the features. No feature looks ahead, so ``train_only`` can skip the later rows."""
         split = TimeSplit.fit(transactions)
         rows = transactions.where(split.holds("train")) if train_only else transactions
-        return cls(split.label(stage(behavioral_features(rows, accounts, cities).drop("device_id"))), split)
+        features = stage(behavioral_features(rows, accounts, cities).drop("device_id"))
+        return cls(split.label(features), split, Fills.fit(features.where(split.holds("train"))))
 
     def part(self, name: str) -> DataFrame:
         """The feature rows of 'train', 'val' or 'test'."""
         return self.features.where(self.split.holds(name))
 
-    @cached_property
-    def fills(self) -> Fills:
-        """The train medians that replace the sentinels."""
-        return Fills.fit(self.part("train"))
-
     @cached_property
     def train_matrix(self) -> DataFrame:
         """The 29 inputs of the train rows."""

@@ -35,10 +35,10 @@ NOVELTY = {
 def walk_whole(
     rows: DataFrame, order: Sequence[str], scans: Mapping[str, Scan], widths: Mapping[str, int]
 ) -> DataFrame:
-    """Walk each account inside one task. The result stays partitioned by account and sorted."""
-    history = Window.partitionBy("account_id").orderBy(*order)
+    """Walk each account inside one task. Rows that come partitioned by account are not shuffled again."""
+    history = _window(["account_id"], order)
     first_uses = {
-        flag: F.col(column).isNotNull() & (F.row_number().over(history.partitionBy(column, "account_id")) == 1)
+        flag: F.col(column).isNotNull() & (F.row_number().over(_window(["account_id", column], order)) == 1)
         for column, (flag, _) in NOVELTY.items()
     }
     counters = {"_position": total(), **{count: total(flag) for flag, count in NOVELTY.values()}, **scans}
@@ -50,8 +50,7 @@ def walk_whole(
         for name, width in widths.items()
     }
     return (
-        rows.repartition("account_id")
-        .withColumns({flag: is_first.cast("bigint") for flag, is_first in first_uses.items()})
+        rows.withColumns({flag: is_first.cast("bigint") for flag, is_first in first_uses.items()})
         .withColumns({name: scan.within(history) for name, scan in counters.items()})
         .withColumns(_look_back(history))
         .withColumns({name: F.col("_position") - gone for name, gone in departed.items()})
@@ -101,6 +100,10 @@ def walk_in_pieces(
     )
 
 
+def _window(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order)
+
+
 def _look_back(window: WindowSpec) -> dict[str, Column]:
     return {
         "_previous": F.lag("_latest").over(window),

@@ -32,12 +32,15 @@ def behavioral_features(
     accounts to split across tasks; pass it when ``transactions`` is expensive to sample.
     """
     heavy = HeavyKeys.of(transactions, "account_id") if heavy is None else heavy
-    rows = locate(transactions, cities).withColumn("_latest", F.expr("struct(_us as us, _place as place)"))
     order = ["_us", "transaction_id"]
 
-    walked = with_home(walk_whole(heavy.without(rows), order, {}, COUNT_WIDTHS), accounts)
+    def located(rows: DataFrame) -> DataFrame:
+        return locate(rows, cities).withColumn("_latest", F.expr("struct(_us as us, _place as place)"))
+
+    ordinary = located(heavy.without(transactions).repartition("account_id"))
+    walked = with_home(walk_whole(ordinary, order, {}, COUNT_WIDTHS), accounts)
     if heavy:
-        in_pieces = walk_in_pieces(heavy.only(rows), order, {}, COUNT_WIDTHS, heavy.piece_rows)
+        in_pieces = walk_in_pieces(located(heavy.only(transactions)), order, {}, COUNT_WIDTHS, heavy.piece_rows)
         walked = walked.unionByName(with_home(in_pieces, accounts, heavy))
 
     step_km = F.when(F.col("_previous.place").isNull(), SENTINEL).otherwise(great_circle_km("_previous.place", "_place"))

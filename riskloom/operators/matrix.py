@@ -69,8 +69,7 @@ class Fills:
     @classmethod
     def fit(cls, train_features: DataFrame) -> Fills:
         """The exact medians of the real values."""
-        medians = {row.feature: row.fill_value for row in sentinel_medians(train_features).collect()}
-        return cls(*(medians[name] for name in FILLED_FEATURES))
+        return cls(*(median for _, _, median in _medians(train_features, exact=True)))
 
     @classmethod
     def from_record(cls, record: Mapping[str, Any]) -> Fills:
@@ -84,17 +83,17 @@ class Fills:
 
 def sentinel_medians(train_features: DataFrame, exact: bool = True) -> DataFrame:
     """Per filled feature, the number of real values and their median, which is -1 if there are none."""
-    cells = ", ".join(f"'{name}', {name}" for name in FILLED_FEATURES)
-    values = train_features.selectExpr(f"stack(2, {cells}) as (feature, value)").where(F.col("value") != SENTINEL)
+    medians = _medians(train_features, exact)
+    return small_table(train_features.sparkSession, medians, "feature string, n_values bigint, fill_value double")
+
+
+def _medians(features: DataFrame, exact: bool) -> list[tuple[str, int, float]]:
+    real = features.selectExpr(*(f"nullif({name}, {SENTINEL}) as {name}" for name in FILLED_FEATURES))
     if exact:
-        medians = quantiles.interpolated(values, ["feature"], "value", 0.5)
+        found = quantiles.interpolated(real, 0.5)
     else:
-        medians = values.groupBy("feature").agg(
-            F.count("*").alias("n_values"), quantiles.sketched("value", 0.5).alias("quantile")
-        )
-    found = {row.feature: (row.n_values, row.quantile) for row in medians.collect()}
-    rows = [(name, *found.get(name, (0, SENTINEL))) for name in FILLED_FEATURES]
-    return small_table(train_features.sparkSession, rows, "feature string, n_values bigint, fill_value double")
+        found = real.agg(*(F.struct(F.count(name), quantiles.sketched(name, 0.5)).alias(name) for name in real.columns)).first()
+    return [(name, found[name][0], found[name][1] if found[name][0] else SENTINEL) for name in FILLED_FEATURES]
 
 
 def input_expressions(fills: Fills) -> dict[str, str]:

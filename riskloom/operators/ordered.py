@@ -11,10 +11,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from riskloom.functions.times import ISO_JSON_OPTIONS
-from riskloom.operators.skew import HEAVY_PIECES, null_safe_join, sample_pieces
+from riskloom.operators.skew import HEAVY_PIECES, MIN_PIECE_ROWS, null_safe_join, sample_pieces
+
+# Several groups already run side by side, so cutting them pays only from a larger size on.
+MIN_GROUP_PIECE_ROWS = 100_000
 
 _START, _END = Window.unboundedPreceding, Window.unboundedFollowing
 
@@ -91,22 +94,21 @@ def running(
     ``rows`` is counted and sampled first, and read twice more if a group must be cut, so it should
     be cheap to read. Otherwise pass ``like``: cheap rows whose keys and order are spread similarly.
     """
-    piece = _piece_number((rows if like is None else like).select(*keys, *order), keys, order)
-    if piece is None:
+    cuts = _Cuts.find(rows if like is None else like, keys, order)
+    if cuts is None:
         whole = Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumns({name: scan.within(whole) for name, scan in scans.items()})
 
-    pieces = rows.withColumn("_piece", piece)
     between = Window.partitionBy(*keys).orderBy("_piece")
     # At most two rows for each cut, so its size is bounded like the number of cuts.
     given = (
-        pieces.where("_piece is not null")
+        cuts.number_pieces(rows.where(cuts.in_cut_group))
         .groupBy(*keys, "_piece")
         .agg(*(scan.summary(order).alias(name) for name, scan in scans.items()))
         .select(*keys, "_piece", *(scan.across(name, between).alias(f"_given_{name}") for name, scan in scans.items()))
     )
     inside = Window.partitionBy(*keys, "_piece").orderBy(*order)
-    own = pieces.withColumns({name: scan.within(inside) for name, scan in scans.items()})
+    own = cuts.number_pieces(rows).withColumns({name: scan.within(inside) for name, scan in scans.items()})
     return (
         null_safe_join(own, F.broadcast(given), [*keys, "_piece"], "left")
         .withColumns({name: scan.combine(F.col(name), F.col(f"_given_{name}")) for name, scan in scans.items()})
@@ -114,38 +116,46 @@ def running(
     )
 
 
-def _piece_number(positions: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column | None:
-    """A number that rises along each large group and is null in the others; None if no group is large."""
-    sample = sample_pieces(positions)
-    if sample is None:
-        return None
-    position = F.struct(*keys, *order)
-    group = Window.partitionBy(*keys).orderBy(*order)
-    is_large = F.count("*").over(group.rowsBetween(_START, _END)) > HEAVY_PIECES * sample.per_piece
-    n_cuts, listed = (
-        sample.rows.withColumn("_is_cut", is_large & (F.row_number().over(group) % sample.per_piece == 0))
-        .where("_is_cut")
-        .agg(F.count("*"), F.to_json(F.sort_array(F.collect_list(position)), ISO_JSON_OPTIONS))
-        .first()
-    )
-    if not n_cuts:
-        return None
-
-    # The cuts enter the plan as one constant array, which each row searches by bisection.
-    cuts = F.from_json(F.lit(listed), ArrayType(positions.schema), ISO_JSON_OPTIONS)
-    strides = F.expr(f"array({', '.join(str(2**bit) for bit in reversed(range(n_cuts.bit_length())))})")
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, passed + stride - 1) <= position, passed + stride).otherwise(passed)
-
-    def in_own_group(index: Column) -> Column:
-        cut = F.get(cuts, index)
-        found = cut.isNotNull()
-        for key in keys:
-            found &= cut[key].eqNullSafe(F.col(key))
-        return found
-
-    def if_group_is_cut(passed: Column) -> Column:
-        return F.when(in_own_group(passed - 1) | in_own_group(passed), passed)
-
-    return F.aggregate(strides, F.lit(0), advance, if_group_is_cut)
+@dataclass(frozen=True)
+class _Cuts:
+    """The points at which large groups are cut, ascending by keys and order."""
+
+    points: Sequence[str]
+    schema: StructType
+    in_cut_group: Column
+
+    @classmethod
+    def find(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
+        """Take evenly spaced rows of each large group from a sample. None if no group is large."""
+        positions = rows.select(*keys, *order)
+        sample = sample_pieces(positions, MIN_GROUP_PIECE_ROWS if keys else MIN_PIECE_ROWS)
+        if sample is None:
+            return None
+        group = Window.partitionBy(*keys).orderBy(*order)
+        is_large = F.count("*").over(group.rowsBetween(_START, _END)) > HEAVY_PIECES * sample.per_piece
+        group_hash = f"xxhash64({', '.join(['0', *keys])})"
+        points, hashes = (
+            sample.rows.withColumn("_is_cut", is_large & (F.row_number().over(group) % sample.per_piece == 0))
+            .where("_is_cut")
+            .agg(
+                F.transform(F.sort_array(F.collect_list(F.struct(*keys, *order))), lambda point: F.to_json(point, ISO_JSON_OPTIONS)),
+                F.expr(f"collect_set({group_hash})"),
+            )
+            .first()
+        )
+        if not points:
+            return None
+        return cls(points, positions.schema, F.expr(f"{group_hash} in ({', '.join(f'{value}L' for value in hashes)})"))
+
+    def number_pieces(self, rows: DataFrame) -> DataFrame:
+        """Add ``_piece``, the number of points at or before the row.
+
+        This is a binary search in generated code: each step looks one point up in a constant array.
+        """
+        position = F.struct(*self.schema.names)
+        rows = rows.withColumn("_piece", F.lit(0))
+        for bit in reversed(range(len(self.points).bit_length())):
+            level = f"[{','.join(self.points[2**bit - 1 :: 2 ** (bit + 1)])}]"
+            point = F.get(F.from_json(F.lit(level), ArrayType(self.schema), ISO_JSON_OPTIONS), "_piece")
+            rows = rows.withColumn("_piece", F.when(point <= position, F.expr("2 * _piece + 1")).otherwise(F.expr("2 * _piece")))
+        return rows

@@ -18,10 +18,11 @@ from riskloom.operators.ordered import group_total, running, total
 SKETCH_ACCURACY = 10_000
 
 
-def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def ranked_values(rows: DataFrame, keys: Sequence[str], value: str, like: DataFrame | None = None) -> DataFrame:
     """Each group's distinct values, with ``n_through``, the rows up to that value, and ``n_values``, all rows."""
     counts = rows.groupBy(*keys, value).agg(F.count("*").alias("_copies"))
-    return running(counts, keys, [value], like=rows, n_through=total("_copies"), n_values=group_total("_copies"))
+    scans = {"n_through": total("_copies"), "n_values": group_total("_copies")}
+    return running(counts, keys, [value], rows if like is None else like, **scans)
 
 
 def value_at(value: str, position: str) -> Column:
@@ -39,16 +40,36 @@ def nearest_rank(rows: DataFrame, keys: Sequence[str], value: str, shares: Mappi
     return ranked_values(rows, keys, value).groupBy(*keys).agg(*picks)
 
 
-def interpolated(rows: DataFrame, keys: Sequence[str], value: str, share: float) -> DataFrame:
-    """Per group, ``n_values`` and the exact ``quantile``, linear between the two values around it."""
-    steps = f"(n_values - 1) * {sql_double(share)}"
-    around = ranked_values(rows, keys, value).groupBy(*keys).agg(
-        F.max("n_values").alias("n_values"),
-        value_at(value, f"floor({steps}) + 1").alias("_below"),
-        value_at(value, f"ceil({steps}) + 1").alias("_above"),
+def interpolated(rows: DataFrame, share: float) -> dict[str, tuple[int, float | None]]:
+    """Per column, the number of non-null values and their exact quantile, linear between its two neighbours.
+
+    A sketch first gives two values that surely enclose the quantile. All values beyond them are then
+    counted as those two, so only a thin slice of the rows is shuffled and sorted.
+    """
+    sizes = rows.agg(*(F.count(name).alias(name) for name in rows.columns)).first().asDict()
+    results: dict[str, tuple[int, float | None]] = {name: (0, None) for name, size in sizes.items() if not size}
+    steps = {name: (size - 1) * share for name, size in sizes.items() if size}
+    if not steps:
+        return results
+
+    margins = {name: 2 / SKETCH_ACCURACY + 3 / sizes[name] for name in steps}
+    brackets = rows.agg(
+        *(sketched(name, [max(share - margin, 0.0), min(share + margin, 1.0)]) for name, margin in margins.items())
+    ).first()
+    cells = ", ".join(
+        f"'{name}', `{name}`, {sql_double(low)}, {sql_double(high)}, {sql_double(steps[name])}"
+        for name, (low, high) in zip(steps, brackets, strict=True)
     )
-    part = f"({steps} - floor({steps}))"
-    return around.selectExpr(*keys, "n_values", f"_below * (1 - {part}) + _above * {part} as quantile")
+    values = rows.selectExpr(f"stack({len(steps)}, {cells}) as (name, value, low, high, step)").where("value is not null")
+    clamped = values.withColumn("value", F.expr("least(greatest(value, low), high)"))
+    neighbours = (
+        ranked_values(clamped, ["name", "step"], "value", like=values.where("value > low and value < high"))
+        .groupBy("name", "step")
+        .agg(value_at("value", "floor(step) + 1"), value_at("value", "ceil(step) + 1"))
+    )
+    for name, step, below, above in neighbours.collect():
+        results[name] = sizes[name], below * (1 - step % 1) + above * (step % 1)
+    return results
 
 
 def sketched(value: Column | str, shares: float | Sequence[float]) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ def earliest(transactions: DataFrame, limit: int) -> DataFrame:
     if 0 < limit < n_rows:
         # A sketch gives a time that is surely not too early, so only the rows up to it are sorted.
         share = min(1.0, (limit + 1) / n_rows + 2 / SKETCH_ACCURACY)
-        latest = transactions.agg(sketched("timestamp", share)).first()[0]
+        latest = transactions.agg(sketched("timestamp", share)).first()[0] + timedelta(milliseconds=1)
         candidates = transactions.where(F.col("timestamp") <= instant(latest))
     numbered = running(candidates, [], ["timestamp", "transaction_id"], position=total())
     return numbered.where(F.col("position") <= limit) if limit else numbered

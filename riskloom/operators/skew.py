@@ -18,7 +18,7 @@ from riskloom.sources.tables import small_table
 PIECE_ROWS_SETTING = "spark.riskloom.pieceRows"
 BROADCAST_BYTES_SETTING = "spark.riskloom.broadcastBytes"
 
-MIN_PIECE_ROWS = 15_000
+MIN_PIECE_ROWS = 10_000
 USUAL_PIECE_ROWS = 250_000
 # Bounds the sample, the list of heavy groups and every table with a row per piece, whatever the input.
 MAX_PIECES = 32_768
@@ -37,12 +37,12 @@ class Sample:
     piece_rows: int
 
 
-def sample_pieces(rows: DataFrame) -> Sample | None:
+def sample_pieces(rows: DataFrame, min_piece_rows: int = MIN_PIECE_ROWS) -> Sample | None:
     """Sample ``rows`` for splitting, or return None if all of them would fit one task anyway."""
     spark = rows.sparkSession
     total = rows.count()
     fair_share = total // spark.sparkContext.defaultParallelism
-    usual = min(max(fair_share, MIN_PIECE_ROWS), USUAL_PIECE_ROWS)
+    usual = min(max(fair_share, min_piece_rows), USUAL_PIECE_ROWS)
     piece_rows = max(int(spark.conf.get(PIECE_ROWS_SETTING, str(usual))), -(-total // MAX_PIECES))
     if total <= HEAVY_PIECES * piece_rows:
         return None
@@ -75,8 +75,8 @@ class HeavyKeys:
         return self.table is not None
 
     def only(self, rows: DataFrame) -> DataFrame:
-        """The rows with a heavy key."""
-        return self._join(rows, "left_semi") if self else rows.limit(0)
+        """The rows with a heavy key, of which there must be some."""
+        return self._join(rows, "left_semi")
 
     def without(self, rows: DataFrame) -> DataFrame:
         """The rows with any other key."""

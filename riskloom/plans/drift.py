@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.concurrency import together
 from riskloom.functions.numeric import scale_to_cents
 from riskloom.functions.times import utc_now
 from riskloom.models.training_set import TrainingSet
@@ -43,7 +45,8 @@ def drift_report(
 ) -> DataFrame:
     """Report which inputs of the new batch have drifted from the stored baseline, and whether the data set has."""
     workspace = Workspace(spark, data_dir, out_dir)
-    return write_drift_report(workspace, steps.batch_features(workspace, steps.clean_batch(workspace, lake_dir)), baseline_dir)
+    baseline, current = together(spark, lambda: stored_baseline(workspace, baseline_dir), lambda: _current(workspace, lake_dir))
+    return write_drift_report(workspace, current, *baseline)
 
 
 def drift_numeric(spark: SparkSession, data_dir: str, lake_dir: str | None = None, limit: float = DRIFT_LIMIT) -> DataFrame:
@@ -68,14 +71,16 @@ def drift_numeric_approx(
     """
     workspace = Workspace(spark, data_dir, out_dir)
     folder = summary_dir or workspace.path("drift_summary")
-    if summary_dir is None and not files.exists(spark, files.join(folder, "matrix.json")):
-        data = steps.training_set(workspace, train_only=True)
-        workspace.write("drift_summary/cells", drift.summarize(data.train_matrix))
-        files.write_json(spark, files.join(folder, "matrix.json"), data.fills.to_record())
 
-    fills = Fills.from_record(files.read_json(spark, files.join(folder, "matrix.json")))
+    def store_summary() -> None:
+        if summary_dir is None and not files.exists(spark, files.join(folder, "matrix.json")):
+            data = steps.training_set(workspace, train_only=True)
+            workspace.write("drift_summary/cells", drift.summarize(data.train_matrix))
+            files.write_json(spark, files.join(folder, "matrix.json"), data.fills.to_record())
+
+    _, features = together(spark, store_summary, lambda: _current(workspace, lake_dir))
+    current = model_matrix(features, Fills.from_record(files.read_json(spark, files.join(folder, "matrix.json"))))
     baseline = spark.read.parquet(files.join(folder, "cells"))
-    current = model_matrix(steps.batch_features(workspace, steps.clean_batch(workspace, lake_dir)), fills)
     return (
         drift.compare_summaries(baseline, stage(drift.summarize(current, grid=baseline)))
         .where(F.col("n_values") > FEW_VALUES)
@@ -121,9 +126,15 @@ def drift_small_baseline(spark: SparkSession, data_dir: str, lake_dir: str | Non
 def drift_injected_shift(spark: SparkSession, data_dir: str, lake_dir: str | None = None, factor: float = 5.0) -> DataFrame:
     """Check that monitoring would notice a change in spending: drift before and after scaling the batch's amounts."""
     workspace = Workspace(spark, data_dir)
-    data, batch = steps.training_set(workspace, train_only=True), steps.clean_batch(workspace, lake_dir)
-    batches = {"plain": batch, "shifted": batch.withColumn("amount", scale_to_cents(F.col("amount"), factor))}
-    sides = {side: model_matrix(steps.batch_features(workspace, rows), data.fills) for side, rows in batches.items()}
+    batch = steps.clean_batch(workspace, lake_dir)
+    scaled = batch.withColumn("amount", scale_to_cents(F.col("amount"), factor))
+    data, plain, shifted = together(
+        spark,
+        lambda: steps.training_set(workspace, train_only=True),
+        lambda: stage(steps.batch_features(workspace, batch)),
+        lambda: stage(steps.batch_features(workspace, scaled)),
+    )
+    sides = {"plain": model_matrix(plain, data.fills), "shifted": model_matrix(shifted, data.fills)}
     results = (
         F.expr(f"max({column}) filter (where side = '{side}') as {side}_{name}")
         for name, column in (("score", "drift_score"), ("drifted", "drifted"))
@@ -167,16 +178,17 @@ def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def write_drift_report(workspace: Workspace, features: DataFrame, baseline_dir: str | None) -> DataFrame:
-    """Compare ``features`` with a stored baseline, and add the report to ``drift_reports`` under a new name.
-
-    Without ``baseline_dir``, the baseline is the workspace's own, which is exported if it is not there.
-    """
+def stored_baseline(workspace: Workspace, baseline_dir: str | None) -> tuple[DataFrame, Fills]:
+    """The rows and fills of a baseline. Without ``baseline_dir`` it is the workspace's own, exported if need be."""
     spark, folder = workspace.spark, baseline_dir or workspace.path("drift_baseline")
     if baseline_dir is None and not files.exists(spark, files.join(folder, "matrix.json")):
         _export_baseline(workspace, BASELINE_ROWS, BASELINE_SEED)
     fills = Fills.from_record(files.read_json(spark, files.join(folder, "matrix.json")))
-    baseline = read_table(spark, files.join(folder, "rows"), dict.fromkeys(MODEL_INPUTS, "double"))
+    return read_table(spark, files.join(folder, "rows"), dict.fromkeys(MODEL_INPUTS, "double")), fills
+
+
+def write_drift_report(workspace: Workspace, features: DataFrame, baseline: DataFrame, fills: Fills) -> DataFrame:
+    """Compare ``features`` with a baseline, and add the report to ``drift_reports`` under a new name."""
     report = drift.with_verdict(drift.judge(_compare(baseline, now=model_matrix(features, fills)))).select(
         input_name(), "method", "drift_score", "drifted", "drifted_column_count", "drifted_column_share", "drift_detected"
     )
@@ -193,8 +205,12 @@ def _export_baseline(workspace: Workspace, size: int, seed: int) -> DataFrame:
 
 def _sides(workspace: Workspace, lake_dir: str | None) -> tuple[TrainingSet, DataFrame]:
     """The train split, and the features of the clean lake batch."""
-    data = steps.training_set(workspace, train_only=True)
-    return data, steps.batch_features(workspace, steps.clean_batch(workspace, lake_dir))
+    train_split = partial(steps.training_set, workspace, train_only=True)
+    return tuple(together(workspace.spark, train_split, partial(_current, workspace, lake_dir)))
+
+
+def _current(workspace: Workspace, lake_dir: str | None) -> DataFrame:
+    return stage(steps.batch_features(workspace, steps.clean_batch(workspace, lake_dir)))
 
 
 def _compare(baseline: DataFrame, **currents: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.concurrency import together
 from riskloom.operators import features, snapshot
 from riskloom.operators.skew import HeavyKeys
 from riskloom.operators.snapshot import SNAPSHOT_COLUMNS
@@ -49,9 +50,15 @@ def snapshot_upsert(
     """
     workspace = Workspace(spark, data_dir, out_dir)
     table = steps.snapshot_table(spark, workspace.path("snapshot"))
-    if not table.versions():
-        table.replace(snapshot.latest_per_account(steps.history_features(workspace)))
-    incoming = stage(snapshot.latest_per_account(steps.batch_features(workspace, steps.clean_batch(workspace, lake_dir))))
+
+    def backfill() -> None:
+        if not table.versions():
+            table.replace(snapshot.latest_per_account(steps.history_features(workspace)))
+
+    def newest_of_batch() -> DataFrame:
+        return stage(snapshot.latest_per_account(steps.batch_features(workspace, steps.clean_batch(workspace, lake_dir))))
+
+    _, incoming = together(spark, backfill, newest_of_batch)
     outcomes = snapshot.upsert_outcomes(table.read(), incoming)
     table.upsert(incoming)
     return table.read().join(outcomes, "account_id").select(*SNAPSHOT_COLUMNS, "outcome")

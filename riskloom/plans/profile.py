@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.concurrency import together
 from riskloom.operators import profile, sampling
 from riskloom.operators.features import behavioral_features
 from riskloom.plans import steps
@@ -16,12 +17,20 @@ def dataset_profile(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Give the history's size, class balance, accounts and period, and write the detailed tables beside it."""
     workspace = Workspace(spark, data_dir, out_dir)
     transactions = workspace.table("transactions")
-    features = stage(steps.history_features(workspace).select("is_fraud", "amount", *FEATURES))
-    workspace.write("profile/feature_means", profile.means_by_class(features))
-    workspace.write("profile/category_rates", profile.fraud_rate_by(transactions, "merchant_category"))
-    workspace.write("profile/amount_histogram", profile.amount_histogram(transactions))
-    workspace.write("profile/velocity_histogram", profile.velocity_histogram(features))
-    return workspace.write("profile/overview", profile.overview(transactions))
+
+    def write_feature_tables() -> None:
+        features = stage(steps.history_features(workspace).select("is_fraud", "amount", *FEATURES))
+        workspace.write("profile/feature_means", profile.means_by_class(features))
+        workspace.write("profile/velocity_histogram", profile.velocity_histogram(features))
+
+    overview, *_ = together(
+        spark,
+        lambda: workspace.write("profile/overview", profile.overview(transactions)),
+        lambda: workspace.write("profile/category_rates", profile.fraud_rate_by(transactions, "merchant_category")),
+        lambda: workspace.write("profile/amount_histogram", profile.amount_histogram(transactions)),
+        write_feature_tables,
+    )
+    return overview
 
 
 def feature_means_by_class(spark: SparkSession, data_dir: str) -> DataFrame:

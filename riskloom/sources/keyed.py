@@ -79,7 +79,7 @@ class KeyedTable:
             _publish(rows.withColumn("_version", F.lit(version).cast("bigint")), self.path, _name(version, "whole"))
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Merge ``rows``, which may repeat keys, into the table."""
+        """Merge ``rows`` into the table. They may repeat a key only if there is a ``precedence``."""
         version = self._next() if version is None else version
         if version in self.versions():
             return

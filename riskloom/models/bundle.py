@@ -81,5 +81,6 @@ class Model:
         record = files.read_json(spark, files.join(folder, "metadata.json"))
         if tuple(record["feature_columns"]) != MODEL_INPUTS:
             raise ModelError(f"the model in {folder} takes other inputs: {record['feature_columns']}")
-        has_trees = record["algorithm"] in TREE_ALGORITHMS
-        return cls.from_record(record, read_table(spark, files.join(folder, "trees"), TREE_COLUMNS) if has_trees else None)
+        if record["algorithm"] not in TREE_ALGORITHMS:
+            return cls.from_record(record, None)
+        return cls.from_record(record, read_table(spark, files.join(folder, "trees"), TREE_COLUMNS))

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.concurrency import together
-from riskloom.models.bundle import Model
+from riskloom.models.bundle import TREE_COLUMNS, Model
 from riskloom.models.training_set import TrainingSet
 from riskloom.models.trees import with_mean_leaf
+from riskloom.operators.frames import union_all
 from riskloom.operators.matrix import input_vector
 from riskloom.sources import files
 from riskloom.sources.scratch import shared_folder, stage, temporary_folder
@@ -59,7 +60,7 @@ def fit(
         groves = together(spark, *(partial(grow_grove, first) for first in range(0, n_trees, GROVE_TREES)))
     finally:
         rows.unpersist()
-    return Model("random_forest", data.fills, trees=stage(reduce(DataFrame.union, groves)))
+    return Model("random_forest", data.fills, trees=stage(union_all(groves)))
 
 
 def tree_table(spark: SparkSession, fitted: RandomForestClassificationModel) -> DataFrame:
@@ -78,7 +79,7 @@ def tree_table(spark: SparkSession, fitted: RandomForestClassificationModel) ->
         spark.read.parquet(files.join(folder, "data"))
         .groupBy(F.col("treeID").cast("bigint").alias("tree_id"))
         .agg(F.expr(f"sort_array(collect_list({node})) as nodes"))
-        .select("tree_id", "nodes.input_index", "nodes.split_at", "nodes.left_child", "nodes.right_child", "nodes.leaf_value")
+        .select("tree_id", *(f"nodes.{name}" for name in TREE_COLUMNS if name != "tree_id"))
     )
 
 

@@ -71,7 +71,8 @@ def tree_samples(rows: DataFrame, n_rows: int, n_trees: int, seed: int) -> DataF
         rows = rows.where(luck < per_row / tickets)
         tree = f"pmod(xxhash64({seed}, 'tree', transaction_id, ticket), {n_trees})"
         dealt = f"array_distinct(transform(sequence(1, {tickets}), ticket -> {tree}))"
-    draws = Window.partitionBy("tree_id").orderBy(F.expr(f"xxhash64({seed}, tree_id, transaction_id)"), "transaction_id")
+    draw = F.expr(f"xxhash64({seed}, tree_id, transaction_id)")
+    draws = Window.partitionBy("tree_id").orderBy(draw, "transaction_id")
     return (
         rows.withColumn("tree_id", F.expr(f"explode({dealt})"))
         .withColumn("_draw", F.row_number().over(draws))

@@ -60,7 +60,8 @@ def fit(data: TrainingSet, inverse_penalty: float = INVERSE_PENALTY, max_iterati
                 break
     finally:
         blocks.unpersist()
-    return Fit(Model("logistic_regression", data.fills, float(best[-1]), data.scaler, best[:-1].tolist()), least, iterations)
+    model = Model("logistic_regression", data.fills, float(best[-1]), data.scaler, best[:-1].tolist())
+    return Fit(model, least, iterations)
 
 
 def score(model: Model, features: DataFrame) -> DataFrame:
@@ -94,4 +95,5 @@ def _derivatives(blocks: DataFrame, terms: np.ndarray) -> tuple[float, np.ndarra
 
     (loss,), gradient, hessian = np.split(sum_over_partitions(blocks, of_partition), [1, 1 + _TERMS])
     penalized = np.append(np.ones(_TERMS - 1), 0)
-    return float(loss + penalized @ terms**2 / 2), gradient + penalized * terms, hessian.reshape(_TERMS, -1) + np.diag(penalized)
+    objective = float(loss + penalized @ terms**2 / 2)
+    return objective, gradient + penalized * terms, hessian.reshape(_TERMS, _TERMS) + np.diag(penalized)

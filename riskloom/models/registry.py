@@ -61,7 +61,7 @@ class Registry:
     def table(self, name: str) -> DataFrame:
         """One of the registry's tables, with everything appended to it."""
         given, appended = self._workspace.table(name), self._journal(name)
-        return given.unionByName(appended.read(ddl(TABLES[name]))) if appended.entries() else given
+        return given.unionByName(appended.read().select(*given.columns)) if appended.entries() else given
 
     def stages(self) -> DataFrame:
         """Each version's present stage."""
@@ -98,13 +98,15 @@ class Registry:
             raise RegistryError(f"version {model.version} is in production, but is no random forest")
         return model
 
-    def logged_auc_pr(self, model: Model | None) -> float | None:
+    def logged_auc_pr(self, model: Model) -> float | None:
         """The ranking quality that the model's run logged, if it did."""
-        if model is None:
-            return None
         run = self.table("model_runs").where(F.col("run_id") == model.run_id).select("metrics.auc_pr").first()
         return run.auc_pr if run else None
 
+    def production_figures(self, production: Model | None) -> tuple[int | None, float | None]:
+        """The version and ranking quality that a candidate is measured against."""
+        return (production.version, self.logged_auc_pr(production)) if production else (None, None)
+
     def next_version(self) -> int:
         """The number that a new version gets."""
         return (self.table("model_versions").agg(F.max("model_version")).first()[0] or 0) + 1

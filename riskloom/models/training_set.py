@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskloom.operators import matrix
-from riskloom.operators.features import behavioral_features
 from riskloom.operators.matrix import Fills, Scaler, TimeSplit
 from riskloom.schemas import FEATURES, MODEL_INPUTS
 from riskloom.sources.scratch import stage
@@ -29,14 +28,10 @@ class TrainingSet:
     fills: Fills
 
     @classmethod
-    def build(
-        cls, transactions: DataFrame, accounts: DataFrame, cities: DataFrame, train_only: bool = False
-    ) -> TrainingSet:
-        """Compute and stage the features. No feature looks ahead, so ``train_only`` can skip the later rows."""
-        split = TimeSplit.fit(transactions)
-        rows = transactions.where(split.holds("train")) if train_only else transactions
-        features = stage(behavioral_features(rows, accounts, cities).drop("device_id"))
-        return cls(split.label(features), split, Fills.fit(features.where(split.holds("train"))))
+    def build(cls, features: DataFrame, split: TimeSplit) -> TrainingSet:
+        """Stage the features and fit the fills."""
+        staged = stage(features.drop("device_id"))
+        return cls(split.label(staged), split, Fills.fit(staged.where(split.holds("train"))))
 
     def part(self, name: str) -> DataFrame:
         """The feature rows of 'train', 'val' or 'test'."""

@@ -14,11 +14,11 @@ for accounts too large for one task:
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from riskloom.operators.frames import union_all
 from riskloom.operators.ordered import Scan, running, total
 from riskloom.operators.skew import overlapping_blocks
 from riskloom.sources.scratch import stage
@@ -36,9 +36,9 @@ def walk_whole(
     rows: DataFrame, order: Sequence[str], scans: Mapping[str, Scan], widths: Mapping[str, int]
 ) -> DataFrame:
     """Walk each account inside one task. Rows that come partitioned by account are not shuffled again."""
-    history = _window(["account_id"], order)
+    history = Window.partitionBy("account_id").orderBy(*order)
     first_uses = {
-        flag: F.col(column).isNotNull() & (F.row_number().over(_window(["account_id", column], order)) == 1)
+        flag: F.col(column).isNotNull() & (F.row_number().over(history.partitionBy("account_id", column)) == 1)
         for column, (flag, _) in NOVELTY.items()
     }
     counters = {"_position": total(), **{count: total(flag) for flag, count in NOVELTY.values()}, **scans}
@@ -80,10 +80,10 @@ def walk_in_pieces(
         for column, (flag, _) in NOVELTY.items()
     ]
     counted = running(
-        _stack([*entries, *first_uses]),
+        union_all([*entries, *first_uses]),
         ["account_id"],
         [order[0], "_is_current", *order[1:], "_is_row"],
-        like=_stack(entries),
+        like=union_all(entries),
         _position=total("int(_is_row)"),
         **{count: total(f"coalesce({flag}, 0)") for flag, count in NOVELTY.values()},
         **{name: total(f"int(_is_row) - coalesce({name}, 0)") for name in widths},
@@ -100,16 +100,8 @@ def walk_in_pieces(
     )
 
 
-def _window(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(*order)
-
-
 def _look_back(window: WindowSpec) -> dict[str, Column]:
     return {
         "_previous": F.lag("_latest").over(window),
         "_mean_before": F.avg("amount").over(window.rowsBetween(-RECENT_AMOUNTS, -1)),
     }
-
-
-def _stack(parts: Sequence[DataFrame]) -> DataFrame:
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import sql_double
+from riskloom.operators.frames import union_all
 from riskloom.operators.matrix import input_values, scaler_stats
 from riskloom.operators.ordered import Scan, following, group_total, highest, running, total
 from riskloom.schemas import MODEL_INPUTS
@@ -23,6 +24,7 @@ DRIFTED_SHARE_LIMIT = 0.5
 # Up to this many distinct values, a series is compared by shares; beyond, as a distribution of numbers.
 FEW_VALUES = 5
 MIN_SPREAD = 0.001
+VERDICT_COLUMNS = ("drifted_column_count", "drifted_column_share", "drift_detected")
 
 # Critical values at the 5% level: Kolmogorov-Smirnov factor, chi-square for 3 to 5 values, and z.
 KS_FACTOR = 1.358
@@ -109,7 +111,10 @@ def compare_periods(baseline: DataFrame, current: DataFrame, keys: Sequence[str]
         "least(greatest(base_through, _a), _b) as _c",
     )
 
-    pieces = base.selectExpr(*keys, "double(base_through - base) as _rank", "struct(value, base_through, _sum_through) as _line")
+    # Between two ranks at which the baseline's value changes, S is a straight line.
+    pieces = base.selectExpr(
+        *keys, "double(base_through - base) as _rank", "struct(value, base_through, _sum_through) as _line"
+    )
     readings = now.selectExpr(*keys, period, "value", "stack(3, _a, 1, _b, 1, _c, -2) as (_rank, _weight)")
     area = "_weight * (_on._sum_through + (_rank - _on.base_through) * _on.value - _rank * value)"
     areas = (
@@ -142,7 +147,7 @@ def numeric_score() -> Column:
     return F.expr(f"distance / greatest(baseline_std, {sql_double(MIN_SPREAD)})")
 
 
-def judge(compared: DataFrame, limit: float = DRIFT_LIMIT) -> DataFrame:
+def with_scores(compared: DataFrame, limit: float = DRIFT_LIMIT) -> DataFrame:
     """Add the ``method`` that suits the number of distinct values, its ``drift_score`` and ``drifted``."""
     is_numeric = F.col("n_values") > FEW_VALUES
     score = F.when(is_numeric, numeric_score()).otherwise(F.col("jensen_shannon"))
@@ -154,9 +159,7 @@ def with_verdict(judged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add the verdict on the whole data set to a table with one row per input and value of ``by``."""
     count = F.count_if("drifted").over(Window.partitionBy(*by))
     share = count / len(MODEL_INPUTS)
-    return judged.withColumns(
-        {"drifted_column_count": count, "drifted_column_share": share, "drift_detected": share >= DRIFTED_SHARE_LIMIT}
-    )
+    return judged.withColumns(dict(zip(VERDICT_COLUMNS, (count, share, share >= DRIFTED_SHARE_LIMIT), strict=True)))
 
 
 def significance_tests(compared: DataFrame) -> DataFrame:
@@ -171,59 +174,72 @@ def significance_tests(compared: DataFrame) -> DataFrame:
 
 
 def maybe_few_valued(matrix: DataFrame) -> list[str]:
-    """The inputs that may have ``FEW_VALUES`` or fewer, so that the others' values need no shuffle."""
-    estimates = input_values(matrix).groupBy("input_index").agg(F.theta_sketch_agg("value", 5).alias("sketch"))
-    few = estimates.where(F.theta_sketch_estimate("sketch") <= FEW_VALUES)
+    """The inputs that have ``FEW_VALUES`` or fewer in ``matrix``, so that the others' values need no shuffle."""
+    few = _distinct_values(matrix).where(F.theta_sketch_estimate("distinct_values") <= FEW_VALUES)
     return [MODEL_INPUTS[row.input_index] for row in few.select("input_index").collect()]
 
 
 def summarize(matrix: DataFrame, grid: DataFrame | None = None) -> DataFrame:
-    """A summary of a model matrix: per input, the number of rows in each cell of a grid.
+    """A summary of a model matrix with one row per input, which counts its rows in the ``cells`` of a grid.
 
     Cells are narrow near the mean and widen in proportion to the distance from it. No value of n rows
     lies more than sqrt(n) deviations out, so a trillion rows fill under 15,000 cells per input.
-    ``grid`` is an earlier summary whose cells are to be used. ``values`` is a small sketch of a cell's
-    distinct values, exact up to 32 of them.
+    ``grid`` is an earlier summary whose cells are to be used.
     """
     if grid is None:
-        stats = scaler_stats(matrix).withColumn("divisor", F.greatest("std", F.lit(MIN_SPREAD)))
-    else:
-        stats = grid.select("input_index", "mean", "divisor").distinct()
-    cell = f"int(rint(asinh((value - mean) / divisor) / {SUMMARY_STEP}d))"
+        grid = stage(scaler_stats(matrix).withColumn("divisor", F.greatest("std", F.lit(MIN_SPREAD))))
+    # One row per input.
+    scales = F.broadcast(grid.select("input_index", "mean", "divisor"))
+    cell = f"int(rint(asinh((value - mean) / divisor) / {SUMMARY_STEP}d)) as cell"
     return (
-        # One row per input.
         input_values(matrix)
-        .join(F.broadcast(stats.select("input_index", "mean", "divisor")), "input_index")
-        .groupBy("input_index", "mean", "divisor", F.expr(cell).alias("cell"))
-        .agg(F.count("*").alias("weight"), F.theta_sketch_agg("value", 5).alias("values"))
+        .join(scales, "input_index")
+        .groupBy("input_index", F.expr(cell))
+        .agg(F.count("*").alias("weight"))
+        .groupBy("input_index")
+        .agg(F.collect_list(F.struct("cell", "weight")).alias("cells"))
+        .join(_distinct_values(matrix), "input_index")
+        .join(scales, "input_index")
     )
 
 
 def compare_summaries(baseline: DataFrame, current: DataFrame) -> DataFrame:
     """Approximate ``drift_score`` and ``n_values`` per input, from two summaries on the same grid."""
-    centre = F.expr(f"sinh(cell * {SUMMARY_STEP}d)")
-    compared = compare(baseline.withColumn("value", centre), {"now": current.withColumn("value", centre)}, ["input_index"])
-    distinct = (
-        baseline.unionByName(current)
-        .groupBy("input_index")
-        .agg(F.theta_sketch_estimate(F.theta_union_agg("values", 5)).alias("n_values"))
-    )
-    return compared.selectExpr("input_index", "n_baseline", "n_current", "distance as drift_score").join(
-        distinct, "input_index"
-    )
+
+    def sized(summary: DataFrame, side: str) -> DataFrame:
+        size = "aggregate(cells.weight, 0L, (sum, weight) -> sum + weight)"
+        return summary.selectExpr("input_index", f"struct(cells, distinct_values) as {side}", f"{size} as n_{side}")
+
+    both = sized(baseline, "baseline").join(sized(current, "current"), "input_index")
+    steps = both.selectExpr(
+        "* except (baseline, current)",
+        "theta_sketch_estimate(theta_union(baseline.distinct_values, current.distinct_values)) as n_values",
+        """inline(concat(
+            transform(baseline.cells, own -> struct(own.cell, own.weight / n_baseline as step)),
+            transform(current.cells, own -> struct(own.cell, -own.weight / n_current as step))))""",
+    ).withColumn("centre", F.sinh(F.col("cell") * SUMMARY_STEP))
+    # An input has a bounded number of cells, so a plain window will do.
+    rising = Window.partitionBy("input_index").orderBy("cell", "step")
+    area = F.abs(F.sum("step").over(rising)) * (F.lead("centre").over(rising) - F.col("centre"))
+    per_input = steps.withColumn("area", area).groupBy("input_index", "n_baseline", "n_current", "n_values")
+    return per_input.agg(F.sum("area").alias("drift_score"))
+
+
+def _distinct_values(matrix: DataFrame) -> DataFrame:
+    """Per input, a small mergeable sketch of its distinct values, which is exact up to 32 of them."""
+    return input_values(matrix).groupBy("input_index").agg(F.theta_sketch_agg("value", 5).alias("distinct_values"))
 
 
 def _align(sides: Mapping[str, DataFrame], keys: Sequence[str], **scans: Scan) -> DataFrame:
     """One row per series and distinct value, with each side's count there and its size as ``<side>_n``.
 
-    A row counts as many times as its ``weight``, if it has one. Series with an empty side are left out.
+    Series with an empty side are left out.
     """
-    marked = None
-    for side, rows in sides.items():
-        weight = "weight" if "weight" in rows.columns else "1L"
-        rows = rows.selectExpr(*keys, "value", *(f"{weight if other == side else '0L'} as {other}" for other in sides))
-        marked = rows if marked is None else marked.union(rows)
-    counts = stage(marked.groupBy(*keys, "value").agg(*(F.sum(side).alias(side) for side in sides)))
+    marked = union_all(
+        rows.selectExpr(*keys, "value", f"{number} as _side") for number, rows in enumerate(sides.values())
+    )
+    per_side = (F.expr(f"count_if(_side = {number}) as {side}") for number, side in enumerate(sides))
+    counts = stage(marked.groupBy(*keys, "value").agg(*per_side))
     sizes = {f"{side}_n": group_total(side) for side in sides}
     return running(counts, keys, ["value"], **sizes, **scans).where(" and ".join(f"{size} > 0" for size in sizes))
 

@@ -1,4 +1,4 @@
-"""Judging scores against labels, exactly and for many models at once.
+"""Evaluating scores against labels, exactly and for many models at once.
 
 The operators take rows with ``y_true`` and ``score``, and the columns that tell models or splits apart.
 ``like`` may give cheaper rows with about the same scores, such as the log before deduplication.
@@ -112,7 +112,8 @@ def mark_best(per_model: DataFrame, tie_break: Column | str, decimals: int | Non
     marks = {}
     for metric in ("auc_pr", "recall"):
         value = F.col(metric) if decimals is None else F.round(metric, decimals)
-        marks[f"best_{metric}"] = value.isNotNull() & (F.row_number().over(Window.orderBy(value.desc(), tie_break)) == 1)
+        place = F.row_number().over(Window.orderBy(value.desc(), tie_break))
+        marks[f"best_{metric}"] = value.isNotNull() & (place == 1)
     return per_model.withColumns(marks)
 
 
@@ -138,7 +139,8 @@ def score_parity(log: DataFrame, versions: DataFrame, tolerance: float = PARITY_
 
     A transaction has at most one score per registered version, which bounds the pairs that it makes.
     """
-    known = lookup(scored(log), versions.select("model_version", "algorithm"), "model_version", "transaction_id", "inner")
+    algorithms = versions.select("model_version", "algorithm")
+    known = lookup(scored(log), algorithms, "model_version", spread_by="transaction_id", how="inner")
     by_transaction = known.groupBy("algorithm", "transaction_id").agg(
         F.collect_set(F.struct("model_version", "score")).alias("scores")
     )
@@ -189,7 +191,8 @@ def _steps(scores: DataFrame, keys: Sequence[str], parts: dict[str, str], like:
         scans[f"{part}_next"] = following(_step(part))
     falling = -F.col("score")
     per_score = scores.groupBy(*keys, "score").agg(*counts).withColumn("_falling", falling)
-    return running(per_score, keys, ["_falling"], (scores if like is None else like).withColumn("_falling", falling), **scans)
+    like = (scores if like is None else like).withColumn("_falling", falling)
+    return running(per_score, keys, ["_falling"], like, **scans)
 
 
 def _step(part: str) -> str:

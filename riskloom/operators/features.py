@@ -43,10 +43,10 @@ def behavioral_features(
         in_pieces = walk_in_pieces(located(heavy.only(transactions)), order, {}, COUNT_WIDTHS, heavy.piece_rows)
         walked = walked.unionByName(with_home(in_pieces, accounts, heavy))
 
-    step_km = F.when(F.col("_previous.place").isNull(), SENTINEL).otherwise(great_circle_km("_previous.place", "_place"))
+    step_km = great_circle_km("_previous.place", "_place")
     features = {
         **common_features(),
-        "geo_distance_from_last_txn_km": step_km,
+        "geo_distance_from_last_txn_km": F.when(F.col("_previous.place").isNull(), SENTINEL).otherwise(step_km),
         "home_distance_km": great_circle_km("_home", "_place"),
         "account_txn_seq_num": F.col("_position"),
     }

@@ -1,9 +1,7 @@
-"""Keeping the transaction history: deduplication, upserts and ids."""
+"""Keeping the transaction history: upserts, their ledger, continued features and ids."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,19 +13,6 @@ from riskloom.schemas import RAW_FIELDS
 _CONTENT = f"struct({', '.join(RAW_FIELDS[1:])})"
 
 
-def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The whole row with the greatest ``order`` of each key, plus ``n_copies``. All null keys are one key.
-
-    This is an aggregate, so copies collapse before the shuffle however many one key has.
-    """
-    values = F.struct(*(name for name in rows.columns if name not in keys))
-    return (
-        rows.groupBy(*keys)
-        .agg(F.max_by(values, F.struct(*order)).alias("_row"), F.count("*").alias("n_copies"))
-        .select(*(name if name in keys else f"_row.{name}" for name in rows.columns), "n_copies")
-    )
-
-
 def merge(history: DataFrame, batch: DataFrame) -> DataFrame:
     """Upsert ``batch`` by transaction id. ``outcome`` is inserted, updated, unchanged or kept."""
     old = history.selectExpr("transaction_id", f"{_CONTENT} as _old")
@@ -91,4 +76,4 @@ def daily_ledger(history: DataFrame, judged: DataFrame) -> DataFrame:
 def chronological_ids(transactions: DataFrame) -> DataFrame:
     """Add ``chronological_id``, which numbers all rows from 0 without gaps by timestamp, then id."""
     numbered = running(transactions, [], ["timestamp", "transaction_id"], _position=total())
-    return numbered.withColumn("chronological_id", F.expr("format_string('txn_%010d', _position - 1)")).drop("_position")
+    return numbered.selectExpr(*transactions.columns, "format_string('txn_%010d', _position - 1) as chronological_id")

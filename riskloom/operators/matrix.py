@@ -14,7 +14,6 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.errors import MissingInputError
 from riskloom.functions.numeric import sql_double
 from riskloom.functions.times import instant
 from riskloom.operators import quantiles
@@ -92,7 +91,8 @@ def _medians(features: DataFrame, exact: bool) -> list[tuple[str, int, float]]:
     if exact:
         found = quantiles.interpolated(real, 0.5)
     else:
-        found = real.agg(*(F.struct(F.count(name), quantiles.sketched(name, 0.5)).alias(name) for name in real.columns)).first()
+        estimates = (F.struct(F.count(name), quantiles.sketched(name, 0.5)).alias(name) for name in FILLED_FEATURES)
+        found = real.agg(*estimates).first()
     return [(name, found[name][0], found[name][1] if found[name][0] else SENTINEL) for name in FILLED_FEATURES]
 
 
@@ -107,7 +107,9 @@ def input_expressions(fills: Fills) -> dict[str, str]:
     return {name: f"double({inputs[name]})" for name in MODEL_INPUTS}
 
 
-def model_matrix(features: DataFrame, fills: Fills, keep: Sequence[str] = (), scaler: Scaler | None = None) -> DataFrame:
+def model_matrix(
+    features: DataFrame, fills: Fills, keep: Sequence[str] = (), scaler: Scaler | None = None
+) -> DataFrame:
     """The columns in ``keep`` followed by the 29 inputs, standardized if a ``scaler`` is given."""
     inputs = scaler.expressions(fills) if scaler else input_expressions(fills)
     return features.selectExpr(*keep, *(f"{value} as {name}" for name, value in inputs.items()))
@@ -151,16 +153,18 @@ class Scaler:
 
     @classmethod
     def from_stats(cls, stats: DataFrame) -> Scaler:
-        """Load the 29 rows of ``scaler_stats``."""
+        """Load the 29 rows of ``scaler_stats``. An empty history has none, and is left as it is."""
         rows = sorted(stats.collect(), key=lambda row: row.input_index)
         if not rows:
-            raise MissingInputError("there are no train rows to take statistics from")
+            return cls([0.0] * len(MODEL_INPUTS), [1.0] * len(MODEL_INPUTS))
         return cls([row["mean"] for row in rows], [row.divisor for row in rows])
 
     def expressions(self, fills: Fills) -> dict[str, str]:
         """SQL for each standardized input."""
         parts = zip(input_expressions(fills).items(), self.means, self.divisors, strict=True)
-        return {name: f"({value} - {sql_double(mean)}) / {sql_double(divisor)}" for (name, value), mean, divisor in parts}
+        return {
+            name: f"({value} - {sql_double(mean)}) / {sql_double(divisor)}" for (name, value), mean, divisor in parts
+        }
 
 
 def class_weights(train: DataFrame) -> DataFrame:

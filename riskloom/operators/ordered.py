@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from riskloom.functions.times import ISO_JSON_OPTIONS
-from riskloom.operators.skew import HEAVY_PIECES, MIN_PIECE_ROWS, null_safe_join, sample_pieces
+from riskloom.operators.frames import null_safe_join
+from riskloom.operators.skew import HEAVY_PIECES, MIN_PIECE_ROWS, sample_pieces
 
 # Several groups already run side by side, so cutting them pays only from a larger size on.
 MIN_GROUP_PIECE_ROWS = 100_000
+# Bounds the sample, the cuts and the table of piece summaries, whatever the input.
+MAX_CUTS = 2**15
 
 _START, _END = Window.unboundedPreceding, Window.unboundedFollowing
 
@@ -128,17 +131,18 @@ class _Cuts:
     def find(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
         """Take evenly spaced rows of each large group from a sample. None if no group is large."""
         positions = rows.select(*keys, *order)
-        sample = sample_pieces(positions, MIN_GROUP_PIECE_ROWS if keys else MIN_PIECE_ROWS)
+        sample = sample_pieces(positions, MIN_GROUP_PIECE_ROWS if keys else MIN_PIECE_ROWS, MAX_CUTS)
         if sample is None:
             return None
         group = Window.partitionBy(*keys).orderBy(*order)
         is_large = F.count("*").over(group.rowsBetween(_START, _END)) > HEAVY_PIECES * sample.per_piece
         group_hash = f"xxhash64({', '.join(['0', *keys])})"
+        ascending = F.sort_array(F.collect_list(F.struct(*keys, *order)))
         points, hashes = (
             sample.rows.withColumn("_is_cut", is_large & (F.row_number().over(group) % sample.per_piece == 0))
             .where("_is_cut")
             .agg(
-                F.transform(F.sort_array(F.collect_list(F.struct(*keys, *order))), lambda point: F.to_json(point, ISO_JSON_OPTIONS)),
+                F.transform(ascending, lambda point: F.to_json(point, ISO_JSON_OPTIONS)),
                 F.expr(f"collect_set({group_hash})"),
             )
             .first()
@@ -157,5 +161,6 @@ class _Cuts:
         for bit in reversed(range(len(self.points).bit_length())):
             level = f"[{','.join(self.points[2**bit - 1 :: 2 ** (bit + 1)])}]"
             point = F.get(F.from_json(F.lit(level), ArrayType(self.schema), ISO_JSON_OPTIONS), "_piece")
-            rows = rows.withColumn("_piece", F.when(point <= position, F.expr("2 * _piece + 1")).otherwise(F.expr("2 * _piece")))
+            is_past = F.when(point <= position, 1).otherwise(0)
+            rows = rows.withColumn("_piece", F.expr("2 * _piece") + is_past)
         return rows

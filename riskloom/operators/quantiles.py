@@ -5,6 +5,7 @@ Spark's own exact ``percentile`` and ``median`` hold all of a group's distinct v
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
@@ -16,6 +17,7 @@ from riskloom.operators.ordered import group_total, running, total
 
 # A sketch of this accuracy misses the wanted rank by at most a ten-thousandth of the rows.
 SKETCH_ACCURACY = 10_000
+_BRACKET = 5 / SKETCH_ACCURACY
 
 
 def ranked_values(rows: DataFrame, keys: Sequence[str], value: str, like: DataFrame | None = None) -> DataFrame:
@@ -46,21 +48,15 @@ def interpolated(rows: DataFrame, share: float) -> dict[str, tuple[int, float |
     A sketch first gives two values that surely enclose the quantile. All values beyond them are then
     counted as those two, so only a thin slice of the rows is shuffled and sorted.
     """
-    sizes = rows.agg(*(F.count(name).alias(name) for name in rows.columns)).first().asDict()
-    results: dict[str, tuple[int, float | None]] = {name: (0, None) for name, size in sizes.items() if not size}
-    steps = {name: (size - 1) * share for name, size in sizes.items() if size}
-    if not steps:
-        return results
-
-    margins = {name: 2 / SKETCH_ACCURACY + 3 / sizes[name] for name in steps}
-    brackets = rows.agg(
-        *(sketched(name, [max(share - margin, 0.0), min(share + margin, 1.0)]) for name, margin in margins.items())
-    ).first()
-    cells = ", ".join(
-        f"'{name}', `{name}`, {sql_double(low)}, {sql_double(high)}, {sql_double(steps[name])}"
-        for name, (low, high) in zip(steps, brackets, strict=True)
-    )
-    values = rows.selectExpr(f"stack({len(steps)}, {cells}) as (name, value, low, high, step)").where("value is not null")
+    around = [max(share - _BRACKET, 0.0), min(share + _BRACKET, 1.0)]
+    sketches = rows.agg(*(F.struct(F.count(name), sketched(name, around)) for name in rows.columns)).first()
+    results, cells = {}, []
+    for name, (size, bracket) in zip(rows.columns, sketches, strict=True):
+        results[name] = size, None
+        # In a short column the bracket would be narrower than the gap between the two neighbours.
+        low, high = bracket if size >= SKETCH_ACCURACY else (-math.inf, math.inf)
+        cells += [f"'{name}'", f"`{name}`", *map(sql_double, (low, high, (size - 1) * share))]
+    values = rows.selectExpr(f"stack({len(results)}, {', '.join(cells)}) as (name, value, low, high, step)").dropna()
     clamped = values.withColumn("value", F.expr("least(greatest(value, low), high)"))
     neighbours = (
         ranked_values(clamped, ["name", "step"], "value", like=values.where("value > low and value < high"))
@@ -68,7 +64,7 @@ def interpolated(rows: DataFrame, share: float) -> dict[str, tuple[int, float |
         .agg(value_at("value", "floor(step) + 1"), value_at("value", "ceil(step) + 1"))
     )
     for name, step, below, above in neighbours.collect():
-        results[name] = sizes[name], below * (1 - step % 1) + above * (step % 1)
+        results[name] = results[name][0], below * (1 - step % 1) + above * (step % 1)
     return results
 
 

@@ -65,11 +65,11 @@ def with_as_of(requests: DataFrame, features: DataFrame, ttl_days: int = FEATURE
     """
     asked = requests.withColumn("request_time", F.coalesce("timestamp", "received_at"))
     row = F.struct(*RECENCY, "transaction_id", *(name for name in FEATURES if name not in RECENCY))
-    known = features.select("account_id", "timestamp", "account_txn_seq_num", row.alias("_row"))
-    timeline = asked.selectExpr("*", "request_time as _time", "true as _is_request", "request_id as _tie").unionByName(
-        known.selectExpr("account_id", "_row", "timestamp as _time", "false as _is_request", "account_txn_seq_num as _tie"),
-        allowMissingColumns=True,
+    known = features.withColumn("_row", row).selectExpr(
+        "account_id", "_row", "timestamp as _time", "false as _is_request", "account_txn_seq_num as _tie"
     )
+    questions = asked.selectExpr("*", "request_time as _time", "true as _is_request", "request_id as _tie")
+    timeline = questions.unionByName(known, allowMissingColumns=True)
     is_fresh = f"request_time - _newest.timestamp <= make_dt_interval({ttl_days})"
     return (
         running(timeline, ["account_id"], ["_time", "_is_request", "_tie"], _newest=highest("_row"))

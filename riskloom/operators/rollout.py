@@ -55,7 +55,7 @@ def registry_state(versions: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def staging_gate(candidates: DataFrame, production_version: int | None, production_auc_pr: float | None) -> DataFrame:
-    """Judge each ``candidate_auc_pr`` against production's. Without a production model, all pass."""
+    """Measure each ``candidate_auc_pr`` against production's. Without a production model, all pass."""
     quotient = "if(production_auc_pr = 0, candidate_auc_pr * 0, candidate_auc_pr / production_auc_pr)"
     return candidates.withColumns(
         {
@@ -71,7 +71,9 @@ def shadow_gate(log: DataFrame) -> DataFrame:
     """One row of figures and the decision, from a log of both models' scores and flags on the same rows."""
     ranking = average_precision(log.selectExpr("y_true", "candidate_score as score"), []).select("auc_pr")
     figures = log.agg(
-        F.count("*").alias("n_rows"), *_rates("candidate", "candidate_flagged"), *_rates("production", "production_flagged")
+        F.count("*").alias("n_rows"),
+        *_rates("candidate", "candidate_flagged"),
+        *_rates("production", "production_flagged"),
     ).withColumn("candidate_auc_pr", ranking.scalar())
     return figures.selectExpr(
         "n_rows",
@@ -111,7 +113,9 @@ def with_slice(rows: DataFrame, buckets: int = CANARY_BUCKETS) -> DataFrame:
 
 def slice_summary(transactions: DataFrame) -> DataFrame:
     """Rows, fraud and accounts in each of the two slices, also in an empty one."""
-    accounts = transactions.groupBy("account_id").agg(F.expr("count(*) as n_rows"), F.expr("count_if(is_fraud) as n_fraud"))
+    accounts = transactions.groupBy("account_id").agg(
+        F.expr("count(*) as n_rows"), F.expr("count_if(is_fraud) as n_fraud")
+    )
     slices = (
         f"""struct(
             '{name}' as slice,

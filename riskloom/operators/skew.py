@@ -6,7 +6,7 @@ bounded size to find such groups. The sample only decides how work is spread: no
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -20,8 +20,8 @@ BROADCAST_BYTES_SETTING = "spark.riskloom.broadcastBytes"
 
 MIN_PIECE_ROWS = 10_000
 USUAL_PIECE_ROWS = 250_000
-# Bounds the sample, the list of heavy groups and every table with a row per piece, whatever the input.
-MAX_PIECES = 32_768
+# Pieces grow rather than exceed this number, which bounds every list of heavy keys or of their pieces.
+MAX_PIECES = 2**19
 SAMPLES_PER_PIECE = 32
 # A group is split once it would fill this many pieces.
 HEAVY_PIECES = 1.5
@@ -37,13 +37,13 @@ class Sample:
     piece_rows: int
 
 
-def sample_pieces(rows: DataFrame, min_piece_rows: int = MIN_PIECE_ROWS) -> Sample | None:
+def sample_pieces(rows: DataFrame, min_piece_rows: int = MIN_PIECE_ROWS, max_pieces: int = MAX_PIECES) -> Sample | None:
     """Sample ``rows`` for splitting, or return None if all of them would fit one task anyway."""
     spark = rows.sparkSession
     total = rows.count()
     fair_share = total // spark.sparkContext.defaultParallelism
     usual = min(max(fair_share, min_piece_rows), USUAL_PIECE_ROWS)
-    piece_rows = max(int(spark.conf.get(PIECE_ROWS_SETTING, str(usual))), -(-total // MAX_PIECES))
+    piece_rows = max(int(spark.conf.get(PIECE_ROWS_SETTING, str(usual))), math.ceil(total / max_pieces))
     if total <= HEAVY_PIECES * piece_rows:
         return None
     per_piece = min(SAMPLES_PER_PIECE, piece_rows)
@@ -129,10 +129,3 @@ def overlapping_blocks(rows: DataFrame, position: str, size: int, overlap: int)
     reach = f"(`{position}` - 1 + {overlap}) div {size}"
     blocks = rows.withColumn("_block", F.expr(f"explode(sequence({own}, {reach}))"))
     return blocks.withColumn("_is_copy", F.expr(f"_block > {own}"))
-
-
-def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An equi-join in which null keys match each other, as they do in a ``groupBy``."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.text import names_where
 from riskloom.functions.times import instant
-from riskloom.operators.history import keep_last
+from riskloom.operators.frames import keep_last
 from riskloom.operators.skew import HeavyKeys, lookup
 from riskloom.schemas import DISTANCE_FEATURES, FEATURES, SENTINEL
 
@@ -24,11 +24,9 @@ ABSOLUTE_TOLERANCE = 1e-4
 RELATIVE_TOLERANCE = 1e-6
 
 
-def within(rows: DataFrame, start: datetime | str | None, end: datetime | str | None) -> DataFrame:
-    """The rows from ``start``, included, to ``end``, excluded. None leaves that side open."""
-    if start is not None:
-        rows = rows.where(F.col("timestamp") >= instant(start))
-    return rows if end is None else rows.where(F.col("timestamp") < instant(end))
+def within(rows: DataFrame, start: datetime | str, end: datetime | str) -> DataFrame:
+    """The rows from ``start``, included, to ``end``, excluded."""
+    return rows.where((F.col("timestamp") >= instant(start)) & (F.col("timestamp") < instant(end)))
 
 
 def latest_per_account(features: DataFrame) -> DataFrame:
@@ -40,13 +38,9 @@ def upsert_outcomes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Per account, whether upserting ``incoming`` inserts a row, updates one or keeps it. Ties update."""
     recency = F.struct(*RECENCY)
     new = incoming.groupBy("account_id").agg(F.max(recency).alias("new"))
-    return (
-        stored.select("account_id", recency.alias("old"))
-        .join(new, "account_id", "full")
-        .selectExpr(
-            "account_id", "case when old is null then 'inserted' when new >= old then 'updated' else 'kept' end as outcome"
-        )
-    )
+    outcome = "case when old is null then 'inserted' when new >= old then 'updated' else 'kept' end as outcome"
+    old = stored.select("account_id", recency.alias("old"))
+    return old.join(new, "account_id", "full").selectExpr("account_id", outcome)
 
 
 def consistency(online: DataFrame, offline: DataFrame, account_ids: DataFrame) -> DataFrame:

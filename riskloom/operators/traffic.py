@@ -7,13 +7,13 @@ The sliding panels work on tallies: rows that stand for ``n`` alike requests in
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.times import SECOND_US, epoch_micros, from_epoch_seconds, period_start
 from riskloom.operators import quantiles
+from riskloom.operators.frames import union_all
 
 PREDICT_PATH = "/predict"
 PANE_SECONDS = 5
@@ -97,13 +97,15 @@ def panels(tallied: DataFrame) -> DataFrame:
         panel(tallied).selectExpr(f"'{panel.__name__}' as panel", f"{values} as (series, metric_value)", "window_end")
         for panel, values in series.items()
     )
-    return reduce(DataFrame.unionByName, parts).select("panel", "series", "window_end", "metric_value")
+    return union_all(parts).select("panel", "series", "window_end", "metric_value")
 
 
 def latency_summary(log: DataFrame) -> DataFrame:
     """Volume, failures, throughput and exact latency percentiles per endpoint and over all of them."""
     requests = log.selectExpr(
-        "explode(array(concat(method, ' ', path), 'Aggregated')) as endpoint", "duration_seconds * 1000 as ms", "status_code"
+        "explode(array(concat(method, ' ', path), 'Aggregated')) as endpoint",
+        "duration_seconds * 1000 as ms",
+        "status_code",
     )
     shares = {f"p{percent.replace('.', '')}_ms": f"{percent}e-2" for percent in SUMMARY_PERCENTS}
     totals = requests.groupBy("endpoint").agg(

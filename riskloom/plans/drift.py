@@ -45,15 +45,19 @@ def drift_report(
 ) -> DataFrame:
     """Report which inputs of the new batch have drifted from the stored baseline, and whether the data set has."""
     workspace = Workspace(spark, data_dir, out_dir)
-    baseline, current = together(spark, lambda: stored_baseline(workspace, baseline_dir), lambda: _current(workspace, lake_dir))
+    baseline, current = together(
+        spark, lambda: stored_baseline(workspace, baseline_dir), lambda: _current(workspace, lake_dir)
+    )
     return write_drift_report(workspace, current, *baseline)
 
 
-def drift_numeric(spark: SparkSession, data_dir: str, lake_dir: str | None = None, limit: float = DRIFT_LIMIT) -> DataFrame:
+def drift_numeric(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, limit: float = DRIFT_LIMIT
+) -> DataFrame:
     """Measure exactly how far each many-valued input of the new batch has moved from the whole train split."""
     data, current = _sides(Workspace(spark, data_dir), lake_dir)
     compared = _compare(data.train_matrix, now=model_matrix(current, data.fills))
-    return drift.judge(compared.where(F.col("n_values") > FEW_VALUES), limit).select(
+    return drift.with_scores(compared.where(F.col("n_values") > FEW_VALUES), limit).select(
         input_name(), "n_baseline", "n_current", "distance", "baseline_std", "drift_score", "drifted"
     )
 
@@ -82,7 +86,7 @@ def drift_numeric_approx(
     current = model_matrix(features, Fills.from_record(files.read_json(spark, files.join(folder, "matrix.json"))))
     baseline = spark.read.parquet(files.join(folder, "cells"))
     return (
-        drift.compare_summaries(baseline, stage(drift.summarize(current, grid=baseline)))
+        drift.compare_summaries(baseline, drift.summarize(current, grid=baseline))
         .where(F.col("n_values") > FEW_VALUES)
         .select(input_name(), "n_baseline", "n_current", "drift_score")
         .withColumn("drifted", F.col("drift_score") >= DRIFT_LIMIT)
@@ -101,7 +105,8 @@ def drift_categorical(
     cells = ", ".join(f"'{name}', {value}" for name, value in series.items())
 
     def values(features: DataFrame) -> DataFrame:
-        return model_matrix(features, data.fills, labels).selectExpr(f"stack({len(series)}, {cells}) as (input_name, value)")
+        matrix = model_matrix(features, data.fills, labels)
+        return matrix.selectExpr(f"stack({len(series)}, {cells}) as (input_name, value)")
 
     return (
         drift.compare_shares(values(data.part("train")), values(current), ["input_name"])
@@ -110,7 +115,9 @@ def drift_categorical(
     )
 
 
-def drift_small_baseline(spark: SparkSession, data_dir: str, lake_dir: str | None = None, size: int = 1_000) -> DataFrame:
+def drift_small_baseline(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, size: int = 1_000
+) -> DataFrame:
     """Test each input for drift at the 5% level, as suits a baseline of at most 1,000 rows."""
     data, current = _sides(Workspace(spark, data_dir), lake_dir)
 
@@ -123,7 +130,9 @@ def drift_small_baseline(spark: SparkSession, data_dir: str, lake_dir: str | Non
     return tested.select(input_name(), "method", "statistic", "critical_value", "drifted")
 
 
-def drift_injected_shift(spark: SparkSession, data_dir: str, lake_dir: str | None = None, factor: float = 5.0) -> DataFrame:
+def drift_injected_shift(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, factor: float = 5.0
+) -> DataFrame:
     """Check that monitoring would notice a change in spending: drift before and after scaling the batch's amounts."""
     workspace = Workspace(spark, data_dir)
     batch = steps.clean_batch(workspace, lake_dir)
@@ -140,14 +149,14 @@ def drift_injected_shift(spark: SparkSession, data_dir: str, lake_dir: str | Non
         for name, column in (("score", "drift_score"), ("drifted", "drifted"))
         for side in sides
     )
-    return drift.judge(_compare(data.train_matrix, **sides)).groupBy(input_name()).agg(*results)
+    return drift.with_scores(_compare(data.train_matrix, **sides)).groupBy(input_name()).agg(*results)
 
 
 def drift_by_day(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Report drift for each day of the new batch on its own, so that a recent shift is not diluted."""
     data, current = _sides(Workspace(spark, data_dir), lake_dir)
     daily = input_values(model_matrix(current, data.fills, ["date(timestamp) as dt"]), ["dt"])
-    judged = drift.judge(drift.compare_periods(input_values(data.train_matrix), daily, _INPUT, "dt"))
+    judged = drift.with_scores(drift.compare_periods(input_values(data.train_matrix), daily, _INPUT, "dt"))
     return drift.with_verdict(judged, by=["dt"]).select(
         "dt", input_name(), "method", "n_current", "drift_score", "drifted", "drifted_column_count", "drift_detected"
     )
@@ -167,7 +176,8 @@ def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
             "int(score >= threshold) as flagged",
         )
     )
-    baseline, weekly, week = scores.where("split = 'val'"), scores.where("split = 'test'"), ["model_version", "week_start"]
+    baseline, weekly = scores.where("split = 'val'"), scores.where("split = 'test'")
+    week = ["model_version", "week_start"]
     score = drift.numeric_score()
     return (
         drift.compare_periods(baseline, weekly, ["model_version"], "week_start")
@@ -189,8 +199,8 @@ def stored_baseline(workspace: Workspace, baseline_dir: str | None) -> tuple[Dat
 
 def write_drift_report(workspace: Workspace, features: DataFrame, baseline: DataFrame, fills: Fills) -> DataFrame:
     """Compare ``features`` with a baseline, and add the report to ``drift_reports`` under a new name."""
-    report = drift.with_verdict(drift.judge(_compare(baseline, now=model_matrix(features, fills)))).select(
-        input_name(), "method", "drift_score", "drifted", "drifted_column_count", "drifted_column_share", "drift_detected"
+    report = drift.with_verdict(drift.with_scores(_compare(baseline, now=model_matrix(features, fills)))).select(
+        input_name(), "method", "drift_score", "drifted", *drift.VERDICT_COLUMNS
     )
     return workspace.journal("drift_reports").append(f"{utc_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}", report)
 
@@ -210,7 +220,7 @@ def _sides(workspace: Workspace, lake_dir: str | None) -> tuple[TrainingSet, Dat
 
 
 def _current(workspace: Workspace, lake_dir: str | None) -> DataFrame:
-    return stage(steps.batch_features(workspace, steps.clean_batch(workspace, lake_dir)))
+    return stage(steps.lake_features(workspace, lake_dir))
 
 
 def _compare(baseline: DataFrame, **currents: DataFrame) -> DataFrame:

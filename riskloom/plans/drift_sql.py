@@ -10,7 +10,8 @@ _TRAIN = "SELECT * FROM matrix WHERE split = 'train'"
 
 
 def _sample(size: int) -> str:
-    return f"SELECT transaction_id, {INPUT_LIST} FROM ({_TRAIN}) ORDER BY md5('42' || transaction_id), transaction_id LIMIT {size}"
+    order = "md5('42' || transaction_id), transaction_id"
+    return f"SELECT transaction_id, {INPUT_LIST} FROM ({_TRAIN}) ORDER BY {order} LIMIT {size}"
 
 
 def _values(matrix: str) -> str:
@@ -30,7 +31,8 @@ base AS (
     JOIN (SELECT DISTINCT input_name, period FROM now) USING (input_name))
 SELECT input_name, period, value, coalesce(c, 0) AS observed, sum(b) OVER series AS n, sum(c) OVER series AS m,
     coalesce(b, 0) / n AS p, observed / m AS q,
-    coalesce(sum(b) OVER rising, 0) / n - coalesce(sum(c) OVER rising, 0) / m AS gap, lead(value) OVER rising AS next_value
+    coalesce(sum(b) OVER rising, 0) / n - coalesce(sum(c) OVER rising, 0) / m AS gap,
+    lead(value) OVER rising AS next_value
 FROM base FULL JOIN now USING (input_name, period, value)
 WINDOW series AS (PARTITION BY input_name, period), rising AS (PARTITION BY input_name, period ORDER BY value)
 QUALIFY n > 0
@@ -39,7 +41,8 @@ QUALIFY n > 0
 
 _SIZES = "max(n)::BIGINT AS n_baseline, max(m)::BIGINT AS n_current, count(*) AS n_values"
 _JENSEN_SHANNON = """sqrt(greatest(0, sum(
-    CASE WHEN p > 0 THEN p * ln(p / ((p + q) / 2)) ELSE 0 END + CASE WHEN q > 0 THEN q * ln(q / ((p + q) / 2)) ELSE 0 END) / 2))"""
+    CASE WHEN p > 0 THEN p * ln(p / ((p + q) / 2)) ELSE 0 END
+    + CASE WHEN q > 0 THEN q * ln(q / ((p + q) / 2)) ELSE 0 END) / 2))"""
 
 
 def _judged(baseline: str, current: str) -> str:
@@ -72,7 +75,8 @@ FROM ({_judged(_values(_TRAIN), _current())}) WHERE n_values > 5
 
 
 def _labels(features: str) -> str:
-    return f"SELECT 0 AS period, * FROM (UNPIVOT ({features}) ON merchant_category, location INTO NAME input_name VALUE value)"
+    values = f"UNPIVOT ({features}) ON merchant_category, location INTO NAME input_name VALUE value"
+    return f"SELECT 0 AS period, * FROM ({values})"
 
 
 CATEGORICAL_DRIFT = f"""
@@ -101,7 +105,9 @@ SELECT input_name, CASE WHEN count(*) > 5 THEN 'ks' WHEN count(*) > 2 THEN 'chi_
     CASE method WHEN 'ks' THEN 1.358 * sqrt(max((n + m) / (n * m)))
         WHEN 'chi_square' THEN [5.991, 7.815, 9.488][count(*) - 2] ELSE 1.96 END AS critical_value,
     statistic > critical_value AS drifted
-FROM (SELECT *, (p * n + q * m) / (n + m) AS pooled FROM ({_shares(_rounded(_values(_sample(1000))), _rounded(_current()))}))
+FROM (
+    SELECT *, (p * n + q * m) / (n + m) AS pooled
+    FROM ({_shares(_rounded(_values(_sample(1000))), _rounded(_current()))}))
 GROUP BY input_name
 """
 
@@ -117,7 +123,8 @@ JOIN ({_judged(_values(_TRAIN), _current(_SHIFTED))}) shifted USING (input_name)
 DAILY_DRIFT = f"""
 {WITH_MATRIX}
 SELECT period AS dt, input_name, method, n_current, drift_score, drifted,
-    count(*) FILTER (drifted) OVER (PARTITION BY period) AS drifted_column_count, drifted_column_count >= 15 AS drift_detected
+    count(*) FILTER (drifted) OVER (PARTITION BY period) AS drifted_column_count,
+    drifted_column_count >= 15 AS drift_detected
 FROM ({_judged(_values(_TRAIN), _current(period="timestamp::DATE"))})
 """
 

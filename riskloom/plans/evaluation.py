@@ -1,4 +1,4 @@
-"""Jobs that judge models by their logged scores on held-out transactions.
+"""Jobs that evaluate models by their logged scores on held-out transactions.
 
 A row that was logged twice counts once, and rows without a score are left out.
 """

@@ -21,8 +21,10 @@ GROUP BY {keys}
 def _metrics_at(thresholds: str) -> str:
     return f"""
 SELECT model_version, split, threshold,
-    count(*) FILTER (score >= threshold AND y_true = 1) AS tp, count(*) FILTER (score >= threshold AND y_true <> 1) AS fp,
-    count(*) FILTER (score < threshold AND y_true = 1) AS fn, count(*) FILTER (score < threshold AND y_true <> 1) AS tn,
+    count(*) FILTER (score >= threshold AND y_true = 1) AS tp,
+    count(*) FILTER (score >= threshold AND y_true <> 1) AS fp,
+    count(*) FILTER (score < threshold AND y_true = 1) AS fn,
+    count(*) FILTER (score < threshold AND y_true <> 1) AS tn,
     {share("tp", "tp + fp")} AS "precision", {share("tp", "tp + fn")} AS recall,
     {share("2 * tp", "2 * tp + fp + fn")} AS f1, {share("fp", "fp + tn")} AS fpr
 FROM ({SCORES}) JOIN ({thresholds}) USING (model_version) GROUP BY model_version, split, threshold
@@ -62,7 +64,8 @@ WHERE split = 'test'
 
 SCORE_PARITY = f"""
 WITH scores AS ({SCORES}),
-sizes AS (SELECT model_version, algorithm, count(*) AS n FROM scores JOIN model_versions USING (model_version) GROUP BY ALL),
+sizes AS (
+    SELECT model_version, algorithm, count(*) AS n FROM scores JOIN model_versions USING (model_version) GROUP BY ALL),
 gaps AS (
     SELECT a.model_version AS one, b.model_version AS other, abs(a.score - b.score) AS gap
     FROM scores a JOIN scores b USING (transaction_id))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.concurrency import together
-from riskloom.operators import features, snapshot
+from riskloom.operators import snapshot
 from riskloom.operators.skew import HeavyKeys
 from riskloom.operators.snapshot import SNAPSHOT_COLUMNS
 from riskloom.plans import steps
@@ -14,9 +14,12 @@ from riskloom.sources.workspace import Workspace
 
 
 def behavioral_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the offline table of 15 features that compare each transaction with its account's earlier ones."""
+    """Build the offline table of 15 features that compare each transaction with its account's earlier ones.
+
+    If ``out_dir`` is the data folder, other jobs read this table instead of computing the features again.
+    """
     workspace = Workspace(spark, data_dir, out_dir)
-    return workspace.write("features", steps.history_features(workspace))
+    return workspace.write("features.parquet", steps.features_of(workspace, workspace.table("transactions")))
 
 
 def incremental_features(
@@ -24,20 +27,20 @@ def incremental_features(
 ) -> DataFrame:
     """Compute the features of the clean lake batch so that they continue each account's full history."""
     workspace = Workspace(spark, data_dir, out_dir)
-    return workspace.write("incremental_features", steps.batch_features(workspace, steps.clean_batch(workspace, lake_dir)))
+    return workspace.write("incremental_features", steps.lake_features(workspace, lake_dir))
 
 
 def materialize_snapshot(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    start: str | None = steps.SNAPSHOT_START,
-    end: str | None = steps.SNAPSHOT_END,
+    start: str = steps.SNAPSHOT_START,
+    end: str = steps.SNAPSHOT_END,
 ) -> DataFrame:
     """Backfill the snapshot with each account's latest feature row from ``start`` to just before ``end``."""
     workspace = Workspace(spark, data_dir, out_dir)
     table = steps.snapshot_table(spark, workspace.path("snapshot"))
-    table.replace(steps.snapshot_rows(steps.history_features(workspace), start, end))
+    table.replace(steps.snapshot_rows(workspace, start, end))
     return table.read()
 
 
@@ -56,7 +59,7 @@ def snapshot_upsert(
             table.replace(snapshot.latest_per_account(steps.history_features(workspace)))
 
     def newest_of_batch() -> DataFrame:
-        return stage(snapshot.latest_per_account(steps.batch_features(workspace, steps.clean_batch(workspace, lake_dir))))
+        return stage(snapshot.latest_per_account(steps.lake_features(workspace, lake_dir)))
 
     _, incoming = together(spark, backfill, newest_of_batch)
     outcomes = snapshot.upsert_outcomes(table.read(), incoming)
@@ -68,8 +71,9 @@ def lost_history_impact(spark: SparkSession, data_dir: str, lake_dir: str | None
     """Measure for each feature how far a batch computed alone is from the same batch with full history."""
     workspace = Workspace(spark, data_dir)
     batch = steps.clean_batch(workspace, lake_dir)
-    alone = features.behavioral_features(batch, workspace.table("accounts"), workspace.table("cities"))
+    alone = steps.features_of(workspace, batch)
     no_repeats = HeavyKeys("transaction_id")
-    return snapshot.feature_differences(alone, steps.batch_features(workspace, batch), repeats=no_repeats).withColumnsRenamed(
+    differences = snapshot.feature_differences(alone, steps.batch_features(workspace, batch), repeats=no_repeats)
+    return differences.withColumnsRenamed(
         {"n_pairs": "n_rows", "tested_mean": "batch_only_mean", "standard_mean": "full_history_mean"}
     )

@@ -26,7 +26,8 @@ def counters(order: str) -> str:
     """The two amount features and the five counters, for an account's rows in ``order``."""
     history = f"PARTITION BY account_id ORDER BY {order}"
     return f"""
-        coalesce(avg(amount) OVER ({history} ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING), amount) AS avg_amount_last_5_txns,
+        coalesce(avg(amount) OVER ({history} ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING), amount)
+            AS avg_amount_last_5_txns,
         CASE avg_amount_last_5_txns WHEN 0 THEN 1 ELSE amount / avg_amount_last_5_txns END AS amount_to_avg_ratio,
         (row_number() OVER (PARTITION BY account_id, device_id ORDER BY {order}) = 1)::BIGINT AS is_new_device,
         (row_number() OVER (PARTITION BY account_id, merchant_category ORDER BY {order}) = 1)::BIGINT
@@ -59,7 +60,7 @@ SELECT {RAW}, {FEATURE_LIST} FROM (
 
 def continued_features_of(batch: str) -> str:
     """The features of a batch's rows over the history that it is merged into."""
-    merged = f"SELECT {RAW} FROM new_rows UNION ALL SELECT {RAW} FROM transactions ANTI JOIN new_rows USING (transaction_id)"
+    merged = f"SELECT {RAW} FROM new_rows UNION ALL FROM transactions ANTI JOIN new_rows USING (transaction_id)"
     return f"WITH new_rows AS ({batch}) SELECT * FROM ({features_of(merged)}) SEMI JOIN new_rows USING (transaction_id)"
 
 
@@ -89,7 +90,8 @@ WITH candidates AS (
 SELECT * EXCLUDE (is_incoming), CASE WHEN NOT is_incoming THEN 'kept'
     WHEN count(*) OVER (PARTITION BY account_id) = 1 THEN 'inserted' ELSE 'updated' END AS outcome
 FROM candidates
-QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY timestamp DESC, account_txn_seq_num DESC, is_incoming DESC) = 1
+QUALIFY row_number()
+    OVER (PARTITION BY account_id ORDER BY timestamp DESC, account_txn_seq_num DESC, is_incoming DESC) = 1
 """
 
 _IMPACTS = ", ".join(

@@ -45,7 +45,8 @@ FROM ({VALIDATED_MESSAGES}) WHERE error_code IS NULL
 """
 
 LANDED_RECORDS = f"""
-SELECT msg_partition, msg_offset, {RAW}, timestamp::DATE AS dt, coalesce(timestamp < newest_seen, false) AS is_out_of_order
+SELECT msg_partition, msg_offset, {RAW}, timestamp::DATE AS dt,
+    coalesce(timestamp < newest_seen, false) AS is_out_of_order
 FROM ({ACCEPTED_MESSAGES})
 """
 
@@ -62,7 +63,8 @@ QUALIFY arrival = min(arrival) OVER (PARTITION BY account_id, transaction_id)
 
 INGEST_COUNTERS = f"""
 WITH delivered AS (SELECT msg_partition, msg_offset, count(*) AS copies FROM txn_messages GROUP BY ALL),
-valid AS (SELECT *, arrival > min(arrival) OVER (PARTITION BY transaction_id) AS is_duplicate FROM ({ACCEPTED_MESSAGES}))
+valid AS (
+    SELECT *, arrival > min(arrival) OVER (PARTITION BY transaction_id) AS is_duplicate FROM ({ACCEPTED_MESSAGES}))
 SELECT msg_partition, sum(copies)::BIGINT AS n_deliveries, count(*) AS n_messages, count(arrival) AS n_valid,
     count(*) - count(arrival) AS n_malformed, count(*) FILTER (timestamp < newest_seen) AS n_out_of_order,
     count(*) FILTER (is_duplicate) AS n_duplicate, max(msg_offset) + 1 AS next_offset

@@ -9,7 +9,8 @@ from riskloom.errors import JobError
 from riskloom.models.registry import Registry
 from riskloom.models.scoring import score_rows
 from riskloom.operators import snapshot
-from riskloom.operators.arrivals import continue_features, rolling_state
+from riskloom.operators.account_memory import fold_state, memory_of_history, unfold_state
+from riskloom.operators.arrivals import continue_features
 from riskloom.operators.messages import ARRIVAL_ORDER, MESSAGE_KEY
 from riskloom.operators.snapshot import SNAPSHOT_COLUMNS
 from riskloom.plans import steps
@@ -70,21 +71,27 @@ def stream_batch_parity_features(
 
 def rolling_state_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build each account's rolling state from the history, so that a new stream does not take it for new."""
-    return _backfill(Workspace(spark, data_dir, out_dir))
+    workspace = Workspace(spark, data_dir, out_dir)
+    return workspace.write("rolling_state", fold_state(_history_memory(workspace)))
 
 
 def stream_features_from_history(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, topic: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    topic: str | None = None,
+    every: str | None = None,
+    state_dir: str | None = None,
 ) -> DataFrame:
     """Compute online features for new records, starting from the history's state instead of from nothing.
 
-    Records are taken in ``line_id`` order. Without a ``topic``, they are the clean lake records whose
-    ids the history lacks.
+    The state is the table in ``state_dir`` that ``rolling_state_backfill`` wrote, or else is built from
+    the history. Records are taken in ``line_id`` order. Without a ``topic``, they are the clean lake
+    records whose ids the history lacks.
     """
     workspace = Workspace(spark, data_dir, out_dir)
     stream = _feature_stream(workspace, "continued_features", every)
-    if not stream.has_begun():
-        stream.backfill(_backfill(workspace))
+    stream.start_from(lambda: unfold_state(spark.read.parquet(state_dir)) if state_dir else _history_memory(workspace))
     columns = {"line_id": "bigint", **TRANSACTION}
     if topic is None:
         new = steps.clean_batch(workspace, None).join(workspace.table("transactions"), "transaction_id", "left_anti")
@@ -107,7 +114,8 @@ def feature_consistency(
     else:
         online = snapshot.latest_per_account(_online_features(workspace))
     account_ids = workspace.table("transactions").select("account_id").distinct()
-    checked = workspace.write("consistency", snapshot.consistency(online, steps.history_features(workspace), account_ids))
+    offline = steps.history_features(workspace)
+    checked = workspace.write("consistency", snapshot.consistency(online, offline, account_ids))
     counts = checked.selectExpr("count_if(status = 'pass') as n_consistent", "count(*) as n_checked")
     workspace.report("feature_consistency", **counts.first().asDict())
     return checked
@@ -150,11 +158,12 @@ def _append_to(workspace: Workspace, table: str, *columns: str) -> BatchHandler:
     return lambda rows, number: workspace.journal(table).append(number, rows.select(*columns))
 
 
-def _backfill(workspace: Workspace) -> DataFrame:
-    return workspace.write("rolling_state", rolling_state(workspace.table("transactions"), workspace.table("cities")))
+def _history_memory(workspace: Workspace) -> DataFrame:
+    return memory_of_history(workspace.table("transactions"), workspace.table("cities"))
 
 
 def _online_features(workspace: Workspace) -> DataFrame:
     """What the stream gives for the stored messages. Where it is cut does not matter, so one batch will do."""
     records = steps.accepted_records(workspace, *RAW_FIELDS)
-    return continue_features(records, ARRIVAL_ORDER, None, workspace.table("accounts"), workspace.table("cities")).features
+    accounts, cities = workspace.table("accounts"), workspace.table("cities")
+    return continue_features(records, ARRIVAL_ORDER, None, accounts, cities).features

@@ -41,7 +41,8 @@ SELECT {keep}, is_late, {FEATURE_LIST} FROM (
         CASE WHEN us >= prior.us THEN (us - prior.us) / 1e6 ELSE -1 END AS time_since_last_txn_sec,
         (1 + coalesce(in_hour, 0))::DOUBLE AS txn_count_last_1h,
         (1 + coalesce(in_day, 0))::DOUBLE AS txn_count_last_24h,
-        coalesce(CASE WHEN us >= prior.us THEN {km_from("prior.lat", "prior.lon")} END, -1) AS geo_distance_from_last_txn_km,
+        coalesce(CASE WHEN us >= prior.us THEN {km_from("prior.lat", "prior.lon")} END, -1)
+            AS geo_distance_from_last_txn_km,
         coalesce({km_from("home_lat", "home_lon")}, -1) AS home_distance_km
     FROM with_last)
 """

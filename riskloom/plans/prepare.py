@@ -50,7 +50,8 @@ def sentinel_medians_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def scaler_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each model input's train mean and spread, for any job to standardize with."""
     workspace = Workspace(spark, data_dir, out_dir)
-    return workspace.write("scaler_stats", matrix.scaler_stats(steps.training_set(workspace, train_only=True).train_matrix))
+    data = steps.training_set(workspace, train_only=True)
+    return workspace.write("scaler_stats", matrix.scaler_stats(data.train_matrix))
 
 
 def standardized_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

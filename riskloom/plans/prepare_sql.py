@@ -23,7 +23,8 @@ def labelled(rows: str) -> str:
 SELECT * EXCLUDE (first_us, span), is_fraud::INT AS y_true,
     CASE WHEN epoch_us(timestamp) <= first_us + span * 70 // 100 THEN 'train'
         WHEN epoch_us(timestamp) <= first_us + span * 85 // 100 THEN 'val' ELSE 'test' END AS split
-FROM ({rows}), (SELECT epoch_us(min(timestamp)) AS first_us, epoch_us(max(timestamp)) - first_us AS span FROM transactions)
+FROM ({rows}),
+    (SELECT epoch_us(min(timestamp)) AS first_us, epoch_us(max(timestamp)) - first_us AS span FROM transactions)
 """
 
 
@@ -69,11 +70,14 @@ FROM (UNPIVOT matrix ON {INPUT_LIST} INTO NAME input_name VALUE value) WHERE spl
 """
 SCALER_STATS = f"{WITH_MATRIX} {_STATS}"
 
-_SCALED = ", ".join(f"({name} - means[{place}]) / divisors[{place}] AS {name}" for place, name in enumerate(MODEL_INPUTS, 1))
+_SCALED = ", ".join(
+    f"({name} - means[{place}]) / divisors[{place}] AS {name}" for place, name in enumerate(MODEL_INPUTS, start=1)
+)
 STANDARDIZED_MATRIX = f"""
 {WITH_MATRIX}
 SELECT transaction_id, split, y_true, {_SCALED}
-FROM matrix, (SELECT list(mean ORDER BY input_index) AS means, list(divisor ORDER BY input_index) AS divisors FROM ({_STATS}))
+FROM matrix,
+    (SELECT list(mean ORDER BY input_index) AS means, list(divisor ORDER BY input_index) AS divisors FROM ({_STATS}))
 """
 
 SEQUENCE_WINDOWS = f"""
@@ -82,5 +86,6 @@ SELECT transaction_id, account_id, split, y_true, len(steps)::INT AS n_real_step
 FROM (
     SELECT *, list([{INPUT_LIST}]::FLOAT[])
         OVER (PARTITION BY account_id ORDER BY timestamp, transaction_id ROWS 19 PRECEDING) AS steps
-    FROM ({STANDARDIZED_MATRIX}) JOIN (SELECT transaction_id, account_id, timestamp FROM transactions) USING (transaction_id))
+    FROM ({STANDARDIZED_MATRIX})
+    JOIN (SELECT transaction_id, account_id, timestamp FROM transactions) USING (transaction_id))
 """

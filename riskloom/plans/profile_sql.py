@@ -11,7 +11,8 @@ FROM transactions
 """
 
 _MEANS = ", ".join(
-    f"{{feature: '{name}', non_fraud_mean: avg({name}) FILTER (NOT is_fraud), fraud_mean: avg({name}) FILTER (is_fraud)}}"
+    f"""{{feature: '{name}', non_fraud_mean: avg({name}) FILTER (NOT is_fraud),
+        fraud_mean: avg({name}) FILTER (is_fraud)}}"""
     for name in ("amount", *FEATURES)
 )
 FEATURE_MEANS_BY_CLASS = f"SELECT unnest([{_MEANS}], recursive := true) FROM ({BEHAVIORAL_FEATURES})"

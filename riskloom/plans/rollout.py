@@ -63,7 +63,9 @@ def canary_comparison(spark: SparkSession, data_dir: str, out_dir: str | None =
     return trials.decide_for_candidates("canary_decisions", trials.canary)
 
 
-def staged_rollout(spark: SparkSession, data_dir: str, out_dir: str | None = None, version: int | None = None) -> DataFrame:
+def staged_rollout(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, version: int | None = None
+) -> DataFrame:
     """Take a ``version``, by default the newest forest, through the three gates and record every stage change.
 
     The cheap gate comes first, and nothing is scored after a failed one. A rerun records nothing twice.
@@ -160,7 +162,7 @@ class _Trials:
 def _staging_gate(registry: Registry, versions: DataFrame, production: Model | None) -> DataFrame:
     logged = registry.table("model_runs").selectExpr("run_id", "metrics.auc_pr as candidate_auc_pr")
     candidates = versions.join(logged, "run_id", "left").select("model_version", "candidate_auc_pr")
-    return rollout.staging_gate(candidates, production.version if production else None, registry.logged_auc_pr(production))
+    return rollout.staging_gate(candidates, *registry.production_figures(production))
 
 
 def _moves_table(spark: SparkSession, moves: list[Move]) -> DataFrame:

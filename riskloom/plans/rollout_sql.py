@@ -36,10 +36,12 @@ FROM logged own LEFT JOIN logged serving ON serving.stage = 'production'
 STAGING_GATE = f"SELECT * EXCLUDE (stage) FROM ({_OFFLINE_GATE}) WHERE stage = 'staging'"
 
 # 2 to the 64th leaves 6 when divided by 10.
-_IS_CANARY = "((('0x' || md5(account_id)[:16])::UBIGINT % 10 * 6 + ('0x' || md5(account_id)[17:])::UBIGINT % 10) % 10 = 0)"
+_IS_CANARY = """(
+    (('0x' || md5(account_id)[:16])::UBIGINT % 10 * 6 + ('0x' || md5(account_id)[17:])::UBIGINT % 10) % 10 = 0)"""
 
 CANARY_SLICES = f"""
-SELECT slice, count(account_id) AS n_rows, count(*) FILTER (is_fraud) AS n_fraud, count(DISTINCT account_id) AS n_accounts,
+SELECT slice, count(account_id) AS n_rows, count(*) FILTER (is_fraud) AS n_fraud,
+    count(DISTINCT account_id) AS n_accounts,
     coalesce(n_accounts / nullif(sum(n_accounts) OVER (), 0), 0) AS account_share
 FROM (VALUES ('canary', true), ('production', false)) slices(slice, is_canary)
 LEFT JOIN (SELECT * FROM ({LABELLED_TRANSACTIONS}) WHERE split = 'test') ON is_canary = {_IS_CANARY}
@@ -69,7 +71,8 @@ SELECT candidate_version, algorithm, production_version, count(*) AS n_rows,
     any_value(auc_pr) AS candidate_auc_pr,
     {_rate("production_flagged", "y_true = 1")} AS production_recall,
     {_rate("production_flagged", "y_true = 0")} AS production_fpr,
-    candidate_fpr <= 0.02 AS fpr_ok, candidate_recall >= production_recall - 0.02 AS recall_ok, fpr_ok AND recall_ok AS passed
+    candidate_fpr <= 0.02 AS fpr_ok, candidate_recall >= production_recall - 0.02 AS recall_ok,
+    fpr_ok AND recall_ok AS passed
 FROM answers JOIN ({average_precision_of("FROM answers", "candidate_version")}) USING (candidate_version)
 GROUP BY candidate_version, algorithm, production_version
 """

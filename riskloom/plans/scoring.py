@@ -11,7 +11,8 @@ from riskloom.models.registry import Registry
 from riskloom.models.scoring import predict, score_history, score_rows
 from riskloom.operators import matrix, requests
 from riskloom.operators.evaluation import PARITY_TOLERANCE
-from riskloom.operators.features import behavioral_features
+from riskloom.operators.matrix import TimeSplit
+from riskloom.operators.snapshot import latest_per_account, within
 from riskloom.plans import steps
 from riskloom.schemas import FEATURES, ddl
 from riskloom.sources import files
@@ -54,7 +55,7 @@ def export_serving_bundle(spark: SparkSession, data_dir: str, out_dir: str | Non
     if trial != folder:
         registered.save(spark, trial)
 
-    rows = behavioral_features(steps.train_transactions(workspace), workspace.table("accounts"), workspace.table("cities"))
+    rows = steps.history_features(workspace, TimeSplit.fit(workspace.table("transactions")).holds("train"))
     both = score_rows(Model.load(spark, trial), score_rows(registered, rows).withColumnRenamed("score", "expected"))
     n_rows, max_abs_diff = both.selectExpr("count(*)", "coalesce(max(abs(score - expected)), 0d)").first()
     if not max_abs_diff <= PARITY_TOLERANCE:
@@ -112,7 +113,8 @@ def score_requests(
     workspace = Workspace(spark, data_dir, out_dir)
     model, received = _serving_model(workspace, bundle_dir), workspace.table("predict_requests")
     workspace.write("rejected_requests", requests.rejected(received))
-    return workspace.write("predictions", predict(model, received, steps.serving_snapshot(workspace, snapshot_dir).read()))
+    snapshot = steps.serving_snapshot(workspace, snapshot_dir).read()
+    return workspace.write("predictions", predict(model, received, snapshot))
 
 
 def stream_score_requests(
@@ -161,7 +163,8 @@ def backtest_requests(spark: SparkSession, data_dir: str) -> DataFrame:
         results = (F.col(name).alias(f"{prefix}_{name}") for name in ("score", "flagged", "cold_start"))
         return score_rows(model, requests.request_features(looked_up)).select(*kept, *results)
 
-    served = scored(requests.with_latest(accepted, stage(steps.snapshot_rows(features))), accepted.columns, "snapshot")
+    snapshot = stage(latest_per_account(within(features, steps.SNAPSHOT_START, steps.SNAPSHOT_END)))
+    served = scored(requests.with_latest(accepted, snapshot), accepted.columns, "snapshot")
     return scored(requests.with_as_of(served, features), served.columns, "as_of").selectExpr(
         "request_id",
         "snapshot_score",

@@ -5,7 +5,8 @@ from riskloom.plans.prepare_sql import INPUTS, LABELLED_TRANSACTIONS, NAMED_INPU
 from riskloom.schemas import ACCOUNT_FEATURES, CATEGORIES, FEATURES, MODEL_INPUTS
 
 PRODUCTION = """(
-    SELECT model_version FROM registry_events GROUP BY model_version HAVING arg_max(to_stage, event_seq) = 'production')"""
+    SELECT model_version FROM registry_events
+    GROUP BY model_version HAVING arg_max(to_stage, event_seq) = 'production')"""
 
 
 def newest(algorithm: str) -> str:
@@ -105,10 +106,11 @@ _DEFAULTS = {
 
 
 def _request_rows(stored: str, key: str) -> str:
-    features = (f"CASE WHEN cold_start THEN {_DEFAULTS.get(name, 1)} ELSE {name} END AS {name}" for name in ACCOUNT_FEATURES)
+    features = (f"if(cold_start, {_DEFAULTS.get(name, 1)}, {name}) AS {name}" for name in ACCOUNT_FEATURES)
     return f"""
 SELECT request_id, asked.transaction_id, asked.account_id, amount, merchant_category,
-    account_txn_seq_num IS NULL AS cold_start, {calendar("coalesce(asked.timestamp, received_at)")}, {", ".join(features)}
+    account_txn_seq_num IS NULL AS cold_start,
+    {calendar("coalesce(asked.timestamp, received_at)")}, {", ".join(features)}
 FROM predict_requests asked LEFT JOIN ({stored}) USING ({key})
 WHERE request_id IN (SELECT request_id FROM ({VALIDATED_REQUESTS}) WHERE accepted)
 """
@@ -129,5 +131,6 @@ FROM ({forest_scores_of(_request_rows(SNAPSHOT, "account_id"), PRODUCTION)})
 BACKTESTED_REQUESTS = f"""
 SELECT request_id, fraud_score AS snapshot_score, score AS as_of_score, as_of.cold_start AS as_of_cold_start,
     is_fraud AS snapshot_flagged, flagged AS as_of_flagged, is_fraud <> flagged AS decision_changed
-FROM ({PREDICTIONS}) JOIN ({forest_scores_of(_request_rows(FEATURES_AS_OF, "request_id"), PRODUCTION)}) as_of USING (request_id)
+FROM ({PREDICTIONS})
+JOIN ({forest_scores_of(_request_rows(FEATURES_AS_OF, "request_id"), PRODUCTION)}) as_of USING (request_id)
 """

@@ -5,11 +5,14 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from riskloom.functions.times import instant
 from riskloom.models.training_set import TrainingSet
 from riskloom.operators import history, messages, quality
 from riskloom.operators.features import behavioral_features
+from riskloom.operators.frames import keep_last
 from riskloom.operators.matrix import TimeSplit
 from riskloom.operators.snapshot import RECENCY, latest_per_account, within
 from riskloom.schemas import RAW_FIELDS, TABLES
@@ -27,14 +30,32 @@ SNAPSHOT_END = "2026-01-01"
 LAKE_COLUMNS = ("line_id", "dt", *RAW_FIELDS)
 
 
-def history_features(workspace: Workspace) -> DataFrame:
-    """The features of the whole history."""
-    return behavioral_features(*map(workspace.table, ("transactions", "accounts", "cities")))
+def history_features(workspace: Workspace, up_to: Column | None = None) -> DataFrame:
+    """The features of the history, read from the stored feature table if there is one.
+
+    ``up_to`` is a condition that keeps all rows before some time. No feature looks ahead, so it can be
+    applied before the features are computed.
+    """
+    up_to = F.lit(True) if up_to is None else up_to
+    if (stored := workspace.stored_features()) is not None:
+        return stored.where(up_to)
+    return features_of(workspace, workspace.table("transactions").where(up_to))
+
+
+def features_of(workspace: Workspace, transactions: DataFrame) -> DataFrame:
+    """The features of transactions that are their own history."""
+    return behavioral_features(transactions, workspace.table("accounts"), workspace.table("cities"))
 
 
 def training_set(workspace: Workspace, train_only: bool = False) -> TrainingSet:
     """The history's features, split by time."""
-    return TrainingSet.build(*map(workspace.table, ("transactions", "accounts", "cities")), train_only)
+    split = TimeSplit.fit(workspace.table("transactions"))
+    return TrainingSet.build(history_features(workspace, split.holds("train") if train_only else None), split)
+
+
+def training_set_of(workspace: Workspace, transactions: DataFrame) -> TrainingSet:
+    """The same for another history."""
+    return TrainingSet.build(features_of(workspace, transactions), TimeSplit.fit(transactions))
 
 
 def train_transactions(workspace: Workspace) -> DataFrame:
@@ -48,16 +69,16 @@ def snapshot_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, folder, ["account_id"], RECENCY)
 
 
-def snapshot_rows(features: DataFrame, start: str | None = SNAPSHOT_START, end: str | None = SNAPSHOT_END) -> DataFrame:
+def snapshot_rows(workspace: Workspace, start: str = SNAPSHOT_START, end: str = SNAPSHOT_END) -> DataFrame:
     """Each account's newest feature row in a period."""
-    return latest_per_account(within(features, start, end))
+    return latest_per_account(within(history_features(workspace, F.col("timestamp") < instant(end)), start, end))
 
 
 def serving_snapshot(workspace: Workspace, snapshot_dir: str | None) -> KeyedTable:
     """The snapshot in ``snapshot_dir``, or else the workspace's own, which is backfilled if it is not there."""
     table = snapshot_table(workspace.spark, snapshot_dir or workspace.path("snapshot"))
     if snapshot_dir is None and not table.versions():
-        table.replace(snapshot_rows(history_features(workspace)))
+        table.replace(snapshot_rows(workspace))
     return table
 
 
@@ -71,7 +92,7 @@ def lake_lines(workspace: Workspace, lake_dir: str | None) -> DataFrame:
 def lake_batch(workspace: Workspace, lake_dir: str | None) -> DataFrame:
     """The last lake record of each transaction id, with ``n_copies``."""
     lines = lake_lines(workspace, lake_dir)
-    return history.keep_last(lines, ["transaction_id"], ["dt", "line_order"]).drop("line_order")
+    return keep_last(lines, ["transaction_id"], ["dt", "line_order"]).drop("line_order")
 
 
 def clean_batch(workspace: Workspace, lake_dir: str | None) -> DataFrame:
@@ -84,6 +105,11 @@ def batch_features(workspace: Workspace, batch: DataFrame) -> DataFrame:
     return history.incremental_features(batch, *map(workspace.table, ("transactions", "accounts", "cities")))
 
 
+def lake_features(workspace: Workspace, lake_dir: str | None) -> DataFrame:
+    """The features of the clean lake batch, continuing the history."""
+    return batch_features(workspace, clean_batch(workspace, lake_dir))
+
+
 def accepted_records(workspace: Workspace, *columns: str) -> DataFrame:
     """The valid stored messages, each once, with their partition, offset and the given ``columns``."""
     decoded = messages.decode(workspace.table("txn_messages"))
@@ -92,13 +118,12 @@ def accepted_records(workspace: Workspace, *columns: str) -> DataFrame:
 
 def replay(workspace: Workspace, name: str, rows: DataFrame, order: Sequence[str] = ()) -> str:
     """The workspace's topic of stored ``rows``. It is published once, so that a rerun resumes on it."""
-    finished = files.glob(workspace.spark, workspace.path("topics", f"{name}-*", "_SUCCESS"))
-    if finished:
-        return finished[0].removesuffix("/_SUCCESS")
-    folder = workspace.path("topics", f"{name}-{uuid.uuid4().hex}")
-    topics.append_to_topic(rows, folder, order)
-    files.write_json(workspace.spark, files.join(folder, "_SUCCESS"), {})
-    return replay(workspace, name, rows, order)
+    spark, pattern = workspace.spark, workspace.path("topics", f"{name}-*")
+    if not files.complete_folders(spark, pattern):
+        folder = workspace.path("topics", f"{name}-{uuid.uuid4().hex}")
+        topics.append_to_topic(rows, folder, order)
+        files.write_json(spark, files.join(folder, "_SUCCESS"), {})
+    return files.complete_folders(spark, pattern)[0]
 
 
 def table_stream(workspace: Workspace, table: str, topic: str | None, order: Sequence[str] = ()) -> DataFrame:

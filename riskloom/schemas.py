@@ -120,22 +120,26 @@ CATEGORIES = (
 )
 
 # The 15 behavioural features in table order: three from the calendar, twelve from the account.
-CALENDAR_FEATURES = ("hour_of_day", "day_of_week", "is_weekend")
-ACCOUNT_FEATURES = (
-    "time_since_last_txn_sec",
-    "txn_count_last_1h",
-    "txn_count_last_24h",
-    "avg_amount_last_5_txns",
-    "amount_to_avg_ratio",
-    "geo_distance_from_last_txn_km",
-    "home_distance_km",
-    "is_new_device",
-    "is_new_merchant_category",
-    "cumulative_distinct_devices",
-    "cumulative_distinct_merchant_categories",
-    "account_txn_seq_num",
-)
-FEATURES = (*CALENDAR_FEATURES, *ACCOUNT_FEATURES)
+FEATURE_TYPES = {
+    "hour_of_day": "int",
+    "day_of_week": "int",
+    "is_weekend": "bigint",
+    "time_since_last_txn_sec": "double",
+    "txn_count_last_1h": "double",
+    "txn_count_last_24h": "double",
+    "avg_amount_last_5_txns": "double",
+    "amount_to_avg_ratio": "double",
+    "geo_distance_from_last_txn_km": "double",
+    "home_distance_km": "double",
+    "is_new_device": "bigint",
+    "is_new_merchant_category": "bigint",
+    "cumulative_distinct_devices": "bigint",
+    "cumulative_distinct_merchant_categories": "bigint",
+    "account_txn_seq_num": "bigint",
+}
+FEATURE_TABLE = {**TRANSACTION, **FEATURE_TYPES}
+FEATURES = tuple(FEATURE_TYPES)
+ACCOUNT_FEATURES = FEATURES[3:]
 DISTANCE_FEATURES = ("geo_distance_from_last_txn_km", "home_distance_km")
 
 # Stands for "nothing to measure from" in the time and distance features.

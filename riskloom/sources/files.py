@@ -28,17 +28,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether Spark has finished writing a table to ``folder``."""
-    return exists(spark, join(folder, "_SUCCESS"))
-
-
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match ``pattern``, sorted."""
     system, location = resolve(spark, pattern)
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
+def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders that match ``pattern`` and carry the ``_SUCCESS`` marker of a finished write, sorted."""
+    return [marker.removesuffix("/_SUCCESS") for marker in glob(spark, join(pattern, "_SUCCESS"))]
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a finished file or folder its final name, which must be free."""
     system, destination = resolve(spark, target)

@@ -1,21 +1,20 @@
 """Tables that change over time, on plain Parquet folders.
 
-Each write makes a new folder, which readers ignore until it is complete. A complete folder is never
-changed or removed. A write that carries the name or number of an earlier one is skipped, which makes
-reruns and replayed micro-batches harmless. Each table has one writer at a time.
+Each write makes a new folder, which readers ignore until it is complete and which is never changed
+afterwards. A write that carries the name or number of an earlier one is skipped, which makes reruns and
+replayed micro-batches harmless. Each table has one writer at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.errors import MissingInputError
 from riskloom.sources import files
-from riskloom.sources.tables import small_table
 
 # A keyed table is rewritten whole after this many upserts, which bounds what a reader must merge.
 UPSERTS_PER_REWRITE = 8
@@ -30,21 +29,20 @@ class Journal:
 
     def append(self, entry: str | int, rows: DataFrame) -> DataFrame:
         """Add ``rows``, unless an entry of that name is there already. Returns the entry as written."""
-        _publish(rows, self.path, f"entry-{entry}")
-        return self.spark.read.schema(rows.schema).parquet(files.join(self.path, f"entry-{entry}"))
+        folder = files.join(self.path, f"entry-{entry}")
+        _publish(rows, folder)
+        return self.spark.read.schema(rows.schema).parquet(folder)
 
     def entries(self) -> list[str]:
         """The folders of the entries added so far."""
-        return _published(self.spark, self.path, "entry-*")
+        return files.complete_folders(self.spark, files.join(self.path, "entry-*"))
 
-    def read(self, schema: str | None = None) -> DataFrame:
-        """The rows of all entries. With a ``schema``, a journal without entries is an empty table."""
+    def read(self) -> DataFrame:
+        """The rows of all entries."""
         entries = self.entries()
-        if entries:
-            return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*entries)
-        if schema:
-            return small_table(self.spark, [], schema)
-        raise MissingInputError(f"{self.path} holds no entries")
+        if not entries:
+            raise MissingInputError(f"{self.path} holds no entries")
+        return self.spark.read.parquet(*entries)
 
 
 @dataclass(frozen=True)
@@ -53,16 +51,20 @@ class KeyedTable:
 
     Among rows of one key, the greatest ``precedence`` wins, then the later version. An upsert writes
     only its own rows and readers merge them. A winning row whose ``is_deleted`` is true hides its key.
+
+    A long-lived writer, such as a stream, removes the versions that it wrote itself once two later
+    rewrites have replaced them. Versions from other runs are never removed.
     """
 
     spark: SparkSession
     path: str
     keys: Sequence[str]
     precedence: Sequence[str] = ()
+    _own_folders: list[str] = field(default_factory=list, init=False, repr=False)
 
     def versions(self) -> list[int]:
         """The numbers of the versions written so far, ascending."""
-        return [_number(folder) for folder in _published(self.spark, self.path, "version-*")]
+        return [_number(folder) for folder in self._folders()]
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of ``version``, by default the newest."""
@@ -76,7 +78,7 @@ class KeyedTable:
         """Make ``rows``, which have one row per key, the whole table."""
         version = self._next() if version is None else version
         if version not in self.versions():
-            _publish(rows.withColumn("_version", F.lit(version).cast("bigint")), self.path, _name(version, "whole"))
+            self._write(rows.withColumn("_version", F.lit(version).cast("bigint")), version, "whole")
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Merge ``rows`` into the table. They may repeat a key only if there is a ``precedence``."""
@@ -86,17 +88,28 @@ class KeyedTable:
         incoming = rows.withColumn("_version", F.lit(version).cast("bigint"))
         folders = self._since_rewrite(version)
         if 0 < len(folders) <= UPSERTS_PER_REWRITE:
-            _publish(self._latest(incoming) if self.precedence else incoming, self.path, _name(version, "changes"))
-            return
-        everything = incoming.unionByName(self.spark.read.parquet(*folders)) if folders else incoming
-        _publish(self._winners(everything, merge=bool(folders or self.precedence)), self.path, _name(version, "whole"))
+            self._write(self._latest(incoming) if self.precedence else incoming, version, "changes")
+        else:
+            everything = incoming.unionByName(self.spark.read.parquet(*folders)) if folders else incoming
+            self._write(self._winners(everything, merge=bool(folders or self.precedence)), version, "whole")
+
+    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+        folder = files.join(self.path, f"version-{version:012d}-{kind}")
+        _publish(rows, folder)
+        self._own_folders.append(folder)
+        rewrites = [index for index, own in enumerate(self._own_folders) if own.endswith("whole")]
+        for _ in range(rewrites[-2] if len(rewrites) > 1 else 0):
+            system, superseded = files.resolve(self.spark, self._own_folders.pop(0))
+            system.delete(superseded, True)
+
+    def _folders(self) -> list[str]:
+        return files.complete_folders(self.spark, files.join(self.path, "version-*"))
 
     def _next(self) -> int:
         return max(self.versions(), default=-1) + 1
 
     def _since_rewrite(self, version: int | None) -> list[str]:
-        folders = _published(self.spark, self.path, "version-*")
-        folders = [folder for folder in folders if version is None or _number(folder) <= version]
+        folders = [folder for folder in self._folders() if version is None or _number(folder) <= version]
         rewrites = [index for index, folder in enumerate(folders) if folder.endswith("whole")]
         return folders[max(rewrites, default=0) :]
 
@@ -110,21 +123,12 @@ class KeyedTable:
         return winners.where("not is_deleted") if "is_deleted" in rows.columns else winners
 
 
-def _name(version: int, kind: str) -> str:
-    return f"version-{version:012d}-{kind}"
-
-
 def _number(folder: str) -> int:
     return int(folder.rsplit("-", 2)[1])
 
 
-def _published(spark: SparkSession, path: str, pattern: str) -> list[str]:
-    return [marker.removesuffix("/_SUCCESS") for marker in files.glob(spark, files.join(path, pattern, "_SUCCESS"))]
-
-
-def _publish(rows: DataFrame, path: str, name: str) -> None:
+def _publish(rows: DataFrame, folder: str) -> None:
     """Write a folder once. Spark adds the ``_SUCCESS`` marker last, and readers take only marked folders."""
-    folder = files.join(path, name)
-    if not files.is_complete(rows.sparkSession, folder):
+    if not files.exists(rows.sparkSession, files.join(folder, "_SUCCESS")):
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.mode("overwrite").parquet(folder)

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import logging
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.schemas import TABLES
+from riskloom.schemas import FEATURE_TABLE, TABLES
 from riskloom.sources import files
 from riskloom.sources.keyed import Journal
 from riskloom.sources.scratch import new_folder
@@ -17,25 +16,28 @@ log = logging.getLogger(__name__)
 
 
 class Workspace:
-    """A folder of input tables, ``<name>.parquet``, and an output folder that lasts from run to run."""
+    """A folder of input tables, ``<name>.parquet``, and an output folder that lasts from run to run.
+
+    Without an output folder, outputs go to a new one in the cluster's shared folder.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None):
         self.spark = spark
         self._data_dir = data_dir
-        self._given_out_dir = out_dir
+        self.out_dir = out_dir or new_folder(spark, "output")
         self._tables: dict[str, DataFrame] = {}
 
-    @cached_property
-    def out_dir(self) -> str:
-        """The output folder; a new one in the cluster's shared folder if none was given."""
-        return self._given_out_dir or new_folder(self.spark, "output")
-
     def table(self, name: str) -> DataFrame:
         """An input table with its declared schema."""
         if name not in self._tables:
-            self._tables[name] = read_table(self.spark, files.join(self._data_dir, f"{name}.parquet"), TABLES[name])
+            self._tables[name] = read_table(self.spark, self._input_path(name), TABLES[name])
         return self._tables[name]
 
+    def stored_features(self) -> DataFrame | None:
+        """The offline feature table, if the input folder has one beside the transactions."""
+        path = self._input_path("features")
+        return read_table(self.spark, path, FEATURE_TABLE) if files.exists(self.spark, path) else None
+
     def path(self, *names: str) -> str:
         """A location in the output folder."""
         return files.join(self.out_dir, *names)
@@ -52,3 +54,6 @@ class Workspace:
         """Log a job's counts and keep them in ``reports/<job>.json``."""
         log.info("%s: %s", job, counts)
         files.write_json(self.spark, self.path("reports", f"{job}.json"), counts)
+
+    def _input_path(self, name: str) -> str:
+        return files.join(self._data_dir, f"{name}.parquet")

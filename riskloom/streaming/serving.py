@@ -46,7 +46,8 @@ def start_dashboard(log: DataFrame, run: StreamRun, panels: KeyedTable) -> Strea
 
         def around_fresh_panes(first: int, last: int) -> DataFrame:
             panes = fresh.select("pane").distinct()
-            return panes.selectExpr(f"explode(sequence(pane + {first}, pane + {last}, {PANE_SECONDS})) as pane").distinct()
+            around = f"explode(sequence(pane + {first}, pane + {last}, {PANE_SECONDS})) as pane"
+            return panes.selectExpr(around).distinct()
 
         needed = around_fresh_panes(-FLAG_RATE_SECONDS, FLAG_RATE_SECONDS)
         folders = [run.path("tallies", f"day={row[0]}") for row in needed.select(day).distinct().collect()]

@@ -39,8 +39,8 @@ def assert_rows(actual: DataFrame | Sequence[dict], expected: Sequence[dict], to
         return [(row[name] is None, row[name]) for name in order]
 
     for found, wanted in zip(sorted(actual, key=position), sorted(expected, key=position), strict=True):
-        wrong = {name: (found[name], wanted[name]) for name in names if not _close(found[name], wanted[name], tolerance)}
-        assert not wrong, f"{wrong} in the row {wanted}"
+        wrong = {name: found[name] for name in names if not _close(found[name], wanted[name], tolerance)}
+        assert not wrong, f"got {wrong} for the row {wanted}"
 
 
 def _close(found: object, wanted: object, tolerance: float) -> bool:

@@ -35,7 +35,7 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def larger_sample_dir() -> str:
-    """Sample tables with enough fraud to judge a model."""
+    """Sample tables with enough fraud to evaluate a model."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

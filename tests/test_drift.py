@@ -18,14 +18,16 @@ from tests.rows import collected
 
 
 def series(spark, **values):
-    return small_table(spark, [(name, float(value)) for name in values for value in values[name]], "name string, value double")
+    rows = [(name, float(value)) for name in values for value in values[name]]
+    return small_table(spark, rows, "name string, value double")
 
 
 def test_known_distances(spark):
     same = [0.1, 0.1, 0.7, 3, 4, 5, 9.9]
     baseline = series(spark, shifted=range(10), same=same, few=[0, 1], apart=[0], constant=[2] * 3, alone=[1])
     current = series(spark, shifted=range(1, 11), same=same * 3, few=[1, 0, 0, 1], apart=[1], constant=range(2, 9))
-    judged = {row["name"]: row for row in collected(drift.judge(drift.compare(baseline, {"now": current}, ["name"])))}
+    compared = drift.compare(baseline, {"now": current}, ["name"])
+    judged = {row["name"]: row for row in collected(drift.with_scores(compared))}
     assert {name: (row["method"], row["drift_score"]) for name, row in judged.items()} == {
         "shifted": ("wasserstein", pytest.approx(1 / np.std(range(10)))),
         "same": ("wasserstein", 0),
@@ -59,7 +61,7 @@ def test_summaries_keep_their_error_bound_on_heavy_tails(spark):
         return rows.selectExpr("amount", *(f"double(amount > 1) as {name}" for name in MODEL_INPUTS[1:]))
 
     baseline = stage(drift.summarize(as_matrix(sides[0])))
-    compared = drift.compare_summaries(baseline, stage(drift.summarize(as_matrix(sides[1]), grid=baseline)))
+    compared = drift.compare_summaries(baseline, drift.summarize(as_matrix(sides[1]), grid=baseline))
     (amount,) = compared.where("n_values > 2").collect()
     exact = brute_force.wasserstein(*sides) / sides[0].std()
     assert abs(amount.drift_score - exact) <= 0.004 + exact / 1000

@@ -10,7 +10,7 @@ from riskloom.plans import evaluation as jobs
 from riskloom.plans import evaluation_sql
 from riskloom.sources.tables import small_table
 from tests import brute_force
-from tests.compare import assert_rows, assert_same, run_sql
+from tests.compare import assert_same, run_sql
 from tests.rows import START, collected
 
 CASES = {
@@ -35,7 +35,8 @@ def test_threshold_is_infinite_when_nothing_is_caught_within_the_budget(cases):
 
 def test_average_precision_is_not_interpolated(cases):
     expected = {"plain": 5 / 6, "backwards": 0.5, "no fraud": 0.0, "only fraud": 1.0}
-    assert_rows(evaluation.average_precision(cases, ["name"]), [{"name": name, "auc_pr": expected[name]} for name in CASES])
+    found = evaluation.average_precision(cases, ["name"]).select("name", "auc_pr")
+    assert dict(found.collect()) == pytest.approx(expected)
 
 
 @pytest.mark.parametrize(

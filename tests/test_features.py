@@ -6,9 +6,12 @@ import pytest
 
 from riskloom.operators.features import behavioral_features
 from riskloom.operators.history import incremental_features
+from riskloom.plans import features as jobs
+from riskloom.plans import features_sql, steps
 from riskloom.schemas import ACCOUNT_FEATURES
+from riskloom.sources.workspace import Workspace
 from tests import brute_force
-from tests.compare import assert_rows
+from tests.compare import assert_rows, assert_same, run_sql
 from tests.rows import ACCOUNTS, CITIES, START, awkward_history, frame, transaction
 
 
@@ -66,3 +69,10 @@ def test_incremental_features_equal_a_full_recompute(spark, dimensions):
     batch_ids = {row["transaction_id"] for row in batch}
     expected = [row for row in brute_force.offline_features(history[2:] + batch) if row["transaction_id"] in batch_ids]
     assert_rows(incremental_features(frame(spark, batch), frame(spark, history), *dimensions), expected)
+
+
+def test_a_feature_table_beside_the_transactions_is_reused(spark, tables):
+    data_dir = tables()
+    jobs.behavioral_features(spark, data_dir, out_dir=data_dir)
+    assert all("features.parquet" in file for file in steps.history_features(Workspace(spark, data_dir)).inputFiles())
+    assert_same(jobs.materialize_snapshot(spark, data_dir), run_sql(data_dir, features_sql.SNAPSHOT))

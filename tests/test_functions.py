@@ -16,7 +16,8 @@ from riskloom.sources.tables import small_table
 
 
 def applied(spark, expression, values, kind):
-    return [row[0] for row in small_table(spark, [[value] for value in values], f"x {kind}").select(expression).collect()]
+    rows = small_table(spark, [[value] for value in values], f"x {kind}")
+    return [row[0] for row in rows.select(expression).collect()]
 
 
 def test_iso_times_are_read_as_utc_and_cut_to_microseconds(spark):

@@ -45,17 +45,18 @@ def test_landing_keeps_extra_keys_and_repeats_nothing(spark, tmp_path):
     records = [lake_record(line, transaction(line), extra_json=extra) for line, extra in enumerate(extras)]
     for _ in range(2):
         append_to_lake(frame(spark, records, "lake_records"), str(tmp_path), batch=0)
-    lines = [json.loads(line) for file in tmp_path.glob("dt=2025-03-09/*/part-*") for line in file.read_text().splitlines()]
+    parts = tmp_path.glob("dt=2025-03-09/*/part-*")
+    lines = [json.loads(line) for part in parts for line in part.read_text().splitlines()]
     assert [(line["memo"], line["till"]) for line in lines if "memo" in line] == [("two\nlines", {"lane": 4})]
     assert_rows(read_lake(spark, str(tmp_path)), [transaction(line, line_id=line) for line in range(4)])
 
 
 def test_each_violation_is_named(spark):
     cases = {
-        "": [{"amount": 0.01}, {"amount": 250_000.0}, {"location": ""}, {"transaction_id": "​"}],
+        "": [{"amount": 0.01}, {"amount": 250_000.0}, {"location": ""}, {"transaction_id": "\u200b"}],
         "between:amount": [{"amount": 0.009}, {"amount": 250_000.01}, {"amount": float("nan")}],
-        "pattern:account_id": [{"account_id": text} for text in ("acct_000001\n", "ACCT_000001", "acct_00000١")],
-        "not_blank:transaction_id": [{"transaction_id": text} for text in ("", " \t\n", " 　")],
+        "pattern:account_id": [{"account_id": text} for text in ("acct_000001\n", "ACCT_000001", "acct_00000\u0661")],
+        "not_blank:transaction_id": [{"transaction_id": text} for text in ("", " \t\n", "\u00a0\u3000")],
         "between:amount,not_null:account_id": [{"amount": -1.0, "account_id": None}],
     }
     rows = [transaction(1, **change, wanted=name) for name, changes in cases.items() for change in changes]

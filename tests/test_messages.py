@@ -48,10 +48,12 @@ def test_the_first_failure_is_named(spark):
 
 
 def test_odd_but_valid_messages_are_accepted(spark):
-    changes = [{"amount": -12}, {"amount": 1e-7}, {"amount": 0.1 + 0.2}, {"transaction_id": " "}, {"location": '"\\\n✓🧾'}]
+    changes = [{"amount": amount} for amount in (-12, 1e-7, 0.1 + 0.2)]
+    changes += [{"transaction_id": " "}, {"location": '"\\\n✓🧾'}]
+    changed = [GOOD | change for change in changes]
     spread_out = json.dumps(GOOD, default=str, indent=2).encode() + b"\n"
-    results = decoded(spark, [*({**GOOD, **change} for change in changes), spread_out, {**GOOD, "till": {"amount": None}}])
-    assert [{name: row[name] for name in RAW_FIELDS} for row in results] == [GOOD | change for change in [*changes, {}, {}]]
+    results = decoded(spark, [*changed, spread_out, {**GOOD, "till": {"amount": None}}])
+    assert [{name: row[name] for name in RAW_FIELDS} for row in results] == [*changed, GOOD, GOOD]
     assert [row["extra_json"] for row in results] == [None] * 6 + ['{"till":{"amount":null}}']
 
 
@@ -64,7 +66,8 @@ def test_published_messages_come_back_exactly_and_in_order(spark, tables, out_di
         body = json.loads(sent["msg_value"])
         assert body | {"timestamp": datetime.fromisoformat(body["timestamp"])} == by_id[sent["transaction_id"]]
         assert sent["msg_key"] == body["account_id"]
-    assert len({(sent["msg_key"], sent["msg_partition"]) for sent in published}) == len({s["msg_key"] for s in published})
+    routes = {(sent["msg_key"], sent["msg_partition"]) for sent in published}
+    assert len(routes) == len(dict(routes))
     for partition in range(3):
         own = [sent for sent in published if sent["msg_partition"] == partition]
         own.sort(key=lambda sent: (by_id[sent["transaction_id"]]["timestamp"], sent["transaction_id"]))
@@ -102,7 +105,8 @@ def test_dead_letters_keep_origin_and_whole_text(spark, larger_sample_dir):
 
 def test_kafka_records_get_the_message_schema(spark):
     record = spark.sql(
-        "select binary('k') key, binary('v') value, 't' topic, 2 partition, 7L offset, timestamp '2025-03-09 02:30:00Z' timestamp"
+        """select binary('k') key, binary('v') value, 't' topic, 2 partition, 7L offset,
+            timestamp '2025-03-09 02:30:00Z' timestamp"""
     )
     renamed = topics.from_kafka(record)
     assert dict(renamed.dtypes) == TABLES["txn_messages"]

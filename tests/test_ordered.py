@@ -69,7 +69,8 @@ def test_exact_quantiles_match_numpy(spark, share):
     columns = {"smooth": draw.lognormal(size=30_000), "tied": draw.integers(0, 3, 30_000) * 1.0}
     few = [4.0, 1.0, 3.0, 2.0]
     rows = zip(*columns.values(), few + [None] * 29_996, [None] * 30_000, strict=True)
-    found = quantiles.interpolated(small_table(spark, rows, "smooth double, tied double, few double, none double"), share)
+    table = small_table(spark, rows, "smooth double, tied double, few double, none double")
+    found = quantiles.interpolated(table, share)
     assert found.pop("none") == (0, None)
     for name, values in {**columns, "few": few}.items():
         assert found[name] == (len(values), pytest.approx(np.quantile(values, share), rel=1e-12))

@@ -17,7 +17,8 @@ from tests.rows import collected, stored_rows
 
 
 def in_production(spark, data_dir, out_dir):
-    return [row.model_version for row in jobs.registry_state(spark, data_dir, out_dir).where("stage = 'production'").collect()]
+    state = jobs.registry_state(spark, data_dir, out_dir)
+    return [row.model_version for row in state.where("stage = 'production'").collect()]
 
 
 def appended(spark, out_dir, table):
@@ -40,7 +41,11 @@ def test_staging_gate(spark, version, auc_pr, expected):
 
 @pytest.mark.parametrize(
     ("n_fraud", "caught", "false_alarms", "expected"),
-    [(20, 16, 25, (True, True, True, True)), (19, 16, 26, (False, False, True, False)), (20, 15, 0, (True, True, False, False))],
+    [
+        (20, 16, 25, (True, True, True, True)),
+        (19, 16, 26, (False, False, True, False)),
+        (20, 15, 0, (True, True, False, False)),
+    ],
 )
 def test_canary_gate(spark, n_fraud, caught, false_alarms, expected):
     log = [("canary", 1, number < caught) for number in range(n_fraud)]
@@ -61,7 +66,8 @@ def test_scoring_needs_exactly_one_production_model(spark, sample_dir, tables):
 def test_a_failed_first_gate_scores_nothing_and_is_recorded_once(spark, sample_dir, tables, out_dir):
     data_dir = tables(model_runs=[])
     for _ in range(2):
-        assert jobs.staged_rollout(spark, data_dir, out_dir).collect() == [(1, "reject", 12, "staging", "rejected", False)]
+        moves = jobs.staged_rollout(spark, data_dir, out_dir)
+        assert moves.collect() == [(1, "reject", 12, "staging", "rejected", False)]
     assert len(appended(spark, out_dir, "registry_events")) == 1
     assert [path.name for path in Path(out_dir).iterdir()] == ["registry"]
 
@@ -92,7 +98,8 @@ def test_retraining_twice_registers_once(spark, larger_sample_dir, out_dir):
     assert first == second and first.candidate_version == 13 and first.val_achieved_fpr <= 0.02
     assert first.n_train + first.n_val + first.n_test == len(run_sql(larger_sample_dir, lake_sql.MERGED_HISTORY))
     assert first.passed == (first.auc_pr / first.production_auc_pr >= 0.9)
-    assert [len(appended(spark, out_dir, name)) for name in ("model_runs", "model_versions", "registry_events")] == [1, 1, 1]
+    for table in ("model_runs", "model_versions", "registry_events"):
+        assert len(appended(spark, out_dir, table)) == 1
 
     registry = Registry(Workspace(spark, larger_sample_dir, out_dir))
     candidate = registry.newest("random_forest")

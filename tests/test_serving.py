@@ -32,7 +32,8 @@ def test_every_bad_field_of_a_request_is_named(spark):
         (request(4, account_id=None, amount=None, merchant_category=None), "account_id,amount,merchant_category"),
     ]
     checked = requests.validate(frame(spark, [row for row, _ in cases], "predict_requests"))
-    assert_rows(checked, [{"request_id": row["request_id"], "failed_fields": bad, "accepted": not bad} for row, bad in cases])
+    expected = [{"request_id": row["request_id"], "failed_fields": bad, "accepted": not bad} for row, bad in cases]
+    assert_rows(checked, expected)
 
 
 def test_as_of_takes_the_newest_row_that_is_not_too_old(spark, as_if_huge):
@@ -41,7 +42,8 @@ def test_as_of_takes_the_newest_row_that_is_not_too_old(spark, as_if_huge):
     times = {START - tick: None, None: 2, START + timedelta(hours=7): 16, end + timedelta(days=2): 60}
     times[end + timedelta(days=2) + tick] = None
     asked = [request(number, timestamp=time) for number, time in enumerate(times)] + [request(9, account_id=None)]
-    matched = requests.with_as_of(frame(spark, asked, "predict_requests"), behavioral_features(frame(spark, history)), 2)
+    features = behavioral_features(frame(spark, history))
+    matched = requests.with_as_of(frame(spark, asked, "predict_requests"), features, ttl_days=2)
     found = matched.orderBy("request_id").select("stored.account_txn_seq_num").collect()
     assert [row[0] for row in found] == [*times.values(), None]
 
@@ -99,7 +101,8 @@ def test_sequence_scores_match_a_step_by_step_run(spark, larger_sample_dir):
         # The slow check covers every account's first rows and those on either side of a block's edge.
         if len(own) % 1024 < 42:
             score = brute_force.lstm_score(version, own[-20:])
-            assert (result["score"], result["flagged"]) == (pytest.approx(score, rel=1e-9), score >= version["threshold"])
+            assert result["score"] == pytest.approx(score, rel=1e-9)
+            assert result["flagged"] == (score >= version["threshold"])
     assert not found
 
 

@@ -34,6 +34,14 @@ def test_upserts_merge_by_precedence_and_survive_a_rewrite(spark, out_dir, monke
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
 
 
+def test_a_writer_removes_only_its_own_superseded_versions(spark, out_dir):
+    KeyedTable(spark, out_dir, ["id"]).replace(spark.range(1))
+    table = KeyedTable(spark, out_dir, ["id"])
+    for _ in range(4):
+        table.replace(spark.range(1))
+    assert table.versions() == [0, 3, 4]
+
+
 def test_readers_never_see_a_write_that_failed(spark, out_dir):
     table = KeyedTable(spark, out_dir, ["id"])
     with pytest.raises(MissingInputError):

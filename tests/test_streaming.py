@@ -97,7 +97,8 @@ def test_request_scoring_follows_the_snapshot_and_keeps_its_ids(spark, data_dir,
     snapshot.upsert(snapshot.read().replace("acct_000001", "acct_000002"))
     stop_before_the_last_commit(out_dir)
     topic = send([*request(2), request(3)[0] | {"amount": 0.0}], "predict_requests")
-    answers = {row["request_id"]: row for row in collected(scoring.stream_score_requests(spark, data_dir, out_dir, topic))}
+    predictions = scoring.stream_score_requests(spark, data_dir, out_dir, topic)
+    answers = {row["request_id"]: row for row in collected(predictions)}
 
     assert answers.keys() == {1, 2} and answers[1] == first
     assert first["cold_start"] and not answers[2]["cold_start"]

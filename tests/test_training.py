@@ -43,8 +43,8 @@ def checked_test_scores(spark, result, data, out_dir):
     assert run["metrics"]["auc_pr"] == pytest.approx(brute_force.average_precision(test.y_true, test.score))
 
     reloaded = Model.load(spark, f"{out_dir}/runs/{run['run_id']}/model")
-    again = score_history(reloaded, data.features, data.split.holds("test")).select("transaction_id", "score", "flagged")
-    assert_rows(again, test[again.columns].to_dict("records"))
+    again = score_history(reloaded, data.features, data.split.holds("test"))
+    assert_rows(again, test[["transaction_id", "score", "flagged"]].to_dict("records"))
     return test, details
 
 
@@ -124,7 +124,8 @@ def test_there_are_no_coefficients_without_both_classes(spark, tables):
 def test_the_tree_table_scores_like_mllib(spark, data):
     rows = data.for_mllib()
     fitted = RandomForestClassifier(weightCol="weight", numTrees=4, maxDepth=5).fit(rows)
-    both = with_mean_leaf(fitted.transform(rows), forest.tree_table(spark, fitted), vector_to_array(rows.features), "own")
+    trees = forest.tree_table(spark, fitted)
+    both = with_mean_leaf(fitted.transform(rows), trees, vector_to_array(rows.features), "own")
     assert both.agg(F.max(F.abs(F.col("own") - vector_to_array(F.col("probability"))[1]))).first()[0] < 1e-12
 
 
@@ -133,7 +134,8 @@ def test_held_out_labels_and_file_layout_do_not_affect_a_fit(data):
     features = data.split.label(data.features.withColumn("is_fraud", flipped)).repartition(5)
     other = TrainingSet(features, data.split, data.fills)
     assert_same(*(forest.fit(rows, n_trees=2, max_depth=4).trees for rows in (data, other)))
-    assert logistic.fit(other, max_iterations=3).model.coef == pytest.approx(logistic.fit(data, max_iterations=3).model.coef)
+    first, second = (logistic.fit(rows, max_iterations=3).model.coef for rows in (data, other))
+    assert second == pytest.approx(first)
 
 
 @pytest.mark.parametrize("n_rows", [100, 1_025, 300_000])
@@ -144,7 +146,8 @@ def test_every_isolation_tree_gets_a_full_sample_from_the_whole_table(spark, n_r
 
 
 def test_tuning_picks_on_validation_and_saves_only_the_winner(spark, larger_sample_dir, data, out_dir):
-    rows = collected(training.tune_random_forest(spark, larger_sample_dir, out_dir, max_depths=(1, 10), min_leaf_rows=(20,)))
+    grid = {"max_depths": (1, 10), "min_leaf_rows": (20,)}
+    rows = collected(training.tune_random_forest(spark, larger_sample_dir, out_dir, **grid))
     assert [(row["is_best"], row["test_auc_pr"] is not None) for row in rows] == [(False, False), (True, True)]
     n_val, fraud_rate = data.part("val").agg(F.count("*"), F.avg("y_true")).first()
     assert rows[1]["val_auc_pr"] >= max(20 * fraud_rate, rows[0]["val_auc_pr"])

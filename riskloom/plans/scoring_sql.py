@@ -32,13 +32,13 @@ nodes AS MATERIALIZED (
         unnest(leaf_value) AS leaf_value
     FROM model_trees WHERE model_version = {version}),
 visits AS (
-    SELECT row_id, tree_id, node FROM fed, nodes WHERE node = 0
+    SELECT row_id, nodes.* FROM fed, nodes WHERE node = 0
     UNION ALL
-    SELECT row_id, tree_id, CASE WHEN value <= split_at THEN left_child ELSE right_child END
-    FROM visits JOIN nodes USING (tree_id, node) JOIN cells USING (row_id, input_index)),
-reached AS (
-    SELECT row_id, avg(leaf_value) AS score FROM visits JOIN nodes USING (tree_id, node)
-    WHERE input_index = -1 GROUP BY row_id)
+    SELECT row_id, nodes.* FROM visits LEFT JOIN cells USING (row_id, input_index)
+    LEFT JOIN nodes ON nodes.tree_id = visits.tree_id
+        AND nodes.node = if(value <= visits.split_at, visits.left_child, visits.right_child)
+    WHERE visits.input_index <> -1),
+reached AS (SELECT row_id, avg(leaf_value) AS score FROM visits WHERE input_index = -1 GROUP BY row_id)
 SELECT *, score >= threshold AS flagged FROM fed JOIN reached USING (row_id)
 """
 

@@ -17,8 +17,8 @@ from riskloom.functions.times import ISO_JSON_OPTIONS
 from riskloom.operators.frames import null_safe_join
 from riskloom.operators.skew import HEAVY_PIECES, MIN_PIECE_ROWS, sample_pieces
 
-# Several groups already run side by side, so cutting them pays only from a larger size on.
-MIN_GROUP_PIECE_ROWS = 100_000
+# Without keys all other cores would stand idle, so smaller pieces pay.
+MIN_UNKEYED_PIECE_ROWS = 10_000
 # Bounds the sample, the cuts and the table of piece summaries, whatever the input.
 MAX_CUTS = 2**15
 
@@ -131,7 +131,7 @@ class _Cuts:
     def find(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
         """Take evenly spaced rows of each large group from a sample. None if no group is large."""
         positions = rows.select(*keys, *order)
-        sample = sample_pieces(positions, MIN_GROUP_PIECE_ROWS if keys else MIN_PIECE_ROWS, MAX_CUTS)
+        sample = sample_pieces(positions, MIN_PIECE_ROWS if keys else MIN_UNKEYED_PIECE_ROWS, MAX_CUTS)
         if sample is None:
             return None
         group = Window.partitionBy(*keys).orderBy(*order)

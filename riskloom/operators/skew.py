@@ -18,7 +18,8 @@ from riskloom.sources.tables import small_table
 PIECE_ROWS_SETTING = "spark.riskloom.pieceRows"
 BROADCAST_BYTES_SETTING = "spark.riskloom.broadcastBytes"
 
-MIN_PIECE_ROWS = 10_000
+# A piece is one core's share of the rows, kept within these sizes. Smaller ones cost more than they save.
+MIN_PIECE_ROWS = 100_000
 USUAL_PIECE_ROWS = 250_000
 # Pieces grow rather than exceed this number, which bounds every list of heavy keys or of their pieces.
 MAX_PIECES = 2**19

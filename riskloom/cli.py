@@ -25,7 +25,7 @@ from riskloom.plans import (
     traffic,
     training,
 )
-from riskloom.session import build_session
+from riskloom.session import build_session, local_session
 
 _MODULES = (ingest, lake, features, online, profile, prepare, training, evaluation, rollout, scoring, drift, traffic)
 
@@ -53,6 +53,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="folder of the input tables")
         command.add_argument("--result", help="write the job's result to this new Parquet folder instead of showing it")
+        command.add_argument("--local", action="store_true", help="run on this machine, with settings that suit it")
         hints = typing.get_type_hints(job)
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter, hints[parameter.name]))
@@ -62,11 +63,11 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job. Returns 1 if it stopped on purpose, such as at a failed gate."""
     options = vars(build_parser().parse_args(arguments))
-    job, result_dir = options.pop("job"), options.pop("result")
+    job, result_dir, is_local = options.pop("job"), options.pop("result"), options.pop("local")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("riskloom").setLevel(logging.INFO)
     try:
-        result = job(build_session(), **options)
+        result = job(local_session() if is_local else build_session(), **options)
     except JobError as error:
         logging.getLogger(__name__).error("%s stopped: %s", job.__name__, error)
         return 1

@@ -72,10 +72,10 @@ def score(model: Model, features: DataFrame) -> DataFrame:
 
 
 def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each batch as one dense matrix in bytes, so that the passes convert no rows."""
+    """Each batch as one dense single-precision matrix in bytes, so that the passes convert no rows."""
     for batch in batches:
         columns = as_matrix(batch["inputs"]), np.ones(len(batch)), batch["label"], batch["weight"]
-        yield pa.record_batch({"block": [np.column_stack(columns).tobytes()]})
+        yield pa.record_batch({"block": [np.column_stack(columns).astype(np.float32).tobytes()]})
 
 
 def _derivatives(blocks: DataFrame, terms: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
@@ -84,7 +84,7 @@ def _derivatives(blocks: DataFrame, terms: np.ndarray) -> tuple[float, np.ndarra
     def of_partition(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
         sums = np.zeros(1 + _TERMS + _TERMS**2)
         for block in (block for batch in batches for block in batch["block"]):
-            rows = np.frombuffer(block.as_buffer()).reshape(-1, _TERMS + 2)
+            rows = np.frombuffer(block.as_buffer(), np.float32).reshape(-1, _TERMS + 2).astype(float)
             inputs, labels, weights = rows[:, :_TERMS], rows[:, -2], rows[:, -1]
             logits = inputs @ terms
             softplus = np.logaddexp(0, logits)

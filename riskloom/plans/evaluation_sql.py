@@ -1,6 +1,12 @@
 """The results of the evaluation jobs in DuckDB SQL."""
 
-SCORES = "SELECT DISTINCT * FROM holdout_scores WHERE NOT isnan(score)"
+
+def is_nan(column: str) -> str:
+    """Whether a value is NaN. DuckDB folds ``isnan`` to false from Parquet statistics that leave NaN out."""
+    return f"({column}::VARCHAR LIKE '%nan')"
+
+
+SCORES = f"SELECT DISTINCT * FROM holdout_scores WHERE NOT {is_nan('score')}"
 
 
 def share(part: str, whole: str) -> str:

@@ -1,5 +1,6 @@
 """The results of the scoring jobs in DuckDB SQL."""
 
+from riskloom.plans.evaluation_sql import is_nan
 from riskloom.plans.features_sql import BEHAVIORAL_FEATURES, SNAPSHOT, calendar
 from riskloom.plans.prepare_sql import INPUTS, LABELLED_TRANSACTIONS, NAMED_INPUTS
 from riskloom.schemas import ACCOUNT_FEATURES, CATEGORIES, FEATURES, MODEL_INPUTS
@@ -79,7 +80,7 @@ VALIDATED_REQUESTS = f"""
 SELECT request_id, failed_fields IS NULL AS accepted, failed_fields FROM (
     SELECT request_id, nullif(concat_ws(',',
         CASE WHEN account_id IS NULL THEN 'account_id' END,
-        CASE WHEN amount IS NULL OR isnan(amount) OR amount <= 0 THEN 'amount' END,
+        CASE WHEN amount IS NULL OR {is_nan("amount")} OR amount <= 0 THEN 'amount' END,
         CASE WHEN merchant_category IS NULL OR merchant_category NOT IN {CATEGORIES} THEN 'merchant_category' END), '')
         AS failed_fields
     FROM predict_requests)

@@ -33,6 +33,10 @@ class Journal:
         _publish(rows, folder)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
+    def has(self, entry: str | int) -> bool:
+        """Whether an entry of that name was added."""
+        return files.exists(self.spark, files.join(self.path, f"entry-{entry}", "_SUCCESS"))
+
     def entries(self) -> list[str]:
         """The folders of the entries added so far."""
         return files.complete_folders(self.spark, files.join(self.path, "entry-*"))

@@ -1,12 +1,14 @@
-"""The arithmetic of one LSTM layer with a linear output, for one batch of windows.
+"""The arithmetic of stacked LSTM layers with a linear output, for one batch of windows.
 
-Windows are shaped (step, input, row). ``gates`` has a block of rows each for the input, forget, cell
-and output gate, and a column for each input, each hidden unit and the bias. An optimizer state is the
-flat weights, Adam's two moment estimates and the number of updates.
+Windows are shaped (step, input, row). A layer is a matrix with a block of rows each for the input,
+forget, cell and output gate, and a column for each of its inputs, each hidden unit and the bias. An
+optimizer state is the flat weights, Adam's two moment estimates and the number of updates.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
 import numpy as np
 
 # Adam's decay rates and guard against division by zero (Kingma and Ba, 2015).
@@ -19,62 +21,50 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-values))
 
 
-def initial_state(n_inputs: int, units: int, seed: int) -> tuple:
+def initial_state(n_inputs: int, units: int, n_layers: int, seed: int) -> tuple:
     """An optimizer state with small random weights."""
-    size = 4 * units * (n_inputs + units + 1) + units + 1
+    size = sum(_layer_sizes(n_inputs, units, n_layers)) + units + 1
     return np.random.default_rng(seed).uniform(-1, 1, size) / np.sqrt(units), np.zeros(size), np.zeros(size), 0.0
 
 
-def unpack(weights: np.ndarray, units: int) -> tuple[np.ndarray, np.ndarray, np.floating]:
-    """The gate matrix, output weights and intercept in flat ``weights``."""
-    return weights[: -units - 1].reshape(4 * units, -1), weights[-units - 1 : -1], weights[-1]
+def unpack(weights: np.ndarray, n_inputs: int, units: int, n_layers: int) -> tuple[list[np.ndarray], np.ndarray, float]:
+    """The layers, output weights and intercept in flat ``weights``."""
+    *layers, output = np.split(weights, np.cumsum(_layer_sizes(n_inputs, units, n_layers)))
+    return [layer.reshape(4 * units, -1) for layer in layers], output[:-1], output[-1]
 
 
-def forward(
-    gates: np.ndarray, coef: np.ndarray, intercept: float, windows: np.ndarray, trace: list | None = None
-) -> np.ndarray:
-    """The logit of each window. ``trace`` gathers what the backward pass needs of each step."""
-    hidden = cell = np.zeros((len(coef), windows.shape[2]), windows.dtype)
-    ones = np.ones_like(hidden[:1])
-    for step in windows:
-        seen = np.vstack([step, hidden, ones])
-        let_in, kept, candidate, let_out = np.split(gates @ seen, 4)
-        let_in, kept, candidate, let_out = sigmoid(let_in), sigmoid(kept), np.tanh(candidate), sigmoid(let_out)
-        cell_before, cell = cell, kept * cell + let_in * candidate
-        squashed = np.tanh(cell)
-        hidden = let_out * squashed
-        if trace is not None:
-            trace.append((seen, let_in, kept, candidate, let_out, cell_before, squashed))
-    return coef @ hidden + intercept
+def forward(layers: Sequence[np.ndarray], coef: np.ndarray, intercept: float, windows: np.ndarray) -> np.ndarray:
+    """The logit of each window."""
+    steps = windows
+    for layer in layers:
+        steps = [hidden for hidden, _ in _run(layer, steps)]
+    return coef @ steps[-1] + intercept
 
 
 def loss_and_gradient(
-    gates: np.ndarray, coef: np.ndarray, intercept: float, windows: np.ndarray, labels: np.ndarray, fraud_weight: float
+    layers: Sequence[np.ndarray],
+    coef: np.ndarray,
+    intercept: float,
+    windows: np.ndarray,
+    labels: np.ndarray,
+    fraud_weight: float,
 ) -> tuple[float, np.ndarray]:
     """Mean cross-entropy, with fraud rows counting ``fraud_weight`` times, and its flat gradient."""
-    trace: list = []
-    logits = forward(gates, coef, intercept, windows, trace)
+    steps, traces = windows, []
+    for layer in layers:
+        steps, trace = zip(*_run(layer, steps), strict=True)
+        traces.append(trace)
+    logits = coef @ steps[-1] + intercept
     row_weights = np.where(labels == 1, fraud_weight, 1.0) / len(labels)
     loss = float(row_weights @ (np.logaddexp(0, logits) - logits * labels))
 
     d_logits = (row_weights * (sigmoid(logits) - labels)).astype(windows.dtype)
-    *_, let_out, _, squashed = trace[-1]
-    d_coef = (let_out * squashed) @ d_logits
-    d_gates, d_hidden, d_cell = np.zeros_like(gates), np.outer(coef, d_logits), 0
-    recurrent = gates[:, -len(coef) - 1 : -1].T.copy()
-    for seen, let_in, kept, candidate, let_out, cell_before, squashed in reversed(trace):
-        d_cell = d_cell + d_hidden * let_out * (1 - squashed**2)
-        d_sums = np.vstack(
-            [
-                d_cell * candidate * let_in * (1 - let_in),
-                d_cell * cell_before * kept * (1 - kept),
-                d_cell * let_in * (1 - candidate**2),
-                d_hidden * squashed * let_out * (1 - let_out),
-            ]
-        )
-        d_gates += d_sums @ seen.T
-        d_hidden, d_cell = recurrent @ d_sums, d_cell * kept
-    return loss, np.hstack([d_gates.ravel(), d_coef, d_logits.sum()])
+    d_steps = [0] * (len(steps) - 1) + [np.outer(coef, d_logits)]
+    gradient = [steps[-1] @ d_logits, d_logits.sum()]
+    for layer, trace in zip(layers[::-1], traces[::-1], strict=True):
+        d_layer, d_steps = _run_backward(layer, trace, d_steps)
+        gradient.insert(0, d_layer.ravel())
+    return loss, np.hstack(gradient)
 
 
 def adam_step(state: tuple, gradient: np.ndarray, learning_rate: float) -> tuple:
@@ -85,3 +75,44 @@ def adam_step(state: tuple, gradient: np.ndarray, learning_rate: float) -> tuple
     n_updates += 1
     direction = mean / (1 - BETA_1**n_updates) / (np.sqrt(square / (1 - BETA_2**n_updates)) + EPSILON)
     return weights - learning_rate * direction, mean, square, n_updates
+
+
+def _layer_sizes(n_inputs: int, units: int, n_layers: int) -> list[int]:
+    return [4 * units * (width + units + 1) for width in [n_inputs] + [units] * (n_layers - 1)]
+
+
+def _run(layer: np.ndarray, steps: Sequence[np.ndarray]) -> Iterator[tuple[np.ndarray, tuple]]:
+    """The hidden state after each step, with what the backward pass needs of that step."""
+    hidden = cell = np.zeros((len(layer) // 4, steps[0].shape[1]), layer.dtype)
+    ones = np.ones_like(hidden[:1])
+    for step in steps:
+        seen = np.vstack([step, hidden, ones])
+        let_in, kept, candidate, let_out = np.split(layer @ seen, 4)
+        let_in, kept, candidate, let_out = sigmoid(let_in), sigmoid(kept), np.tanh(candidate), sigmoid(let_out)
+        cell_before, cell = cell, kept * cell + let_in * candidate
+        squashed = np.tanh(cell)
+        hidden = let_out * squashed
+        yield hidden, (seen, let_in, kept, candidate, let_out, cell_before, squashed)
+
+
+def _run_backward(layer: np.ndarray, trace: Sequence[tuple], d_outputs: Sequence) -> tuple[np.ndarray, list]:
+    """The gradients of a layer and of its input at each step, from those of its hidden states."""
+    units = len(layer) // 4
+    d_layer, d_inputs, d_hidden, d_cell = np.zeros_like(layer), [], 0, 0
+    for step, d_output in zip(trace[::-1], d_outputs[::-1], strict=True):
+        seen, let_in, kept, candidate, let_out, cell_before, squashed = step
+        d_hidden = d_hidden + d_output
+        d_cell = d_cell + d_hidden * let_out * (1 - squashed**2)
+        d_sums = np.vstack(
+            [
+                d_cell * candidate * let_in * (1 - let_in),
+                d_cell * cell_before * kept * (1 - kept),
+                d_cell * let_in * (1 - candidate**2),
+                d_hidden * squashed * let_out * (1 - let_out),
+            ]
+        )
+        d_layer += d_sums @ seen.T
+        d_input, d_hidden = np.split(layer[:, :-1].T @ d_sums, [-units])
+        d_inputs.append(d_input)
+        d_cell = d_cell * kept
+    return d_layer, d_inputs[::-1]

@@ -89,11 +89,16 @@ class Registry:
             raise RegistryError(f"several versions are in production: {sorted(found)}")
         return self.model(found[0]) if found else None
 
-    def production_forest(self) -> Model:
-        """The version in production, which must exist and be a random forest."""
+    def production(self) -> Model:
+        """The version in production, which must exist."""
         model = self.in_production()
         if model is None:
             raise RegistryError("no model is in production")
+        return model
+
+    def production_forest(self) -> Model:
+        """The version in production, which must exist and be a random forest."""
+        model = self.production()
         if model.algorithm != "random_forest":
             raise RegistryError(f"version {model.version} is in production, but is no random forest")
         return model

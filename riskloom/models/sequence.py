@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -39,11 +40,17 @@ class Settings:
 
     sequence_length: int = SEQUENCE_LENGTH
     hidden_units: int = 64
+    layers: int = 1
     passes: int = 3
     batch_rows: int = 512
     learning_rate: float = 0.001
     seed: int = 42
 
+    @property
+    def shape(self) -> tuple[int, int, int]:
+        """The numbers of inputs, hidden units and layers."""
+        return len(MODEL_INPUTS), self.hidden_units, self.layers
+
 
 def fit(data: TrainingSet, settings: Settings) -> tuple[Model, list[float]]:
     """Train on every train row once per pass. Returns the model and each pass's mean loss."""
@@ -63,7 +70,7 @@ def fit(data: TrainingSet, settings: Settings) -> tuple[Model, list[float]]:
     )
     blocks = stage(blocks.hint("rebalance", "_turn", "_worker") if turns > 1 else blocks, partition_by=["_turn"])
 
-    state = lstm_cell.initial_state(len(MODEL_INPUTS), settings.hidden_units, settings.seed)
+    state = lstm_cell.initial_state(*settings.shape, settings.seed)
     losses = []
     for number in range(settings.passes):
         loss = 0.0
@@ -73,16 +80,16 @@ def fit(data: TrainingSet, settings: Settings) -> tuple[Model, list[float]]:
             loss += turn_loss
         losses.append(loss / data.n_train)
 
-    gates, coef, intercept = lstm_cell.unpack(state[0], settings.hidden_units)
-    model = Model(
-        "lstm", data.fills, float(intercept), data.scaler, coef.tolist(), gates.tolist(), settings.sequence_length
-    )
+    layers, coef, intercept = lstm_cell.unpack(state[0], *settings.shape)
+    gate_rows = [row for layer in layers for row in layer.tolist()]
+    model = Model("lstm", data.fills, float(intercept), data.scaler, coef.tolist(), gate_rows, settings.sequence_length)
     return model, losses
 
 
 def score(model: Model, features: DataFrame, wanted: Column) -> DataFrame:
     """The ``wanted`` rows with their ``score``. The other rows of ``features`` serve as history."""
-    weights = np.array(model.gate_weights), np.array(model.coef), model.intercept
+    layers = [np.array(rows) for rows in batched(model.gate_weights, 4 * len(model.coef))]
+    weights = layers, np.array(model.coef), model.intercept
     length = model.sequence_length
 
     def score_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,7 +133,7 @@ def _train_and_average(
         for start in range(0, len(targets), settings.batch_rows):
             batch = targets[start : start + settings.batch_rows]
             windows = _windows(steps, batch, seq[batch], settings.sequence_length)
-            weights = lstm_cell.unpack(own[0].astype(steps.dtype), settings.hidden_units)
+            weights = lstm_cell.unpack(own[0].astype(steps.dtype), *settings.shape)
             batch_loss, gradient = lstm_cell.loss_and_gradient(*weights, windows, labels[batch], fraud_weight)
             own = lstm_cell.adam_step(own, gradient, settings.learning_rate)
             loss += batch_loss * len(batch)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.errors import JobError
 from riskloom.models.registry import Registry
 from riskloom.models.scoring import score_rows
-from riskloom.operators import snapshot
+from riskloom.operators import sampling, snapshot
 from riskloom.operators.account_memory import fold_state, memory_of_history, unfold_state
 from riskloom.operators.arrivals import continue_features
 from riskloom.operators.messages import ARRIVAL_ORDER, MESSAGE_KEY
@@ -16,6 +19,7 @@ from riskloom.operators.snapshot import SNAPSHOT_COLUMNS
 from riskloom.plans import steps
 from riskloom.schemas import FEATURES, RAW_FIELDS, TRANSACTION
 from riskloom.sources import topics
+from riskloom.sources.scratch import stage
 from riskloom.sources.workspace import Workspace
 from riskloom.streaming.features import FeatureStream
 from riskloom.streaming.runner import BatchHandler
@@ -102,32 +106,36 @@ def stream_features_from_history(
 
 
 def feature_consistency(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, snapshot_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    snapshot_dir: str | None = None,
+    account_ids: Sequence[str] = (),
+    sample: int | None = None,
+    seed: int = 0,
+    enforce: bool = False,
 ) -> DataFrame:
     """Check for every account that the online snapshot agrees with the offline features that training sees.
 
-    Without ``snapshot_dir``, the snapshot is the one that the stored messages lead to.
+    Without ``snapshot_dir``, the snapshot is the one that the stored messages lead to. ``account_ids`` or
+    a ``sample`` size make it a spot check. With ``enforce``, the job fails unless every account passes.
     """
     workspace = Workspace(spark, data_dir, out_dir)
     if snapshot_dir:
         online = steps.snapshot_table(spark, snapshot_dir).read()
     else:
         online = snapshot.latest_per_account(_online_features(workspace))
-    account_ids = workspace.table("transactions").select("account_id").distinct()
-    offline = steps.history_features(workspace)
-    checked = workspace.write("consistency", snapshot.consistency(online, offline, account_ids))
-    counts = checked.selectExpr("count_if(status = 'pass') as n_consistent", "count(*) as n_checked")
-    workspace.report("feature_consistency", **counts.first().asDict())
-    return checked
-
-
-def require_consistency(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, snapshot_dir: str | None = None
-) -> DataFrame:
-    """Run ``feature_consistency`` and fail unless every account passes."""
-    checked = feature_consistency(spark, data_dir, out_dir, snapshot_dir)
-    if n_failed := checked.where("status != 'pass'").count():
-        raise JobError(f"{n_failed} of {checked.count()} accounts are not consistent")
+    accounts = workspace.table("transactions").select("account_id").distinct()
+    if account_ids:
+        accounts = accounts.where(F.col("account_id").isin(*account_ids))
+    if sample is not None:
+        accounts = sampling.sample_rows(stage(accounts), "account_id", sample, seed)
+
+    checked = workspace.write("consistency", snapshot.consistency(online, steps.history_features(workspace), accounts))
+    n_consistent, n_checked = checked.selectExpr("count_if(status = 'pass')", "count(*)").first()
+    workspace.report("feature_consistency", n_consistent=n_consistent, n_checked=n_checked)
+    if enforce and n_consistent < n_checked:
+        raise JobError(f"only {n_consistent} of {n_checked} accounts are consistent")
     return checked
 
 

@@ -3,24 +3,25 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
-from functools import cached_property, reduce
+from collections.abc import Callable, Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.errors import MissingInputError, RegistryError
 from riskloom.models.bundle import Model
 from riskloom.models.registry import Move, Registry
-from riskloom.models.scoring import score_rows
+from riskloom.models.scoring import score_history, score_rows
 from riskloom.operators import rollout
+from riskloom.operators.frames import union_all
 from riskloom.operators.matrix import TimeSplit
 from riskloom.plans import steps
 from riskloom.sources.scratch import stage
 from riskloom.sources.tables import small_table
 from riskloom.sources.workspace import Workspace
 
-# The newest version of each of these is a candidate in the shadow and canary comparisons.
+# Unless told otherwise, the newest version of each of these is a candidate in the shadow and canary comparisons.
 CANDIDATE_ALGORITHMS = ("logistic_regression", "random_forest")
 
 
@@ -51,16 +52,25 @@ def canary_slice_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollout.slice_summary(transactions.where(TimeSplit.fit(transactions).holds("test")))
 
 
-def shadow_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def shadow_comparison(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, algorithms: Sequence[str] = CANDIDATE_ALGORITHMS
+) -> DataFrame:
     """Let candidates score the same replayed traffic as production, and decide whether each may go to canary."""
     trials = _Trials(Workspace(spark, data_dir, out_dir))
-    return trials.decide_for_candidates("shadow_decisions", trials.shadow)
+    return trials.decide(algorithms, trials.shadow, "shadow_decisions")
+
 
+def shadow_all_algorithms(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the shadow comparison for the newest version of all four algorithms, the LSTM included."""
+    return shadow_comparison(spark, data_dir, out_dir, rollout.ALGORITHMS)
 
-def canary_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+
+def canary_comparison(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, algorithms: Sequence[str] = CANDIDATE_ALGORITHMS
+) -> DataFrame:
     """Route a tenth of accounts to a candidate and the rest to production, and decide on its promotion."""
     trials = _Trials(Workspace(spark, data_dir, out_dir))
-    return trials.decide_for_candidates("canary_decisions", trials.canary)
+    return trials.decide(algorithms, trials.canary, "canary_decisions")
 
 
 def staged_rollout(
@@ -73,7 +83,7 @@ def staged_rollout(
     trials = _Trials(Workspace(spark, data_dir, out_dir))
     registry, production = trials.registry, trials.production
     candidate = registry.newest("random_forest") if version is None else registry.model(version)
-    if candidate.version == production.version:
+    if candidate is None or candidate.version == production.version:
         return _moves_table(spark, [])
 
     moves, stage_now = [], "staging"
@@ -107,14 +117,20 @@ class _Trials:
     def __init__(self, workspace: Workspace):
         self.workspace = workspace
         self.registry = Registry(workspace)
-        self.production = self.registry.production_forest()
+        self.production = self.registry.production()
+
+    @cached_property
+    def split(self) -> TimeSplit:
+        return TimeSplit.fit(self.workspace.table("transactions"))
+
+    @cached_property
+    def history(self) -> DataFrame:
+        return rollout.with_slice(self.split.label(steps.history_features(self.workspace))).drop("device_id")
 
     @cached_property
     def traffic(self) -> DataFrame:
         """The test rows with production's answers, which all candidates and both trials share."""
-        split = TimeSplit.fit(self.workspace.table("transactions"))
-        rows = split.label(steps.history_features(self.workspace).where(split.holds("test"))).drop("device_id")
-        answered = score_rows(self.production, rows).drop("model_version")
+        answered = score_history(self.production, self.history, self.split.holds("test")).drop("model_version")
         return stage(answered.withColumnsRenamed({"score": "production_score", "flagged": "production_flagged"}))
 
     def offline(self, candidate: Model) -> DataFrame:
@@ -122,7 +138,7 @@ class _Trials:
         return _staging_gate(self.registry, versions, self.production)
 
     def shadow(self, candidate: Model) -> DataFrame:
-        log = score_rows(candidate, self.traffic).selectExpr(
+        log = self._answered_by(candidate, F.lit(True)).selectExpr(
             "transaction_id",
             "y_true",
             "score as candidate_score",
@@ -134,21 +150,30 @@ class _Trials:
         return self._about(candidate, rollout.shadow_gate(log))
 
     def canary(self, candidate: Model) -> DataFrame:
-        sliced, shared = rollout.with_slice(self.traffic), ("transaction_id", "slice", "y_true")
-        by_candidate = score_rows(candidate, sliced.where("slice = 'canary'")).selectExpr(
+        shared = ("transaction_id", "slice", "y_true")
+        by_candidate = self._answered_by(candidate, F.col("slice") == "canary").selectExpr(
             *shared, "score", "flagged", "model_version as acting_version"
         )
-        by_production = sliced.where("slice = 'production'").selectExpr(
+        by_production = self.traffic.where("slice = 'production'").selectExpr(
             *shared, "production_score", "production_flagged", f"{self.production.version}L"
         )
         log = self.workspace.write(f"canary_logs/version-{candidate.version}", by_candidate.union(by_production))
         return self._about(candidate, rollout.canary_gate(log))
 
-    def decide_for_candidates(self, table: str, gate: Callable[[Model], DataFrame]) -> DataFrame:
-        """Put every candidate through a gate, and add the decisions with their figures to ``table``."""
-        candidates = filter(None, map(self.registry.newest, CANDIDATE_ALGORITHMS))
-        decisions = reduce(DataFrame.unionByName, map(gate, candidates))
-        return self.workspace.journal(table).append(uuid.uuid4().hex, decisions)
+    def decide(self, algorithms: Sequence[str], gate: Callable[[Model], DataFrame], table: str) -> DataFrame:
+        """Put each algorithm's newest version through a gate, and add the decisions and figures to ``table``."""
+        candidates = [model for model in map(self.registry.newest, algorithms) if model]
+        if not candidates:
+            raise RegistryError(f"no version of {' or '.join(algorithms)} is registered")
+        return self.workspace.journal(table).append(uuid.uuid4().hex, union_all(map(gate, candidates)))
+
+    def _answered_by(self, candidate: Model, among: Column) -> DataFrame:
+        if candidate.algorithm != "lstm":
+            return score_rows(candidate, self.traffic.where(among))
+        # Its windows reach back to before the test split.
+        answers = score_history(candidate, self.history, self.split.holds("test") & among)
+        own = answers.select("transaction_id", "score", "flagged", "model_version")
+        return self.traffic.join(own, "transaction_id")
 
     def _about(self, candidate: Model, figures: DataFrame) -> DataFrame:
         return figures.select(

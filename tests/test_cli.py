@@ -23,4 +23,4 @@ def test_a_result_can_be_written(spark, sample_dir, out_dir):
 def test_a_failed_check_gives_a_failing_exit_code(sample_dir):
     assert cli.main(["quality_gate", sample_dir]) == 0
     assert cli.main(["quality_gate", sample_dir, "--enforce"]) == 1
-    assert cli.main(["require_consistency", sample_dir]) == 1
+    assert cli.main(["feature_consistency", sample_dir, "--sample", "12", "--enforce"]) == 1

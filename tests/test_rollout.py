@@ -7,12 +7,13 @@ import pytest
 from riskloom.errors import RegistryError
 from riskloom.models.registry import Registry
 from riskloom.operators import rollout
-from riskloom.plans import lake_sql, training
+from riskloom.plans import lake_sql, prepare_sql, scoring, training
 from riskloom.plans import rollout as jobs
 from riskloom.sources.keyed import Journal
 from riskloom.sources.tables import small_table
 from riskloom.sources.workspace import Workspace
-from tests.compare import run_sql
+from tests import brute_force
+from tests.compare import assert_rows, run_sql
 from tests.rows import collected, stored_rows
 
 
@@ -91,6 +92,21 @@ def test_promotion_and_rollback_keep_one_version_in_production(spark, sample_dir
     assert len({event["event_seq"] for event in appended(spark, out_dir, "registry_events")}) == 6
 
 
+def test_every_algorithm_can_be_shadowed(spark, sample_dir, out_dir):
+    decisions = {row["algorithm"]: row for row in collected(jobs.shadow_all_algorithms(spark, sample_dir, out_dir))}
+    assert set(decisions) == set(rollout.ALGORITHMS)
+    test = run_sql(sample_dir, f"FROM ({prepare_sql.LABELLED_TRANSACTIONS}) WHERE split = 'test'").to_pandas()
+    for algorithm, job in (("lstm", scoring.sequence_scores), ("isolation_forest", scoring.isolation_scores)):
+        rows = test.merge(job(spark, sample_dir).toPandas())
+        expected = {
+            "n_rows": len(test),
+            "candidate_recall": rows.flagged[rows.is_fraud].mean(),
+            "candidate_fpr": rows.flagged[~rows.is_fraud].mean(),
+            "candidate_auc_pr": brute_force.average_precision(rows.y_true, rows.score),
+        }
+        assert_rows([decisions[algorithm]], [expected])
+
+
 def test_retraining_twice_registers_once(spark, larger_sample_dir, out_dir):
     first, second = (
         training.retrain_and_gate(spark, larger_sample_dir, out_dir, n_trees=20, max_depth=8).first() for _ in range(2)

@@ -83,19 +83,20 @@ def test_sequence_model(spark, larger_sample_dir, data, out_dir):
 
 def test_a_pass_in_several_turns_sees_every_window_once(data, monkeypatch):
     monkeypatch.setattr(sequence, "SHARE_BATCHES", (2, 3))
-    model, (loss,) = sequence.fit(data, sequence.Settings(hidden_units=4, passes=1, learning_rate=0))
+    model, (loss,) = sequence.fit(data, sequence.Settings(hidden_units=4, layers=2, passes=1, learning_rate=0))
     rows = sequence.score(model, data.part("train"), F.lit(True)).select("y_true", "score").toPandas()
     losses = np.where(rows.y_true, -data.weights.pos_weight * np.log(rows.score), -np.log(1 - rows.score))
     assert loss == pytest.approx(losses.mean(), rel=1e-5)
 
 
-def test_lstm_gradient_matches_finite_differences():
+@pytest.mark.parametrize("n_layers", [1, 3])
+def test_lstm_gradient_matches_finite_differences(n_layers):
     draw = np.random.default_rng(1)
     windows, labels = draw.normal(size=(6, 3, 5)), np.array([0, 1, 0, 0, 1])
-    weights = lstm_cell.initial_state(n_inputs=3, units=2, seed=1)[0]
+    weights = lstm_cell.initial_state(n_inputs=3, units=2, n_layers=n_layers, seed=1)[0]
 
     def at(point):
-        return lstm_cell.loss_and_gradient(*lstm_cell.unpack(point, 2), windows, labels, fraud_weight=7.0)
+        return lstm_cell.loss_and_gradient(*lstm_cell.unpack(point, 3, 2, n_layers), windows, labels, fraud_weight=7.0)
 
     slopes = [(at(weights + nudge)[0] - at(weights - nudge)[0]) / 2e-6 for nudge in 1e-6 * np.eye(len(weights))]
     assert at(weights)[1] == pytest.approx(slopes, abs=1e-7)

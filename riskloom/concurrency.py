@@ -13,8 +13,8 @@ from pyspark.sql import SparkSession
 MAX_STEPS_AT_ONCE = 4
 
 
-def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+def together(spark: SparkSession, *steps: Callable[[], Any], at_once: int = MAX_STEPS_AT_ONCE) -> list[Any]:
     """The results of all ``steps``, in order. Their Spark jobs stay in the caller's job group and pool."""
-    with ThreadPoolExecutor(MAX_STEPS_AT_ONCE) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in started]

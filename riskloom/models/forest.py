@@ -8,7 +8,7 @@ from pyspark.ml.classification import RandomForestClassificationModel, RandomFor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.concurrency import together
+from riskloom.concurrency import MAX_STEPS_AT_ONCE, together
 from riskloom.models.bundle import TREE_COLUMNS, Model
 from riskloom.models.training_set import TrainingSet
 from riskloom.models.trees import with_mean_leaf
@@ -22,6 +22,8 @@ MAX_DEPTH = 20
 MIN_LEAF_ROWS = 20
 SEED = 42
 GROVE_TREES = 50
+# About half a gigabyte of MLlib's cache.
+GROVE_ROWS_PER_CORE = 400_000
 
 
 def fit(
@@ -33,8 +35,8 @@ def fit(
 ) -> Model:
     """Grow the trees on bootstrap samples of all train rows, trying six inputs at each split.
 
-    MLlib leaves the executors idle while it chooses a level's splits. Trees are independent, so the
-    forest is grown as several groves side by side, which fill each other's gaps.
+    MLlib caches some 16 bytes per row and tree, so the forest is grown in groves. It also leaves the
+    executors idle while it chooses a level's splits, so as many groves run side by side as fit in memory.
     """
     spark = data.features.sparkSession
     # MLlib checkpoints each row's place in the trees, which spares walking them from the root at every level.
@@ -55,9 +57,11 @@ def fit(
         )
         return tree_table(spark, estimator.fit(rows)).withColumn("tree_id", F.col("tree_id") + first_tree)
 
+    room = GROVE_ROWS_PER_CORE * spark.sparkContext.defaultParallelism // data.n_train
+    steps = [partial(grow_grove, first_tree) for first_tree in range(0, n_trees, GROVE_TREES)]
     try:
         rows.count()
-        groves = together(spark, *(partial(grow_grove, first) for first in range(0, n_trees, GROVE_TREES)))
+        groves = together(spark, *steps, at_once=min(max(room, 1), MAX_STEPS_AT_ONCE))
     finally:
         rows.unpersist()
     return Model("random_forest", data.fills, trees=stage(union_all(groves)))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -69,7 +70,7 @@ class TrainingSet:
         repeatable, also when a lost partition has to be computed again.
         """
         cores = self.features.sparkSession.sparkContext.defaultParallelism
-        partitions = max(cores, self.n_train // MLLIB_PARTITION_ROWS)
+        partitions = cores * math.ceil(self.n_train / (cores * MLLIB_PARTITION_ROWS))
         vector = array_to_vector(matrix.input_vector(self.fills, scaler))
         return (
             self.part("train")

@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlsplit
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from riskloom.errors import MissingInputError
 from riskloom.sources import keyed, scratch
 from riskloom.sources.keyed import Journal, KeyedTable
 from riskloom.sources.tables import small_table
+from riskloom.sources.topics import append_to_topic
 
 
 def test_upserts_merge_by_precedence_and_survive_a_rewrite(spark, out_dir, monkeypatch):
@@ -61,6 +63,15 @@ def test_a_journal_takes_each_entry_once(spark, out_dir):
     assert journal.read().count() == 5
 
 
+def test_topic_files_are_in_order_and_share_a_flood_of_copies(spark, out_dir):
+    offsets = spark.range(0, 6000, numPartitions=6).selectExpr("if(id % 2 = 0, 700, id * 7919 % 6000) as offset")
+    append_to_topic(offsets, out_dir, ["offset"])
+    by_age = sorted(Path(out_dir).glob("*.parquet"), key=lambda file: file.stat().st_mtime_ns)
+    parts = [pq.read_table(file)["offset"].to_pylist() for file in by_age]
+    assert [offset for part in parts for offset in part] == sorted(row.offset for row in offsets.collect())
+    assert max(map(len, parts)) < 2000
+
+
 def test_a_scope_removes_only_what_was_staged_inside_it(spark):
     def file_of(rows):
         return Path(urlsplit(rows.inputFiles()[0]).path)

@@ -57,16 +57,21 @@ def fit(
         )
         return tree_table(spark, estimator.fit(rows)).withColumn("tree_id", F.col("tree_id") + first_tree)
 
-    room = GROVE_ROWS_PER_CORE * spark.sparkContext.defaultParallelism // data.n_train
     steps = [partial(grow_grove, first_tree) for first_tree in range(0, n_trees, GROVE_TREES)]
     try:
         rows.count()
-        groves = together(spark, *steps, at_once=min(max(room, 1), MAX_STEPS_AT_ONCE))
+        groves = together(spark, *steps, at_once=groves_at_once(data))
     finally:
         rows.unpersist()
     return Model("random_forest", data.fills, trees=stage(union_all(groves)))
 
 
+def groves_at_once(data: TrainingSet) -> int:
+    """How many groves the executors have room for."""
+    room = GROVE_ROWS_PER_CORE * data.features.sparkSession.sparkContext.defaultParallelism
+    return min(max(room // max(data.n_train, 1), 1), MAX_STEPS_AT_ONCE)
+
+
 def tree_table(spark: SparkSession, fitted: RandomForestClassificationModel) -> DataFrame:
     """An MLlib forest with one row per tree, made from the node table that MLlib saves."""
     folder = files.join(temporary_folder(spark), "forest")

@@ -27,8 +27,10 @@ from riskloom.sources.scratch import stage
 
 # Small blocks even out the shares, which are dealt by hash.
 TRAINING_BLOCK_ROWS = 256
-# A share is about this many batches at least, for an average to mean progress, and at most, to fit in memory.
-SHARE_BATCHES = (16, 512)
+# More than two workers are used only if each gets about this many batches, for an average to mean progress.
+MIN_SHARE_BATCHES = 32
+# A task holds its share in memory, so a pass over more rows than these batches hold takes several turns.
+MAX_SHARE_BATCHES = 512
 SCORING_CHUNK_ROWS = 256
 
 _BLOCK_ORDER = ("account_id", "_block", "account_txn_seq_num")
@@ -56,8 +58,8 @@ def fit(data: TrainingSet, settings: Settings) -> tuple[Model, list[float]]:
     """Train on every train row once per pass. Returns the model and each pass's mean loss."""
     spark = data.features.sparkSession
     batches = data.n_train / settings.batch_rows
-    workers = min(spark.sparkContext.defaultParallelism, math.ceil(batches / SHARE_BATCHES[0]))
-    turns = math.ceil(batches / workers / SHARE_BATCHES[1])
+    workers = min(spark.sparkContext.defaultParallelism, max(math.ceil(batches / MIN_SHARE_BATCHES), 2))
+    turns = math.ceil(batches / workers / MAX_SHARE_BATCHES)
     share = F.pmod(F.xxhash64(F.lit(settings.seed), "account_id", "_block"), workers * turns)
     blocks = step_blocks(
         data.part("train"), data.fills, data.scaler, ["y_true"], settings.sequence_length, TRAINING_BLOCK_ROWS

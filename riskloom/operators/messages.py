@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.text import lossy_text
@@ -48,41 +48,53 @@ def decode(messages: DataFrame) -> DataFrame:
     ``error_code``, ``error_field`` and ``raw_value``. No payload raises an error.
     """
     kept = [name for name in messages.columns if name not in ("msg_key", "msg_value")]
-    # Spark's parser stops after the first value and ignores what follows. Inside an array, a seal
-    # that the payload cannot predict is found in second place only if the payload is exactly one value.
-    sealed = "concat('[', try_validate_utf8(string(msg_value)), ',', xxhash64(msg_value), ']')"
-    is_json = "try_variant_get(_parsed, '$[1]', 'bigint') <=> xxhash64(msg_value)"
-    # Each step is a one-row generator, so that a later filter cannot be pushed in and parse again.
-    parsed = messages.selectExpr(*kept, "msg_value", f"explode(array(try_parse_json({sealed}))) as _parsed").selectExpr(
-        *kept,
-        "msg_value",
-        f"stack(1, {is_json}, try_variant_get(_parsed, '$[0]', 'map<string, variant>')) as (_is_json, _fields)",
-    )
-    timed = parsed.withColumn("_text", F.expr("explode(array(try_cast(_fields['timestamp'] as string)))")).withColumn(
-        "_timestamp", F.explode(F.array(parse_iso(F.col("_text"))))
-    )
-
-    failures = [("not _is_json", "invalid_json", "null"), ("_fields is null", "not_object", "null")]
-    for name, kind in TRANSACTION.items():
-        found = f"substring_index(schema_of_variant(_fields['{name}']), '(', 1)"
-        failures.append((f"not map_contains_key(_fields, '{name}')", "missing_field", f"'{name}'"))
-        failures.append((f"{found} not in ({_JSON_TYPES[kind]})", "wrong_type", f"'{name}'"))
-    failures.append(("_timestamp is null", "bad_timestamp", "'timestamp'"))
-    first_failure = " ".join(f"when {test} then array('{code}', {field})" for test, code, field in failures)
-
     values = {name: f"try_cast(_fields['{name}'] as {kind})" for name, kind in TRANSACTION.items()}
     values["timestamp"] = "_timestamp"
     values["extra_json"] = (
         f"if(size(_fields) > {len(RAW_FIELDS)},"
         f" to_json(map_filter(_fields, (key, value) -> key not in {RAW_FIELDS})), null)"
     )
-    return timed.withColumn("_error", F.expr(f"explode(array(case {first_failure} end))")).selectExpr(
+    return _with_once(_parse(messages), "_error", _first_failure()).select(
         *kept,
-        "_error[0] as error_code",
-        "_error[1] as error_field",
-        *(f"if(_error is null, {value}, null) as {name}" for name, value in values.items()),
-        "if(_error is null, null, msg_value) as raw_value",
-    ).withColumn("raw_value", lossy_text(F.col("raw_value")))
+        F.expr("_error[0] as error_code"),
+        F.expr("_error[1] as error_field"),
+        *(F.expr(f"if(_error is null, {value}, null) as {name}") for name, value in values.items()),
+        F.when(F.col("_error").isNotNull(), lossy_text(F.col("msg_value"))).alias("raw_value"),
+    )
+
+
+def _parse(messages: DataFrame) -> DataFrame:
+    """Add ``_is_json``, the top-level ``_fields`` if the value is an object, and its ``_timestamp``."""
+    # Spark's parser stops after the first value and ignores what follows. Inside an array, a seal
+    # that the payload cannot predict is found in second place only if the payload is exactly one value.
+    seal = "xxhash64(msg_value)"
+    steps = {
+        "_parsed": F.expr(f"try_parse_json(concat('[', try_validate_utf8(string(msg_value)), ',', {seal}, ']'))"),
+        "_is_json": F.expr(f"try_variant_get(_parsed, '$[1]', 'bigint') <=> {seal}"),
+        "_fields": F.expr("try_variant_get(_parsed, '$[0]', 'map<string, variant>')"),
+        "_time_text": F.expr("try_cast(_fields['timestamp'] as string)"),
+        "_timestamp": parse_iso(F.col("_time_text")),
+    }
+    for name, value in steps.items():
+        messages = _with_once(messages, name, value)
+    return messages
+
+
+def _first_failure() -> Column:
+    """The error code and field of the first rule that a parsed message breaks; null if it breaks none."""
+    rules = [("not _is_json", "invalid_json", "null"), ("_fields is null", "not_object", "null")]
+    for name, kind in TRANSACTION.items():
+        found = f"substring_index(schema_of_variant(_fields['{name}']), '(', 1)"
+        rules.append((f"not map_contains_key(_fields, '{name}')", "missing_field", f"'{name}'"))
+        rules.append((f"{found} not in ({_JSON_TYPES[kind]})", "wrong_type", f"'{name}'"))
+    rules.append(("_timestamp is null", "bad_timestamp", "'timestamp'"))
+    cases = " ".join(f"when {is_broken} then array('{code}', {field})" for is_broken, code, field in rules)
+    return F.expr(f"case {cases} end")
+
+
+def _with_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column through a one-row generator, so that a later filter is not pushed in to compute it again."""
+    return rows.withColumn(name, F.explode(F.array(value)))
 
 
 def once_each(messages: DataFrame) -> DataFrame:

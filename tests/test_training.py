@@ -82,7 +82,7 @@ def test_sequence_model(spark, larger_sample_dir, data, out_dir):
 
 
 def test_a_pass_in_several_turns_sees_every_window_once(data, monkeypatch):
-    monkeypatch.setattr(sequence, "SHARE_BATCHES", (2, 3))
+    monkeypatch.setattr(sequence, "MAX_SHARE_BATCHES", 5)
     model, (loss,) = sequence.fit(data, sequence.Settings(hidden_units=4, layers=2, passes=1, learning_rate=0))
     rows = sequence.score(model, data.part("train"), F.lit(True)).select("y_true", "score").toPandas()
     losses = np.where(rows.y_true, -data.weights.pos_weight * np.log(rows.score), -np.log(1 - rows.score))

@@ -121,7 +121,8 @@ def _verify(texts: DataFrame, items: DataFrame, candidates: DataFrame, width: in
         .withColumn("present", F.array_intersect(_shingles(width), F.flatten("items.shingles")))
         .select("doc_id", "key", F.inline(counts))
         .where("n_shared >= needed")
-        .selectExpr("key", "item", "doc_id", "item_id", "n_shingles", "n_shared", "n_shared / n_shingles as containment")
+        .select("key", "item", "doc_id", "item_id", "n_shingles", "n_shared")
+        .withColumn("containment", F.col("n_shared") / F.col("n_shingles"))
     )
 
 

@@ -55,10 +55,8 @@ def extract_main_text(pages: DataFrame, min_pages: int = 5) -> DataFrame:
     spark = pages.sparkSession
     parsed_type = to_arrow_type(DataType.fromDDL(_PARSED))
     parse = map_texts(lambda htmls: pa.array(map(_parse, htmls.decoded()), parsed_type), _PARSED, "html")
-    parsed = materialize(
-        pages.select("page_id", "url", host_of("url").alias("host"), F.xxhash64("html").alias("page"), parse.alias("tokens"))
-        .select("page_id", "url", "host", "page", "tokens.*")
-    )
+    parsed = pages.select("page_id", "url", F.xxhash64("html").alias("page"), parse.alias("tokens"))
+    parsed = materialize(parsed.select("page_id", "url", host_of("url").alias("host"), "page", "tokens.*"))
     templates = keep_only_result(spark, lambda: deduce_templates(parsed, min_pages))
     return (
         lookup(parsed.drop("counts"), templates, "host", spread_by="page_id")
@@ -161,24 +159,33 @@ def _nest(tokens: pa.Table) -> pa.Table:
 
 
 def _article(elements: Sequence[dict], fixed: Sequence[dict]) -> int | None:
-    """Walk down from the root while one child holds most of the slot text, but not into an ``article`` element."""
+    """The deepest element that pages have once, on the way from the root along which most slot text lies.
+
+    An ``article`` element with slot text is taken whole as soon as the way passes it.
+    """
+
+    def repeats(element: dict) -> bool:
+        return element["total"] > 1.5 * element["support"]
+
     mass, children = Counter({element["token"]: element["weight"] for element in elements}), defaultdict(list)
     for token in fixed:
         mass[token["parent"]] -= token["weight"]
     for element in reversed(elements):
-        is_record = element["total"] > 1.5 * element["support"] and children[element["token"]]
-        mass[element["parent"]] += mass[element["token"]] * (_RECORD_WEIGHT if is_record else 1)
-        children[element["parent"]].append(element)
-    article = {"token": ROOT, "tag": None}
-    while article["tag"] != "article":
-        single = [child for child in children[article["token"]] if child["total"] <= 1.5 * child["support"]]
-        best = max(single, key=lambda child: (child["tag"] == "article", mass[child["token"]]), default=None)
-        if best is None or best["tag"] in _PARTS:
-            break
-        if best["tag"] != "article" and mass[best["token"]] <= _DOMINANT_SHARE * mass[article["token"]]:
+        part = mass[element["token"]] * (_RECORD_WEIGHT if repeats(element) and children[element["token"]] else 1)
+        mass[element["parent"]] += part
+        is_marked = element["tag"] == "article" and part > 0 and not repeats(element)
+        children[element["parent"]].append((is_marked, part, element))
+
+    article, here = None, ROOT
+    while children[here]:
+        is_marked, part, child = max(children[here], key=lambda entry: entry[:2])
+        if is_marked:
+            return child["token"]
+        if child["tag"] in _PARTS or part <= _DOMINANT_SHARE * mass[here]:
             break
-        article = best
-    return article["token"] if article["tag"] else None
+        here = child["token"]
+        article = article if repeats(child) else here
+    return article
 
 
 def _largest_marked_region() -> Column:

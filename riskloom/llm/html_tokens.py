@@ -20,14 +20,23 @@ BLOCK_TAGS = frozenset(
     "table tbody td template tfoot th thead tr ul audio canvas video".split()
 )
 # Elements, roles and class names that mark the surroundings of an article rather than the article.
-FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer form menu nav object select svg template video".split())
+FURNITURE_TAGS = frozenset(
+    "aside audio button canvas dialog footer form menu nav object select svg template video".split()
+)
 FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation newsletter notice "
     "pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe".split()
 )
 # The open elements that a start tag ends. Every block also ends an open paragraph.
-IMPLIED_ENDS = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr")}
+IMPLIED_ENDS = {
+    "li": ("li",),
+    "dd": ("dd", "dt"),
+    "dt": ("dd", "dt"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+}
 
 ROOT = 0
 
@@ -132,7 +141,8 @@ class _Page:
             self._tokens.append(Token(token, ROOT if parent.is_furniture else parent.token, tag, None, 0, 0))
 
     def close(self, tag: str) -> None:
-        self.end_block()
+        if self._open_tags[tag] or tag == "p":
+            self.end_block()
         while self._open_tags[tag] and self._leave() != tag:
             pass
 

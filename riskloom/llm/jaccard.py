@@ -32,6 +32,7 @@ from riskloom.llm.frames import (
 from riskloom.llm.shingle_sets import BAND_MASK, Member, blocking_keys, shingle_sets, tile_links
 from riskloom.llm.texts import Texts, as_bytes, lists_of, map_texts, sliced, struct_of
 
+_SUMMARY = "n_shingles bigint, digest binary, blocking array<bigint>"
 # In a block, a set counts once more for each so many shingles.
 _SHINGLES_PER_PLACE = 1000
 
@@ -68,10 +69,11 @@ def _classes(docs: DataFrame, width: int, threshold: float, block_size: int) ->
 
 
 def _join(texts: DataFrame, width: int, threshold: Fraction, block_size: int) -> DataFrame:
-    summary = map_texts(partial(_summarize, width, threshold), "n_shingles bigint, digest binary, blocking array<bigint>")
+    summary = map_texts(partial(_summarize, width, threshold), _SUMMARY)
     rows = materialize(texts.select("doc_id", "key", summary.alias("set")).select("doc_id", "key", "set.*"))
     worded = rows.where("n_shingles > 0")
-    sets = materialize(worded.groupBy("digest", "n_shingles").agg(F.min("key").alias("key"), F.count("*").alias("copies")))
+    by_set = worded.groupBy("digest", "n_shingles")
+    sets = materialize(by_set.agg(F.min("key").alias("key"), F.count("*").alias("copies")))
     members = materialize(_cell_members(worded, sets, block_size))
     links = materialize(_compare_tiles(texts, members, width, threshold))
 

@@ -22,8 +22,8 @@ from riskloom.llm.sparse_logistic import SparseLogistic, SparseRows
 from riskloom.llm.texts import Texts, as_bytes, lists_of, map_texts, ngram_hashes, struct_of
 
 UNKNOWN = "unknown"
-FINDING = "struct<family: string, probability: double, similarity: double, start: bigint, end: bigint>"
 
+_FINDINGS = "array<struct<family: string, probability: double, similarity: double, start: bigint, end: bigint>>"
 _VARIANTS_PER_NOTICE = 24
 _MAX_BACKGROUND_BYTES = 2000
 # One example in so many is kept out of the fit, to calibrate it.
@@ -124,12 +124,13 @@ def scan_licences(
     ``similarity`` are its own. A null or empty text, like any without findings, is ``unknown`` with both null.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    findings = map_texts(lambda texts: shared.value.findings(texts, min_probability, min_similarity), f"array<{FINDING}>")
+    findings = map_texts(lambda texts: shared.value.findings(texts, min_probability, min_similarity), _FINDINGS)
     likeliest = F.array_position("findings.probability", F.array_max("findings.probability")).cast("int")
     return (
         docs.select("doc_id", findings.alias("findings"))
         .withColumn("best", F.get("findings", likeliest - 1))
-        .select("doc_id", F.coalesce("best.family", F.lit(UNKNOWN)).alias("licence"), "best.probability", "best.similarity", "findings")
+        .withColumn("licence", F.coalesce("best.family", F.lit(UNKNOWN)))
+        .select("doc_id", "licence", "best.probability", "best.similarity", "findings")
     )
 
 

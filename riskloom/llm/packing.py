@@ -53,11 +53,12 @@ def assemble_sequences(packed: DataFrame, window: int = 2048, pad_id: int = 0) -
     piece = F.struct("offset", "length", "doc_id", "start", "ids")
     n_tokens = F.col("n_tokens")
     n_pads = F.when(F.bit_count(n_tokens) == 1, 0).otherwise(window - n_tokens)
+    content = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     padding = F.unhex(F.repeat(F.lit(np.array(pad_id, ID_TYPE).tobytes().hex()), n_pads.cast("int")))
     return (
         packed.groupBy("sequence_id")
         .agg(F.sum("length").alias("n_tokens"), F.sort_array(F.collect_list(piece)).alias("pieces"))
-        .withColumn("ids", F.concat(F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)), padding))
+        .withColumn("ids", F.concat(content, padding))
         .withColumn("pieces", F.transform("pieces", lambda piece: piece.dropFields("ids")))
     )
 
@@ -88,7 +89,8 @@ def _ranked(pieces: DataFrame, histogram: np.ndarray) -> DataFrame:
     """Number the pieces of each length from 0. A common length gets more lanes, so no task has to take it all."""
     n_lanes = np.ceil(histogram / max(histogram.sum(), 1) * _LANES).astype(int)
     lanes = F.get(F.from_json(F.lit(str(n_lanes.tolist())), "array<int>"), F.col("length").cast("int"))
-    rows = pieces.select("length", F.pmod(F.xxhash64("doc_id", "start"), lanes).alias("lane"), F.struct("*").alias("row"))
+    lane = F.pmod(F.xxhash64("doc_id", "start"), lanes)
+    rows = pieces.select("length", lane.alias("lane"), F.struct("*").alias("row"))
     before = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
     lane_starts = rows.groupBy("length", "lane").count().select("length", "lane", before.alias("before"))
     place = F.row_number().over(Window.partitionBy("length", "lane").orderBy("row.doc_id", "row.start")) - 1

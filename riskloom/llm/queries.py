@@ -90,8 +90,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, from a model that has seen no label of the held-out third."""
     docs, held_out = corpus_table(spark, data_dir, "documents"), _id_checksum() % 3 == 1
     model = fit_toxicity_model(docs, corpus_table(spark, data_dir, "labels").where(~held_out))
-    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
-    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:

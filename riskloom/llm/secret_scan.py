@@ -15,6 +15,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from riskloom.llm.texts import Texts, as_bytes, slices
 from riskloom.llm.trigrams import TrigramIndexer, query_of
@@ -38,7 +39,7 @@ BASE_RULES = (
 )
 # The published formats of common keys and tokens.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[\w+/=\s]*+-----END [A-Z ]{0,20}PRIVATE KEY-----)?"),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[\w+/=\s]*+-----END [A-Z ]*PRIVATE KEY-----)?"),
     Rule("github", r"\bgh[pousr]_[A-Za-z0-9]{36,}|\bgithub_pat_\w{22,}"),
     Rule("slack", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("google", r"\bAIza[\w-]{35}"),
@@ -66,7 +67,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     Spans count code points with the end excluded, and are ordered by start, then by rule. Those of different
     rules may overlap. Patterns are Python's, with ASCII classes. A null or empty text has no spans.
     """
-    spans = _scan(rules, lambda _, found: pa.array(found, _SPANS), "array<struct<kind: string, start: long, end: long>>")
+    spans = _scan(rules, lambda _, found: pa.array(found, _SPANS), from_arrow_type(_SPANS).simpleString())
     return docs.select("doc_id", spans.alias("spans"))
 
 

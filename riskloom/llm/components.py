@@ -1,7 +1,7 @@
 """Connected components by alternating star contractions (Kiveris et al., 2014).
 
-Every step is an aggregate and a join, so a node with a third of all edges is never gathered in one task. The
-number of steps grows with the logarithm of a component's size.
+Every step is an aggregate and a salted lookup, so a node with a third of all edges is never gathered in one
+task. The number of steps grows with the logarithm of a component's size.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.frames import materialize
+from riskloom.operators.skew import lookup
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -26,19 +27,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("least"))
+    return materialize(edges.groupBy("node").agg(F.min("root").alias("least")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each edge past its lower end, to that node's least neighbour."""
-    onward = _least_neighbours(edges).withColumnRenamed("node", "root")
-    return edges.join(onward, "root", "left").select("node", F.coalesce("least", "root").alias("root"))
+    onward = lookup(edges, _least_neighbours(edges).withColumnRenamed("node", "root"), "root", spread_by="node")
+    return onward.select("node", F.coalesce("least", "root").alias("root")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and all its lower neighbours to the least of them."""
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    joined = edges.join(_least_neighbours(edges), "node")
+    joined = lookup(edges, _least_neighbours(edges), "node", spread_by="root")
     return joined.select(moved.alias("node"), F.col("least").alias("root")).distinct()
 
 

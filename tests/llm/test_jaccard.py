@@ -2,6 +2,7 @@
 
 import random
 from fractions import Fraction
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -53,8 +54,12 @@ def test_one_document_of_each_class_stays(spark):
     assert [(row["doc_id"], row["text"]) for row in kept] == expected
 
 
-def test_components_of_a_shuffled_path_and_a_star(spark):
-    path = random.Random(5).sample(range(40), 40)
-    edges = [*zip(path, path[1:], strict=False), *((150, leaf) for leaf in range(100, 120)), (7, 7), (None, 3)]
+def test_a_shuffled_path_is_one_component(spark):
+    edges = [*pairwise(random.Random(5).sample(range(16), 16)), (70, 70), (None, 3)]
     roots = dict(connected_components(small_table(spark, edges, "a int, b int")).collect())
-    assert roots == dict.fromkeys(range(1, 40), 0) | dict.fromkeys([*range(101, 120), 150], 100)
+    assert roots == dict.fromkeys(range(1, 16), 0)
+
+
+def test_a_node_with_most_edges_is_salted(spark, as_if_huge):
+    edges = spark.range(60).selectExpr("struct(id) as a", "struct(30L as id) as b")
+    assert dict(connected_components(edges).select("node.id", "root.id").collect()) == dict.fromkeys(range(1, 60), 0)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property
 from itertools import batched, chain, pairwise
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +32,14 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, window: int = 20
 
     Returns for each piece ``doc_id``, ``start`` (the document's ids before it), ``length``, ``doc_tokens`` and
     ``ids`` as little-endian unsigned 32-bit integers. A null or empty text is ``end_id`` alone, and a repeated row
-    is encoded each time. The tokenizer adds no special token of its own. Its file may be in any store.
+    is encoded each time. The tokenizer adds no special token of its own. Its file is a URI in any store,
+    or a plain path on the machine that submits the job.
     """
     spark = docs.sparkSession
-    definition = spark.read.text(tokenizer_path, wholetext=True).first().value
+    if urlsplit(tokenizer_path).scheme:
+        definition = spark.read.text(tokenizer_path, wholetext=True).first().value
+    else:
+        definition = Path(tokenizer_path).read_text(encoding="utf-8")
     encoder = spark.sparkContext.broadcast(Encoder(definition))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,6 +74,8 @@ class Encoder:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()

@@ -19,3 +19,11 @@ class RegistryError(JobError):
 
 class ModelError(JobError):
     """A model cannot be fitted, loaded or trusted."""
+
+
+class StaleInputError(JobError):
+    """A stored table no longer matches the inputs that it was made from."""
+
+
+class TopicOrderError(JobError):
+    """The files of a folder topic do not arrive in the order in which they were published."""

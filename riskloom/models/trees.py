@@ -7,6 +7,7 @@ multiply the rows by the number of trees. So the trees are broadcast and walked
 from __future__ import annotations
 
 from collections.abc import Iterator
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +22,17 @@ from riskloom.sources.scratch import stage
 # The most nodes in one broadcast, at 40 bytes each. A larger forest is applied in several passes.
 BROADCAST_NODES = 4_000_000
 
+# A forest that fits one broadcast is sent once for as long as its model lives, however many batches it scores.
+_sent: WeakKeyDictionary[DataFrame, tuple[Broadcast, int]] = WeakKeyDictionary()
+
 
 def with_mean_leaf(
     rows: DataFrame, trees: DataFrame, inputs: Column, name: str, broadcast_nodes: int = BROADCAST_NODES
 ) -> DataFrame:
     """Add the mean ``leaf_value`` that the array ``inputs`` reaches in the trees."""
+    if trees in _sent:
+        shared, n_trees = _sent[trees]
+        return rows.withColumn(name, _leaf_sum(shared, inputs) / n_trees)
     rows, n_trees, shared = rows.withColumn(name, F.lit(0.0)), 0, None
     for part in _parts(trees, broadcast_nodes):
         if shared is not None:
@@ -37,6 +44,8 @@ def with_mean_leaf(
         n_trees += len(loaded)
     if not n_trees:
         raise ModelError("the forest has no trees")
+    if len(loaded) == n_trees:
+        _sent[trees] = shared, n_trees
     return rows.withColumn(name, F.col(name) / n_trees)
 
 

@@ -27,6 +27,8 @@ SAMPLES_PER_PIECE = 32
 # A group is split once it would fill this many pieces.
 HEAVY_PIECES = 1.5
 BROADCAST_BYTES = 10 * 2**20
+# A sieve has at most this many words of 64 bits, which bounds its broadcast.
+SIEVE_WORDS = 2**20
 
 
 @dataclass(frozen=True)
@@ -120,6 +122,23 @@ def lookup(
     return salted.drop("_pieces").join(repeated.drop("_pieces"), [key, "_salt"], how).drop("_salt")
 
 
+def having_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose key occurs in ``wanted``. The others are dropped where they are read, before any shuffle.
+
+    Keys too many to broadcast are hashed into a blocked Bloom filter of bounded size. Only the rows that pass
+    it, among them few others up to some millions of keys, are shuffled for the exact join.
+    """
+    keys = wanted.select(key).distinct()
+    if is_small(keys):
+        return rows.join(F.broadcast(keys), key, "left_semi")
+    hashed = f"xxhash64(`{key}`)"
+    word = F.expr(f"pmod(shiftright({hashed}, 32), {SIEVE_WORDS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {6 * part}) & 63))" for part in range(4)))
+    sieve = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(sieve), passes, "left_semi").join(keys, key, "left_semi")
+
+
 def overlapping_blocks(rows: DataFrame, position: str, size: int, overlap: int) -> DataFrame:
     """Cut groups that are numbered from 1 into blocks in which every row can look ``overlap`` rows back.
 

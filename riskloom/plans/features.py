@@ -5,23 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.concurrency import together
-from riskloom.operators import snapshot
+from riskloom.operators import features, snapshot
 from riskloom.operators.skew import HeavyKeys
 from riskloom.operators.snapshot import SNAPSHOT_COLUMNS
 from riskloom.plans import steps
-from riskloom.sources.scratch import stage
+from riskloom.sources.scratch import releases_scratch, stage
 from riskloom.sources.workspace import Workspace
 
 
+@releases_scratch
 def behavioral_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the offline table of 15 features that compare each transaction with its account's earlier ones.
 
-    If ``out_dir`` is the data folder, other jobs read this table instead of computing the features again.
+    Jobs that are given ``features.parquet`` as their features folder read it instead of computing the features.
     """
-    workspace = Workspace(spark, data_dir, out_dir)
-    return workspace.write("features.parquet", steps.features_of(workspace, workspace.table("transactions")))
+    return Workspace(spark, data_dir, out_dir).store_features(features.behavioral_features)
 
 
+@releases_scratch
 def incremental_features(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, lake_dir: str | None = None
 ) -> DataFrame:
@@ -30,6 +31,7 @@ def incremental_features(
     return workspace.write("incremental_features", steps.lake_features(workspace, lake_dir))
 
 
+@releases_scratch
 def materialize_snapshot(
     spark: SparkSession,
     data_dir: str,

@@ -18,7 +18,6 @@ from riskloom.operators.messages import ARRIVAL_ORDER, MESSAGE_KEY
 from riskloom.operators.snapshot import SNAPSHOT_COLUMNS
 from riskloom.plans import steps
 from riskloom.schemas import FEATURES, RAW_FIELDS, TRANSACTION
-from riskloom.sources import topics
 from riskloom.sources.scratch import stage
 from riskloom.sources.workspace import Workspace
 from riskloom.streaming.features import FeatureStream
@@ -74,9 +73,12 @@ def stream_batch_parity_features(
 
 
 def rolling_state_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build each account's rolling state from the history, so that a new stream does not take it for new."""
+    """Build each account's rolling state from the history, so that a new stream does not take it for new.
+
+    The table ``rolling_state`` has one row per remembered item. Only the returned view gathers them into lists.
+    """
     workspace = Workspace(spark, data_dir, out_dir)
-    return workspace.write("rolling_state", fold_state(_history_memory(workspace)))
+    return fold_state(workspace.write("rolling_state", _history_memory(workspace)))
 
 
 def stream_features_from_history(
@@ -89,19 +91,19 @@ def stream_features_from_history(
 ) -> DataFrame:
     """Compute online features for new records, starting from the history's state instead of from nothing.
 
-    The state is the table in ``state_dir`` that ``rolling_state_backfill`` wrote, or else is built from
-    the history. Records are taken in ``line_id`` order. Without a ``topic``, they are the clean lake
+    The state is the table in ``state_dir`` that ``rolling_state_backfill`` wrote or returned, or else is built
+    from the history. Records are taken in ``line_id`` order. Without a ``topic``, they are the clean lake
     records whose ids the history lacks.
     """
     workspace = Workspace(spark, data_dir, out_dir)
     stream = _feature_stream(workspace, "continued_features", every)
-    stream.start_from(lambda: unfold_state(spark.read.parquet(state_dir)) if state_dir else _history_memory(workspace))
+    stream.start_from(lambda: _stored_memory(spark, state_dir) if state_dir else _history_memory(workspace))
     columns = {"line_id": "bigint", **TRANSACTION}
     if topic is None:
         new = steps.clean_batch(workspace, None).join(workspace.table("transactions"), "transaction_id", "left_anti")
         topic = steps.replay(workspace, "new_records", new.select(*columns), ["line_id"])
     sink = _append_to(workspace, "continued_features", *_IDENTITY, "is_late", *FEATURES)
-    stream.from_records(topics.read_topic(spark, topic, columns), ["line_id"], sink).awaitTermination()
+    stream.from_records(steps.topic_stream(workspace, topic, columns), ["line_id"], sink).awaitTermination()
     return workspace.journal("continued_features").read()
 
 
@@ -166,6 +168,11 @@ def _append_to(workspace: Workspace, table: str, *columns: str) -> BatchHandler:
     return lambda rows, number: workspace.journal(table).append(number, rows.select(*columns))
 
 
+def _stored_memory(spark: SparkSession, folder: str) -> DataFrame:
+    state = spark.read.parquet(folder)
+    return unfold_state(state) if "devices" in state.columns else state
+
+
 def _history_memory(workspace: Workspace) -> DataFrame:
     return memory_of_history(workspace.table("transactions"), workspace.table("cities"))
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from riskloom.models.training_set import TrainingSet
 from riskloom.operators import history, messages, quality
 from riskloom.operators.features import behavioral_features
 from riskloom.operators.frames import keep_last
-from riskloom.operators.matrix import TimeSplit
+from riskloom.operators.matrix import TRAIN_SHARE, VAL_SHARE, TimeSplit
 from riskloom.operators.snapshot import RECENCY, latest_per_account, within
 from riskloom.schemas import RAW_FIELDS, TABLES
 from riskloom.sources import files, topics
@@ -31,7 +32,7 @@ LAKE_COLUMNS = ("line_id", "dt", *RAW_FIELDS)
 
 
 def history_features(workspace: Workspace, up_to: Column | None = None) -> DataFrame:
-    """The features of the history, read from the stored feature table if there is one.
+    """The features of the history, computed unless the session names a stored feature table.
 
     ``up_to`` is a condition that keeps all rows before some time. No feature looks ahead, so it can be
     applied before the features are computed.
@@ -47,9 +48,11 @@ def features_of(workspace: Workspace, transactions: DataFrame) -> DataFrame:
     return behavioral_features(transactions, workspace.table("accounts"), workspace.table("cities"))
 
 
-def training_set(workspace: Workspace, train_only: bool = False) -> TrainingSet:
+def training_set(
+    workspace: Workspace, train_share: float = TRAIN_SHARE, val_share: float = VAL_SHARE, *, train_only: bool = False
+) -> TrainingSet:
     """The history's features, split by time."""
-    split = TimeSplit.fit(workspace.table("transactions"))
+    split = TimeSplit.fit(workspace.table("transactions"), train_share, val_share)
     return TrainingSet.build(history_features(workspace, split.holds("train") if train_only else None), split)
 
 
@@ -126,10 +129,16 @@ def replay(workspace: Workspace, name: str, rows: DataFrame, order: Sequence[str
     return files.complete_folders(spark, pattern)[0]
 
 
+def topic_stream(workspace: Workspace, topic: str, columns: Mapping[str, str]) -> DataFrame:
+    """A topic as a stream. If it is read from its latest row, the workspace remembers where that was."""
+    bookmark = workspace.path("bookmarks", f"{hashlib.md5(topic.encode()).hexdigest()}.json")
+    return topics.read_topic(workspace.spark, topic, columns, bookmark)
+
+
 def table_stream(workspace: Workspace, table: str, topic: str | None, order: Sequence[str] = ()) -> DataFrame:
     """Rows shaped like ``table`` as a stream: from ``topic``, or else from a replay of the stored table."""
     topic = topic or replay(workspace, table, workspace.table(table), order)
-    return topics.read_topic(workspace.spark, topic, TABLES[table])
+    return topic_stream(workspace, topic, TABLES[table])
 
 
 def message_stream(workspace: Workspace, topic: str | None) -> DataFrame:

@@ -6,7 +6,7 @@ import json
 import uuid
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.errors import MissingInputError
 
@@ -34,6 +34,17 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
+def listing(spark: SparkSession, *paths: str) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of every data file at or below ``paths``. None is opened."""
+    return spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True).drop("content")
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file or folder."""
+    system, location = resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
     """The folders that match ``pattern`` and carry the ``_SUCCESS`` marker of a finished write, sorted."""
     return [marker.removesuffix("/_SUCCESS") for marker in glob(spark, join(pattern, "_SUCCESS"))]

@@ -7,7 +7,7 @@ replayed micro-batches harmless. Each table has one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 from riskloom.errors import MissingInputError
 from riskloom.sources import files
 
-# A keyed table is rewritten whole after this many upserts, which bounds what a reader must merge.
+# After each so many upserts, a keyed table is rewritten whole if they add up to a fair share of it. Rewrites thus
+# cost in proportion to the rows upserted, until the number of upserts that a reader must merge reaches its limit.
 UPSERTS_PER_REWRITE = 8
+REWRITE_SHARE = 0.25
+MAX_UPSERTS = 256
 
 
 @dataclass(frozen=True)
@@ -33,6 +36,10 @@ class Journal:
         _publish(rows, folder)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
+    def redo(self, entry: str | int, rows: DataFrame) -> None:
+        """Write an entry that nothing refers to yet, over whatever a stopped run left under its name."""
+        _publish(rows, files.join(self.path, f"entry-{entry}"), again=True)
+
     def has(self, entry: str | int) -> bool:
         """Whether an entry of that name was added."""
         return files.exists(self.spark, files.join(self.path, f"entry-{entry}", "_SUCCESS"))
@@ -41,9 +48,9 @@ class Journal:
         """The folders of the entries added so far."""
         return files.complete_folders(self.spark, files.join(self.path, "entry-*"))
 
-    def read(self) -> DataFrame:
-        """The rows of all entries."""
-        entries = self.entries()
+    def read(self, names: Iterable[str | int] | None = None) -> DataFrame:
+        """The rows of the named entries, by default of all."""
+        entries = self.entries() if names is None else [files.join(self.path, f"entry-{name}") for name in names]
         if not entries:
             raise MissingInputError(f"{self.path} holds no entries")
         return self.spark.read.parquet(*entries)
@@ -64,18 +71,19 @@ class KeyedTable:
     path: str
     keys: Sequence[str]
     precedence: Sequence[str] = ()
+    sorted_by: Sequence[str] = ()
     _own_folders: list[str] = field(default_factory=list, init=False, repr=False)
 
     def versions(self) -> list[int]:
         """The numbers of the versions written so far, ascending."""
         return [_number(folder) for folder in self._folders()]
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as of ``version``, by default the newest."""
+    def read(self, version: int | None = None, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The table as of ``version``, by default the newest. ``only`` picks keys before any rows are merged."""
         folders = self._since_rewrite(version)
         if not folders:
             raise MissingInputError(f"{self.path} holds no table")
-        stored = self.spark.read.parquet(*folders)
+        stored = only(self.spark.read.parquet(*folders))
         return self._winners(stored, merge=len(folders) > 1).drop("_version", "is_deleted")
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
@@ -91,15 +99,21 @@ class KeyedTable:
             return
         incoming = rows.withColumn("_version", F.lit(version).cast("bigint"))
         folders = self._since_rewrite(version)
-        if 0 < len(folders) <= UPSERTS_PER_REWRITE:
+        if folders and not self._is_rewrite_due(*folders):
             self._write(self._latest(incoming) if self.precedence else incoming, version, "changes")
         else:
             everything = incoming.unionByName(self.spark.read.parquet(*folders)) if folders else incoming
             self._write(self._winners(everything, merge=bool(folders or self.precedence)), version, "whole")
 
+    def _is_rewrite_due(self, whole: str, *upserts: str) -> bool:
+        if not upserts or len(upserts) % UPSERTS_PER_REWRITE:
+            return False
+        upserted = sum(files.size_of(self.spark, folder) for folder in upserts)
+        return len(upserts) >= MAX_UPSERTS or upserted >= REWRITE_SHARE * files.size_of(self.spark, whole)
+
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         folder = files.join(self.path, f"version-{version:012d}-{kind}")
-        _publish(rows, folder)
+        _publish(rows.sortWithinPartitions(*self.sorted_by) if self.sorted_by else rows, folder)
         self._own_folders.append(folder)
         rewrites = [index for index, own in enumerate(self._own_folders) if own.endswith("whole")]
         for _ in range(rewrites[-2] if len(rewrites) > 1 else 0):
@@ -131,8 +145,8 @@ def _number(folder: str) -> int:
     return int(folder.rsplit("-", 2)[1])
 
 
-def _publish(rows: DataFrame, folder: str) -> None:
+def _publish(rows: DataFrame, folder: str, again: bool = False) -> None:
     """Write a folder once. Spark adds the ``_SUCCESS`` marker last, and readers take only marked folders."""
-    if not files.exists(rows.sparkSession, files.join(folder, "_SUCCESS")):
+    if again or not files.exists(rows.sparkSession, files.join(folder, "_SUCCESS")):
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.mode("overwrite").parquet(folder)

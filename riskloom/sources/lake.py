@@ -6,7 +6,9 @@ dead letters, are not part of it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.errors import MissingInputError
@@ -21,6 +23,10 @@ DEAD_LETTER_FOLDER = "_dead_letter"
 ORIGIN = {"line_id": "bigint", "msg_offset": "bigint", "msg_partition": "int", "is_out_of_order": "boolean"}
 _ORIGIN_KEY = "_origin"
 
+# A zone offset can move a valid message's time into the year 0 or 10000.
+_DAY = r"\+?\d{4,5}-\d\d-\d\d"
+_OUTLYING_TIME = r"\A(0000-12-31|\+10000-01-01)T"
+
 
 def append_to_lake(records: DataFrame, root: str, batch: str | int) -> None:
     """Land records that have ``dt`` and ``extra_json``, a JSON object of further keys or null.
@@ -45,7 +51,8 @@ def append_to_lake(records: DataFrame, root: str, batch: str | int) -> None:
 
 def day_folders(spark: SparkSession, root: str) -> list[str]:
     """The lake's dated folders, oldest first."""
-    return files.glob(spark, files.join(root, "dt=????-??-??"))
+    folders = [path for path in files.glob(spark, files.join(root, "dt=*")) if re.search(f"/dt={_DAY}$", path)]
+    return sorted(folders, key=len)
 
 
 def read_lake(spark: SparkSession, root: str) -> DataFrame:
@@ -74,13 +81,17 @@ def read_landed(spark: SparkSession, root: str) -> DataFrame:
         .schema(schema)
         .json(day_folders(spark, root))
         .select(
-            F.regexp_extract("_metadata.file_path", r".*/dt=([\d-]{10})/", 1).cast("date").alias("dt"),
+            F.regexp_extract("_metadata.file_path", f".*/dt=({_DAY})/", 1).cast("date").alias("dt"),
             *origin,
-            *(parse_iso(F.col(name)).alias(name) if name == "timestamp" else name for name in RAW_FIELDS),
+            *(_parse_time(F.col(name)).alias(name) if name == "timestamp" else name for name in RAW_FIELDS),
             F.struct(*origin[:3], *place).alias("line_order"),
         )
     )
 
 
+def _parse_time(text: Column) -> Column:
+    return F.coalesce(parse_iso(text), F.when(text.rlike(_OUTLYING_TIME), text.try_cast("timestamp_ntz")))
+
+
 def _reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.option("recursiveFileLookup", "true")

@@ -10,9 +10,11 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -71,3 +73,14 @@ def scope(spark: SparkSession) -> Iterator[None]:
         _scope.reset(token)
         system, location = files.resolve(spark, folder)
         system.delete(location, True)
+
+
+def releases_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a job in a ``scope``. Only for jobs whose result is a written output or a small table."""
+
+    @wraps(job)
+    def scoped(spark: SparkSession, *arguments: Any, **options: Any) -> DataFrame:
+        with scope(spark):
+            return job(spark, *arguments, **options)
+
+    return scoped

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.concurrency import together
+from riskloom.errors import StaleInputError
 from riskloom.schemas import FEATURE_TABLE, TABLES
 from riskloom.sources import files
 from riskloom.sources.keyed import Journal
@@ -14,6 +17,12 @@ from riskloom.sources.tables import read_table, write_table
 
 log = logging.getLogger(__name__)
 
+# The session setting that names a written feature table for jobs to read instead of computing it.
+FEATURES_DIR_SETTING = "spark.riskloom.featuresDir"
+
+_FEATURE_INPUTS = ("transactions", "accounts", "cities")
+_FINGERPRINT_FILE = "_inputs.json"
+
 
 class Workspace:
     """A folder of input tables, ``<name>.parquet``, and an output folder that lasts from run to run.
@@ -33,10 +42,23 @@ class Workspace:
             self._tables[name] = read_table(self.spark, self._input_path(name), TABLES[name])
         return self._tables[name]
 
+    def store_features(self, build: Callable[[DataFrame, DataFrame, DataFrame], DataFrame]) -> DataFrame:
+        """Write the features that ``build`` makes of the three inputs, with a fingerprint of those."""
+        inputs = [self.table(name) for name in _FEATURE_INPUTS]
+        fingerprint, written = together(
+            self.spark, self._fingerprint, lambda: self.write("features.parquet", build(*inputs))
+        )
+        files.write_json(self.spark, self.path("features.parquet", _FINGERPRINT_FILE), fingerprint)
+        return written
+
     def stored_features(self) -> DataFrame | None:
-        """The offline feature table, if the input folder has one beside the transactions."""
-        path = self._input_path("features")
-        return read_table(self.spark, path, FEATURE_TABLE) if files.exists(self.spark, path) else None
+        """The feature table that the session names, if it names one. Fails if the inputs have changed since."""
+        folder = self.spark.conf.get(FEATURES_DIR_SETTING, None)
+        if not folder:
+            return None
+        if files.read_json(self.spark, files.join(folder, _FINGERPRINT_FILE)) != self._fingerprint():
+            raise StaleInputError(f"the features in {folder} were built from other inputs: build them again")
+        return read_table(self.spark, folder, FEATURE_TABLE)
 
     def path(self, *names: str) -> str:
         """A location in the output folder."""
@@ -50,10 +72,21 @@ class Workspace:
         """An append-only output table."""
         return Journal(self.spark, self.path(name))
 
-    def report(self, job: str, **counts: int) -> None:
+    def report(self, job: str, **counts: float) -> None:
         """Log a job's counts and keep them in ``reports/<job>.json``."""
         log.info("%s: %s", job, counts)
         files.write_json(self.spark, self.path("reports", f"{job}.json"), counts)
 
+    def last_report(self, job: str) -> dict[str, float] | None:
+        """The counts that a job reported last, if it has."""
+        path = self.path("reports", f"{job}.json")
+        return files.read_json(self.spark, path) if files.exists(self.spark, path) else None
+
+    def _fingerprint(self) -> int | None:
+        """A hash of the names, sizes and modification times of the files that features are made from."""
+        inputs = files.listing(self.spark, *map(self._input_path, _FEATURE_INPUTS))
+        (fingerprint,) = inputs.selectExpr("bit_xor(xxhash64(_metadata.file_name, length, modificationTime))").first()
+        return fingerprint
+
     def _input_path(self, name: str) -> str:
         return files.join(self._data_dir, f"{name}.parquet")

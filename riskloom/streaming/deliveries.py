@@ -1,0 +1,49 @@
+"""Telling redelivered messages from new ones, without ever dropping one that was not seen."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from riskloom.concurrency import together
+from riskloom.operators.messages import MESSAGE_KEY, once_each
+from riskloom.sources.keyed import Journal
+from riskloom.streaming.runner import StreamRun
+
+
+@dataclass(frozen=True)
+class Deliveries:
+    """The messages of a micro-batch that no earlier one had, and the number of those that one did."""
+
+    fresh: DataFrame
+    n_redelivered: int
+
+
+def first_deliveries(run: StreamRun, messages: DataFrame, number: int) -> Deliveries:
+    """Drop from micro-batch ``number`` the messages that have been delivered before.
+
+    Offsets rise within a partition, so all above its highest one so far are new. The few others are looked up
+    among the offsets of just those batches that reached as far. Unlike ``dropDuplicates``, that needs neither
+    growing state in memory nor a watermark that would drop late rows.
+    """
+    delivered, seen = run.stage(once_each(messages)), Journal(run.spark, run.path("seen"))
+    by_partition = delivered.groupBy(F.col("msg_partition").cast("string"))
+    ranges, _ = together(
+        run.spark,
+        by_partition.agg(F.min("msg_offset"), F.max("msg_offset"), F.count("*")).collect,
+        lambda: seen.append(number, delivered.select(*MESSAGE_KEY)),
+    )
+    marks = run.recall("offsets", number, {})
+    reached = {partition: max(last, marks.get(partition, last)) for partition, _, last, _ in ranges}
+    run.note("offsets", number, marks | reached)
+
+    earliest = number
+    while any(partition in marks and first <= marks[partition] for partition, first, _, _ in ranges):
+        earliest -= 1
+        marks = run.recall("offsets", earliest, {})
+    if earliest == number:
+        return Deliveries(delivered, 0)
+    fresh = run.stage(delivered.join(seen.read(range(earliest, number)), list(MESSAGE_KEY), "left_anti"))
+    return Deliveries(fresh.select(*delivered.columns), sum(count for *_, count in ranges) - fresh.count())

@@ -10,12 +10,13 @@ from riskloom.functions.times import from_epoch_seconds
 from riskloom.models.bundle import Model
 from riskloom.models.scoring import predict
 from riskloom.operators import requests, traffic
+from riskloom.operators.skew import having_keys
 from riskloom.operators.traffic import FLAG_RATE_SECONDS, PANE_SECONDS
 from riskloom.sources import files
 from riskloom.sources.keyed import Journal, KeyedTable
 from riskloom.streaming.runner import StreamRun
 
-_DAY_SECONDS = 86_400
+_HOUR_SECONDS = 3_600
 
 
 def start_request_scoring(
@@ -24,24 +25,24 @@ def start_request_scoring(
     """Answer each micro-batch from the snapshot as it is then. Scoring changes no feature state."""
 
     def handle(batch: DataFrame, number: int) -> None:
-        batch = run.stage(batch)
+        known = snapshot.read(only=lambda rows: having_keys(rows, batch, "account_id"))
         rejects.append(number, requests.rejected(batch))
-        predictions.append(number, predict(model, batch, snapshot.read()))
+        predictions.append(number, predict(model, batch, known))
 
-    return run.start(received, handle)
+    return run.start(received, handle, stage_first=True)
 
 
 def start_dashboard(log: DataFrame, run: StreamRun, panels: KeyedTable) -> StreamingQuery:
     """Keep the five panels up to date, however late a row comes.
 
     A windowed stream aggregate must either drop late rows or hold every window for ever. Here each
-    micro-batch stores its tallies by day, and only the windows that it touches are worked out again.
+    micro-batch stores its tallies by hour, and only the windows that it touches are worked out again.
     """
 
     def handle(batch: DataFrame, number: int) -> None:
         fresh = run.stage(traffic.condense(traffic.tallies(batch)))
-        day = F.floor(F.col("pane") / _DAY_SECONDS)
-        writer = fresh.withColumns({"day": day, "batch": F.lit(number)}).write.partitionBy("day", "batch")
+        hour = F.floor(F.col("pane") / _HOUR_SECONDS)
+        writer = fresh.withColumns({"hour": hour, "batch": F.lit(number)}).write.partitionBy("hour", "batch")
         writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(run.path("tallies"))
 
         def around_fresh_panes(first: int, last: int) -> DataFrame:
@@ -50,9 +51,12 @@ def start_dashboard(log: DataFrame, run: StreamRun, panels: KeyedTable) -> Strea
             return panes.selectExpr(around).distinct()
 
         needed = around_fresh_panes(-FLAG_RATE_SECONDS, FLAG_RATE_SECONDS)
-        folders = [run.path("tallies", f"day={row[0]}") for row in needed.select(day).distinct().collect()]
+        hours = needed.groupBy(hour).agg(F.min("pane"), F.max("pane")).collect()
+        folders = [run.path("tallies", f"hour={row[0]}") for row in hours]
         folders = [folder for folder in folders if files.exists(run.spark, folder)]
         stored = run.spark.read.schema(fresh.schema).option("recursiveFileLookup", "true").parquet(*folders)
+        if hours:
+            stored = stored.where(F.col("pane").between(min(hours)[1], max(hours)[2]))
         changed = around_fresh_panes(PANE_SECONDS, FLAG_RATE_SECONDS).select(
             from_epoch_seconds(F.col("pane")).alias("window_end")
         )

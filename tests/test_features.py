@@ -1,18 +1,20 @@
 """The offline features."""
 
+import shutil
 from datetime import timedelta
 
 import pytest
 
+from riskloom.errors import StaleInputError
 from riskloom.operators.features import behavioral_features
 from riskloom.operators.history import incremental_features
 from riskloom.plans import features as jobs
-from riskloom.plans import features_sql, steps
+from riskloom.plans import features_sql, prepare, steps
 from riskloom.schemas import ACCOUNT_FEATURES
-from riskloom.sources.workspace import Workspace
+from riskloom.sources.workspace import FEATURES_DIR_SETTING, Workspace
 from tests import brute_force
 from tests.compare import assert_rows, assert_same, run_sql
-from tests.rows import ACCOUNTS, CITIES, START, awkward_history, frame, transaction
+from tests.rows import ACCOUNTS, CITIES, START, awkward_history, frame, stored_rows, transaction
 
 
 @pytest.fixture
@@ -71,8 +73,19 @@ def test_incremental_features_equal_a_full_recompute(spark, dimensions):
     assert_rows(incremental_features(frame(spark, batch), frame(spark, history), *dimensions), expected)
 
 
-def test_a_feature_table_beside_the_transactions_is_reused(spark, tables):
+def test_a_feature_table_is_read_only_if_named_and_up_to_date(spark, tables):
     data_dir = tables()
     jobs.behavioral_features(spark, data_dir, out_dir=data_dir)
-    assert all("features.parquet" in file for file in steps.history_features(Workspace(spark, data_dir)).inputFiles())
-    assert_same(jobs.materialize_snapshot(spark, data_dir), run_sql(data_dir, features_sql.SNAPSHOT))
+    spark.conf.set(FEATURES_DIR_SETTING, f"{data_dir}/features.parquet")
+    try:
+        read = steps.history_features(Workspace(spark, data_dir)).inputFiles()
+        assert all("features.parquet" in file for file in read)
+        assert_same(jobs.materialize_snapshot(spark, data_dir), run_sql(data_dir, features_sql.SNAPSHOT))
+
+        grown = [*stored_rows(data_dir, "transactions"), transaction(1)]
+        shutil.copy(f"{tables(transactions=grown)}/transactions.parquet", data_dir)
+        with pytest.raises(StaleInputError, match="features.parquet"):
+            prepare.prepare_splits(spark, data_dir)
+    finally:
+        spark.conf.unset(FEATURES_DIR_SETTING)
+    assert prepare.prepare_splits(spark, data_dir).count() == len(grown)

@@ -36,6 +36,15 @@ def test_upserts_merge_by_precedence_and_survive_a_rewrite(spark, out_dir, monke
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
 
 
+def test_small_upserts_do_not_rewrite_a_large_table(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(keyed, "UPSERTS_PER_REWRITE", 2)
+    table = KeyedTable(spark, out_dir, ["id"])
+    table.replace(spark.range(100_000))
+    for _ in range(3):
+        table.upsert(spark.range(1))
+    assert len(list(Path(out_dir).glob("*whole"))) == 1
+
+
 def test_a_writer_removes_only_its_own_superseded_versions(spark, out_dir):
     KeyedTable(spark, out_dir, ["id"]).replace(spark.range(1))
     table = KeyedTable(spark, out_dir, ["id"])

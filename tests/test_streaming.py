@@ -1,14 +1,24 @@
 """Streams resume after a stop without loss or repeats, and never drop a late row."""
 
 import json
+import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from riskloom.operators.account_memory import memory_of_history
 from riskloom.plans import ingest, online, scoring, steps, traffic, traffic_sql
 from riskloom.schemas import FEATURES
 from riskloom.sources.keyed import Journal
+from riskloom.sources.scratch import stage
+from riskloom.sources.topics import append_to_topic
+from riskloom.streaming.features import FeatureStream
+from riskloom.streaming.runner import StreamRun
 from tests import brute_force
 from tests.compare import assert_rows, assert_same, run_sql
 from tests.rows import ACCOUNTS, CITIES, START, collected, frame, message, stored_rows, transaction
@@ -58,7 +68,7 @@ def test_the_consumer_lands_through_a_snapshot_failure_and_a_crash(spark, data_d
     obstacle.parent.mkdir()
     obstacle.touch()
     assert ingest.consume_transactions(spark, data_dir, out_dir, send(FIRST_PART)).count() == 2
-    assert counts()["n_failed_upserts"] == 1
+    assert counts()["n_failed_upserts"] >= 2
 
     obstacle.unlink()
     topic = send(SECOND_PART)
@@ -67,13 +77,85 @@ def test_the_consumer_lands_through_a_snapshot_failure_and_a_crash(spark, data_d
     landed = ingest.consume_transactions(spark, data_dir, out_dir, topic)
 
     assert_rows(landed, [row | {"dt": row["timestamp"].date(), "is_out_of_order": row is PLAIN[2]} for row in PLAIN])
-    assert counts() == {"n_valid": 4, "n_malformed": 1, "n_out_of_order": 1, "n_failed_upserts": 0}
+    assert counts() == {"n_valid": 4, "n_malformed": 1, "n_out_of_order": 1, "n_redelivered": 2, "n_failed_upserts": 0}
     assert_rows(Journal(spark, f"{out_dir}/lake/_dead_letter").read(), [{"msg_offset": 2, "raw_value": "{broken"}])
     assert any('"memo":"kept"' in file.read_text() for file in Path(out_dir).glob("lake/dt=*/*/part-*"))
     newest = brute_force.online_features(PLAIN)[-1]
     assert_rows(steps.snapshot_table(spark, str(obstacle)).read(), [{name: newest[name] for name in FEATURES}])
 
 
+def test_a_running_consumer_counts_each_failed_upsert_and_catches_up(spark, data_dir, out_dir, send, monkeypatch):
+    snapshot, failures = steps.snapshot_table(spark, f"{out_dir}/snapshot"), [OSError("no space")] * 2
+
+    class Unreliable:
+        def upsert(self, rows):
+            if failures:
+                raise failures.pop()
+            snapshot.upsert(rows)
+
+    monkeypatch.setattr(steps, "snapshot_table", lambda *_: Unreliable())
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(ingest.consume_transactions, spark, data_dir, out_dir, send(FIRST_PART), "1 second")
+        deadline = time.monotonic() + 300
+        while not (snapshot.versions() or job.done()) and time.monotonic() < deadline:
+            time.sleep(0.2)
+        counts = json.loads(Path(out_dir, "reports/consume_transactions.json").read_text())
+        for query in spark.streams.active:
+            query.processAllAvailable()
+        spark.streams.active[0].stop()
+        assert job.result().count() == 2
+    assert (counts["n_valid"], counts["n_failed_upserts"]) == (2, 2)
+    assert_rows(snapshot.read(), [{"account_txn_seq_num": 2}])
+    assert not spark.streams.active
+
+
+def test_an_unseen_message_below_the_highest_offset_is_not_dropped(spark, data_dir, out_dir, send):
+    for offsets in ([1, 9], [12], [1, 4, 12, 13]):
+        kept = ingest.stream_dead_letters(spark, data_dir, out_dir, send([message(at, None) for at in offsets]))
+    assert_rows(kept, [{"msg_offset": offset} for offset in (1, 4, 9, 12, 13)])
+
+
+@pytest.mark.parametrize("job", [ingest.consume_transactions, ingest.stream_dedupe])
+def test_a_topic_whose_file_times_mislead_fails_before_any_write(spark, data_dir, out_dir, tmp_path, job):
+    messages = frame(spark, [message(offset, transaction(offset)) for offset in range(40)], "txn_messages")
+    append_to_topic(messages, str(tmp_path / "topic"), ["msg_offset"])
+    for age, file in enumerate(sorted(tmp_path.glob("topic/*.parquet"))):
+        os.utime(file, (time.time() - age,) * 2)
+    with pytest.raises(StreamingQueryException, match="expected the topic's files from number 0"):
+        job(spark, data_dir, out_dir, str(tmp_path / "topic"))
+    assert {path.name for path in Path(out_dir).iterdir()} <= {"streams", "reports"}
+
+
+def test_a_folder_topic_can_be_read_from_its_latest_row(spark, data_dir, out_dir, send):
+    for offset in (0, 2):
+        topic = send([message(offset, None)])
+        append_to_topic(frame(spark, [message(offset + 1, None)], "txn_messages"), topic, ["msg_offset"])
+        kept = ingest.stream_dead_letters(spark, data_dir, out_dir, f"{topic}?startingOffsets=latest")
+    assert_rows(kept, [{"msg_offset": 2}, {"msg_offset": 3}])
+
+
+def shuffled_rows(plan):
+    """The rows that each shuffle of an executed plan wrote."""
+    name = plan.nodeName()
+    if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+        return shuffled_rows(plan.plan() if name.endswith("QueryStage") else plan.executedPlan())
+    own = [plan.metrics().apply("shuffleRecordsWritten").value()] if name == "Exchange" else []
+    return own + [rows for at in range(plan.children().size()) for rows in shuffled_rows(plan.children().apply(at))]
+
+
+@pytest.mark.parametrize("n_touched", [10, 1_500])
+def test_the_memory_of_untouched_accounts_is_never_shuffled(spark, out_dir, as_if_huge, n_touched):
+    cities = frame(spark, CITIES, "cities")
+    one = stage(memory_of_history(frame(spark, PLAIN[:1]), cities))
+    stream = FeatureStream(StreamRun(spark, out_dir), frame(spark, ACCOUNTS, "accounts"), cities)
+    stream.start_from(lambda: one.withColumn("account_id", F.expr("explode(sequence(0, 19999) :: array<string>)")))
+    stream.memory.upsert(stream.memory.read().withColumn("is_deleted", F.lit(False)))
+
+    recalled = stream.memory_of(spark.range(n_touched).selectExpr("string(id) as account_id"), version=1)
+    assert len(recalled.collect()) == n_touched * one.count()
+    assert 0 < max(shuffled_rows(recalled._jdf.queryExecution().executedPlan())) <= 2 * n_touched * one.count()
+
+
 def test_seen_ids_survive_a_restart(spark, data_dir, out_dir, send):
     ingest.stream_dedupe(spark, data_dir, out_dir, send([message(3, RECORDS[0] | {"amount": 5.0}), *FIRST_PART]))
     stop_before_the_last_commit(out_dir)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from riskloom.errors import JobError
 from riskloom.plans import (
+    contest,
     drift,
     evaluation,
     features,
@@ -26,15 +27,17 @@ from riskloom.plans import (
     training,
 )
 from riskloom.session import build_session, local_session
+from riskloom.sources.workspace import FEATURES_DIR_SETTING
 
-_MODULES = (ingest, lake, features, online, profile, prepare, training, evaluation, rollout, scoring, drift, traffic)
+_DATA_JOBS = (ingest, lake, features, online, profile, prepare)
+_MODEL_JOBS = (training, evaluation, rollout, contest, scoring, drift, traffic)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function in ``riskloom.plans`` that takes a session and a data folder."""
     return {
         name: function
-        for module in _MODULES
+        for module in (*_DATA_JOBS, *_MODEL_JOBS)
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and not name.startswith("_")
@@ -54,6 +57,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="folder of the input tables")
         command.add_argument("--result", help="write the job's result to this new Parquet folder instead of showing it")
         command.add_argument("--local", action="store_true", help="run on this machine, with settings that suit it")
+        command.add_argument("--features-dir", help="read the history's features from this up-to-date table")
         hints = typing.get_type_hints(job)
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter, hints[parameter.name]))
@@ -64,10 +68,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job. Returns 1 if it stopped on purpose, such as at a failed gate."""
     options = vars(build_parser().parse_args(arguments))
     job, result_dir, is_local = options.pop("job"), options.pop("result"), options.pop("local")
+    features_dir = options.pop("features_dir")
+    settings = {FEATURES_DIR_SETTING: features_dir} if features_dir else {}
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("riskloom").setLevel(logging.INFO)
     try:
-        result = job(local_session() if is_local else build_session(), **options)
+        result = job((local_session if is_local else build_session)(settings=settings), **options)
     except JobError as error:
         logging.getLogger(__name__).error("%s stopped: %s", job.__name__, error)
         return 1

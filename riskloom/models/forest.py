@@ -21,6 +21,10 @@ N_TREES = 200
 MAX_DEPTH = 20
 MIN_LEAF_ROWS = 20
 SEED = 42
+# The candidate cuts of an input are quantiles under the balanced weights, so half of them follow the fraud.
+MAX_BINS = 32
+# Room for the split statistics of a level, so that even the widest takes one pass over the rows.
+LEVEL_MEGABYTES = 512
 GROVE_TREES = 50
 # About half a gigabyte of MLlib's cache.
 GROVE_ROWS_PER_CORE = 400_000
@@ -32,6 +36,7 @@ def fit(
     max_depth: int = MAX_DEPTH,
     min_leaf_rows: int = MIN_LEAF_ROWS,
     seed: int = SEED,
+    max_bins: int = MAX_BINS,
 ) -> Model:
     """Grow the trees on bootstrap samples of all train rows, trying six inputs at each split.
 
@@ -50,6 +55,8 @@ def fit(
             numTrees=min(GROVE_TREES, n_trees - first_tree),
             maxDepth=max_depth,
             minInstancesPerNode=min_leaf_rows,
+            maxBins=max_bins,
+            maxMemoryInMB=LEVEL_MEGABYTES,
             featureSubsetStrategy="sqrt",
             # MLlib adds the partition number to the seed, so those of the groves must lie far apart.
             seed=seed + (first_tree << 32),

@@ -1,23 +1,26 @@
 """The baseline: class-balanced logistic regression on standardized inputs.
 
-With only 30 terms, each task can work out its share of the whole Hessian. Newton's method then needs
-about ten passes over the data, where MLlib's L-BFGS needs over a hundred on these heavy-tailed inputs.
+With only 30 terms, each task can work out its share of the whole Hessian. Started from the fit to
+a small sample, Newton's method then needs three or four passes over the data, where MLlib's L-BFGS needs
+over a hundred on these heavy-tailed inputs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import sigmoid, sql_double
 from riskloom.models.bundle import Model
 from riskloom.models.training_set import TrainingSet
-from riskloom.models.vectors import as_matrix, sum_over_partitions
+from riskloom.models.vectors import as_matrix, sum_of_parts
 from riskloom.operators.matrix import input_vector
 from riskloom.schemas import MODEL_INPUTS
 
@@ -25,6 +28,8 @@ INVERSE_PENALTY = 1.0
 MAX_ITERATIONS = 200
 # The search ends when a full step promises to lower the objective by less than this share.
 TOLERANCE = 1e-7
+# About this many rows of each class give the starting point. The result does not depend on it.
+START_ROWS = 20_000
 
 _TERMS = len(MODEL_INPUTS) + 1
 
@@ -43,21 +48,20 @@ def fit(data: TrainingSet, inverse_penalty: float = INVERSE_PENALTY, max_iterati
 
     The intercept, which is the last term, is not penalized.
     """
-    weight = data.balanced_weight() * inverse_penalty
-    rows = data.part("train").select(input_vector(data.fills, data.scaler), "y_true", weight)
-    blocks = rows.toDF("inputs", "label", "weight").mapInArrow(_pack, "block binary").persist()
+    sizes = F.array(F.lit(data.weights.n_legitimate), F.lit(data.weights.n_fraud))
+    stride = F.floor(sizes[F.col("y_true")] / START_ROWS) + 1
+    rows = data.part("train").select(
+        input_vector(data.fills, data.scaler).cast("array<float>").alias("inputs"),
+        F.col("y_true").alias("label"),
+        (data.balanced_weight() * inverse_penalty).alias("weight"),
+        F.when(F.xxhash64("transaction_id") % stride == 0, stride).otherwise(0).alias("stands_for"),
+    )
+    blocks = rows.mapInArrow(_pack, "block binary, sample binary").persist()
     try:
-        best, least, step, iterations = np.zeros(_TERMS), np.inf, np.zeros(_TERMS), 0
-        while iterations < max_iterations:
-            iterations += 1
-            objective, gradient, hessian = _derivatives(blocks, best - step)
-            if not objective < least:
-                step /= 4
-                continue
-            best, least = best - step, objective
-            step = np.linalg.lstsq(hessian, gradient)[0]
-            if gradient @ step / 2 <= TOLERANCE * max(least, 1):
-                break
+        samples = blocks.select("sample", F.spark_partition_id().alias("part")).toArrow()
+        sample, n_parts = b"".join(samples["sample"].to_pylist()), max(samples["part"].to_pylist()) + 1
+        start, *_ = _minimize(partial(_loss_sums, sample), np.zeros(_TERMS), max_iterations)
+        best, least, iterations = _minimize(partial(_sum_blocks, blocks, n_parts), start, max_iterations)
     finally:
         blocks.unpersist()
     model = Model("logistic_regression", data.fills, float(best[-1]), data.scaler, best[:-1].tolist())
@@ -71,29 +75,53 @@ def score(model: Model, features: DataFrame) -> DataFrame:
     return features.withColumn("score", sigmoid(F.expr(" + ".join([sql_double(model.intercept), *terms]))))
 
 
+def _minimize(
+    sums_at: Callable[[np.ndarray], np.ndarray], best: np.ndarray, max_iterations: int
+) -> tuple[np.ndarray, float, int]:
+    """Newton steps, shortened while they do not help. Returns the terms, their objective and the evaluations."""
+    penalized = np.append(np.ones(_TERMS - 1), 0)
+    least, step, iterations = np.inf, np.zeros(_TERMS), 0
+    while iterations < max_iterations:
+        iterations += 1
+        terms = best - step
+        (loss,), gradient, hessian = np.split(sums_at(terms), [1, 1 + _TERMS])
+        objective = float(loss + penalized @ terms**2 / 2)
+        if not objective < least:
+            step /= 4
+            continue
+        best, least, gradient = terms, objective, gradient + penalized * terms
+        step = np.linalg.lstsq(hessian.reshape(_TERMS, _TERMS) + np.diag(penalized), gradient)[0]
+        if gradient @ step / 2 <= TOLERANCE * max(least, 1):
+            break
+    return best, least, iterations
+
+
 def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each batch as one dense single-precision matrix in bytes, so that the passes convert no rows."""
+    """Each batch, and its sampled rows, as dense single-precision matrices, so that the passes convert no rows."""
     for batch in batches:
-        columns = as_matrix(batch["inputs"]), np.ones(len(batch)), batch["label"], batch["weight"]
-        yield pa.record_batch({"block": [np.column_stack(columns).astype(np.float32).tobytes()]})
-
-
-def _derivatives(blocks: DataFrame, terms: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    """The objective with its gradient and Hessian."""
-
-    def of_partition(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
-        sums = np.zeros(1 + _TERMS + _TERMS**2)
-        for block in (block for batch in batches for block in batch["block"]):
-            rows = np.frombuffer(block.as_buffer(), np.float32).reshape(-1, _TERMS + 2).astype(float)
-            inputs, labels, weights = rows[:, :_TERMS], rows[:, -2], rows[:, -1]
-            logits = inputs @ terms
-            softplus = np.logaddexp(0, logits)
-            chance = np.exp(logits - softplus)
-            loss, gradient = weights @ (softplus - labels * logits), (weights * (chance - labels)) @ inputs
-            sums += np.hstack([loss, gradient, ((inputs.T * (weights * chance * (1 - chance))) @ inputs).ravel()])
-        return sums
-
-    (loss,), gradient, hessian = np.split(sum_over_partitions(blocks, of_partition), [1, 1 + _TERMS])
-    penalized = np.append(np.ones(_TERMS - 1), 0)
-    objective = float(loss + penalized @ terms**2 / 2)
-    return objective, gradient + penalized * terms, hessian.reshape(_TERMS, _TERMS) + np.diag(penalized)
+        block = np.ones((len(batch), _TERMS + 2), np.float32)
+        block[:, : _TERMS - 1], block[:, -2], block[:, -1] = as_matrix(batch["inputs"]), batch["label"], batch["weight"]
+        stands_for = batch["stands_for"].to_numpy()
+        sample = block[stands_for > 0]
+        sample[:, -1] *= stands_for[stands_for > 0]
+        yield pa.record_batch({"block": [block.tobytes()], "sample": [sample.tobytes()]})
+
+
+def _sum_blocks(blocks: DataFrame, n_parts: int, terms: np.ndarray) -> np.ndarray:
+    def of_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+        sums = (_loss_sums(block.as_buffer(), terms) for batch in batches for block in batch["block"])
+        yield TaskContext.get().partitionId(), sum(sums, np.zeros(1 + _TERMS + _TERMS**2))
+
+    return sum_of_parts(blocks.select("block"), of_partition, n_parts)
+
+
+def _loss_sums(block: bytes, terms: np.ndarray) -> np.ndarray:
+    """The weighted log loss of a block's rows, followed by its gradient and its Hessian."""
+    rows = np.frombuffer(block, np.float32).reshape(-1, _TERMS + 2)
+    inputs, labels, weights = rows[:, :_TERMS].astype(float), rows[:, -2], rows[:, -1].astype(float)
+    logits = inputs @ terms
+    softplus = np.logaddexp(0, logits)
+    chance = np.exp(logits - softplus)
+    loss, gradient = weights @ (softplus - labels * logits), (weights * (chance - labels)) @ inputs
+    inputs *= np.sqrt(weights * chance * (1 - chance))[:, None]
+    return np.hstack([loss, gradient, (inputs.T @ inputs).ravel()])

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from typing import Any
 
@@ -20,6 +20,7 @@ from riskloom.functions.times import utc_now
 from riskloom.models.bundle import TREE_ALGORITHMS, TREE_COLUMNS, Model
 from riskloom.operators.rollout import version_stages
 from riskloom.schemas import TABLES, ddl
+from riskloom.sources import files
 from riskloom.sources.keyed import Journal
 from riskloom.sources.tables import small_table
 from riskloom.sources.workspace import Workspace
@@ -53,14 +54,20 @@ class Move:
 
 
 class Registry:
-    """Looks models up and records what happens to them."""
+    """Looks models up and records what happens to them. One that ``starts_empty`` leaves the input tables aside."""
 
-    def __init__(self, workspace: Workspace):
+    def __init__(self, workspace: Workspace, starts_empty: bool = False):
         self._workspace = workspace
+        self._origin = workspace.path("registry", "origin.json")
+        if starts_empty and self._has_inputs():
+            if any(self._journal(name).entries() for name in ("model_versions", "registry_events")):
+                raise RegistryError(f"{workspace.out_dir} already adds to the registry in the input tables")
+            files.write_json(workspace.spark, self._origin, {"starts_empty": True})
 
     def table(self, name: str) -> DataFrame:
         """One of the registry's tables, with everything appended to it."""
-        given, appended = self._workspace.table(name), self._journal(name)
+        spark, appended = self._workspace.spark, self._journal(name)
+        given = self._workspace.table(name) if self._has_inputs() else small_table(spark, [], ddl(TABLES[name]))
         return given.unionByName(appended.read().select(*given.columns)) if appended.entries() else given
 
     def stages(self) -> DataFrame:
@@ -112,6 +119,15 @@ class Registry:
         """The version and ranking quality that a candidate is measured against."""
         return (production.version, self.logged_auc_pr(production)) if production else (None, None)
 
+    def last_events(self) -> dict[int, int]:
+        """The ``event_seq`` of the last event of each version that has one."""
+        return dict(self.table("registry_events").groupBy("model_version").agg(F.max("event_seq")).collect())
+
+    def recorded(self, decision: str) -> DataFrame | None:
+        """The events of a named decision, if it was recorded."""
+        events = self._journal("registry_events")
+        return events.read([decision]) if events.has(decision) else None
+
     def next_version(self) -> int:
         """The number that a new version gets."""
         return (self.table("model_versions").agg(F.max("model_version")).first()[0] or 0) + 1
@@ -129,10 +145,21 @@ class Registry:
         run = (run_id, name, started, "FINISHED", imbalance_strategy, dict(metrics), json.dumps(details))
         self._append("model_runs", run_id, [run], details="string")
 
+    def add(self, model: Model) -> Model:
+        """The registered copy of a trained model. It gets the next version, unless its run already has one."""
+        if (known := self.of_run(model.run_id)) is not None:
+            return known
+        version = self.next_version()
+        self.register(replace(model, version=version))
+        return self.model(version)
+
     def register(self, model: Model) -> None:
-        """Add a model that has its version number, once. It starts in staging."""
-        record = {**model.to_record(), "registered_at": utc_now()}
-        self._append("model_versions", model.version, [[record[name] for name in TABLES["model_versions"]]])
+        """Add a model that has its version number, once. It starts in staging.
+
+        Its trees come first, so that a stop in between leaves no version that cannot score.
+        """
+        if self._journal("model_versions").has(model.version):
+            return
         if model.trees is not None:
             trees = model.trees.withColumns(
                 {
@@ -140,7 +167,10 @@ class Registry:
                     "tree_id": F.col("tree_id") + model.version * TREE_IDS_PER_VERSION,
                 }
             )
-            self._journal("model_trees").append(model.version, trees)
+            self._journal("model_trees").redo(model.version, trees)
+        record = {**model.to_record(), "registered_at": utc_now()}
+        row = [record[name] for name in (*TABLES["model_versions"], "sequence_length")]
+        self._append("model_versions", model.version, [row], sequence_length="int")
 
     def record(self, decision: str, moves: Sequence[Move]) -> None:
         """Append the moves of a named decision to the audit trail, all together and once."""
@@ -169,8 +199,14 @@ class Registry:
         trees = None
         if row.algorithm in TREE_ALGORITHMS:
             trees = self.table("model_trees").where(F.col("model_version") == row.model_version).select(*TREE_COLUMNS)
+        added = self._journal("model_versions")
+        if row.algorithm == "lstm" and added.has(row.model_version):
+            row = added.read([row.model_version]).first()
         return Model.from_record(row.asDict(), trees)
 
+    def _has_inputs(self) -> bool:
+        return not files.exists(self._workspace.spark, self._origin)
+
     def _journal(self, name: str) -> Journal:
         return self._workspace.journal(f"registry/{name}")
 

@@ -1,8 +1,9 @@
 """An LSTM over each account's last transactions, trained data-parallel.
 
 Windows are never written out, which would repeat every row twenty times. Tasks get blocks of
-consecutive rows and look back by index. In training, each task improves the shared weights on its own
-share of the blocks, and Spark then averages the results (McMahan et al., 2017).
+consecutive rows and look back by index. In training, the blocks are dealt to a fixed number of shards. In
+each turn every shard improves the shared weights on a few batches, and their changes are combined
+(McMahan et al., 2017). Shards and turns follow from the settings and the rows, never from the cluster.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import batched
 
 import numpy as np
@@ -20,17 +22,17 @@ from pyspark.sql import functions as F
 from riskloom.models import lstm_cell
 from riskloom.models.bundle import Model
 from riskloom.models.training_set import TrainingSet
-from riskloom.models.vectors import as_matrix, sum_over_partitions
+from riskloom.models.vectors import as_matrix, sum_of_parts
+from riskloom.operators.sampling import sample_histories
 from riskloom.operators.sequences import SEQUENCE_LENGTH, step_blocks
 from riskloom.schemas import MODEL_INPUTS
 from riskloom.sources.scratch import stage
 
 # Small blocks even out the shares, which are dealt by hash.
 TRAINING_BLOCK_ROWS = 256
-# More than two workers are used only if each gets about this many batches, for an average to mean progress.
-MIN_SHARE_BATCHES = 32
-# A task holds its share in memory, so a pass over more rows than these batches hold takes several turns.
-MAX_SHARE_BATCHES = 512
+# The shards' changes overlap, so their sum would overshoot. Their mean is scaled by this power of their number.
+GAIN_EXPONENT = 0.75
+MAX_GAIN = 5.0
 SCORING_CHUNK_ROWS = 256
 
 _BLOCK_ORDER = ("account_id", "_block", "account_txn_seq_num")
@@ -47,6 +49,12 @@ class Settings:
     batch_rows: int = 512
     learning_rate: float = 0.001
     seed: int = 42
+    shards: int = 8
+    """How many tasks can train at once. Raise it with the size of the history."""
+    batches_per_turn: int = 8
+    """About how many batches a shard takes before the weights are combined."""
+    n_accounts: int | None = None
+    """Fit on the train rows of only so many sampled accounts."""
 
     @property
     def shape(self) -> tuple[int, int, int]:
@@ -56,31 +64,32 @@ class Settings:
 
 def fit(data: TrainingSet, settings: Settings) -> tuple[Model, list[float]]:
     """Train on every train row once per pass. Returns the model and each pass's mean loss."""
-    spark = data.features.sparkSession
-    batches = data.n_train / settings.batch_rows
-    workers = min(spark.sparkContext.defaultParallelism, max(math.ceil(batches / MIN_SHARE_BATCHES), 2))
-    turns = math.ceil(batches / workers / MAX_SHARE_BATCHES)
-    share = F.pmod(F.xxhash64(F.lit(settings.seed), "account_id", "_block"), workers * turns)
-    blocks = step_blocks(
-        data.part("train"), data.fills, data.scaler, ["y_true"], settings.sequence_length, TRAINING_BLOCK_ROWS
-    ).withColumns(
-        {
-            "_step": F.col("_step").cast("array<float>"),
-            "_worker": (share % workers).cast("int"),
-            "_turn": (share / workers).cast("int"),
-        }
+    rows, n_rows = data.part("train"), data.n_train
+    if settings.n_accounts is not None:
+        rows = stage(sample_histories(rows, settings.n_accounts, settings.seed))
+        n_rows = rows.count()
+    turns = max(math.ceil(n_rows / (settings.shards * settings.batches_per_turn * settings.batch_rows)), 1)
+    share = F.pmod(F.xxhash64(F.lit(settings.seed), "account_id", "_block"), settings.shards * turns)
+    shares = (
+        step_blocks(rows, data.fills, data.scaler, ["y_true"], settings.sequence_length, TRAINING_BLOCK_ROWS)
+        .withColumns({"_step": F.col("_step").cast("array<float>"), "_share": share})
+        .selectExpr("*", f"int(_share % {settings.shards}) as shard", f"int(_share div {settings.shards}) as turn")
+        .repartitionById(settings.shards, "shard")
+        .groupBy("shard", "turn")
+        .applyInArrow(_pack_share, "shard int, turn int, share binary")
     )
-    blocks = stage(blocks.hint("rebalance", "_turn", "_worker") if turns > 1 else blocks, partition_by=["_turn"])
+    shares = stage(shares, partition_by=["turn"])
 
     state = lstm_cell.initial_state(*settings.shape, settings.seed)
     losses = []
     for number in range(settings.passes):
         loss = 0.0
         for turn in range(turns):
-            shares = blocks.where(F.col("_turn") == turn).repartitionById(workers, "_worker")
-            state, turn_loss = _train_and_average(shares, state, settings, data.weights.pos_weight, number)
-            loss += turn_loss
-        losses.append(loss / data.n_train)
+            train = partial(_train_shares, state, settings, data.weights.pos_weight, number)
+            totals = sum_of_parts(shares.where(F.col("turn") == turn), train, settings.shards)
+            if np.ndim(totals):
+                state, loss = _combined(state, totals[:-1]), loss + float(totals[-1])
+        losses.append(loss / max(n_rows, 1))
 
     layers, coef, intercept = lstm_cell.unpack(state[0], *settings.shape)
     gate_rows = [row for layer in layers for row in layer.tolist()]
@@ -118,19 +127,22 @@ def score(model: Model, features: DataFrame, wanted: Column) -> DataFrame:
     return blocks.mapInArrow(score_partition, f"{features.schema.toNullable().toDDL()}, score double")
 
 
-def _train_and_average(
-    shares: DataFrame, state: tuple, settings: Settings, fraud_weight: float, pass_number: int
-) -> tuple[tuple, float]:
-    """Let every task go once through its share, and average the optimizer states by rows seen."""
+def _pack_share(key: tuple, rows: pa.Table) -> pa.Table:
+    """One shard's rows for one turn as a single value, so that a turn needs no shuffle and converts no rows."""
+    rows = rows.sort_by([(name, "ascending") for name in _BLOCK_ORDER])
+    columns = as_matrix(rows["_step"]), rows["account_txn_seq_num"], rows["y_true"], rows["_is_copy"]
+    return pa.table({"shard": [key[0]], "turn": [key[1]], "share": [np.column_stack(columns).astype("f4").tobytes()]})
 
-    def train_share(batches: Iterable[pa.RecordBatch]) -> np.ndarray | None:
-        if not (received := list(batches)):
-            return None
-        rows = pa.Table.from_batches(received).sort_by([(name, "ascending") for name in _BLOCK_ORDER])
-        steps = as_matrix(rows["_step"])
-        seq, labels = rows["account_txn_seq_num"].to_numpy(), rows["y_true"].to_numpy()
-        random = np.random.default_rng([settings.seed, pass_number, rows["_worker"][0].as_py()])
-        targets = random.permutation(np.flatnonzero(~rows["_is_copy"].to_numpy()))
+
+def _train_shares(
+    state: tuple, settings: Settings, fraud_weight: float, pass_number: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Go once through each share from the same state. Yields its new state and sizes, weighted by its rows."""
+    for share in (row for batch in batches for row in batch.to_pylist()):
+        rows = np.frombuffer(share["share"], "f4").reshape(-1, len(MODEL_INPUTS) + 3)
+        steps, (seq, labels, is_copy) = rows[:, :-3], rows[:, -3:].T
+        random = np.random.default_rng([settings.seed, pass_number, share["turn"], share["shard"]])
+        targets = random.permutation(np.flatnonzero(is_copy == 0))
         own, loss = state, 0.0
         for start in range(0, len(targets), settings.batch_rows):
             batch = targets[start : start + settings.batch_rows]
@@ -139,11 +151,18 @@ def _train_and_average(
             batch_loss, gradient = lstm_cell.loss_and_gradient(*weights, windows, labels[batch], fraud_weight)
             own = lstm_cell.adam_step(own, gradient, settings.learning_rate)
             loss += batch_loss * len(batch)
-        return np.hstack([np.hstack(own) * len(targets), len(targets), loss])
+        yield share["shard"], np.hstack([np.hstack([*own, len(targets), 1]) * len(targets), loss])
+
+
+def _combined(state: tuple, totals: np.ndarray) -> tuple:
+    """The state after a turn: the shards' mean change of weights, times a gain that grows with their number.
 
-    totals = sum_over_partitions(shares, train_share)
-    n_updates, n_rows, loss = totals[-3:]
-    return (*np.split(totals[:-3] / n_rows, 3), n_updates / n_rows), float(loss)
+    The plain mean would advance only as far as one shard does, so that more shards would learn less per pass.
+    """
+    *_, n_updates, rows_per_share, _ = means = totals / totals[-1]
+    weights, *moments = np.split(means[:-3], 3)
+    gain = min((totals[-1] / rows_per_share) ** GAIN_EXPONENT, MAX_GAIN)
+    return state[0] + gain * (weights - state[0]), *moments, n_updates
 
 
 def _windows(steps: np.ndarray, targets: np.ndarray, seq: np.ndarray, length: int) -> np.ndarray:

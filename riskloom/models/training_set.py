@@ -18,6 +18,8 @@ from riskloom.sources.scratch import stage
 ROW_KEYS = ("transaction_id", "split", "y_true")
 # MLlib passes over its input many times, so a partition should fit in an executor's cache.
 MLLIB_PARTITION_ROWS = 250_000
+# Partitions come in multiples of this, which keeps a small machine busy. The cluster's size plays no part.
+MLLIB_PARTITION_STEP = 8
 
 
 @dataclass(frozen=True)
@@ -67,10 +69,9 @@ class TrainingSet:
         """The train rows as ``features``, ``label`` and ``weight``.
 
         MLlib seeds its sampling by partition and position. Placing and ordering rows by id makes a fit
-        repeatable, also when a lost partition has to be computed again.
+        the same on any cluster, also when a lost partition has to be computed again.
         """
-        cores = self.features.sparkSession.sparkContext.defaultParallelism
-        partitions = cores * math.ceil(self.n_train / (cores * MLLIB_PARTITION_ROWS))
+        partitions = MLLIB_PARTITION_STEP * math.ceil(self.n_train / (MLLIB_PARTITION_STEP * MLLIB_PARTITION_ROWS))
         vector = array_to_vector(matrix.input_vector(self.fills, scaler))
         return (
             self.part("train")

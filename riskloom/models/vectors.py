@@ -7,9 +7,13 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskloom.schemas import MODEL_INPUTS
 
+# The most vectors that are added up in one place.
+FAN_IN = 64
+
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column of input vectors as a matrix with one row for each."""
@@ -17,14 +21,27 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), len(MODEL_INPUTS))
 
 
-def sum_over_partitions(
-    rows: DataFrame, vector_of: Callable[[Iterable[pa.RecordBatch]], np.ndarray | None]
+def sum_of_parts(
+    rows: DataFrame, parts_of: Callable[[Iterable[pa.RecordBatch]], Iterable[tuple[int, np.ndarray]]], n_parts: int
 ) -> np.ndarray:
-    """The sum of one vector per partition. Spark adds them, so only the sum comes back, however many there are."""
+    """The sum of the vectors that the tasks yield, each with a number below ``n_parts``.
+
+    They are added in a tree and in the order of their numbers, so at most ``FAN_IN`` of them come back.
+    """
+
+    def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, vector in parts_of(batches):
+            yield pa.record_batch({"part": [part], "vector": [vector.astype(float).tobytes()]})
+
+    def add_branch(key: tuple, parts: pa.Table) -> pa.Table:
+        return pa.table({"part": [key[0].as_py()], "vector": [_added(parts).tobytes()]})
+
+    parts = rows.mapInArrow(packed, "part bigint, vector binary")
+    while n_parts > FAN_IN:
+        branches = parts.withColumn("branch", F.expr(f"part div {FAN_IN}")).groupBy("branch")
+        parts, n_parts = branches.applyInArrow(add_branch, parts.schema), -(-n_parts // FAN_IN)
+    return _added(parts.toArrow())
 
-    def numbered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if (vector := vector_of(batches)) is not None:
-            yield pa.record_batch({"position": np.arange(len(vector)), "value": vector})
 
-    sums = rows.mapInArrow(numbered, "position bigint, value double").groupBy("position").sum("value")
-    return sums.toArrow().sort_by("position").column(1).to_numpy()
+def _added(parts: pa.Table) -> np.ndarray:
+    return sum(np.frombuffer(vector.as_buffer()) for vector in parts.sort_by("part")["vector"])

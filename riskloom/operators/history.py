@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.features import behavioral_features
 from riskloom.operators.ordered import running, total
-from riskloom.operators.skew import HeavyKeys, lookup
-from riskloom.schemas import RAW_FIELDS
+from riskloom.operators.skew import HeavyKeys, having_keys, lookup
+from riskloom.schemas import FEATURES, RAW_FIELDS
+from riskloom.sources.scratch import stage
+
+# A stored feature that moves by no more than this counts as unchanged.
+RESTATEMENT_TOLERANCE = 1e-4
 
 _CONTENT = f"struct({', '.join(RAW_FIELDS[1:])})"
 
@@ -45,6 +49,30 @@ def incremental_features(batch: DataFrame, history: DataFrame, accounts: DataFra
     return behavioral_features(merged, accounts, cities, heavy).where("_in_batch").drop("_in_batch")
 
 
+def feature_changes(stored: DataFrame, batch: DataFrame, accounts: DataFrame, cities: DataFrame) -> DataFrame:
+    """The rows of a ``stored`` feature table that upserting ``batch`` adds or alters, with their ``outcome``.
+
+    Only the accounts that a record enters or leaves are computed again. A row outside the batch is 'restated'
+    if a feature moves by more than the tolerance, and 'kept' if it moves by less.
+    """
+    batch = batch.select(*RAW_FIELDS)
+    left_behind = having_keys(stored, batch, "transaction_id").select("account_id")
+    touched = stage(batch.select("account_id").union(left_behind).distinct())
+    before = stage(having_keys(stored, touched, "account_id"))
+    after = behavioral_features(stage(merge(before, batch)), accounts, cities)
+    has_moved = " or ".join(
+        f"coalesce(abs({name} - _old.{name}) > {RESTATEMENT_TOLERANCE}d, not {name} <=> _old.{name})"
+        for name in FEATURES
+    )
+    is_upserted, values = "outcome in ('inserted', 'updated')", f"struct({', '.join(FEATURES)})"
+    return (
+        after.join(before.selectExpr("transaction_id", f"{values} as _old"), "transaction_id", "left")
+        .where(f"{is_upserted} or not {values} <=> _old")
+        .withColumn("outcome", F.expr(f"if({is_upserted}, outcome, if({has_moved}, 'restated', 'kept'))"))
+        .select(*RAW_FIELDS, *FEATURES, "outcome")
+    )
+
+
 def daily_ledger(history: DataFrame, judged: DataFrame) -> DataFrame:
     """What each day changes when the days are applied in order, computed for all days at once.
 

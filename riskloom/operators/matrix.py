@@ -37,6 +37,8 @@ class TimeSplit:
     @classmethod
     def fit(cls, transactions: DataFrame, train_share: float = TRAIN_SHARE, val_share: float = VAL_SHARE) -> TimeSplit:
         """Cut by shares of the time span rather than of the rows, so that each split is one period."""
+        if train_share <= 0 or val_share < 0 or train_share + val_share > 1:
+            raise ValueError("the train share must be positive, and at most 1 together with the validation share")
         first, last = transactions.agg(F.min("timestamp"), F.max("timestamp")).first()
         if first is None:
             return cls(None, None)
@@ -133,14 +135,21 @@ def input_name() -> Column:
 
 def scaler_stats(train_matrix: DataFrame) -> DataFrame:
     """Mean and population standard deviation per input. A constant input gets exactly 0 and divisor 1."""
+
+    def moments(index: int, name: str) -> str:
+        mean, std = f"sum({name}) / nullif(count(*), 0)", f"stddev_pop({name})"
+        if name.startswith(("is_", "category_")):
+            std = f"sqrt({mean} * (1 - {mean}))"
+        else:
+            is_constant = f"min({name}) = max({name})"
+            mean, std = f"if({is_constant}, min({name}), {mean})", f"if({is_constant}, 0d, {std})"
+        return f"named_struct('input_name', '{name}', 'input_index', {index}, 'mean', {mean}, 'std', {std})"
+
+    per_input = ", ".join(moments(*entry) for entry in enumerate(MODEL_INPUTS))
     return (
-        input_values(train_matrix)
-        .groupBy("input_index")
-        .agg(
-            F.expr("if(min(value) = max(value), min(value), avg(value)) as mean"),
-            F.expr("if(min(value) = max(value), 0d, stddev_pop(value)) as std"),
-        )
-        .select(input_name(), "input_index", "mean", "std", F.expr("if(std = 0, 1d, std) as divisor"))
+        train_matrix.selectExpr(f"if(count(*) > 0, array({per_input}), null) as per_input")
+        .selectExpr("inline(per_input)")
+        .selectExpr("*", "if(std = 0, 1d, std) as divisor")
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from functools import partial
 
@@ -19,16 +20,19 @@ from riskloom.operators.skew import lookup
 from riskloom.plans import steps
 from riskloom.schemas import MODEL_INPUTS
 from riskloom.sources import files
-from riskloom.sources.scratch import stage
+from riskloom.sources.scratch import releases_scratch, stage
 from riskloom.sources.tables import read_table
 from riskloom.sources.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 BASELINE_ROWS = 100_000
 BASELINE_SEED = 42
 
 _INPUT = ["input_index"]
 
 
+@releases_scratch
 def export_drift_baseline(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, size: int = BASELINE_ROWS, seed: int = BASELINE_SEED
 ) -> DataFrame:
@@ -36,6 +40,7 @@ def export_drift_baseline(
     return _export_baseline(Workspace(spark, data_dir, out_dir), size, seed)
 
 
+@releases_scratch
 def drift_report(
     spark: SparkSession,
     data_dir: str,
@@ -189,20 +194,34 @@ def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_baseline(workspace: Workspace, baseline_dir: str | None) -> tuple[DataFrame, Fills]:
-    """The rows and fills of a baseline. Without ``baseline_dir`` it is the workspace's own, exported if need be."""
+    """The rows and fills of a baseline, failing if either is missing.
+
+    Without ``baseline_dir`` it is the workspace's own, which is exported only if no part of one is there.
+    """
     spark, folder = workspace.spark, baseline_dir or workspace.path("drift_baseline")
-    if baseline_dir is None and not files.exists(spark, files.join(folder, "matrix.json")):
+    if baseline_dir is None and not files.exists(spark, folder):
         _export_baseline(workspace, BASELINE_ROWS, BASELINE_SEED)
     fills = Fills.from_record(files.read_json(spark, files.join(folder, "matrix.json")))
     return read_table(spark, files.join(folder, "rows"), dict.fromkeys(MODEL_INPUTS, "double")), fills
 
 
 def write_drift_report(workspace: Workspace, features: DataFrame, baseline: DataFrame, fills: Fills) -> DataFrame:
-    """Compare ``features`` with a baseline, and add the report to ``drift_reports`` under a new name."""
+    """Compare ``features`` with a baseline, and add the report to ``drift_reports`` under a new name.
+
+    The verdict is logged and reported. If the data set has drifted, it is also added to ``drift_alerts``.
+    """
     report = drift.with_verdict(drift.with_scores(_compare(baseline, now=model_matrix(features, fills)))).select(
         input_name(), "method", "drift_score", "drifted", *drift.VERDICT_COLUMNS
     )
-    return workspace.journal("drift_reports").append(f"{utc_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}", report)
+    name = f"{utc_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    report = workspace.journal("drift_reports").append(name, report)
+    found = report.select(*drift.VERDICT_COLUMNS).limit(1)
+    verdict = dict(zip(drift.VERDICT_COLUMNS, found.first() or (0, 0.0, False), strict=True))
+    workspace.report("drift_verdict", **verdict)
+    if verdict["drift_detected"]:
+        log.warning("%d model inputs have drifted; see the report %s", verdict["drifted_column_count"], name)
+        workspace.journal("drift_alerts").append(name, found.withColumn("report", F.lit(name)))
+    return report
 
 
 def _export_baseline(workspace: Workspace, size: int, seed: int) -> DataFrame:

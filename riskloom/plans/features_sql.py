@@ -1,6 +1,6 @@
 """The results of the feature jobs in DuckDB SQL."""
 
-from riskloom.plans.lake_sql import CLEAN_BATCH, RAW
+from riskloom.plans.lake_sql import CLEAN_BATCH, MERGED_HISTORY, RAW
 from riskloom.schemas import DISTANCE_FEATURES, FEATURES
 
 FEATURE_LIST = ", ".join(FEATURES)
@@ -94,6 +94,17 @@ QUALIFY row_number()
     OVER (PARTITION BY account_id ORDER BY timestamp DESC, account_txn_seq_num DESC, is_incoming DESC) = 1
 """
 
+_HAS_MOVED = " OR ".join(
+    f"(fresh.{name} IS NULL) <> (stored.{name} IS NULL) OR abs(fresh.{name} - stored.{name}) > 0.0001"
+    for name in FEATURES
+)
+REFRESHED_FEATURES = f"""
+SELECT fresh.*, CASE WHEN merged.outcome IN ('inserted', 'updated') THEN merged.outcome
+    WHEN {_HAS_MOVED} THEN 'restated' ELSE 'kept' END AS outcome
+FROM ({features_of(MERGED_HISTORY)}) fresh JOIN ({MERGED_HISTORY}) merged USING (transaction_id)
+LEFT JOIN ({BEHAVIORAL_FEATURES}) stored USING (transaction_id)
+"""
+
 _IMPACTS = ", ".join(
     f"""{{feature: '{name}', n_rows: count(*), n_mismatched: count(*) FILTER ({differs(name)}),
         batch_only_mean: avg(coalesce(tested.{name}, -1)), full_history_mean: avg(coalesce(standard.{name}, -1))}}"""

@@ -7,29 +7,37 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.models.training_set import ROW_KEYS
 from riskloom.operators import matrix, sequences
 from riskloom.operators.features import behavioral_features
-from riskloom.operators.matrix import FILLED_FEATURES, TimeSplit
+from riskloom.operators.matrix import FILLED_FEATURES, TRAIN_SHARE, VAL_SHARE, TimeSplit
 from riskloom.plans import steps
 from riskloom.sources import files
 from riskloom.sources.scratch import stage
 from riskloom.sources.workspace import Workspace
 
 
-def prepare_splits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def prepare_splits(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    train_share: float = TRAIN_SHARE,
+    val_share: float = VAL_SHARE,
+) -> DataFrame:
     """Split the history by time and build the 29-column model matrix.
 
     The fills and the column order go to ``matrix.json``, and the splits' sizes to ``split_summary``.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    data = steps.training_set(workspace)
+    data = steps.training_set(workspace, train_share, val_share)
     files.write_json(spark, workspace.path("matrix.json"), data.fills.to_record())
     workspace.write("split_summary", matrix.split_summary(data.features))
     return matrix.model_matrix(data.features, data.fills, ROW_KEYS)
 
 
-def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_summary(
+    spark: SparkSession, data_dir: str, train_share: float = TRAIN_SHARE, val_share: float = VAL_SHARE
+) -> DataFrame:
     """Show the size, period and fraud rate of the train, validation and test splits."""
     transactions = Workspace(spark, data_dir).table("transactions")
-    return matrix.split_summary(TimeSplit.fit(transactions).label(transactions))
+    return matrix.split_summary(TimeSplit.fit(transactions, train_share, val_share).label(transactions))
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:

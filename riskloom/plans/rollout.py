@@ -4,20 +4,18 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Sequence
-from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.errors import MissingInputError, RegistryError
 from riskloom.models.bundle import Model
 from riskloom.models.registry import Move, Registry
-from riskloom.models.scoring import score_history, score_rows
 from riskloom.operators import rollout
 from riskloom.operators.frames import union_all
 from riskloom.operators.matrix import TimeSplit
-from riskloom.plans import steps
-from riskloom.sources.scratch import stage
+from riskloom.plans.trials import Trials, offline_gate
+from riskloom.schemas import TABLES, ddl
+from riskloom.sources.scratch import releases_scratch
 from riskloom.sources.tables import small_table
 from riskloom.sources.workspace import Workspace
 
@@ -43,7 +41,7 @@ def registry_state(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def staging_gate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Decide from logged ranking quality, before any scoring, which staged versions may go on to shadow."""
     registry = Registry(Workspace(spark, data_dir, out_dir))
-    return _staging_gate(registry, registry.stages().where("stage = 'staging'"), registry.in_production())
+    return offline_gate(registry, registry.stages().where("stage = 'staging'"), registry.in_production())
 
 
 def canary_slice_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,12 +50,13 @@ def canary_slice_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollout.slice_summary(transactions.where(TimeSplit.fit(transactions).holds("test")))
 
 
+@releases_scratch
 def shadow_comparison(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, algorithms: Sequence[str] = CANDIDATE_ALGORITHMS
 ) -> DataFrame:
     """Let candidates score the same replayed traffic as production, and decide whether each may go to canary."""
-    trials = _Trials(Workspace(spark, data_dir, out_dir))
-    return trials.decide(algorithms, trials.shadow, "shadow_decisions")
+    workspace = Workspace(spark, data_dir, out_dir)
+    return _decide(workspace, algorithms, Trials(workspace).shadow, "shadow_decisions")
 
 
 def shadow_all_algorithms(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -65,135 +64,85 @@ def shadow_all_algorithms(spark: SparkSession, data_dir: str, out_dir: str | Non
     return shadow_comparison(spark, data_dir, out_dir, rollout.ALGORITHMS)
 
 
+@releases_scratch
 def canary_comparison(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, algorithms: Sequence[str] = CANDIDATE_ALGORITHMS
 ) -> DataFrame:
     """Route a tenth of accounts to a candidate and the rest to production, and decide on its promotion."""
-    trials = _Trials(Workspace(spark, data_dir, out_dir))
-    return trials.decide(algorithms, trials.canary, "canary_decisions")
+    workspace = Workspace(spark, data_dir, out_dir)
+    return _decide(workspace, algorithms, Trials(workspace).canary, "canary_decisions")
 
 
+@releases_scratch
 def staged_rollout(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, version: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    version: int | None = None,
+    bundle_dir: str | None = None,
 ) -> DataFrame:
     """Take a ``version``, by default the newest forest, through the three gates and record every stage change.
 
     The cheap gate comes first, and nothing is scored after a failed one. A rerun records nothing twice.
+    A model that a training job saved in ``bundle_dir`` is registered first, and is the candidate.
     """
-    trials = _Trials(Workspace(spark, data_dir, out_dir))
-    registry, production = trials.registry, trials.production
-    candidate = registry.newest("random_forest") if version is None else registry.model(version)
+    workspace = Workspace(spark, data_dir, out_dir)
+    registry = Registry(workspace)
+    production = registry.production()
+    if bundle_dir:
+        candidate = registry.add(Model.load(spark, bundle_dir))
+    else:
+        candidate = registry.newest("random_forest") if version is None else registry.model(version)
     if candidate is None or candidate.version == production.version:
-        return _moves_table(spark, [])
-
-    moves, stage_now = [], "staging"
-    for next_stage, gate in (("shadow", trials.offline), ("canary", trials.shadow), ("production", trials.canary)):
-        moves.append(Move.at_gate(candidate, stage_now, next_stage, gate(candidate).first().asDict()))
-        stage_now = moves[-1].to_stage
-        if stage_now == "rejected":
-            break
-    if stage_now == "production":
-        moves.append(Move("archive", production, "production", "archived", f"replaced by version {candidate.version}"))
-    registry.record(f"rollout-{candidate.version}-against-{production.version}-{stage_now}", moves)
-    return _moves_table(spark, moves)
-
-
-def roll_back(spark: SparkSession, data_dir: str, out_dir: str, version: int, reason: str) -> DataFrame:
-    """Put an archived ``version`` back into production, and archive the one that is there."""
+        return _steps(spark, None).drop("algorithm")
+
+    # Production's last event tells a new attempt after a rollback from a rerun of the same one.
+    decision = f"rollout-{candidate.version}-after-event-{registry.last_events()[production.version]}"
+    moves = Trials(workspace).challenge(candidate, production)
+    decision = f"{decision}-from-{moves[-1].from_stage}"
+    registry.record(decision, moves)
+    return _steps(spark, registry.recorded(decision)).drop("algorithm")
+
+
+def roll_back(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, version: int | None = None, reason: str = "rollback"
+) -> DataFrame:
+    """Put an archived ``version`` back into production, and archive the one that is there.
+
+    By default it is the one that was archived last, and nothing happens if there is none.
+    """
     registry = Registry(Workspace(spark, data_dir, out_dir))
-    state = registry.stages().where(F.col("model_version") == version).first()
-    if state is None or state.stage != "archived":
+    archived = [row.model_version for row in registry.stages().where("stage = 'archived'").collect()]
+    last_events = registry.last_events()
+    if version is None and not archived:
+        return _steps(spark, None)
+    version = max(archived, key=last_events.get) if version is None else version
+    if version not in archived:
         raise RegistryError(f"version {version} is not archived, so it cannot be rolled back to")
     moves = [Move("rollback", registry.model(version), "archived", "production", reason)]
     if production := registry.in_production():
         moves.append(Move("rollback", production, "production", "archived", reason))
-    registry.record(f"rollback-{version}-after-{state.n_events}-events", moves)
-    return _moves_table(spark, moves)
-
-
-class _Trials:
-    """The three gates, each giving one row for a candidate. The test split stands for live traffic."""
-
-    def __init__(self, workspace: Workspace):
-        self.workspace = workspace
-        self.registry = Registry(workspace)
-        self.production = self.registry.production()
-
-    @cached_property
-    def split(self) -> TimeSplit:
-        return TimeSplit.fit(self.workspace.table("transactions"))
-
-    @cached_property
-    def history(self) -> DataFrame:
-        return rollout.with_slice(self.split.label(steps.history_features(self.workspace))).drop("device_id")
-
-    @cached_property
-    def traffic(self) -> DataFrame:
-        """The test rows with production's answers, which all candidates and both trials share."""
-        answered = score_history(self.production, self.history, self.split.holds("test")).drop("model_version")
-        return stage(answered.withColumnsRenamed({"score": "production_score", "flagged": "production_flagged"}))
-
-    def offline(self, candidate: Model) -> DataFrame:
-        versions = self.registry.table("model_versions").where(F.col("model_version") == candidate.version)
-        return _staging_gate(self.registry, versions, self.production)
-
-    def shadow(self, candidate: Model) -> DataFrame:
-        log = self._answered_by(candidate, F.lit(True)).selectExpr(
-            "transaction_id",
-            "y_true",
-            "score as candidate_score",
-            "flagged as candidate_flagged",
-            "production_score",
-            "production_flagged",
-        )
-        log = self.workspace.write(f"shadow_logs/version-{candidate.version}", log)
-        return self._about(candidate, rollout.shadow_gate(log))
-
-    def canary(self, candidate: Model) -> DataFrame:
-        shared = ("transaction_id", "slice", "y_true")
-        by_candidate = self._answered_by(candidate, F.col("slice") == "canary").selectExpr(
-            *shared, "score", "flagged", "model_version as acting_version"
-        )
-        by_production = self.traffic.where("slice = 'production'").selectExpr(
-            *shared, "production_score", "production_flagged", f"{self.production.version}L"
-        )
-        log = self.workspace.write(f"canary_logs/version-{candidate.version}", by_candidate.union(by_production))
-        return self._about(candidate, rollout.canary_gate(log))
-
-    def decide(self, algorithms: Sequence[str], gate: Callable[[Model], DataFrame], table: str) -> DataFrame:
-        """Put each algorithm's newest version through a gate, and add the decisions and figures to ``table``."""
-        candidates = [model for model in map(self.registry.newest, algorithms) if model]
-        if not candidates:
-            raise RegistryError(f"no version of {' or '.join(algorithms)} is registered")
-        return self.workspace.journal(table).append(uuid.uuid4().hex, union_all(map(gate, candidates)))
-
-    def _answered_by(self, candidate: Model, among: Column) -> DataFrame:
-        if candidate.algorithm != "lstm":
-            return score_rows(candidate, self.traffic.where(among))
-        # Its windows reach back to before the test split.
-        answers = score_history(candidate, self.history, self.split.holds("test") & among)
-        own = answers.select("transaction_id", "score", "flagged", "model_version")
-        return self.traffic.join(own, "transaction_id")
-
-    def _about(self, candidate: Model, figures: DataFrame) -> DataFrame:
-        return figures.select(
-            F.lit(candidate.version).cast("bigint").alias("candidate_version"),
-            F.lit(candidate.algorithm).alias("algorithm"),
-            F.lit(self.production.version).cast("bigint").alias("production_version"),
-            "*",
-        )
-
-
-def _staging_gate(registry: Registry, versions: DataFrame, production: Model | None) -> DataFrame:
-    logged = registry.table("model_runs").selectExpr("run_id", "metrics.auc_pr as candidate_auc_pr")
-    candidates = versions.join(logged, "run_id", "left").select("model_version", "candidate_auc_pr")
-    return rollout.staging_gate(candidates, *registry.production_figures(production))
-
-
-def _moves_table(spark: SparkSession, moves: list[Move]) -> DataFrame:
-    rows = [
-        (step, move.action, move.model.version, move.from_stage, move.to_stage, move.approved)
-        for step, move in enumerate(moves, start=1)
-    ]
-    schema = "step int, action string, model_version bigint, from_stage string, to_stage string, approved boolean"
-    return small_table(spark, rows, schema)
+    decision = f"rollback-{version}-after-event-{last_events[version]}"
+    registry.record(decision, moves)
+    return _steps(spark, registry.recorded(decision))
+
+
+def _decide(
+    workspace: Workspace, algorithms: Sequence[str], gate: Callable[[Model, Model], DataFrame], table: str
+) -> DataFrame:
+    """Put each algorithm's newest version through a gate, and add the decisions and figures to ``table``."""
+    registry = Registry(workspace)
+    production, candidates = registry.production(), [model for model in map(registry.newest, algorithms) if model]
+    if not candidates:
+        raise RegistryError(f"no version of {' or '.join(algorithms)} is registered")
+    decisions = union_all(gate(candidate, production) for candidate in candidates)
+    return workspace.journal(table).append(uuid.uuid4().hex, decisions)
+
+
+def _steps(spark: SparkSession, events: DataFrame | None) -> DataFrame:
+    """The few events of one decision as they were recorded, numbered from 1."""
+    recorded = sorted(events.collect(), key=lambda event: event.event_seq) if events is not None else []
+    names = ("action", "model_version", "algorithm", "from_stage", "to_stage")
+    columns = {name: TABLES["registry_events"][name] for name in names}
+    rows = [(step, *(row[name] for name in names), row.approved == "True") for step, row in enumerate(recorded, 1)]
+    return small_table(spark, rows, f"step int, {ddl(columns)}, approved boolean")

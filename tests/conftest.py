@@ -39,6 +39,12 @@ def larger_sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def largest_sample_dir() -> str:
+    """Sample tables with enough fraud to judge the sequence model."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture
 def tables(sample_dir: str, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., str]:
     """Makes a data folder with the given rows in some tables, and the sample's in the others."""

@@ -1,17 +1,20 @@
 """Drift statistics."""
 
 import math
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from riskloom.errors import MissingInputError
 from riskloom.operators import drift
+from riskloom.operators.matrix import Fills
 from riskloom.plans import drift as jobs
-from riskloom.plans import drift_sql
+from riskloom.plans import drift_sql, steps
 from riskloom.schemas import MODEL_INPUTS
 from riskloom.sources.scratch import stage
 from riskloom.sources.tables import small_table
+from riskloom.sources.workspace import Workspace
 from tests import brute_force
 from tests.compare import assert_rows, run_sql
 from tests.rows import collected
@@ -79,3 +82,20 @@ def test_approximate_drift_is_close_to_the_exact_one(spark, sample_dir):
 def test_a_report_needs_the_baseline_that_it_is_pointed_to(spark, sample_dir, tmp_path):
     with pytest.raises(MissingInputError, match="matrix.json"):
         jobs.drift_report(spark, sample_dir, baseline_dir=str(tmp_path))
+
+
+def test_a_baseline_without_its_fills_fails_untouched(spark, sample_dir, out_dir):
+    jobs.export_drift_baseline(spark, sample_dir, out_dir, size=100)
+    Path(out_dir, "drift_baseline/matrix.json").unlink()
+    with pytest.raises(MissingInputError, match="matrix.json"):
+        jobs.drift_report(spark, sample_dir, out_dir)
+    assert spark.read.parquet(f"{out_dir}/drift_baseline/rows").count() == 100
+
+
+def test_drift_is_reported_and_raises_an_alert(spark, sample_dir, out_dir):
+    workspace = Workspace(spark, sample_dir, out_dir)
+    baseline = spark.range(2000).selectExpr(*(f"double(-5 - id) as {name}" for name in MODEL_INPUTS))
+    jobs.write_drift_report(workspace, stage(steps.history_features(workspace)), baseline, Fills(1.0, 1.0))
+    verdict = {"drifted_column_count": 29, "drifted_column_share": 1.0, "drift_detected": True}
+    assert workspace.last_report("drift_verdict") == verdict
+    assert_rows(workspace.journal("drift_alerts").read(), [verdict])

@@ -6,13 +6,14 @@ from pathlib import Path
 
 import pytest
 
-from riskloom.errors import MissingInputError, QualityGateError
-from riskloom.operators import quality
+from riskloom.errors import JobError, MissingInputError, QualityGateError
+from riskloom.operators import messages, quality
 from riskloom.plans import lake, lake_sql, steps
 from riskloom.sources.keyed import KeyedTable
 from riskloom.sources.lake import append_to_lake, read_lake
+from tests import brute_force
 from tests.compare import assert_rows, assert_same, run_sql
-from tests.rows import collected, frame, lake_record, transaction
+from tests.rows import ACCOUNTS, CITIES, collected, frame, lake_record, message, transaction
 
 
 def write_lines(path: Path, rows):
@@ -106,3 +107,42 @@ def test_catching_up_in_several_runs_equals_one_run(spark, tables, out_dir):
     assert_rows(stored.read(), [transaction(1, "2025-03-03"), transaction(2, "2025-03-02", amount=7.0)])
     set_aside = KeyedTable(spark, f"{out_dir}/catchup/quarantine", ["dt", "transaction_id"]).read()
     assert_rows(set_aside, [{"dt": date(2025, 3, 3), "line_id": 3, "failed_checks": "between:amount"}])
+
+
+def test_archived_days_stay_in_ledger_and_history(spark, tables, out_dir):
+    records = [lake_record(day, transaction(day, f"2025-03-0{day}")) for day in range(1, 5)]
+    late, later = (lake_record(line, transaction(line, "2025-03-03")) for line in (5, 6))
+    stored = KeyedTable(spark, f"{out_dir}/catchup/history", ["transaction_id"])
+    for landed, n_days, n_rows in ((records[:3], 3, 3), (records[2:], 4, 4), ([*records[2:], late], 4, 5)):
+        ledger = lake.lake_daily_catchup(spark, tables(transactions=[], lake_records=landed), out_dir)
+        assert (ledger.count(), stored.read().count()) == (n_days, n_rows)
+    with pytest.raises(JobError, match="2025-03-04 is archived"):
+        lake.lake_daily_catchup(spark, tables(transactions=[], lake_records=[records[2], late, later]), out_dir)
+
+
+def test_times_that_a_zone_moves_past_the_calendar_s_ends_are_read_back(spark, tmp_path):
+    times = ("9999-12-31T23:30-05:00", "0001-01-01T00:00+05:00")
+    sent = frame(spark, [message(at, transaction(at, timestamp=time)) for at, time in enumerate(times)], "txn_messages")
+    append_to_lake(messages.accepted(messages.decode(sent)).selectExpr("*", "date(timestamp) as dt"), str(tmp_path), 0)
+    assert sorted(read_lake(spark, str(tmp_path)).selectExpr("string(dt)", "string(timestamp)").collect()) == [
+        ("+10000-01-01", "+10000-01-01 04:30:00"),
+        ("0000-12-31", "0000-12-31 19:00:00"),
+    ]
+
+
+def test_a_refresh_repairs_the_account_that_a_correction_leaves(spark, tables, out_dir):
+    history = [transaction(day, f"2025-03-0{day}") for day in (1, 2, 3)] + [transaction(4, account_id="acct_000003")]
+    batch = [history[1] | {"account_id": "acct_000002"}, transaction(5, "2025-03-20", amount=900.0)]
+    records = [lake_record(line, row) for line, row in enumerate(batch)]
+    data_dir = tables(transactions=history, lake_records=records, accounts=ACCOUNTS, cities=CITIES)
+    expected = brute_force.offline_features([history[0], *history[2:], *batch])
+    for outcomes in (["kept", "updated", "restated", "kept", "inserted"], ["kept"] * 5):
+        refreshed = collected(lake.refresh_feature_store(spark, data_dir, out_dir).orderBy("transaction_id"))
+        assert [row["outcome"] for row in refreshed] == outcomes
+        assert_rows(refreshed, expected)
+    assert_rows(KeyedTable(spark, f"{out_dir}/store/features", ["transaction_id"]).read(), expected)
+    snapshot = steps.snapshot_table(spark, f"{out_dir}/snapshot").read()
+    assert_rows(snapshot, [{"account_txn_seq_num": count} for count in (3, 1, 1)])
+    verdict = json.loads(Path(out_dir, "reports/drift_verdict.json").read_text())
+    assert verdict["drift_detected"] == (verdict["drifted_column_share"] >= 0.5)
+    assert verdict["drift_detected"] == Path(out_dir, "drift_alerts").exists()

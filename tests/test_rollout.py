@@ -7,7 +7,7 @@ import pytest
 from riskloom.errors import RegistryError
 from riskloom.models.registry import Registry
 from riskloom.operators import rollout
-from riskloom.plans import lake_sql, prepare_sql, scoring, training
+from riskloom.plans import contest, lake_sql, prepare, prepare_sql, scoring, training, trials
 from riskloom.plans import rollout as jobs
 from riskloom.sources.keyed import Journal
 from riskloom.sources.tables import small_table
@@ -73,9 +73,13 @@ def test_a_failed_first_gate_scores_nothing_and_is_recorded_once(spark, sample_d
     assert [path.name for path in Path(out_dir).iterdir()] == ["registry"]
 
 
-def test_promotion_and_rollback_keep_one_version_in_production(spark, sample_dir, out_dir, monkeypatch):
+@pytest.fixture
+def lenient_trials(monkeypatch):
     for limit, value in {"SHADOW_MAX_FPR": 1, "CANARY_MAX_FPR": 1, "CANARY_MIN_FRAUD": 0, "MAX_RECALL_LOSS": 1}.items():
         monkeypatch.setattr(rollout, limit, value)
+
+
+def test_promotion_and_rollback_keep_one_version_in_production(spark, sample_dir, out_dir, lenient_trials):
     assert [row[1:5] for row in jobs.staged_rollout(spark, sample_dir, out_dir).collect()] == [
         ("promote", 12, "staging", "shadow"),
         ("promote", 12, "shadow", "canary"),
@@ -91,6 +95,65 @@ def test_promotion_and_rollback_keep_one_version_in_production(spark, sample_dir
     assert in_production(spark, sample_dir, out_dir) == [7]
     assert len({event["event_seq"] for event in appended(spark, out_dir, "registry_events")}) == 6
 
+    assert jobs.staged_rollout(spark, sample_dir, out_dir).count() == 4
+    assert in_production(spark, sample_dir, out_dir) == [12]
+
+
+def test_rolling_back_twice_restores_every_stage(spark, sample_dir, tables, out_dir):
+    def stages():
+        return dict(jobs.registry_state(spark, sample_dir, out_dir).select("model_version", "stage").collect())
+
+    before, events = stages(), sorted(stored_rows(sample_dir, "registry_events"), key=lambda row: row["event_seq"])
+    target = [event for event in events if before[event["model_version"]] == "archived"][-1]
+    assert jobs.roll_back(spark, sample_dir, out_dir).collect() == [
+        (1, "rollback", target["model_version"], target["algorithm"], "archived", "production", True),
+        (2, "rollback", 7, "random_forest", "production", "archived", True),
+    ]
+    jobs.roll_back(spark, sample_dir, out_dir)
+    assert stages() == before
+    assert jobs.roll_back(spark, tables(registry_events=[])).isEmpty()
+
+
+def test_production_scores_no_canary_row(spark, sample_dir, monkeypatch):
+    slices, score_rows = {}, trials.score_rows
+
+    def watched(model, rows):
+        slices[model.version] = {row.slice for row in rows.select("slice").distinct().collect()}
+        return score_rows(model, rows)
+
+    monkeypatch.setattr(trials, "score_rows", watched)
+    jobs.canary_comparison(spark, sample_dir, algorithms=["random_forest"])
+    assert slices == {7: {"production"}, 12: {"canary"}}
+
+
+def test_a_trained_model_can_enter_the_gates(spark, larger_sample_dir, out_dir, lenient_trials, monkeypatch):
+    monkeypatch.setattr(rollout, "MIN_AUC_PR_RATIO", 0)
+    training.train_logistic(spark, larger_sample_dir, out_dir)
+    (bundle,) = Path(out_dir).glob("runs/*/model")
+    assert jobs.staged_rollout(spark, larger_sample_dir, out_dir, bundle_dir=str(bundle)).count() == 4
+    assert in_production(spark, larger_sample_dir, out_dir) == [13]
+
+
+def test_four_new_models_compete_in_a_new_registry(spark, larger_sample_dir, out_dir, lenient_trials):
+    settings = {"train_share": 0.6, "val_share": 0.2, "n_trees": 10, "max_depth": 8, "hidden_units": 4, "passes": 1}
+    rows = collected(contest.train_and_roll_out(spark, larger_sample_dir, out_dir, **settings))
+    assert collected(contest.train_and_roll_out(spark, larger_sample_dir, out_dir, **settings)) == rows
+    assert len(appended(spark, out_dir, "model_runs")) == 4
+    assert [(row["model_version"], row["algorithm"]) for row in rows] == list(enumerate(rollout.ALGORITHMS, start=1))
+    assert [(row["production_version"], row["staging_passed"], row["canary_passed"], row["stage"]) for row in rows] == [
+        (None, None, None, "archived"),
+        (1, True, True, "production"),
+        (2, False, None, "rejected"),
+        (2, False, None, "rejected"),
+    ]
+    assert in_production(spark, larger_sample_dir, out_dir) == [2]
+
+    sizes = dict(prepare.split_summary(spark, larger_sample_dir, 0.6, 0.2).select("split", "n_rows").collect())
+    assert {(row["n_train"], row["n_test"]) for row in rows} == {(sizes["train"], sizes["test"])}
+    (log,) = (spark.read.parquet(str(path)).toPandas() for path in Path(out_dir, "shadow_logs").iterdir())
+    assert rows[1]["recall"] == pytest.approx(log.candidate_flagged[log.y_true == 1].mean())
+    assert rows[1]["fpr"] == pytest.approx(log.candidate_flagged[log.y_true == 0].mean())
+
 
 def test_every_algorithm_can_be_shadowed(spark, sample_dir, out_dir):
     decisions = {row["algorithm"]: row for row in collected(jobs.shadow_all_algorithms(spark, sample_dir, out_dir))}

@@ -9,8 +9,9 @@ from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from riskloom.models import forest, isolation, logistic, lstm_cell, sequence
+from riskloom.models import forest, isolation, logistic, lstm_cell, sequence, vectors
 from riskloom.models.bundle import Model
+from riskloom.models.registry import Registry
 from riskloom.models.scoring import score_history
 from riskloom.models.training_set import TrainingSet
 from riskloom.models.trees import with_mean_leaf
@@ -81,9 +82,33 @@ def test_sequence_model(spark, larger_sample_dir, data, out_dir):
     assert lift(test) >= 5
 
 
+def test_the_sequence_model_ranks_well_given_enough_fraud(spark, largest_sample_dir):
+    test = training.train_sequence_model(spark, largest_sample_dir).where("split = 'test'").toPandas()
+    assert test.y_true.sum() >= 300 and lift(test) >= 10
+
+
+def test_a_sample_of_accounts_limits_only_the_fit(spark, larger_sample_dir, data, out_dir):
+    result = training.train_sequence_model(spark, larger_sample_dir, out_dir, hidden_units=4, passes=1, n_accounts=5)
+    sizes = dict(result.groupBy("split").count().collect())
+    assert sizes == {name: data.part(name).count() for name in ("val", "test")}
+
+
+def test_fits_do_not_depend_on_the_number_of_cores(spark, data, monkeypatch):
+    def fit_with(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        spread = TrainingSet(data.features.repartition(cores % 7), data.split, data.fills)
+        lstm, _ = sequence.fit(spread, sequence.Settings(hidden_units=4, passes=1, batch_rows=64))
+        return lstm.coef, forest.fit(spread, n_trees=2, max_depth=4).trees
+
+    (few_coef, few_trees), (many_coef, many_trees) = fit_with(2), fit_with(64)
+    assert many_coef == pytest.approx(few_coef, abs=1e-5)
+    assert_same(few_trees, many_trees)
+
+
 def test_a_pass_in_several_turns_sees_every_window_once(data, monkeypatch):
-    monkeypatch.setattr(sequence, "MAX_SHARE_BATCHES", 5)
-    model, (loss,) = sequence.fit(data, sequence.Settings(hidden_units=4, layers=2, passes=1, learning_rate=0))
+    monkeypatch.setattr(vectors, "FAN_IN", 2)
+    settings = sequence.Settings(hidden_units=4, layers=2, passes=1, learning_rate=0, shards=3, batches_per_turn=5)
+    model, (loss,) = sequence.fit(data, settings)
     rows = sequence.score(model, data.part("train"), F.lit(True)).select("y_true", "score").toPandas()
     losses = np.where(rows.y_true, -data.weights.pos_weight * np.log(rows.score), -np.log(1 - rows.score))
     assert loss == pytest.approx(losses.mean(), rel=1e-5)
@@ -155,3 +180,19 @@ def test_tuning_picks_on_validation_and_saves_only_the_winner(spark, larger_samp
     assert {(row["n_train"], row["n_val"]) for row in rows} == {(data.n_train, n_val)}
     assert Journal(spark, f"{out_dir}/registry/model_runs").read().count() == 2
     assert len(list(Path(out_dir).glob("runs/*/model"))) == 1
+
+
+def test_sequence_tuning_saves_the_winner_with_its_length(spark, larger_sample_dir, data, out_dir):
+    grid = {"hidden_sizes": (8,), "sequence_lengths": (2, 5), "shards": 2}
+    rows = collected(training.tune_sequence_model(spark, larger_sample_dir, out_dir, **grid))
+    other, best = sorted(rows, key=lambda row: row["val_auc_pr"])
+    assert best["is_best"] and not other["is_best"] and other["threshold"] is None
+    runs = collected(Journal(spark, f"{out_dir}/registry/model_runs").read())
+    assert [run["run_name"] for run in runs] == ["lstm_tuning"] * 2
+
+    (folder,) = Path(out_dir).glob("runs/*/model")
+    model = Registry(Workspace(spark, larger_sample_dir, out_dir)).add(Model.load(spark, str(folder)))
+    assert (model.sequence_length, model.threshold) == (best["sequence_length"], best["threshold"])
+    test = score_history(model, data.features, data.split.holds("test")).toPandas()
+    assert best["test_auc_pr"] == pytest.approx(brute_force.average_precision(test.y_true, test.score))
+    assert best["test_recall"] == pytest.approx(test.flagged[test.y_true == 1].mean())

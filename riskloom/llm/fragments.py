@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from riskloom.llm.arrays import bounds_of, changes, expand, runs
+from riskloom.llm.arrays import changes, expand, runs
 from riskloom.llm.frames import KEY_TYPE
 from riskloom.llm.suffix_sort import PrefixHashes, Suffixes
 from riskloom.llm.texts import Texts

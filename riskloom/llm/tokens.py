@@ -5,12 +5,13 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property
-from itertools import batched, chain, pairwise
+from itertools import batched, chain
 from pathlib import Path
 from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -22,7 +23,8 @@ ID_TYPE = np.dtype("<u4")
 PIECE = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 
 _STRETCH_BYTES = 2**22
-_REMEMBERED_WORDS = 600_000
+# The first so many distinct words are remembered, which the common ones are among.
+_REMEMBERED_WORDS = 800_000
 _WORDS_PER_CALL = 256
 _PROBE = "It's one, two.  Ça va, Straße.\n\n\tx1, (3.5) l'été... 文字 ΟΔΟΣ, we'll. "
 
@@ -66,7 +68,7 @@ class Encoder:
 
     def __init__(self, definition: str):
         self._definition = definition
-        self._known: dict[bytes, bytes] = {}
+        self._known = pa.record_batch(dict.fromkeys(("word", "ids"), pa.array([], pa.binary())))
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds between texts."""
@@ -106,26 +108,31 @@ class Encoder:
         stops = last[np.isin(letters[last], list(b".,")) & (letters[last - 1] - ord("a") < 26)]
         cuts = np.sort(np.concatenate([edges, stops]), kind="stable")
         coded = _binary(letters, cuts).dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids = Texts.of(pa.array(self._ids_of(distinct), pa.large_binary()).take(coded.indices))
+        ids = Texts.of(self._ids_of(coded.dictionary).take(coded.indices))
         return ids.data.view(ID_TYPE), ids.bounds[np.searchsorted(cuts, edges[words.bounds])] // ID_TYPE.itemsize
 
-    def _ids_of(self, words: list[bytes]) -> list[bytes]:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        new = {word: word.decode(errors="replace") for word in words if word not in self._known}
-        for plain in batched([word for word, text in new.items() if text.isalpha()], _WORDS_PER_CALL):
-            ids, _ = self._whole([b" ".join(plain).decode()])
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each of these distinct words."""
+        places = pc.index_in(self._known["word"], words)
+        recalled = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), recalled)
+        learned = pa.record_batch({"word": words.take(new), "ids": self._encode_words(words.take(new))})
+        ids = pa.concat_arrays([self._known["ids"].filter(places.is_valid()), learned["ids"]])
+        if len(self._known) < _REMEMBERED_WORDS:
+            self._known = pa.concat_batches([self._known, learned])
+        return ids.take(np.argsort(np.concatenate([recalled, new])))
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Words of letters alone are encoded many to a text, and parted again by the marks of their ends."""
+        texts, encoded = Texts.of(words).decoded(), {}
+        for plain in batched(filter(str.isalpha, texts), _WORDS_PER_CALL):
+            ids, _ = self._whole([" ".join(plain)])
             ends = np.flatnonzero(self._ends_word[ids]) + 1
             if len(ends) == len(plain):
-                self._remember(plain, ids, np.append(0, ends))
-        for other in batched([word for word in new if word not in self._known], _WORDS_PER_CALL):
-            self._remember(other, *self._whole([new[word] for word in other]))
-        return [self._known[word] for word in words]
-
-    def _remember(self, words: Sequence[bytes], ids: np.ndarray, bounds: np.ndarray) -> None:
-        whole, edges = ids.tobytes(), pairwise((bounds * ID_TYPE.itemsize).tolist())
-        self._known.update(zip(words, [whole[start:end] for start, end in edges], strict=True))
+                encoded.update(zip(plain, Texts.of(_binary(ids, np.append(0, ends))), strict=True))
+        for other in batched([text for text in texts if text not in encoded], _WORDS_PER_CALL):
+            encoded.update(zip(other, Texts.of(_binary(*self._whole(other))), strict=True))
+        return pa.array([encoded[text] for text in texts], pa.binary())
 
 
 def _binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:

@@ -4,6 +4,7 @@ The operators share these rules, and each one's docstring adds its own:
 
 - They read only the columns that they name, so other columns may have any name. Functions that filter or
   rewrite documents hand all columns back as they came.
+- Most read their input more than once and expect the same rows in the same order, so give them a written table.
 - A null text is an empty text, and an empty table gives an empty result with the usual columns.
 - Texts are read whole. A task works on about a megabyte at a time, or on one text if that is longer.
 - Documents are ordered by ``doc_id``, with null ids last. Rows that share an id but not a text are different

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,12 +46,8 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = folder or temporary_folder(spark)
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with _prompt_shuffle_cleanup(spark):
         rows.write.mode("append").parquet(folder, compression="zstd")
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -59,3 +56,16 @@ def keep_only_result(spark: SparkSession, build: Callable[[], DataFrame]) -> Dat
     folder = temporary_folder(spark)
     with scope(spark):
         return materialize(build(), folder)
+
+
+@contextmanager
+def _prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Only a caller that found the setting off turns it off again, so overlapping jobs never leave it on."""
+    if spark.conf.get(_SHUFFLE_CLEANUP) == "true":
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, "false")

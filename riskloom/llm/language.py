@@ -35,7 +35,7 @@ class CharacterNgrams:
         spaced = [f" {text.lower()} " for text in texts.decoded()]
         points = np.frombuffer("".join(spaced).replace("\n", " ").encode("utf-32-le"), np.uint32)
         sizes = np.array([len(text) for text in spaced])
-        cell_type = np.min_scalar_type(len(texts) + 1 << self.bits | 2**16)
+        cell_type = np.uint32 if len(texts) < 2 ** (32 - self.bits) else np.uint64
         rows, ends = (owners(sizes) << self.bits).astype(cell_type), bounds_of(sizes)[1:]
         cells = np.empty((self.longest, len(points)), cell_type)
         hashes = np.zeros(len(points), np.uint32)
@@ -43,14 +43,14 @@ class CharacterNgrams:
             hashes ^= hashes >> 15
             hashes += np.roll(points, -reach)
             hashes *= _MULTIPLIER
-            cells[reach] = rows | hashes >> 32 - self.bits
+            cells[reach] = rows | (hashes >> (32 - self.bits))
             # Runs that would cross the end of their text from now on go to a row past the last.
             rows[ends - np.minimum(reach + 1, sizes)] = len(texts) << self.bits
         cells = cells.ravel()
         cells.sort()
-        first, counts = runs(cells[: np.searchsorted(cells, cell_type.type(len(texts) << self.bits))])
+        first, counts = runs(cells[: np.searchsorted(cells, cell_type(len(texts) << self.bits))])
         filled = cells[first].astype(np.int64)
-        return filled >> self.bits, filled & 2**self.bits - 1, counts
+        return filled >> self.bits, filled & (2**self.bits - 1), counts
 
 
 @dataclass(frozen=True)

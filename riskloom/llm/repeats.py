@@ -25,6 +25,8 @@ from riskloom.llm.frames import broadcast_if_small, document_key, keep_only_resu
 from riskloom.llm.texts import as_bytes, sliced
 
 _COMBINED_BYTES = 2**20
+# A run of one letter has a fragment for every byte, so their number needs a bound of its own.
+_COMBINED_FRAGMENTS = 2**15
 
 
 def remove_repeats(docs: DataFrame, min_length: int = 100, bucket_fragments: int = 4096) -> DataFrame:
@@ -103,9 +105,10 @@ def _cut_and_settle(min_length: int, batches: Iterable[pa.RecordBatch]) -> Itera
     """The fragments with shared anchors. Those found repeated within their stretch come as bare spans."""
     for rows, texts in sliced(batches, _COMBINED_BYTES):
         cuts = Cuts.of(texts, min_length)
-        is_shared = pc.is_in(cuts.buckets, rows["shared"].flatten()).to_numpy(zero_copy_only=False)
-        spans, unseen = settle(cuts.fragments(texts, rows["key"], is_shared), min_length)
-        yield from pa.concat_tables([pa.table(unseen), pa.table(spans)], promote_options="default").to_batches()
+        shared = np.flatnonzero(pc.is_in(cuts.buckets, rows["shared"].flatten()))
+        for chosen in np.array_split(shared, len(shared) // _COMBINED_FRAGMENTS + 1):
+            spans, unseen = settle(cuts.fragments(texts, rows["key"], chosen), min_length)
+            yield from pa.concat_tables([pa.table(unseen), pa.table(spans)], promote_options="default").to_batches()
 
 
 def _spread_crowded(fragments: DataFrame, min_length: int, bucket_fragments: int) -> DataFrame:

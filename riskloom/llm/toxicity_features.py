@@ -80,7 +80,7 @@ class Wording:
         hashes, sources = [self.hashes], [np.arange(len(lengths))]
         for size in _STEM_BYTES:
             sources.append(np.flatnonzero(lengths >= size))
-            hashes.append(mix(heads[sources[-1]] << 64 - 8 * size ^ GOLDEN))
+            hashes.append(mix((heads[sources[-1]] << (64 - 8 * size)) ^ GOLDEN))
         return np.concatenate(hashes), np.concatenate(sources)
 
     def listed(self, words: str) -> np.ndarray:

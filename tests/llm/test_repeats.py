@@ -56,6 +56,11 @@ def test_a_corpus_matches_brute_force(spark, small_batches, bucket_fragments):
     assert list(zip(spans, [row["kept"] for row in found], strict=True)) == brute_force.removed_bytes(texts, 100)
 
 
+def test_a_long_run_of_one_letter_keeps_only_its_first_byte(spark):
+    (row,) = by_id(remove_repeats(documents(spark, ["a" * 100_000])))
+    assert (row["spans"], row["kept"]) == ([{"start": 1, "end": 100_000}], b"a")
+
+
 def test_a_repeated_row_is_not_earlier_than_itself_and_null_ids_come_last(spark):
     text = prose(random.Random(2), 40)
     found = by_id(remove_repeats(documents(spark, [text] * 4, doc_id=[None, 5, 5, 7])))

@@ -1,7 +1,7 @@
 """The baseline: class-balanced logistic regression on standardized inputs.
 
 With only 30 terms, each task can work out its share of the whole Hessian. Started from the fit to
-a small sample, Newton's method then needs three or four passes over the data, where MLlib's L-BFGS needs
+a small sample, Newton's method then needs only a few passes over the data, where MLlib's L-BFGS needs
 over a hundred on these heavy-tailed inputs.
 """
 
@@ -28,7 +28,7 @@ INVERSE_PENALTY = 1.0
 MAX_ITERATIONS = 200
 # The search ends when a full step promises to lower the objective by less than this share.
 TOLERANCE = 1e-7
-# About this many rows of each class give the starting point. The result does not depend on it.
+# About this many rows of each class, and as many outlying ones, give the starting point, but not the result.
 START_ROWS = 20_000
 
 _TERMS = len(MODEL_INPUTS) + 1
@@ -48,18 +48,17 @@ def fit(data: TrainingSet, inverse_penalty: float = INVERSE_PENALTY, max_iterati
 
     The intercept, which is the last term, is not penalized.
     """
-    sizes = F.array(F.lit(data.weights.n_legitimate), F.lit(data.weights.n_fraud))
-    stride = F.floor(sizes[F.col("y_true")] / START_ROWS) + 1
+    class_sizes = np.array([data.weights.n_legitimate, data.weights.n_fraud])
     rows = data.part("train").select(
         input_vector(data.fills, data.scaler).cast("array<float>").alias("inputs"),
         F.col("y_true").alias("label"),
         (data.balanced_weight() * inverse_penalty).alias("weight"),
-        F.when(F.xxhash64("transaction_id") % stride == 0, stride).otherwise(0).alias("stands_for"),
+        (F.xxhash64("transaction_id") / 2.0**64 + 0.5).alias("draw"),
     )
-    blocks = rows.mapInArrow(_pack, "block binary, sample binary").persist()
+    blocks = rows.mapInArrow(partial(_pack, class_sizes), "block binary, sample binary").persist()
     try:
-        samples = blocks.select("sample", F.spark_partition_id().alias("part")).toArrow()
-        sample, n_parts = b"".join(samples["sample"].to_pylist()), max(samples["part"].to_pylist()) + 1
+        sample = b"".join(blocks.select("sample").where("length(sample) > 0").toArrow()["sample"].to_pylist())
+        n_parts = blocks.rdd.getNumPartitions()
         start, *_ = _minimize(partial(_loss_sums, sample), np.zeros(_TERMS), max_iterations)
         best, least, iterations = _minimize(partial(_sum_blocks, blocks, n_parts), start, max_iterations)
     finally:
@@ -96,14 +95,19 @@ def _minimize(
     return best, least, iterations
 
 
-def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each batch, and its sampled rows, as dense single-precision matrices, so that the passes convert no rows."""
+def _pack(class_sizes: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch, and its sampled rows, as dense single-precision matrices, so that the passes convert no rows.
+
+    Rows far from the mean shape the fit most, so they are the likelier to be sampled, and weigh the less.
+    """
     for batch in batches:
         block = np.ones((len(batch), _TERMS + 2), np.float32)
         block[:, : _TERMS - 1], block[:, -2], block[:, -1] = as_matrix(batch["inputs"]), batch["label"], batch["weight"]
-        stands_for = batch["stands_for"].to_numpy()
-        sample = block[stands_for > 0]
-        sample[:, -1] *= stands_for[stands_for > 0]
+        remoteness = np.square(block[:, :_TERMS]).mean(axis=1) / class_sizes.sum()
+        chance = np.minimum(START_ROWS * np.maximum(1 / class_sizes[batch["label"].to_numpy()], remoteness), 1)
+        is_sampled = batch["draw"].to_numpy() < chance
+        sample = block[is_sampled]
+        sample[:, -1] /= chance[is_sampled]
         yield pa.record_batch({"block": [block.tobytes()], "sample": [sample.tobytes()]})
 
 

@@ -1,5 +1,6 @@
 """Gates, the audit trail and retraining."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -170,6 +171,15 @@ def test_every_algorithm_can_be_shadowed(spark, sample_dir, out_dir):
         assert_rows([decisions[algorithm]], [expected])
 
 
+def test_a_version_is_not_published_without_its_trees(spark, sample_dir, out_dir):
+    registry = Registry(Workspace(spark, sample_dir, out_dir))
+    forest = replace(registry.model(7), run_id="new")
+    with pytest.raises(Exception, match="stopped"):
+        registry.add(replace(forest, trees=forest.trees.where("if(tree_id >= 0, raise_error('stopped'), true)")))
+    assert registry.newest("random_forest").version == 12
+    assert registry.add(forest).trees.count() == forest.trees.count()
+
+
 def test_retraining_twice_registers_once(spark, larger_sample_dir, out_dir):
     first, second = (
         training.retrain_and_gate(spark, larger_sample_dir, out_dir, n_trees=20, max_depth=8).first() for _ in range(2)

@@ -99,10 +99,13 @@ def test_a_running_consumer_counts_each_failed_upsert_and_catches_up(spark, data
         deadline = time.monotonic() + 300
         while not (snapshot.versions() or job.done()) and time.monotonic() < deadline:
             time.sleep(0.2)
-        counts = json.loads(Path(out_dir, "reports/consume_transactions.json").read_text())
-        for query in spark.streams.active:
-            query.processAllAvailable()
-        spark.streams.active[0].stop()
+        try:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+            counts = json.loads(Path(out_dir, "reports/consume_transactions.json").read_text())
+        finally:
+            for query in spark.streams.active:
+                query.stop()
         assert job.result().count() == 2
     assert (counts["n_valid"], counts["n_failed_upserts"]) == (2, 2)
     assert_rows(snapshot.read(), [{"account_txn_seq_num": 2}])
@@ -163,9 +166,12 @@ def test_seen_ids_survive_a_restart(spark, data_dir, out_dir, send):
 
 
 def test_backfilled_state_is_applied_once(spark, data_dir, out_dir, send):
+    online.rolling_state_backfill(spark, data_dir, out_dir)
+    state_dir = f"{out_dir}/rolling_state"
+    assert "array" not in spark.read.parquet(state_dir).schema.simpleString()
     for line_id in (2, 3):
         topic = send([PLAIN[line_id] | {"line_id": line_id}], "transactions", line_id="bigint")
-        features = online.stream_features_from_history(spark, data_dir, out_dir, topic)
+        features = online.stream_features_from_history(spark, data_dir, out_dir, topic, state_dir=state_dir)
     expected = brute_force.online_features(PLAIN)[2:]
     assert_rows(features, [{name: row[name] for name in features.columns} for row in expected])
 
@@ -188,6 +194,13 @@ def test_request_scoring_follows_the_snapshot_and_keeps_its_ids(spark, data_dir,
     assert_rows(Journal(spark, f"{out_dir}/streamed_rejects").read(), [{"request_id": 3, "failed_fields": "amount"}])
 
 
+def test_a_scoring_stream_broadcasts_its_forest_once(spark, sample_dir, out_dir, monkeypatch):
+    sent, broadcast = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: sent.append(value) or broadcast(value))
+    scoring.stream_score_requests(spark, sample_dir, out_dir)
+    assert len(Journal(spark, f"{out_dir}/streamed_predictions").entries()) > len(sent) == 1
+
+
 def test_late_log_rows_update_their_own_windows(spark, sample_dir, out_dir, send):
     log = sorted(stored_rows(sample_dir, "gateway_log"), key=lambda row: row["ts"])
     late = log[300:320]

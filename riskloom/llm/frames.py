@@ -34,6 +34,14 @@ def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
     return keyed_rows(docs).join(broadcast_if_small(keys.select("key")), "key", "left_anti").select("row.*")
 
 
+def thinned(rows: DataFrame, draw: Column, about: int) -> DataFrame:
+    """The rows with the least 64-bit hashes ``draw``, ``about`` so many.
+
+    A top-k of a whole table gathers k rows from every partition. After this, it gathers no more than these.
+    """
+    return rows.where(draw / 2.0**64 + 0.5 <= about / max(rows.count(), 1))
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark a written table for broadcast if its size allows. A larger one is joined by a shuffle."""
     return F.broadcast(rows) if is_small(rows) else rows

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import Vocabulary, changes, owners
+from riskloom.llm.frames import thinned
 from riskloom.llm.licence_notices import FRAMES, LOOKALIKES, NOTICES
 from riskloom.llm.sparse_logistic import SparseLogistic, SparseRows
 from riskloom.llm.texts import Texts, as_bytes, lists_of, map_texts, ngram_hashes, struct_of
@@ -135,6 +136,7 @@ def scan_licences(
 
 
 def _sample_paragraphs(docs: DataFrame, count: int) -> list[str]:
+    docs = thinned(docs, F.xxhash64("doc_id", as_bytes()), count)
     lines = docs.select("doc_id", F.posexplode(F.split(as_bytes().cast("string"), "\n")).alias("place", "line"))
     sample = (
         lines.where(F.octet_length("line").between(1, _MAX_BACKGROUND_BYTES))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import GOLDEN, Vocabulary, changes, runs
 from riskloom.llm.boosting import BoostedTrees, IsotonicCalibration
-from riskloom.llm.frames import materialize
+from riskloom.llm.frames import materialize, thinned
 from riskloom.llm.texts import Texts, as_bytes, map_texts, sliced
 from riskloom.llm.toxicity_features import FEATURES, TERM_LEVELS, Lexicon, Wording, feature_matrix
 from riskloom.sources.scratch import scope
@@ -76,14 +76,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    chosen = (
+    known = (
         labels.select("doc_id", F.col("toxic").cast("int"))
         .where("doc_id is not null and toxic in (0, 1)")
         .groupBy("doc_id")
         .agg(F.max("toxic").alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_examples)
     )
+    draw = F.xxhash64("doc_id")
+    chosen = thinned(known, draw, 2 * max_examples).orderBy(draw, "doc_id").limit(max_examples)
     return materialize(
         docs.select("doc_id", as_bytes().alias("text"))
         .join(F.broadcast(chosen), "doc_id")

@@ -2,17 +2,18 @@
 
 Documents with the same set are compared once. Within a size band, a set meets only those that share a blocking
 key with it, which loses no link (see ``shingle_sets``). All keys with the same least set form one *cell*, so
-near copies meet a few times rather than once for each key. A cell is cut into blocks of bounded size, and a
-*tile* compares two of them. It returns one row for each linked set, never its pairs.
+near copies meet a few times rather than once for each key. Cells are compared in ``tiles``.
+
+Classes need no link between sets that are known to be in one. So in a crowded cell a few *scouts* meet all sets
+first, which joins a group of near copies in linear time. Then only the sets outside the cell's largest class meet
+the others. The choice of scouts decides how much work is left, and never a result.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Iterator
 from fractions import Fraction
 from functools import partial
-from itertools import batched, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -20,71 +21,75 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.components import connected_components
-from riskloom.llm.frames import (
-    KEY_TYPE,
-    NULL_ID,
-    broadcast_if_small,
-    document_key,
-    keep_only_result,
-    keyed_rows,
-    materialize,
-)
-from riskloom.llm.shingle_sets import BAND_MASK, Member, blocking_keys, shingle_sets, tile_links
-from riskloom.llm.texts import Texts, as_bytes, lists_of, map_texts, sliced, struct_of
+from riskloom.llm.frames import NULL_ID, document_key, keep_only_result, keyed_rows, materialize
+from riskloom.llm.shingle_sets import BAND_MASK, blocking_keys, shingle_sets
+from riskloom.llm.texts import Texts, as_bytes, lists_of, map_texts, struct_of
+from riskloom.llm.tiles import Tiling
+from riskloom.operators.skew import lookup
 
 _SUMMARY = "n_shingles bigint, digest binary, blocking array<bigint>"
-# In a block, a set counts once more for each so many shingles.
-_SHINGLES_PER_PLACE = 1000
+# A cell is crowded beyond this many blocks. Up to there, scouting would move as much text as it saves.
+_CROWDED_BLOCKS = 2
+# About this many scouts are drawn from a crowded cell, besides its most central set.
+_SCOUTS = 8
 
 
-def similarity_classes(docs: DataFrame, width: int = 5, threshold: float = 0.8, block_size: int = 256) -> DataFrame:
+def similarity_classes(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, block_size: int = 256, count_links: bool = True
+) -> DataFrame:
     """Link documents whose sets of ``width``-word shingles have a Jaccard similarity of ``threshold`` or more.
 
     Words are parted by ASCII white space, with A to Z in lower case, and shingles are compared by 64-bit hash.
     A text with fewer words is one shingle. One that is null or has no word links with nothing.
 
-    Returns for each row ``doc_id``, ``n_shingles``, ``component_id`` (the least id that links lead to, null if
-    all are null) and ``n_links``, the number of other rows that it links to, repeats of itself included.
-    ``block_size`` only decides how the work is spread.
+    Returns for each row ``doc_id``, ``n_shingles`` and ``component_id`` (the least id that links lead to, null if
+    all are null). ``count_links`` adds ``n_links``, the number of other rows that it links to, repeats of itself
+    included. Counting takes quadratic time in a group of different near copies, so turn it off where those are
+    huge: the classes stay the same. ``block_size`` only decides how the work is spread.
     """
-    return _classes(docs, width, threshold, block_size).select(
-        "doc_id", "n_shingles", F.nullif("root.id", F.lit(NULL_ID)).alias("component_id"), "n_links"
-    )
+    component_id = F.nullif("root.id", F.lit(NULL_ID)).alias("component_id")
+    classes = _classes(docs, width, threshold, block_size, count_links)
+    return classes.select("doc_id", "n_shingles", component_id, *(["n_links"] if count_links else []))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8, block_size: int = 256) -> DataFrame:
     """The first document of each of the ``similarity_classes``, with all its columns. A repeated row stays once."""
-    roots = _classes(docs, width, threshold, block_size).where("key = root").select("key").distinct()
+    classes = _classes(docs, width, threshold, block_size, count_links=False)
+    roots = classes.where("key = root").select("key").distinct()
     copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
     kept = keyed_rows(docs).withColumn("copy", copy).where("copy = 1")
     return kept.join(roots, "key", "left_semi").select("row.*")
 
 
-def _classes(docs: DataFrame, width: int, threshold: float, block_size: int) -> DataFrame:
+def _classes(docs: DataFrame, width: int, threshold: float, block_size: int, count_links: bool) -> DataFrame:
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be positive, and threshold above 0 and at most 1")
-    exact = Fraction(threshold).limit_denominator(10_000)
+    tiling = Tiling(width, Fraction(threshold).limit_denominator(10_000), block_size, count_links)
     texts = docs.select("doc_id", document_key(), as_bytes().alias("text"))
-    return keep_only_result(docs.sparkSession, lambda: _join(texts, width, exact, block_size))
+    return keep_only_result(docs.sparkSession, lambda: _join(texts, tiling))
 
 
-def _join(texts: DataFrame, width: int, threshold: Fraction, block_size: int) -> DataFrame:
-    summary = map_texts(partial(_summarize, width, threshold), _SUMMARY)
+def _join(texts: DataFrame, tiling: Tiling) -> DataFrame:
+    summary = map_texts(partial(_summarize, tiling.width, tiling.threshold), _SUMMARY)
     rows = materialize(texts.select("doc_id", "key", summary.alias("set")).select("doc_id", "key", "set.*"))
     worded = rows.where("n_shingles > 0")
     by_set = worded.groupBy("digest", "n_shingles")
-    sets = materialize(by_set.agg(F.min("key").alias("key"), F.count("*").alias("copies")))
-    members = materialize(_cell_members(worded, sets, block_size))
-    links = materialize(_compare_tiles(texts, members, width, threshold))
-
-    roots = connected_components(links.select("key", "root")).withColumnRenamed("node", "key")
-    classes = (
-        sets.join(roots, "key", "left")
-        .join(links.groupBy("key").agg(F.sum("n_links").alias("n_links")), "key", "left")
-        .selectExpr("digest", "coalesce(root, key) as root", "coalesce(n_links, 0) + copies - 1 as n_links")
+    sets = materialize(by_set.agg(F.min("key").alias("node"), F.count("*").alias("copies")))
+    entries = materialize(_cell_members(worded, sets)).withColumn("cell", F.explode("cells"))
+
+    if tiling.count_links:
+        links = tiling.links(texts, entries.withColumn("seeks", F.lit(True)))
+        roots = connected_components(links.select("node", "root"))
+        sets = sets.join(links.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
+        n_links = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1
+    else:
+        roots, n_links = _scouted_roots(texts, entries, tiling), F.lit(None).cast("bigint")
+    classes = sets.join(roots, "node", "left").select(
+        "digest", F.coalesce("root", "node").alias("root"), n_links.alias("n_links")
     )
-    linked = worded.join(classes, "digest").select("doc_id", "key", "n_shingles", "root", "n_links")
-    return linked.union(rows.where("n_shingles = 0").selectExpr("doc_id", "key", "n_shingles", "key", "0L"))
+    linked = lookup(worded.drop("blocking"), materialize(classes), "digest", spread_by="key")
+    alone = rows.where("n_shingles = 0").selectExpr("doc_id", "key", "n_shingles", "key", "0L")
+    return linked.select("doc_id", "key", "n_shingles", "root", "n_links").union(alone)
 
 
 def _summarize(width: int, threshold: Fraction, texts: Texts) -> pa.Array:
@@ -96,68 +101,55 @@ def _summarize(width: int, threshold: Fraction, texts: Texts) -> pa.Array:
     )
 
 
-def _cell_members(rows: DataFrame, sets: DataFrame, block_size: int) -> DataFrame:
-    """The sets that share a blocking key with another, each with its cells and their numbers of blocks."""
+def _cell_members(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    """The sets that share a blocking key with another, each with its ``cells``.
+
+    A set's ``centrality`` is how often its keys are held. It is greatest for the text that others were edited from.
+    """
     handle = F.xxhash64("digest").alias("handle")
-    postings = rows.select(handle, "blocking").select("handle", F.explode("blocking").alias("blocking"))
+    postings = rows.select("key", handle, "blocking").withColumn("blocking", F.explode("blocking"))
+    cell = F.xxhash64("least", F.col("blocking").bitwiseAND(BAND_MASK))
     shared = materialize(
         postings.groupBy("blocking")
-        .agg(F.min("handle").alias("least"), F.max("handle").alias("greatest"))
+        .agg(F.min("handle").alias("least"), F.max("handle").alias("greatest"), F.count("*").alias("holders"))
         .where("least < greatest")
-        .select("blocking", F.xxhash64("least", F.col("blocking").bitwiseAND(BAND_MASK)).alias("cell"))
+        .select("blocking", "holders", cell.alias("cell"))
     )
-    cells = postings.join(shared, "blocking").select("handle", "cell").distinct()
-    entries = materialize(sets.select(handle, "key", "copies", "n_shingles").join(cells, "handle").drop("handle"))
-    places = F.count("*") + F.sum("n_shingles") / _SHINGLES_PER_PLACE
-    blocks = entries.groupBy("cell").agg(F.least(F.ceil(places / block_size), F.count("*")).alias("n_blocks"))
-    return (
-        entries.join(broadcast_if_small(materialize(blocks.where("n_blocks > 1"))), "cell", "left")
-        .groupBy("key", "copies")
-        .agg(F.collect_list(F.struct("cell", F.coalesce("n_blocks", F.lit(1)).alias("n_blocks"))).alias("cells"))
-    )
-
-
-def _compare_tiles(texts: DataFrame, members: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """For each tile and each set with links there, their number and the least set that they lead to."""
-    wanted = texts.join(broadcast_if_small(members.select("key")), "key", "left_semi")
-    tile = F.struct("cell", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     return (
-        members.join(wanted.select("key", "text").dropDuplicates(["key"]), "key")
-        .select("key", "copies", "text", F.col("cells.cell").alias("cells"), F.inline("cells"))
-        .withColumn("block", F.pmod(F.xxhash64("key"), "n_blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-        .select(tile.alias("tile"), "block", "key", "copies", "cells", "text")
-        .repartition("tile")
-        .sortWithinPartitions("tile", "key")
-        .mapInArrow(partial(_link_tiles, width, threshold), f"key {KEY_TYPE}, root {KEY_TYPE}, n_links bigint")
+        lookup(postings, shared, "blocking", spread_by="key", how="inner")
+        .groupBy("handle")
+        .agg(F.collect_set("cell").alias("cells"), F.sum("holders").alias("holders"))
+        .join(sets.select(handle, "node", "copies", "n_shingles"), "handle")
+        .selectExpr("node as key", "node", "copies", "n_shingles", "cells", "holders div copies as centrality")
     )
 
 
-def _link_tiles(width: int, threshold: Fraction, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (
-        {**row, "shingles": shingles}
-        for part, texts in sliced(batches)
-        for row, shingles in zip(part.drop_columns("text").to_pylist(), shingle_sets(texts, width), strict=True)
+def _scouted_roots(texts: DataFrame, entries: DataFrame, tiling: Tiling) -> DataFrame:
+    """The ``root`` of every ``node`` that is not the least of its class."""
+    centre = F.max(F.struct("centrality", "copies", "key"))["key"]
+    crowded = materialize(
+        entries.groupBy("cell")
+        .agg(tiling.n_blocks(F.lit(True)).alias("n_blocks"), F.count("*").alias("n_sets"), centre.alias("centre"))
+        .where((F.col("n_blocks") > _CROWDED_BLOCKS) & (F.col("n_sets") > _SCOUTS))
     )
-    found = (
-        link for tile, group in groupby(rows, lambda row: row["tile"]) for link in _link(tile, list(group), threshold)
+    is_scout = (F.col("key") == F.col("centre")) | (F.pmod(F.xxhash64("cell", "key"), "n_sets") < _SCOUTS)
+    entries = lookup(entries, crowded, "cell", spread_by="key").withColumn("seeks", F.coalesce(is_scout, F.lit(True)))
+    roots = connected_components(tiling.links(texts, entries).select("node", "root"))
+    if crowded.isEmpty():
+        return roots
+    remaining = _outsiders_seek(entries.where("not seeks"), roots)
+    merged = connected_components(tiling.links(texts, remaining).select("node", "root"))
+    moved = lookup(roots, merged.toDF("root", "onward"), "root", spread_by="node")
+    return moved.select("node", F.coalesce("onward", "root").alias("root")).union(merged)
+
+
+def _outsiders_seek(entries: DataFrame, roots: DataFrame) -> DataFrame:
+    """The entries with their class as ``node``, where those outside their cell's largest class seek."""
+    entries = materialize(
+        entries.join(roots, "node", "left").select(
+            "key", F.coalesce("root", "node").alias("node"), "copies", "n_shingles", "cells", "cell"
+        )
     )
-    for some in batched(found, 10_000):
-        yield pa.RecordBatch.from_pylist(some)
-
-
-def _link(tile: dict, rows: list[dict], threshold: Fraction) -> Iterator[dict]:
-    members = [
-        Member(row["shingles"], row["block"], frozenset(cell for cell in row["cells"] if cell < tile["cell"]))
-        for row in rows
-    ]
-    copies = np.array([row["copies"] for row in rows])
-    n_links, roots = np.zeros_like(copies), np.arange(len(rows))
-    for number, others in tile_links(members, tile["low"] != tile["high"], threshold):
-        n_links[number] += copies[others].sum()
-        n_links[others] += copies[number]
-        is_joined = np.zeros(len(rows), bool)
-        is_joined[roots[others]] = is_joined[roots[number]] = True
-        roots[is_joined[roots]] = is_joined.argmax()
-    for number in np.flatnonzero(n_links):
-        yield {"key": rows[number]["key"], "root": rows[roots[number]]["key"], "n_links": int(n_links[number])}
+    sizes = entries.groupBy("cell", "node").count()
+    largest = materialize(sizes.groupBy("cell").agg(F.max(F.struct("count", "node"))["node"].alias("largest")))
+    return lookup(entries, largest, "cell", spread_by="key").withColumn("seeks", F.col("node") != F.col("largest"))

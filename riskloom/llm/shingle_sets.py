@@ -66,12 +66,15 @@ class Member:
     earlier_cells: frozenset[int]
 
 
-def tile_links(members: Sequence[Member], across_blocks: bool, threshold: Fraction) -> Iterator[tuple[int, np.ndarray]]:
+def tile_links(
+    members: Sequence[Member], across_blocks: bool, threshold: Fraction, classes: np.ndarray | None = None
+) -> Iterator[tuple[int, np.ndarray]]:
     """Each member's number with those of the later members that it links to, if any.
 
     A pair must pass three ever dearer tests: sizes, bitmaps, and the intersection of the sorted shingles. Each
     bit in which two bitmaps differ stands for a shingle that only one set has, which bounds their overlap from
     above (Sandes, Teodoro and Melo, 2017). A pair that also meets in an earlier cell is left to that one.
+    A pair with equal ``classes`` is passed over, and the caller may merge classes between results.
     """
     low, high = threshold.as_integer_ratio()
     sizes = np.array([len(member.shingles) for member in members])
@@ -81,6 +84,10 @@ def tile_links(members: Sequence[Member], across_blocks: bool, threshold: Fracti
         others = np.arange(number + 1, len(members))
         if across_blocks:
             others = others[blocks[others] != member.block]
+        if classes is not None:
+            others = others[classes[others] != classes[number]]
+        if not len(others):
+            continue
         together = sizes + sizes[number]
         needed = -(-together * low // (low + high))
         others = others[np.minimum(sizes[others], sizes[number]) >= needed[others]]

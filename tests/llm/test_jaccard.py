@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from riskloom.llm.components import connected_components
 from riskloom.llm.jaccard import drop_near_duplicates, similarity_classes
 from riskloom.llm.shingle_sets import Member, blocking_keys, tile_links
+from riskloom.llm.tiles import Tiling
 from riskloom.sources.tables import small_table
 from tests.llm import brute_force
 from tests.llm.corpus import by_id, documents, edited, prose
@@ -45,6 +46,41 @@ def test_classes_and_link_counts_match_brute_force(spark, small_batches, width,
     assert [(row["n_shingles"], row["component_id"], row["n_links"]) for row in found] == expected
 
 
+@pytest.fixture
+def texts_sent(monkeypatch) -> list[int]:
+    """Records how many texts each pass sends to tiles."""
+    sent, seats = [], Tiling.seats
+
+    def counted(tiling, entries):
+        found = seats(tiling, entries)
+        sent.append(sum(seat.n_partners for row in found.collect() for seat in row.seats))
+        return found
+
+    monkeypatch.setattr(Tiling, "seats", counted)
+    return sent
+
+
+def test_links_that_the_scouts_miss_are_found_afterwards(spark, small_batches, texts_sent):
+    draw = random.Random(6)
+    original = prose(draw, 150)
+    texts = [edited(draw, original, draw.choice([1, 3, 4])) for _ in range(120)]
+    texts += [edited(draw, draw.choice(texts), draw.randrange(3)) for _ in range(120)] + [None, ""]
+    found = by_id(similarity_classes(documents(spark, texts), 3, 0.9, block_size=4, count_links=False))
+    expected = brute_force.similarity_classes(texts, 3, "0.9")
+    assert [(row["n_shingles"], row["component_id"]) for row in found] == [row[:2] for row in expected]
+    assert len(texts_sent) == 2 and texts_sent[1] > 0
+
+
+def test_a_crowd_of_near_copies_is_joined_without_meeting_pair_by_pair(spark, texts_sent):
+    draw = random.Random(7)
+    original = prose(draw, 100)
+    # Each copy links to the original, but hardly any to another copy.
+    texts = [*(edited(draw, original, 1) for _ in range(3000)), original]
+    found = by_id(similarity_classes(documents(spark, texts), 3, 0.9, block_size=32, count_links=False))
+    assert [row["component_id"] for row in found] == [0] * len(texts)
+    assert sum(texts_sent) < 12 * len(texts)
+
+
 def test_one_document_of_each_class_stays(spark):
     draw = random.Random(4)
     first, second = prose(draw, 200), prose(draw, 200)

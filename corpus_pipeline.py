@@ -43,7 +43,7 @@ def secret_redaction(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pieces of token ids with their checksum and their places in sequences of 2,048. A null text is empty."""
-    return pack_pieces(token_pieces(docs).withColumn("ids_crc32", F.crc32("ids")))
+    return pack_pieces(token_pieces(docs), finish=lambda pieces: pieces.withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [

@@ -7,14 +7,14 @@ n-th piece of each length goes, so placing the pieces takes one numbering and on
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.frames import materialize
-from riskloom.llm.packing_plan import Pattern, plan_patterns
+from riskloom.llm.packing_plan import Pattern, plan_packing
 from riskloom.llm.tokens import ID_TYPE
 from riskloom.sources.tables import small_table
 
@@ -22,19 +22,30 @@ from riskloom.sources.tables import small_table
 _LANES = 2**13
 
 
-def pack_pieces(pieces: DataFrame, window: int = 2048) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame,
+    window: int = 2048,
+    max_padding: float = 0.01,
+    finish: Callable[[DataFrame], DataFrame] = lambda pieces: pieces,
+) -> DataFrame:
     """Give each piece a ``sequence_id``, counted from 0, and its ``offset`` there, without gaps or overflow.
 
-    ``pieces`` has ``doc_id``, ``start`` and a ``length`` from 1 to ``window``, as ``tokens.tokenize`` returns them.
-    Its other columns are kept, unless they have one of the two new names. Every row is placed once, repeated
-    rows and null ids included, and no piece is cut again. Planning suits windows of up to about 8,192.
+    ``pieces`` has ``doc_id``, ``start``, ``ids`` and a ``length`` from 1 to ``window``, as ``tokens.tokenize`` returns
+    them. Its other columns are kept, unless they have one of the two new names. Every token is placed once, those
+    of repeated rows and null ids included. Planning suits windows of up to about 8,192.
+
+    Pieces stay whole unless more than ``max_padding`` would be padding. Then they are computed once more and some
+    are cut. ``finish`` may change the columns of the final pieces before they move, such as ids into a checksum.
     """
-    rows = materialize(pieces.drop("sequence_id", "offset"))
-    histogram = _histogram(rows, window)
+    pieces = pieces.drop("sequence_id", "offset")
+    rows = materialize(finish(pieces))
+    cuts, histogram, patterns = plan_packing(_histogram(rows, window), max_padding)
+    if cuts:
+        rows = materialize(finish(_cut(pieces, cuts)))
     # A plan has at most a few patterns for each length, so its size is bounded by the window.
     slots = small_table(
         rows.sparkSession,
-        _slots(plan_patterns(histogram)),
+        _slots(patterns),
         "length bigint, first_rank bigint, repeats bigint, first_sequence bigint, offset bigint",
     )
     return (
@@ -73,6 +84,21 @@ def _histogram(pieces: DataFrame, window: int) -> np.ndarray:
     return histogram
 
 
+def _cut(pieces: DataFrame, cuts: Mapping[int, Sequence[int]]) -> DataFrame:
+    """The pieces with those of the lengths in ``cuts`` replaced by their parts. There are few for each length."""
+    parts = [(length, sum(own[:number]), part) for length, own in cuts.items() for number, part in enumerate(own)]
+    table = small_table(pieces.sparkSession, parts, "length bigint, skip int, part int")
+    skip, part = F.coalesce("skip", F.lit(0)), F.coalesce("part", F.col("length").cast("int"))
+    row = (
+        F.col("row")
+        .withField("start", F.col("row.start") + skip)
+        .withField("length", part.cast("bigint"))
+        .withField("ids", F.substring("row.ids", skip * ID_TYPE.itemsize + 1, part * ID_TYPE.itemsize))
+    )
+    whole = pieces.select("length", F.struct("*").alias("row"))
+    return whole.join(F.broadcast(table), "length", "left").select(row.alias("row")).select("row.*")
+
+
 def _slots(patterns: Sequence[Pattern]) -> Iterator[tuple[int, ...]]:
     """Each place of each pattern, with the ranks of the pieces and the ids of the sequences that it takes."""
     placed, first_sequence = Counter(), 0

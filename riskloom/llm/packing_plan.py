@@ -21,6 +21,37 @@ class Pattern(NamedTuple):
     repeats: int
 
 
+class Plan(NamedTuple):
+    """The parts that some lengths are to be cut into, the histogram after those ``cuts``, and its patterns."""
+
+    cuts: dict[int, list[int]]
+    histogram: np.ndarray
+    patterns: list[Pattern]
+
+
+def plan_packing(histogram: np.ndarray, max_padding: float) -> Plan:
+    """A plan that pads at most the share ``max_padding`` of all sequences but one.
+
+    Whole pieces usually do. Where they cannot, as when most are just over half a window, the lengths in poorly
+    filled sequences are cut at half the window, then at a quarter and so on, since such parts fill it exactly.
+    """
+    size = window = len(histogram) - 1
+    well_filled, n_tokens = (1 - max_padding) * window, int(histogram @ np.arange(window + 1))
+    parts = {length: [length] for length in np.flatnonzero(histogram).tolist()}
+    stock, patterns = histogram, plan_patterns(histogram)
+    while size > 1 and (sum(pattern.repeats for pattern in patterns) - 1) * well_filled > n_tokens:
+        size //= 2
+        loose = {length for lengths, _ in patterns if sum(lengths) < well_filled for length in lengths if length > size}
+        if not loose:
+            continue
+        stock = np.zeros_like(histogram)
+        for length, own in parts.items():
+            parts[length] = [short for part in own for short in (_split(part, size) if part in loose else [part])]
+            np.add.at(stock, parts[length], histogram[length])
+        patterns = plan_patterns(stock)
+    return Plan({length: own for length, own in parts.items() if len(own) > 1}, stock, patterns)
+
+
 def plan_patterns(histogram: np.ndarray) -> list[Pattern]:
     """Patterns that use exactly ``histogram[n]`` pieces of each length ``n``. Its last index is the window."""
     stock = histogram.copy()
@@ -85,6 +116,10 @@ def _unused(combinations: np.ndarray, repeats: np.ndarray, histogram: np.ndarray
     return left
 
 
+def _split(length: int, size: int) -> list[int]:
+    return [min(size, length - start) for start in range(0, length, size)]
+
+
 def _take(stock: np.ndarray, lengths: list[int], wanted: int) -> Pattern:
     """Remove the pieces of up to ``wanted`` sequences from the stock."""
     lengths = [length for length in lengths if length]

@@ -103,7 +103,8 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document goes in sequences of 2,048 tokens, with a checksum of its ids."""
     pieces = token_pieces(corpus_table(spark, data_dir, "documents"), tokenizer_dir)
-    return pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    columns = ["doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"]
+    return pack_pieces(pieces, finish=lambda final: final.select(columns))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,8 +115,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's class under a Jaccard similarity of 0.9 on three-word shingles, and its number of links."""
-    return similarity_classes(corpus_table(spark, data_dir, "documents"), width=3, threshold=0.9)
+    """Every document's class under a Jaccard similarity of 0.9 on three-word shingles."""
+    return similarity_classes(corpus_table(spark, data_dir, "documents"), width=3, threshold=0.9, count_links=False)
 
 
 def _id_checksum() -> Column:

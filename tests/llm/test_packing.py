@@ -1,6 +1,7 @@
 """Packed sequences give back every document's tokens, with little padding."""
 
 import random
+import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -10,7 +11,8 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from riskloom.llm.packing import assemble_sequences, pack_pieces
-from riskloom.llm.packing_plan import exact_combinations, nonnegative_least_squares, plan_patterns
+from riskloom.llm.packing_plan import exact_combinations, nonnegative_least_squares, plan_packing, plan_patterns
+from riskloom.llm.queries import TOKENIZER_FILE, packed_pieces
 from riskloom.llm.tokens import tokenize
 from tests.llm.corpus import documents, prose
 from tests.rows import collected
@@ -42,6 +44,42 @@ def test_typical_lengths_need_little_padding():
     assert lengths.sum() / (512 * n_sequences) > 0.995
 
 
+@given(st.dictionaries(st.integers(1, 100), st.sampled_from([1, 3, 500, 10**9]), max_size=5), st.integers(100, 128))
+@settings(max_examples=25, deadline=None, database=None)
+def test_any_lengths_are_packed_within_the_padding_limit(counts, window):
+    histogram = np.zeros(window + 1, np.int64)
+    histogram[list(counts)] = list(counts.values())
+    cuts, _, patterns = plan_packing(histogram, max_padding=0.01)
+    n_tokens = sum(length * count for length, count in counts.items())
+    assert all(sum(parts) == length for length, parts in cuts.items())
+    assert sum(sum(lengths) * repeats for lengths, repeats in patterns) == n_tokens
+    assert (sum(pattern.repeats for pattern in patterns) - 1) * window * 99 <= n_tokens * 100
+
+
+def test_pieces_that_pack_well_are_not_cut():
+    assert not plan_packing(np.bincount([40, 24] * 50 + [33], minlength=65), max_padding=0.01).cuts
+
+
+def test_documents_just_over_half_a_window_are_cut_and_keep_true_checksums(spark, tokenizer_dir, tmp_path):
+    draw = random.Random(14)
+    texts = [" ".join(draw.choices("abcdefg", k=draw.choice([1100, 1535, 3400]))) for _ in range(60)]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    pieces = collected(packed_pieces(spark, str(tmp_path)))
+
+    tokenizer = Tokenizer.from_file(f"{tokenizer_dir}/{TOKENIZER_FILE}")
+    ids = [np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 1], "<u4") for text in texts]
+    covered, filled = [0] * len(texts), defaultdict(int)
+    for piece in sorted(pieces, key=lambda piece: piece["start"]):
+        assert piece["start"] == covered[piece["doc_id"]]
+        covered[piece["doc_id"]] += piece["length"]
+        assert piece["ids_crc32"] == zlib.crc32(ids[piece["doc_id"]][piece["start"] : covered[piece["doc_id"]]])
+    for piece in sorted(pieces, key=lambda piece: piece["offset"]):
+        assert piece["offset"] == filled[piece["sequence_id"]]
+        filled[piece["sequence_id"]] += piece["length"]
+    assert covered == [len(own) for own in ids] and max(filled.values()) <= 2048
+    assert sum(covered) >= 0.99 * 2048 * (len(filled) - 1)
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_sequences_round_trip_to_the_tokenizer_s_ids(spark, tokenizer_dir, name):
     draw = random.Random(13)

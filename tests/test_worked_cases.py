@@ -1,10 +1,13 @@
 """Reports on inputs small enough to work out by hand."""
 
 from datetime import timedelta
+from math import sqrt
 
-from riskloom.plans import ingest, online, rollout, scoring, traffic
+import pytest
+
+from riskloom.plans import drift, ingest, online, rollout, scoring, traffic
 from tests.compare import assert_rows
-from tests.rows import ACCOUNTS, CITIES, START, collected, message, stored_rows, transaction
+from tests.rows import ACCOUNTS, CITIES, START, collected, lake_record, message, stored_rows, transaction
 
 HOUR, DAY = timedelta(hours=1), timedelta(days=1)
 
@@ -80,6 +83,22 @@ def test_backtest_requests(spark, sample_dir, tables):
     ]
 
 
+def test_drift_small_baseline(spark, tables):
+    # The train split is the first 14 rows, of which 5, 5 and 4 are at the hours 0, 1 and 2.
+    history = [transaction(day, START + day * DAY + day % 3 * HOUR) for day in range(20)]
+    landed = [
+        transaction(day, START + day * DAY, amount=100.0 + day, merchant_category=("grocery", "travel")[day % 2])
+        for day in range(30, 36)
+    ]
+    lake = [lake_record(line, row) for line, row in enumerate(landed)]
+    data_dir = tables(transactions=history, lake_records=lake, accounts=ACCOUNTS, cities=CITIES)
+    found = {name: rest for name, *rest in drift.drift_small_baseline(spark, data_dir).collect()}
+    assert found["amount"] == ["ks", pytest.approx(1), pytest.approx(1.358 * sqrt(20 / 84)), True]
+    assert found["hour_of_day"] == ["chi_square", pytest.approx(10.8), 5.991, True]
+    assert found["category_travel"] == ["z", pytest.approx(0.5 / sqrt(0.85 * 0.15 * 20 / 84)), 1.96, True]
+    assert found["category_dining"] == ["z", 0, 1.96, False]
+
+
 def test_traffic_panels(spark, tables):
     def request(seconds, duration, **fields):
         usual = {"method": "POST", "path": "/predict", "status_code": 200, "is_fraud": False, "model": "forest"}

@@ -88,7 +88,7 @@ def fit(data: TrainingSet, settings: Settings) -> tuple[Model, list[float]]:
         for turn in range(turns):
             train = partial(_train_shares, state, settings, data.weights.pos_weight, number)
             totals = sum_of_parts(shares.where(F.col("turn") == turn), train, settings.shards)
-            if np.ndim(totals):
+            if totals.any():
                 state, loss = _combined(state, totals[:-1]), loss + float(totals[-1])
         losses.append(loss / max(n_rows, 1))
 

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from riskloom.schemas import MODEL_INPUTS
 
-# The most vectors that are added up in one place.
+# The most vectors that are added up in one place, and the most numbers in them together.
 FAN_IN = 64
+FAN_IN_NUMBERS = 2**24
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -22,12 +23,16 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def sum_of_parts(
-    rows: DataFrame, parts_of: Callable[[Iterable[pa.RecordBatch]], Iterable[tuple[int, np.ndarray]]], n_parts: int
+    rows: DataFrame,
+    parts_of: Callable[[Iterable[pa.RecordBatch]], Iterable[tuple[int, np.ndarray]]],
+    n_parts: int,
+    size: int = 1,
 ) -> np.ndarray:
-    """The sum of the vectors that the tasks yield, each with a number below ``n_parts``.
+    """The sum of the vectors of ``size`` numbers that the tasks yield, each with a number below ``n_parts``.
 
     They are added in a tree and in the order of their numbers, so at most ``FAN_IN`` of them come back.
     """
+    fan_in = max(min(FAN_IN, FAN_IN_NUMBERS // max(size, 1)), 2)
 
     def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, vector in parts_of(batches):
@@ -37,10 +42,10 @@ def sum_of_parts(
         return pa.table({"part": [key[0].as_py()], "vector": [_added(parts).tobytes()]})
 
     parts = rows.mapInArrow(packed, "part bigint, vector binary")
-    while n_parts > FAN_IN:
-        branches = parts.withColumn("branch", F.expr(f"part div {FAN_IN}")).groupBy("branch")
-        parts, n_parts = branches.applyInArrow(add_branch, parts.schema), -(-n_parts // FAN_IN)
-    return _added(parts.toArrow())
+    while n_parts > fan_in:
+        branches = parts.withColumn("branch", F.expr(f"part div {fan_in}")).groupBy("branch")
+        parts, n_parts = branches.applyInArrow(add_branch, parts.schema), -(-n_parts // fan_in)
+    return np.zeros(size) + _added(parts.toArrow())
 
 
 def _added(parts: pa.Table) -> np.ndarray:

@@ -1,7 +1,7 @@
 """Each operator applied to a folder of corpus tables, reporting on every row.
 
-The folder holds ``documents``, ``pages``, ``benchmark`` and ``labels`` as ``<name>.parquet``. Where an operator
-returns texts or token ids, its report carries a digest of them.
+The folder holds ``documents``, ``pages``, ``benchmark``, ``labels`` and ``embeddings`` as ``<name>.parquet``. Where an
+operator returns texts or token ids, its report carries a digest of them.
 """
 
 from __future__ import annotations
@@ -11,10 +11,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.llm.byte_pairs import encode_texts, load_codec
 from riskloom.llm.decontamination import find_contamination
 from riskloom.llm.html_templates import extract_main_text
 from riskloom.llm.jaccard import similarity_classes
 from riskloom.llm.language import fit_language_model, identify_language
+from riskloom.llm.lexical_search import rank_documents
 from riskloom.llm.licences import fit_licence_model, scan_licences
 from riskloom.llm.packing import pack_pieces
 from riskloom.llm.quality import judge_documents
@@ -22,11 +24,15 @@ from riskloom.llm.repeats import remove_repeats
 from riskloom.llm.secret_scan import BASE_RULES, find_secrets
 from riskloom.llm.tokens import tokenize
 from riskloom.llm.toxicity import fit_toxicity_model, score_toxicity
+from riskloom.llm.whitening import fit_whitening, identity_error, whiten
 from riskloom.sources import files
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+BYTE_TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 1
 TOXIC_FROM = 0.7
+# Embeddings are whitened in fixed point: this many steps to a unit, counted from an offset.
+FIXED_POINT_STEPS, FIXED_POINT_OFFSET = 1024, 100_000
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -119,5 +125,58 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity_classes(corpus_table(spark, data_dir, "documents"), width=3, threshold=0.9, count_links=False)
 
 
+def best_documents_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by BM25."""
+    return rank_documents(corpus_table(spark, data_dir, "documents"), corpus_table(spark, data_dir, "benchmark"), k=50)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding, in fixed point, on each of the eight leading components, with the fit's diagnostics.
+
+    ``deviation`` is the squared distance from the mean times the squared number of rows. It is exact, or null if it
+    exceeds 64 bits. A vector with an entry that 64 bits cannot hold is not usable.
+    """
+
+    def fixed_point(entry: Column) -> Column:
+        scaled = entry.cast("double") * FIXED_POINT_STEPS
+        return F.when(F.abs(scaled) < 2.0**62, F.floor(scaled) + FIXED_POINT_OFFSET)
+
+    stored = corpus_table(spark, data_dir, "embeddings")
+    rows = stored.select("vec_id", F.transform("embedding", fixed_point).alias("x"))
+    model = fit_whitening(rows, 8, "x")
+    n_rows = F.lit(model.n_rows).cast("bigint")
+
+    def gap(entry: Column, total: Column) -> Column:
+        return F.try_subtract(F.try_multiply(n_rows, F.coalesce(entry, F.lit(0))), total)
+
+    gaps = F.zip_with("x", F.array(*(F.lit(str(total)).try_cast("bigint") for total in model.sums)), gap)
+    deviation = F.aggregate(gaps, F.lit(0).cast("bigint"), lambda sum_, one: F.try_add(sum_, F.try_multiply(one, one)))
+    return (
+        whiten(rows, model, "x")
+        .select("vec_id", deviation.alias("deviation"), "whitened")
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("place") + 1).alias("component"),
+            n_rows.alias("n"),
+            "deviation",
+            "whitened",
+            F.lit(model.explained.tolist()).cast("array<double>")[F.col("place")].alias("explained"),
+            F.lit(identity_error(rows, model, "x")).alias("identity_error"),
+        )
+    )
+
+
+def byte_pair_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of every document's byte-pair ids and of the text that they decode to."""
+    codec = load_codec(spark, files.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], BYTE_TOKENIZER_FILE))
+    return encode_texts(corpus_table(spark, data_dir, "documents"), codec, round_trip=True).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def _id_checksum() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary"))

@@ -89,3 +89,35 @@ SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base
     rate AS host_failure_rate, coalesce(rate > 0.6, false) AS host_rejected
 FROM measured LEFT JOIN rates USING (host)
 """
+
+BEST_DOCUMENTS_PER_ITEM = r"""
+WITH texts AS (
+    SELECT true AS is_item, item_id AS id, text FROM (SELECT DISTINCT item_id, text FROM benchmark)
+    UNION ALL
+    SELECT false, doc_id, text FROM documents
+), terms AS (
+    SELECT is_item, id, md5(text) AS version, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'
+    )) AS term
+    FROM texts
+), postings AS (
+    SELECT id AS doc_id, term, count(*) AS tf, sum(count(*)) OVER (PARTITION BY id)::BIGINT AS n,
+        count(*) OVER (PARTITION BY term) AS df
+    FROM terms WHERE NOT is_item GROUP BY id, term
+), corpus AS (
+    SELECT count(DISTINCT doc_id) AS n_documents, sum(tf)::BIGINT AS n_terms FROM postings
+), scored AS (
+    SELECT id AS item_id, version, doc_id, sum(
+        floor(1000 * ln((2 * n_documents + 2) / (2 * df + 1)))::BIGINT
+        * (1000000000 * tf // (1000 * tf + 20 * (50 + 50 * n * n_documents // n_terms)))
+    )::BIGINT AS score
+    FROM (SELECT DISTINCT id, version, term FROM terms WHERE is_item) JOIN postings USING (term), corpus
+    GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id, version ORDER BY score DESC, doc_id))::INT AS rank,
+    doc_id, score
+FROM scored
+WHERE score > 0
+QUALIFY rank <= 50
+"""

@@ -159,3 +159,9 @@ def struct_of(**fields: np.ndarray | pa.Array) -> pa.StructArray:
 def lists_of(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.ListArray:
     """Flat values as an array of lists with these sizes."""
     return pa.ListArray.from_arrays(pa.array(bounds_of(sizes), pa.int32()), values)
+
+
+def binary_of(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The stretches of ``values`` between successive ``bounds`` as byte strings, without a copy."""
+    offsets = (bounds * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter, defaultdict
 from fractions import Fraction
@@ -101,3 +102,21 @@ def base_secrets(text: str | None) -> list[tuple[str, int, int]]:
         if len(match[group]) >= least
     ]
     return sorted(spans, key=lambda span: span[1])
+
+
+def best_documents(docs: list[tuple[int | None, str | None]], item: str | None, k: int) -> list[tuple]:
+    """The id and BM25 score of the best documents for one query, from scoring them all."""
+
+    def terms(text: str | None) -> Counter:
+        return Counter(re.findall(rb"[a-z0-9\x80-\xff]+", (text or "").encode().lower()))
+
+    counted = [(doc_id, counts) for doc_id, text in docs if (counts := terms(text))]
+    n_documents, n_terms = len(counted), sum(counts.total() for _, counts in counted)
+    holders, wanted, scored = Counter(term for _, counts in counted for term in counts), terms(item), []
+    for doc_id, counts in counted:
+        norm, score = 50 + 50 * counts.total() * n_documents // n_terms, 0
+        for term in wanted.keys() & counts.keys():
+            weight = math.floor(1000 * math.log((2 * n_documents + 2) / (2 * holders[term] + 1)))
+            score += weight * (10**9 * counts[term] // (1000 * counts[term] + 20 * norm))
+        scored += [(doc_id, score)] * (score > 0)
+    return sorted(scored, key=lambda row: (-row[1], row[0] is None, row[0]))[:k]

@@ -9,6 +9,7 @@ from tests.compare import assert_same
 
 EXPECTED = {
     queries.benchmark_contamination: queries_sql.BENCHMARK_CONTAMINATION,
+    queries.best_documents_per_item: queries_sql.BEST_DOCUMENTS_PER_ITEM,
     queries.quality_verdicts: queries_sql.QUALITY_VERDICTS,
     queries.similar_documents: queries_sql.SIMILAR_DOCUMENTS,
 }

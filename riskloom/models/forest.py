@@ -1,33 +1,52 @@
-"""The production model: a class-balanced random forest, fitted by MLlib and stored as a tree table."""
+"""The production model: a class-balanced random forest, stored as a tree table.
+
+The rows are binned once for all trees. A tree's *crown*, its nodes with too many rows for one task, grows a level per
+pass: tasks count their rows by node and bin, and Spark sums the counts. The rows of every smaller node are then
+shuffled to one task, which grows that *branch* to its leaves (after Panda et al., 2009). So the passes follow the
+logarithm of the rows rather than the depth, and the huge histograms of the deep levels are never sent anywhere.
+"""
 
 from __future__ import annotations
 
-from functools import partial
+import math
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from itertools import batched
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.concurrency import MAX_STEPS_AT_ONCE, together
+from riskloom.models.binning import Binning
 from riskloom.models.bundle import TREE_COLUMNS, Model
+from riskloom.models.packed_rows import keep_working_memory, narrow, unpacked
 from riskloom.models.training_set import TrainingSet
+from riskloom.models.tree_growth import Draws, Growth, Splits
 from riskloom.models.trees import with_mean_leaf
 from riskloom.operators.frames import union_all
 from riskloom.operators.matrix import input_vector
-from riskloom.sources import files
-from riskloom.sources.scratch import shared_folder, stage, temporary_folder
+from riskloom.schemas import MODEL_INPUTS, ddl
+from riskloom.sources.scratch import stage
 
 N_TREES = 200
 MAX_DEPTH = 20
 MIN_LEAF_ROWS = 20
 SEED = 42
-# The candidate cuts of an input are quantiles under the balanced weights, so half of them follow the fraud.
 MAX_BINS = 32
-# Room for the split statistics of a level, so that even the widest takes one pass over the rows.
-LEVEL_MEGABYTES = 512
-GROVE_TREES = 50
-# About half a gigabyte of MLlib's cache.
-GROVE_ROWS_PER_CORE = 400_000
+
+# These decide how the work is spread, and never a split.
+# The most drawn rows of a branch, which take about 100 MB in its task.
+BRANCH_ROWS = 2**20
+# A grove of trees shuffles about this many drawn rows, at some 11 bytes each, but has at least so many trees.
+GROVE_ROWS, MIN_GROVE_TREES = 2**29, 16
+_TASK_ROWS = 2**22
+_CHUNK_ROWS = 2**16
+_NODES_PER_CHOICE = 1_024
+
+_SPLITS = "tree_id int, node bigint, input int, cut int, sizes array<double>"
+_NODES = "tree_id bigint, node bigint, input_index int, split_at double, leaf_value double"
 
 
 def fit(
@@ -40,65 +59,170 @@ def fit(
 ) -> Model:
     """Grow the trees on bootstrap samples of all train rows, trying six inputs at each split.
 
-    MLlib caches some 16 bytes per row and tree, so the forest is grown in groves. It also leaves the
-    executors idle while it chooses a level's splits, so as many groves run side by side as fit in memory.
+    The trees follow from the rows and settings alone, whatever the files, the cluster or the tasks that are repeated.
     """
-    spark = data.features.sparkSession
-    # MLlib checkpoints each row's place in the trees, which spares walking them from the root at every level.
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    rows = data.for_mllib().persist()
-
-    def grow_grove(first_tree: int) -> DataFrame:
-        estimator = RandomForestClassifier(
-            weightCol="weight",
-            numTrees=min(GROVE_TREES, n_trees - first_tree),
-            maxDepth=max_depth,
-            minInstancesPerNode=min_leaf_rows,
-            maxBins=max_bins,
-            maxMemoryInMB=LEVEL_MEGABYTES,
-            featureSubsetStrategy="sqrt",
-            # MLlib adds the partition number to the seed, so those of the groves must lie far apart.
-            seed=seed + (first_tree << 32),
-            cacheNodeIds=True,
-        )
-        return tree_table(spark, estimator.fit(rows)).withColumn("tree_id", F.col("tree_id") + first_tree)
-
-    steps = [partial(grow_grove, first_tree) for first_tree in range(0, n_trees, GROVE_TREES)]
-    try:
-        rows.count()
-        groves = together(spark, *steps, at_once=groves_at_once(data))
-    finally:
-        rows.unpersist()
-    return Model("random_forest", data.fills, trees=stage(union_all(groves)))
-
-
-def groves_at_once(data: TrainingSet) -> int:
-    """How many groves the executors have room for."""
-    room = GROVE_ROWS_PER_CORE * data.features.sparkSession.sparkContext.defaultParallelism
-    return min(max(room // max(data.n_train, 1), 1), MAX_STEPS_AT_ONCE)
-
-
-def tree_table(spark: SparkSession, fitted: RandomForestClassificationModel) -> DataFrame:
-    """An MLlib forest with one row per tree, made from the node table that MLlib saves."""
-    folder = files.join(temporary_folder(spark), "forest")
-    fitted.save(folder)
-    node = """struct(
-        nodeData.id,
-        if(nodeData.leftChild < 0, -1, nodeData.split.featureIndex) as input_index,
-        coalesce(get(nodeData.split.leftCategoriesOrThreshold, 0), 0) as split_at,
-        nodeData.leftChild as left_child,
-        nodeData.rightChild as right_child,
-        coalesce(try_divide(nodeData.impurityStats[1], nodeData.impurityStats[0] + nodeData.impurityStats[1]), 0)
-            as leaf_value)"""
-    return (
-        spark.read.parquet(files.join(folder, "data"))
-        .groupBy(F.col("treeID").cast("bigint").alias("tree_id"))
-        .agg(F.expr(f"sort_array(collect_list({node})) as nodes"))
-        .select("tree_id", *(f"nodes.{name}" for name in TREE_COLUMNS if name != "tree_id"))
+    if n_trees < 1 or not 0 <= max_depth <= 60:
+        raise ValueError("a forest needs a tree, and a depth from 0 to 60")
+    rows, sizes = narrow(data.part("train"), data.fills, seed), (data.weights.n_legitimate, data.weights.n_fraud)
+    binning = Binning.fit(rows, sizes, max_bins)
+    blocks = stage(binning.blocks(rows))
+    weights = tuple(data.n_train / max(2 * size, 1) for size in sizes)
+    growth = Growth(len(MODEL_INPUTS), max_bins, max_depth, min_leaf_rows, weights, seed)
+
+    n_groves = math.ceil(n_trees / max(GROVE_ROWS // max(data.n_train, 1), MIN_GROVE_TREES))
+    groves = (
+        _Grove(growth, binning, data.n_train, {tree: [] for tree in trees})
+        for trees in batched(range(n_trees), math.ceil(n_trees / n_groves))
     )
+    nodes = union_all(stage(grove.grow(blocks)) for grove in groves)
+    trees = nodes.groupBy("tree_id").applyInArrow(_as_tree, ddl(TREE_COLUMNS))
+    return Model("random_forest", data.fills, trees=stage(trees))
 
 
 def score(model: Model, features: DataFrame) -> DataFrame:
     """Add the mean fraud probability of the trees as ``score``."""
     return with_mean_leaf(features, model.trees, input_vector(model.fills), "score")
+
+
+@dataclass(frozen=True)
+class _Grove:
+    """Trees that grow together. ``crowns`` has the levels of each so far, with under ``n_rows / BRANCH_ROWS`` nodes."""
+
+    growth: Growth
+    binning: Binning
+    n_rows: int
+    crowns: dict[int, list[Splits]]
+
+    def grow(self, blocks: DataFrame) -> DataFrame:
+        """All nodes of the trees."""
+        spark = blocks.sparkSession
+        while any(len(self._large_nodes(crown)) for crown in self.crowns.values()):
+            self._add_level(blocks)
+        n_tasks = max(len(self.crowns) * self.n_rows // _TASK_ROWS, 3 * spark.sparkContext.defaultParallelism)
+        branches = (
+            blocks.mapInArrow(self._hand_over, "tree_id int, node bigint, rows binary")
+            .repartition(n_tasks, "tree_id", "node")
+            .groupBy("tree_id", "node")
+            .applyInArrow(lambda key, parts: self._grow_branch(key, parts), _NODES)
+        )
+        crowns = [self._node_rows(tree, crown) for tree, crown in self.crowns.items() if crown]
+        return branches.union(spark.createDataFrame(pa.concat_tables(crowns), _NODES)) if crowns else branches
+
+    def _add_level(self, blocks: DataFrame) -> None:
+        chosen = (
+            blocks.mapInArrow(self._count, "tree_id int, node bigint, part bigint, cell bigint, size double")
+            .groupBy("tree_id", "part", "node", "cell")
+            .agg(F.sum("size").alias("size"))
+            .groupBy("tree_id", "part")
+            .applyInArrow(lambda key, cells: _choose(self.growth, key, cells), _SPLITS)
+            .toArrow()
+            .sort_by("node")
+        )
+        for tree in chosen["tree_id"].unique().to_pylist():
+            own = chosen.filter(pc.field("tree_id") == tree)
+            sizes = pc.list_flatten(own["sizes"]).to_numpy().reshape(-1, 2, 2)
+            self.crowns[tree].append(Splits(*(own[name].to_numpy() for name in ("node", "input", "cut")), sizes))
+
+    def _is_large(self, splits: Splits) -> np.ndarray:
+        return self.growth.is_open(splits) & (splits.sizes.sum(axis=2) > BRANCH_ROWS)
+
+    def _large_nodes(self, crown: Sequence[Splits]) -> np.ndarray:
+        """The nodes of the crown's next level."""
+        return crown[-1].children[self._is_large(crown[-1])] if crown else np.ones(int(self.n_rows > BRANCH_ROWS), int)
+
+    def _count(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The filled cells of the histograms of all large nodes. The first cell keeps a node without rows known."""
+        keep_working_memory()
+        growing = {tree: nodes for tree, crown in self.crowns.items() if len(nodes := self._large_nodes(crown))}
+        for rows in unpacked(batches, self.binning.row_type, _CHUNK_ROWS):
+            bins, hashes = self.binning.decode(rows["code"]), rows["draw"].copy()
+            for tree, nodes in growing.items():
+                draws = Draws.at_one_node(bins, self.growth.times_drawn(tree, hashes))
+                for splits in self.crowns[tree]:
+                    draws = draws.descend(splits, self._is_large(splits))
+                sizes = self.growth.histograms(tree, nodes, draws).reshape(len(nodes), -1)
+                places, cells = np.nonzero((sizes > 0) | (np.arange(sizes.shape[1]) == 0))
+                found = {"node": nodes[places], "part": places // _NODES_PER_CHOICE, "cell": cells}
+                trees = np.full(len(cells), tree, "i4")
+                yield pa.record_batch({"tree_id": trees, **found, "size": sizes[places, cells]})
+
+    def _hand_over(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The drawn rows of each branch, as their codes followed by how often each is drawn."""
+        keep_working_memory()
+        for rows in unpacked(batches, self.binning.row_type, _CHUNK_ROWS):
+            codes, hashes = rows["code"].copy(), rows["draw"].copy()
+            bins = self.binning.decode(codes)
+            for tree, crown in self.crowns.items():
+                times = self.growth.times_drawn(tree, hashes)
+                parts = {
+                    node: codes.take(own).tobytes() + times.take(own).tobytes()
+                    for node, own in self._branches(crown, Draws.at_one_node(bins, times))
+                }
+                if parts:
+                    trees = np.full(len(parts), tree, "i4")
+                    yield pa.record_batch({"tree_id": trees, "node": list(parts), "rows": list(parts.values())})
+
+    def _branches(self, crown: Sequence[Splits], draws: Draws) -> Iterator[tuple[int, np.ndarray]]:
+        """The top node of each branch, with the numbers of the rows that reach it."""
+        width = draws.bins.shape[1]
+        if not crown:
+            yield 1, draws.starts // width
+        for splits in crown:
+            is_large = self._is_large(splits)
+            is_branch = self.growth.is_open(splits) & ~is_large
+            if is_branch.any():
+                leaving, nodes = draws.descend(splits, is_branch), splits.children[is_branch].tolist()
+                order = leaving.places.astype(np.min_scalar_type(len(nodes))).argsort(kind="stable")
+                parts = np.split(leaving.starts.take(order) // width, np.bincount(leaving.places).cumsum())
+                yield from ((node, own) for node, own in zip(nodes, parts, strict=False) if len(own))
+            draws = draws.descend(splits, is_large)
+
+    def _grow_branch(self, key: tuple, parts: pa.Table) -> pa.Table:
+        keep_working_memory()
+        tree, nodes, code_type = key[0].as_py(), np.array([key[1].as_py()]), self.binning.code_type
+        octets = [np.frombuffer(part.as_buffer(), np.uint8) for part in parts["rows"]]
+        halves = (np.split(own, [len(own) - len(own) // (code_type.itemsize + 1)]) for own in octets)
+        codes, times = map(np.concatenate, zip(*halves, strict=True))
+        draws, levels = Draws.at_one_node(self.binning.decode(codes.view(code_type)), times), []
+        chunks = draws.in_chunks(_CHUNK_ROWS // 2)
+        while len(nodes):
+            splits = self.growth.choose(tree, nodes, sum(self.growth.histograms(tree, nodes, own) for own in chunks))
+            is_open = self.growth.is_open(splits)
+            nodes, chunks = splits.children[is_open], [own.descend(splits, is_open) for own in chunks]
+            levels.append(splits)
+        return self._node_rows(tree, levels)
+
+    def _node_rows(self, tree: int, levels: Sequence[Splits]) -> pa.Table:
+        """The nodes of these levels, and those of their children that are leaves from the start."""
+        splits = Splits(*map(np.concatenate, zip(*levels, strict=True)))
+        is_split = splits.inputs >= 0
+        is_leaf = is_split[:, None] & ~self.growth.is_open(splits)
+        nodes, padding = np.append(splits.nodes, splits.children[is_leaf]), (0, np.count_nonzero(is_leaf))
+        return pa.table(
+            {
+                "tree_id": np.full(len(nodes), tree),
+                "node": nodes,
+                "input_index": np.pad(splits.inputs, padding, constant_values=-1).astype("i4"),
+                "split_at": np.pad(np.where(is_split, self.binning.cuts[splits.inputs, splits.cuts], 0), padding),
+                "leaf_value": self.growth.fraud_share(np.vstack([splits.sizes.sum(axis=1), splits.sizes[is_leaf]])),
+            }
+        )
+
+
+def _choose(growth: Growth, key: tuple, cells: pa.Table) -> pa.Table:
+    nodes, places = np.unique(cells["node"], return_inverse=True)
+    sizes = np.zeros((len(nodes), math.prod(growth.histogram_shape)))
+    sizes[places, cells["cell"]] = cells["size"]
+    splits = growth.choose(key[0].as_py(), nodes, sizes.reshape(-1, *growth.histogram_shape))
+    found = {"node": nodes, "input": splits.inputs.astype("i4"), "cut": splits.cuts.astype("i4")}
+    return pa.table({"tree_id": pa.repeat(key[0], len(nodes)), **found, "sizes": splits.sizes.reshape(-1, 4).tolist()})
+
+
+def _as_tree(key: tuple, nodes: pa.Table) -> pa.Table:
+    """In the order of their numbers, the children of the k-th split node come at the places 2k - 1 and 2k."""
+    nodes = nodes.sort_by("node")
+    lists = {name: nodes[name].to_numpy() for name in ("input_index", "split_at", "leaf_value")}
+    is_split = lists["input_index"] >= 0
+    for name, back in (("left_child", 1), ("right_child", 0)):
+        lists[name] = np.where(is_split, 2 * is_split.cumsum() - back, -1).astype("i4")
+    return pa.table({"tree_id": [key[0]], **{name: [values] for name, values in lists.items()}})

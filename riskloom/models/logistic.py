@@ -2,7 +2,8 @@
 
 With only 30 terms, each task can work out its share of the whole Hessian. Started from the fit to
 a small sample, Newton's method then needs only a few passes over the data, where MLlib's L-BFGS needs
-over a hundred on these heavy-tailed inputs.
+over a hundred on these heavy-tailed inputs. The rows are never standardized: their moments come from the
+pass that packs them, and the scaling is applied to each pass's gradient and Hessian.
 """
 
 from __future__ import annotations
@@ -17,11 +18,22 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.concurrency import together
 from riskloom.functions.numeric import sigmoid, sql_double
 from riskloom.models.bundle import Model
+from riskloom.models.packed_rows import (
+    NUMBERS,
+    keep_working_memory,
+    merged_moments,
+    moments_of,
+    narrow,
+    numbers_of,
+    scaler_of,
+    with_flags,
+)
 from riskloom.models.training_set import TrainingSet
-from riskloom.models.vectors import as_matrix, sum_of_parts
-from riskloom.operators.matrix import input_vector
+from riskloom.models.vectors import sum_of_parts
+from riskloom.operators.matrix import Scaler
 from riskloom.schemas import MODEL_INPUTS
 
 INVERSE_PENALTY = 1.0
@@ -49,21 +61,32 @@ def fit(data: TrainingSet, inverse_penalty: float = INVERSE_PENALTY, max_iterati
     The intercept, which is the last term, is not penalized.
     """
     class_sizes = np.array([data.weights.n_legitimate, data.weights.n_fraud])
-    rows = data.part("train").select(
-        input_vector(data.fills, data.scaler).cast("array<float>").alias("inputs"),
-        F.col("y_true").alias("label"),
-        (data.balanced_weight() * inverse_penalty).alias("weight"),
-        (F.xxhash64("transaction_id") / 2.0**64 + 0.5).alias("draw"),
-    )
-    blocks = rows.mapInArrow(partial(_pack, class_sizes), "block binary, sample binary").persist()
+    class_weights = inverse_penalty * class_sizes.sum() / np.maximum(2 * class_sizes, 1)
+    rows = narrow(data.part("train"), data.fills)
+    n_parts = rows.rdd.getNumPartitions()
+    blocks = rows.mapInArrow(partial(_pack, class_sizes), "block binary, moments binary, sample binary").persist()
+
+    def merged(column: str, of_value: Callable, size: int, add: Callable = sum) -> np.ndarray:
+        return sum_of_parts(blocks.select(column), partial(_of_partition, of_value, add), n_parts, size, add)
+
+    def over_all_rows(terms: np.ndarray) -> np.ndarray:
+        return merged("block", partial(_block_sums, class_weights, terms), 1 + _TERMS + _TERMS**2)
+
     try:
-        sample = b"".join(blocks.select("sample").where("length(sample) > 0").toArrow()["sample"].to_pylist())
-        n_parts = blocks.rdd.getNumPartitions()
-        start, *_ = _minimize(partial(_loss_sums, sample), np.zeros(_TERMS), max_iterations)
-        best, least, iterations = _minimize(partial(_sum_blocks, blocks, n_parts), start, max_iterations)
+        moments, samples = together(
+            rows.sparkSession,
+            partial(merged, "moments", np.frombuffer, 5 * len(MODEL_INPUTS), merged_moments),
+            blocks.select("sample").where("length(sample) > 0").toArrow,
+        )
+        scaler = scaler_of(moments)
+        sample = np.frombuffer(b"".join(samples["sample"].to_pylist())).reshape(-1, _TERMS + 1).T
+        inputs, labels, chances = sample[:-2], sample[-2].astype(int), sample[-1]
+        over_sample = partial(_loss_sums, inputs, labels, class_weights[labels] / chances)
+        start, *_ = _minimize(partial(_standardized, scaler, over_sample), np.zeros(_TERMS), max_iterations)
+        best, least, iterations = _minimize(partial(_standardized, scaler, over_all_rows), start, max_iterations)
     finally:
         blocks.unpersist()
-    model = Model("logistic_regression", data.fills, float(best[-1]), data.scaler, best[:-1].tolist())
+    model = Model("logistic_regression", data.fills, float(best[-1]), scaler, best[:-1].tolist())
     return Fit(model, least, iterations)
 
 
@@ -95,37 +118,51 @@ def _minimize(
     return best, least, iterations
 
 
+def _standardized(scaler: Scaler, raw_sums_at: Callable[[np.ndarray], np.ndarray], terms: np.ndarray) -> np.ndarray:
+    """The sums for terms of the standardized inputs, by the chain rule from those for the raw inputs."""
+    to_raw = np.diag(np.append(1 / np.array(scaler.divisors), 1))
+    to_raw[-1, :-1] = -np.divide(scaler.means, scaler.divisors)
+    loss, gradient, hessian = np.split(raw_sums_at(to_raw @ terms), [1, 1 + _TERMS])
+    return np.hstack([loss, gradient @ to_raw, (to_raw.T @ hessian.reshape(_TERMS, _TERMS) @ to_raw).ravel()])
+
+
 def _pack(class_sizes: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each batch, and its sampled rows, as dense single-precision matrices, so that the passes convert no rows.
+    """Each batch as a block in single precision, with its exact moments and its sampled rows.
 
-    Rows far from the mean shape the fit most, so they are the likelier to be sampled, and weigh the less.
+    Rows far from the batch's mean shape the fit most, so they are the likelier to be sampled, and weigh the less.
     """
+    keep_working_memory()
     for batch in batches:
-        block = np.ones((len(batch), _TERMS + 2), np.float32)
-        block[:, : _TERMS - 1], block[:, -2], block[:, -1] = as_matrix(batch["inputs"]), batch["label"], batch["weight"]
-        remoteness = np.square(block[:, :_TERMS]).mean(axis=1) / class_sizes.sum()
-        chance = np.minimum(START_ROWS * np.maximum(1 / class_sizes[batch["label"].to_numpy()], remoteness), 1)
-        is_sampled = batch["draw"].to_numpy() < chance
-        sample = block[is_sampled]
-        sample[:, -1] /= chance[is_sampled]
-        yield pa.record_batch({"block": [block.tobytes()], "sample": [sample.tobytes()]})
-
-
-def _sum_blocks(blocks: DataFrame, n_parts: int, terms: np.ndarray) -> np.ndarray:
-    def of_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
-        sums = (_loss_sums(block.as_buffer(), terms) for batch in batches for block in batch["block"])
-        yield TaskContext.get().partitionId(), sum(sums, np.zeros(1 + _TERMS + _TERMS**2))
-
-    return sum_of_parts(blocks.select("block"), of_partition, n_parts)
-
-
-def _loss_sums(block: bytes, terms: np.ndarray) -> np.ndarray:
-    """The weighted log loss of a block's rows, followed by its gradient and its Hessian."""
-    rows = np.frombuffer(block, np.float32).reshape(-1, _TERMS + 2)
-    inputs, labels, weights = rows[:, :_TERMS].astype(float), rows[:, -2], rows[:, -1].astype(float)
-    logits = inputs @ terms
-    softplus = np.logaddexp(0, logits)
+        numbers, categories, labels = numbers_of(batch), batch["category"].to_numpy(), batch["label"].to_numpy()
+        moments = moments_of(inputs := with_flags(numbers, categories))
+        own = scaler_of(moments)
+        remoteness = np.power(own.divisors, -2.0) @ np.square(inputs - np.c_[own.means]) / len(inputs)
+        chances = np.minimum(START_ROWS * np.maximum(1 / class_sizes[labels], remoteness / class_sizes.sum()), 1)
+        drawn = np.flatnonzero(batch["draw"].to_numpy() / 2.0**64 + 0.5 < chances)
+        block = numbers.astype("<f4").tobytes() + categories.tobytes() + labels.tobytes()
+        sample = np.vstack([inputs[:, drawn], labels[drawn], chances[drawn]]).T
+        yield pa.record_batch({"block": [block], "moments": [moments.tobytes()], "sample": [sample.tobytes()]})
+
+
+def _of_partition(of_value: Callable, add: Callable, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    keep_working_memory()
+    if parts := [of_value(value.as_buffer()) for batch in batches for value in batch.column(0)]:
+        yield TaskContext.get().partitionId(), add(parts)
+
+
+def _block_sums(class_weights: np.ndarray, terms: np.ndarray, block: pa.Buffer) -> np.ndarray:
+    n_rows = len(block) // (4 * len(NUMBERS) + 2)
+    numbers, categories, labels = np.split(np.frombuffer(block, np.int8), [-2 * n_rows, -n_rows])
+    inputs = with_flags(numbers.view("<f4").reshape(-1, n_rows), categories)
+    return _loss_sums(inputs, labels, class_weights[labels], terms)
+
+
+def _loss_sums(inputs: np.ndarray, labels: np.ndarray, weights: np.ndarray, terms: np.ndarray) -> np.ndarray:
+    """The weighted log loss of the rows in the columns of ``inputs``, followed by its gradient and its Hessian."""
+    inputs = np.vstack([inputs, np.ones(len(labels))])
+    logits = terms @ inputs
+    softplus = np.maximum(logits, 0) + np.log1p(np.exp(-np.abs(logits)))
     chance = np.exp(logits - softplus)
-    loss, gradient = weights @ (softplus - labels * logits), (weights * (chance - labels)) @ inputs
-    inputs *= np.sqrt(weights * chance * (1 - chance))[:, None]
-    return np.hstack([loss, gradient, (inputs.T @ inputs).ravel()])
+    loss, gradient = weights @ (softplus - labels * logits), inputs @ (weights * (chance - labels))
+    inputs *= np.sqrt(weights * chance * (1 - chance))
+    return np.hstack([loss, gradient, (inputs @ inputs.T).ravel()])

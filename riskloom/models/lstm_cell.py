@@ -7,7 +7,8 @@ optimizer state is the flat weights, Adam's two moment estimates and the number
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 
@@ -15,6 +16,16 @@ import numpy as np
 BETA_1, BETA_2, EPSILON = 0.9, 0.999, 1e-8
 
 
+class _Trace(NamedTuple):
+    """What a layer saw and worked out at each step. ``seen`` and ``cells`` have one more entry, the final state."""
+
+    seen: np.ndarray
+    gates: np.ndarray
+    cells: np.ndarray
+    squashed: np.ndarray
+    hidden: np.ndarray
+
+
 def sigmoid(values: np.ndarray) -> np.ndarray:
     """The logistic function. Overflow for very negative values rightly gives 0."""
     with np.errstate(over="ignore"):
@@ -37,7 +48,7 @@ def forward(layers: Sequence[np.ndarray], coef: np.ndarray, intercept: float, wi
     """The logit of each window."""
     steps = windows
     for layer in layers:
-        steps = [hidden for hidden, _ in _run(layer, steps)]
+        steps = _run(layer, steps).hidden
     return coef @ steps[-1] + intercept
 
 
@@ -52,17 +63,17 @@ def loss_and_gradient(
     """Mean cross-entropy, with fraud rows counting ``fraud_weight`` times, and its flat gradient."""
     steps, traces = windows, []
     for layer in layers:
-        steps, trace = zip(*_run(layer, steps), strict=True)
-        traces.append(trace)
+        traces.append(_run(layer, steps))
+        steps = traces[-1].hidden
     logits = coef @ steps[-1] + intercept
     row_weights = np.where(labels == 1, fraud_weight, 1.0) / len(labels)
     loss = float(row_weights @ (np.logaddexp(0, logits) - logits * labels))
 
     d_logits = (row_weights * (sigmoid(logits) - labels)).astype(windows.dtype)
-    d_steps = [0] * (len(steps) - 1) + [np.outer(coef, d_logits)]
+    d_steps = {len(steps) - 1: np.outer(coef, d_logits)}
     gradient = [steps[-1] @ d_logits, d_logits.sum()]
-    for layer, trace in zip(layers[::-1], traces[::-1], strict=True):
-        d_layer, d_steps = _run_backward(layer, trace, d_steps)
+    for depth in reversed(range(len(layers))):
+        d_layer, d_steps = _run_backward(layers[depth], traces[depth], d_steps, is_lowest=not depth)
         gradient.insert(0, d_layer.ravel())
     return loss, np.hstack(gradient)
 
@@ -81,38 +92,59 @@ def _layer_sizes(n_inputs: int, units: int, n_layers: int) -> list[int]:
     return [4 * units * (width + units + 1) for width in [n_inputs] + [units] * (n_layers - 1)]
 
 
-def _run(layer: np.ndarray, steps: Sequence[np.ndarray]) -> Iterator[tuple[np.ndarray, tuple]]:
-    """The hidden state after each step, with what the backward pass needs of that step."""
-    hidden = cell = np.zeros((len(layer) // 4, steps[0].shape[1]), layer.dtype)
-    ones = np.ones_like(hidden[:1])
-    for step in steps:
-        seen = np.vstack([step, hidden, ones])
-        let_in, kept, candidate, let_out = np.split(layer @ seen, 4)
-        let_in, kept, candidate, let_out = sigmoid(let_in), sigmoid(kept), np.tanh(candidate), sigmoid(let_out)
-        cell_before, cell = cell, kept * cell + let_in * candidate
-        squashed = np.tanh(cell)
-        hidden = let_out * squashed
-        yield hidden, (seen, let_in, kept, candidate, let_out, cell_before, squashed)
-
-
-def _run_backward(layer: np.ndarray, trace: Sequence[tuple], d_outputs: Sequence) -> tuple[np.ndarray, list]:
-    """The gradients of a layer and of its input at each step, from those of its hidden states."""
+def _run(layer: np.ndarray, steps: np.ndarray) -> _Trace:
+    """All four gates take one call of tanh, since the sigmoid of x is half of 1 + tanh(x / 2)."""
+    (length, width, rows), units = steps.shape, len(layer) // 4
+    halved = layer * np.repeat(np.array([0.5, 0.5, 1, 0.5], layer.dtype), units)[:, None]
+    seen = np.empty((length + 1, width + units + 1, rows), layer.dtype)
+    gates = np.empty((length, 4, units, rows), layer.dtype)
+    cells, squashed = np.empty((2, length + 1, units, rows), layer.dtype)
+    seen[:-1, :width], seen[0, width:], seen[:, -1], cells[0] = steps, 0, 1, 0
+    hidden = seen[1:, width:-1]
+    for step, opened in enumerate(gates):
+        np.matmul(halved, seen[step], out=opened.reshape(len(layer), rows))
+        np.tanh(opened, out=opened)
+        for sigmoids in (opened[:2], opened[3]):
+            sigmoids += 1
+            sigmoids *= 0.5
+        let_in, kept, candidate, let_out = opened
+        cell = np.multiply(kept, cells[step], out=cells[step + 1])
+        cell += let_in * candidate
+        np.multiply(let_out, np.tanh(cell, out=squashed[step]), out=hidden[step])
+    return _Trace(seen, gates, cells, squashed, hidden)
+
+
+def _run_backward(
+    layer: np.ndarray, trace: _Trace, d_outputs: dict[int, np.ndarray], is_lowest: bool
+) -> tuple[np.ndarray, dict[int, np.ndarray]]:
+    """The gradient of a layer and, unless it is the lowest, of its inputs, from those of its hidden states by step."""
     units = len(layer) // 4
-    d_layer, d_inputs, d_hidden, d_cell = np.zeros_like(layer), [], 0, 0
-    for step, d_output in zip(trace[::-1], d_outputs[::-1], strict=True):
-        seen, let_in, kept, candidate, let_out, cell_before, squashed = step
-        d_hidden = d_hidden + d_output
-        d_cell = d_cell + d_hidden * let_out * (1 - squashed**2)
-        d_sums = np.vstack(
-            [
-                d_cell * candidate * let_in * (1 - let_in),
-                d_cell * cell_before * kept * (1 - kept),
-                d_cell * let_in * (1 - candidate**2),
-                d_hidden * squashed * let_out * (1 - let_out),
-            ]
-        )
-        d_layer += d_sums @ seen.T
-        d_input, d_hidden = np.split(layer[:, :-1].T @ d_sums, [-units])
-        d_inputs.append(d_input)
-        d_cell = d_cell * kept
-    return d_layer, d_inputs[::-1]
+    backward = np.ascontiguousarray(layer[:, -units - 1 if is_lowest else 0 : -1].T)
+    d_layer, d_inputs = np.zeros_like(layer), {}
+    d_hidden, d_cell = np.zeros_like(trace.cells[:2])
+    d_sums = np.empty((len(layer), d_cell.shape[1]), layer.dtype)
+    d_in, d_kept, d_candidate, d_out = d_gates = d_sums.reshape(trace.gates.shape[1:])
+    for step in reversed(range(len(trace.gates))):
+        let_in, kept, candidate, let_out = trace.gates[step]
+        if step in d_outputs:
+            d_hidden += d_outputs[step]
+        np.subtract(1, trace.gates[step], out=d_gates)
+        d_hidden *= let_out
+        d_cell += d_hidden
+        d_hidden *= trace.squashed[step]
+        d_out *= d_hidden
+        d_hidden *= trace.squashed[step]
+        d_cell -= d_hidden
+
+        d_admitted = d_cell * let_in
+        d_added = d_admitted * candidate
+        d_in *= d_added
+        d_candidate *= np.add(d_admitted, d_added, out=d_added)
+        d_cell *= kept
+        d_kept *= d_cell
+        d_kept *= trace.cells[step]
+
+        d_layer += d_sums @ trace.seen[step].T
+        d_seen = backward @ d_sums
+        d_inputs[step], d_hidden = d_seen[:-units], d_seen[-units:]
+    return d_layer, d_inputs

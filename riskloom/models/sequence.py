@@ -1,16 +1,18 @@
 """An LSTM over each account's last transactions, trained data-parallel.
 
 Windows are never written out, which would repeat every row twenty times. Tasks get blocks of
-consecutive rows and look back by index. In training, the blocks are dealt to a fixed number of shards. In
-each turn every shard improves the shared weights on a few batches, and their changes are combined
-(McMahan et al., 2017). Shards and turns follow from the settings and the rows, never from the cluster.
+consecutive rows and look back by index. In training, a pass has a bounded number of *turns*, each one Spark
+job, and the number of *shards* grows with the rows. In a turn every shard improves the common weights on its
+own *share* of blocks, and their changes are averaged (McMahan et al., 2017). The mean alone would advance only
+as far as one shard does, so it is stretched for as long as that lowers the loss on a probe of train windows.
+Shards and turns follow from the settings and the rows, never from the cluster.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import batched
 
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 
 from riskloom.models import lstm_cell
 from riskloom.models.bundle import Model
+from riskloom.models.packed_rows import keep_working_memory
 from riskloom.models.training_set import TrainingSet
 from riskloom.models.vectors import as_matrix, sum_of_parts
 from riskloom.operators.sampling import sample_histories
@@ -30,12 +33,14 @@ from riskloom.sources.scratch import stage
 
 # Small blocks even out the shares, which are dealt by hash.
 TRAINING_BLOCK_ROWS = 64
-# The shards' changes overlap, so their sum would overshoot. Their mean is scaled by this power of their number.
-GAIN_EXPONENT = 0.75
-MAX_GAIN = 5.0
+# A share has about this many batches at least and at most. Up to so many shards are used before more turns are.
+MIN_SHARE_BATCHES, MAX_SHARE_BATCHES = 8, 64
+FIRST_SHARDS = 8
+# The factors by which a turn's mean change may be stretched, and about how many windows of each class judge them.
+GAINS = (1, 2, 3, 4, 6, 8)
+PROBE_WINDOWS = 512
 SCORING_CHUNK_ROWS = 256
 
-_BATCH_WORKING_BYTES = 30 * 2**20
 _BLOCK_ORDER = ("account_id", "_block", "account_txn_seq_num")
 
 
@@ -50,10 +55,10 @@ class Settings:
     batch_rows: int = 512
     learning_rate: float = 0.001
     seed: int = 42
-    shards: int = 8
-    """How many tasks can train at once. Raise it with the size of the history."""
-    batches_per_turn: int = 8
-    """About how many batches a shard takes before the weights are combined."""
+    shards: int | None = None
+    """How many tasks can train at once. By default enough to keep every share within ``MAX_SHARE_BATCHES``."""
+    turns: int = 4
+    """How often in a pass the shards' weights are combined, at most."""
     n_accounts: int | None = None
     """Fit on the train rows of only so many sampled accounts."""
 
@@ -62,15 +67,31 @@ class Settings:
         """The numbers of inputs, hidden units and layers."""
         return len(MODEL_INPUTS), self.hidden_units, self.layers
 
+    def for_rows(self, n_rows: int) -> Settings:
+        """These settings with the shards and turns that so many train rows get."""
+        n_batches = n_rows / self.batch_rows
+        n_shares = max(int(n_batches / MIN_SHARE_BATCHES), 1)
+        shards = self.shards or max(min(n_shares, FIRST_SHARDS), math.ceil(n_batches / MAX_SHARE_BATCHES / self.turns))
+        return replace(self, shards=shards, turns=min(math.ceil(n_shares / shards), self.turns))
 
-def fit(data: TrainingSet, settings: Settings) -> tuple[Model, list[float]]:
-    """Train on every train row once per pass. Returns the model and each pass's mean loss."""
+
+@dataclass(frozen=True)
+class Fit:
+    """A trained model, the mean loss of each pass, and the settings that repeat it on the same rows."""
+
+    model: Model
+    pass_losses: list[float]
+    settings: Settings
+
+
+def fit(data: TrainingSet, settings: Settings) -> Fit:
+    """Train on every train row once per pass, in at most ``passes * turns`` rounds however many rows there are."""
     rows, n_rows = data.part("train"), data.n_train
     if settings.n_accounts is not None:
         rows = stage(sample_histories(rows, settings.n_accounts, settings.seed))
         n_rows = rows.count()
-    turns = max(math.ceil(n_rows / (settings.shards * settings.batches_per_turn * settings.batch_rows)), 1)
-    share = F.pmod(F.xxhash64(F.lit(settings.seed), "account_id", "_block"), settings.shards * turns)
+    settings = settings.for_rows(n_rows)
+    share = F.pmod(F.xxhash64(F.lit(settings.seed), "account_id", "_block"), settings.shards * settings.turns)
     shares = (
         step_blocks(rows, data.fills, data.scaler, ["y_true"], settings.sequence_length, TRAINING_BLOCK_ROWS)
         .withColumns({"_step": F.col("_step").cast("array<float>"), "_share": share})
@@ -81,21 +102,23 @@ def fit(data: TrainingSet, settings: Settings) -> tuple[Model, list[float]]:
     )
     shares = stage(shares, partition_by=["turn"])
 
-    state = lstm_cell.initial_state(*settings.shape, settings.seed)
-    losses = []
+    probe = _Probe.of(shares, settings, n_rows * (data.weights.contamination or 0), n_rows, data.weights.pos_weight)
+    state, losses = lstm_cell.initial_state(*settings.shape, settings.seed), []
     for number in range(settings.passes):
         loss = 0.0
-        for turn in range(turns):
+        for turn in range(settings.turns):
             train = partial(_train_shares, state, settings, data.weights.pos_weight, number)
-            totals = sum_of_parts(shares.where(F.col("turn") == turn), train, settings.shards)
+            totals = sum_of_parts(shares.where(F.col("turn") == turn), train, settings.shards, 3 * len(state[0]))
             if totals.any():
-                state, loss = _combined(state, totals[:-1]), loss + float(totals[-1])
+                *moments, (n_updates, _) = np.split(totals[:-1] / totals[-2], len(state[0]) * np.arange(1, 4))
+                weights = probe.stretch(state[0], moments.pop(0) - state[0], settings)
+                state, loss = (weights, *moments, n_updates), loss + float(totals[-1])
         losses.append(loss / max(n_rows, 1))
 
     layers, coef, intercept = lstm_cell.unpack(state[0], *settings.shape)
     gate_rows = [row for layer in layers for row in layer.tolist()]
     model = Model("lstm", data.fills, float(intercept), data.scaler, coef.tolist(), gate_rows, settings.sequence_length)
-    return model, losses
+    return Fit(model, losses, settings)
 
 
 def score(model: Model, features: DataFrame, wanted: Column) -> DataFrame:
@@ -105,6 +128,7 @@ def score(model: Model, features: DataFrame, wanted: Column) -> DataFrame:
     length = model.sequence_length
 
     def score_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keep_working_memory()
         steps = np.empty((0, len(MODEL_INPUTS)))
         for batch in batches:
             carried = steps[-length:]
@@ -135,18 +159,22 @@ def _pack_share(key: tuple, rows: pa.Table) -> pa.Table:
     return pa.table({"shard": [key[0]], "turn": [key[1]], "share": [np.column_stack(columns).astype("f4").tobytes()]})
 
 
+def _unpack_shares(batches: Iterable[pa.RecordBatch], seed: int, purpose: int) -> Iterator[tuple]:
+    """Each share's shard, steps, sequence numbers and labels, its own rows in a random order, and its generator."""
+    for batch in batches:
+        for shard, turn, share in zip(batch["shard"].tolist(), batch["turn"].tolist(), batch["share"], strict=True):
+            rows = np.frombuffer(share.as_py(), "f4").reshape(-1, len(MODEL_INPUTS) + 3)
+            seq, labels, is_copy = rows[:, -3:].T
+            random = np.random.default_rng([seed, purpose, turn, shard])
+            yield shard, rows[:, :-3], seq, labels, random.permutation(np.flatnonzero(is_copy == 0)), random
+
+
 def _train_shares(
     state: tuple, settings: Settings, fraud_weight: float, pass_number: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[tuple[int, np.ndarray]]:
-    """Go once through each share from the same state. Yields its new state and sizes, weighted by its rows."""
-    # Once it has freed a block this large, the C allocator keeps a batch's memory for the next instead of
-    # giving it back to the system, which saves a third of the time.
-    np.empty(_BATCH_WORKING_BYTES, np.uint8)
-    for share in (row for batch in batches for row in batch.to_pylist()):
-        rows = np.frombuffer(share["share"], "f4").reshape(-1, len(MODEL_INPUTS) + 3)
-        steps, (seq, labels, is_copy) = rows[:, :-3], rows[:, -3:].T
-        random = np.random.default_rng([settings.seed, pass_number, share["turn"], share["shard"]])
-        targets = random.permutation(np.flatnonzero(is_copy == 0))
+    """Go once through each share from the same state. Yields its new state times its rows, its rows and its loss."""
+    keep_working_memory()
+    for shard, steps, seq, labels, targets, _ in _unpack_shares(batches, settings.seed, pass_number):
         own, loss = state, 0.0
         for start in range(0, len(targets), settings.batch_rows):
             batch = targets[start : start + settings.batch_rows]
@@ -155,18 +183,45 @@ def _train_shares(
             batch_loss, gradient = lstm_cell.loss_and_gradient(*weights, windows, labels[batch], fraud_weight)
             own = lstm_cell.adam_step(own, gradient, settings.learning_rate)
             loss += batch_loss * len(batch)
-        yield share["shard"], np.hstack([np.hstack([*own, len(targets), 1]) * len(targets), loss])
+        yield shard, np.hstack([np.hstack([*own, 1]) * len(targets), loss])
 
 
-def _combined(state: tuple, totals: np.ndarray) -> tuple:
-    """The state after a turn: the shards' mean change of weights, times a gain that grows with their number.
-
-    The plain mean would advance only as far as one shard does, so that more shards would learn less per pass.
-    """
-    *_, n_updates, rows_per_share, _ = means = totals / totals[-1]
-    weights, *moments = np.split(means[:-3], 3)
-    gain = min((totals[-1] / rows_per_share) ** GAIN_EXPONENT, MAX_GAIN)
-    return state[0] + gain * (weights - state[0]), *moments, n_updates
+@dataclass(frozen=True)
+class _Probe:
+    """A bounded sample of train windows, weighted to stand for the training loss."""
+
+    windows: np.ndarray
+    labels: np.ndarray
+    weights: np.ndarray
+
+    @classmethod
+    def of(cls, shares: DataFrame, settings: Settings, n_fraud: float, n_rows: int, fraud_weight: float) -> _Probe:
+        chances = PROBE_WINDOWS / np.maximum([n_rows - n_fraud, n_fraud], PROBE_WINDOWS)
+        shape = settings.sequence_length, len(MODEL_INPUTS)
+
+        def sample(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, steps, seq, labels, targets, random in _unpack_shares(batches, settings.seed, settings.passes):
+                drawn = targets[random.random(len(targets)) < chances[labels[targets].astype(int)]]
+                windows = [own.tobytes() for own in _windows(steps, drawn, seq[drawn], shape[0]).transpose(2, 0, 1)]
+                yield pa.record_batch({"window": pa.array(windows, pa.binary()), "label": labels[drawn].astype("i4")})
+
+        drawn = shares.mapInArrow(sample, "window binary, label int").toArrow()
+        drawn = drawn.sort_by([("window", "ascending"), ("label", "ascending")])
+        windows = np.frombuffer(b"".join(drawn["window"].to_pylist()), "f4").reshape(-1, *shape).transpose(1, 2, 0)
+        labels = drawn["label"].to_numpy()
+        return cls(windows.copy(), labels, (np.array([1, fraud_weight]) / chances)[labels])
+
+    def stretch(self, weights: np.ndarray, change: np.ndarray, settings: Settings) -> np.ndarray:
+        """The weights after ``change`` times the last gain that lowered the loss, which is at most the shards' sum."""
+        best, least = weights + change, np.inf
+        for gain in GAINS[: np.searchsorted(GAINS, settings.shards, "right")]:
+            tried = weights + gain * change
+            logits = lstm_cell.forward(*lstm_cell.unpack(tried.astype("f4"), *settings.shape), self.windows)
+            loss = self.weights @ (np.logaddexp(0, logits) - logits * self.labels)
+            if not loss < least:
+                break
+            best, least = tried, loss
+        return best
 
 
 def _windows(steps: np.ndarray, targets: np.ndarray, seq: np.ndarray, length: int) -> np.ndarray:

@@ -2,24 +2,23 @@
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Row
-from pyspark.sql import functions as F
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Row
 
+from riskloom.models.packed_rows import merged_moments, moments_of, narrow, numbers_of, scaler_of, with_flags
+from riskloom.models.vectors import sum_of_parts
 from riskloom.operators import matrix
 from riskloom.operators.matrix import Fills, Scaler, TimeSplit
-from riskloom.schemas import FEATURES, MODEL_INPUTS
+from riskloom.schemas import MODEL_INPUTS
 from riskloom.sources.scratch import stage
 
 ROW_KEYS = ("transaction_id", "split", "y_true")
-# MLlib passes over its input many times, so a partition should fit in an executor's cache.
-MLLIB_PARTITION_ROWS = 250_000
-# Partitions come in multiples of this, which keeps a small machine busy. The cluster's size plays no part.
-MLLIB_PARTITION_STEP = 8
 
 
 @dataclass(frozen=True)
@@ -47,8 +46,10 @@ class TrainingSet:
 
     @cached_property
     def scaler(self) -> Scaler:
-        """The train means and spreads."""
-        return Scaler.from_stats(matrix.scaler_stats(self.train_matrix))
+        """The train means and spreads, from one pass without a shuffle. An empty history is left as it is."""
+        rows = narrow(self.part("train"), self.fills)
+        n_parts = rows.rdd.getNumPartitions()
+        return scaler_of(sum_of_parts(rows, _partition_moments, n_parts, 5 * len(MODEL_INPUTS), merged_moments))
 
     @cached_property
     def weights(self) -> Row:
@@ -60,27 +61,7 @@ class TrainingSet:
         """The number of train rows."""
         return self.weights.n_fraud + self.weights.n_legitimate
 
-    def balanced_weight(self) -> Column:
-        """The weight of a row that gives both classes the same total."""
-        weight = F.when(F.col("y_true") == 1, self.weights.fraud_weight).otherwise(self.weights.legitimate_weight)
-        return weight.cast("double")
-
-    def for_mllib(self, scaler: Scaler | None = None) -> DataFrame:
-        """The train rows as ``features``, ``label`` and ``weight``.
-
-        MLlib seeds its sampling by partition and position. Placing and ordering rows by id makes a fit
-        the same on any cluster, also when a lost partition has to be computed again.
-        """
-        partitions = MLLIB_PARTITION_STEP * math.ceil(self.n_train / (MLLIB_PARTITION_STEP * MLLIB_PARTITION_ROWS))
-        vector = array_to_vector(matrix.input_vector(self.fills, scaler))
-        return (
-            self.part("train")
-            .select("transaction_id", "y_true", "amount", "merchant_category", *FEATURES)
-            .repartition(partitions, "transaction_id")
-            .sortWithinPartitions("transaction_id")
-            .select(
-                vector.alias("features", metadata={"ml_attr": {"num_attrs": len(MODEL_INPUTS)}}),
-                F.col("y_true").cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}}),
-                self.balanced_weight().alias("weight"),
-            )
-        )
+
+def _partition_moments(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    if parts := [moments_of(with_flags(numbers_of(batch), batch["category"])) for batch in batches]:
+        yield TaskContext.get().partitionId(), merged_moments(parts)

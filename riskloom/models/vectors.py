@@ -27,10 +27,12 @@ def sum_of_parts(
     parts_of: Callable[[Iterable[pa.RecordBatch]], Iterable[tuple[int, np.ndarray]]],
     n_parts: int,
     size: int = 1,
+    add: Callable[[Iterable[np.ndarray]], np.ndarray] = sum,
 ) -> np.ndarray:
     """The sum of the vectors of ``size`` numbers that the tasks yield, each with a number below ``n_parts``.
 
-    They are added in a tree and in the order of their numbers, so at most ``FAN_IN`` of them come back.
+    They are added in a tree and in the order of their numbers, so at most ``FAN_IN`` of them come back. ``add``
+    may be any other associative way to merge them. Without any vector, the result is all zeros.
     """
     fan_in = max(min(FAN_IN, FAN_IN_NUMBERS // max(size, 1)), 2)
 
@@ -39,14 +41,15 @@ def sum_of_parts(
             yield pa.record_batch({"part": [part], "vector": [vector.astype(float).tobytes()]})
 
     def add_branch(key: tuple, parts: pa.Table) -> pa.Table:
-        return pa.table({"part": [key[0].as_py()], "vector": [_added(parts).tobytes()]})
+        return pa.table({"part": [key[0].as_py()], "vector": [add(_in_order(parts)).tobytes()]})
 
     parts = rows.mapInArrow(packed, "part bigint, vector binary")
     while n_parts > fan_in:
         branches = parts.withColumn("branch", F.expr(f"part div {fan_in}")).groupBy("branch")
         parts, n_parts = branches.applyInArrow(add_branch, parts.schema), -(-n_parts // fan_in)
-    return np.zeros(size) + _added(parts.toArrow())
+    last = parts.toArrow()
+    return add(_in_order(last)) if len(last) else np.zeros(size)
 
 
-def _added(parts: pa.Table) -> np.ndarray:
-    return sum(np.frombuffer(vector.as_buffer()) for vector in parts.sort_by("part")["vector"])
+def _in_order(parts: pa.Table) -> Iterator[np.ndarray]:
+    return (np.frombuffer(vector.as_buffer()) for vector in parts.sort_by("part")["vector"])

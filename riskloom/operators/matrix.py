@@ -153,14 +153,6 @@ class Scaler:
     means: Sequence[float]
     divisors: Sequence[float]
 
-    @classmethod
-    def from_stats(cls, stats: DataFrame) -> Scaler:
-        """Load the 29 rows of ``scaler_stats``. An empty history has none, and is left as it is."""
-        rows = sorted(stats.collect(), key=lambda row: row.input_index)
-        if not rows:
-            return cls([0.0] * len(MODEL_INPUTS), [1.0] * len(MODEL_INPUTS))
-        return cls([row["mean"] for row in rows], [row.divisor for row in rows])
-
     def expressions(self, fills: Fills) -> dict[str, str]:
         """SQL for each standardized input."""
         parts = zip(input_expressions(fills).items(), self.means, self.divisors, strict=True)

@@ -5,8 +5,8 @@ from pathlib import Path
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from riskloom.models import forest, isolation, logistic, lstm_cell, sequence, vectors
@@ -14,8 +14,8 @@ from riskloom.models.bundle import Model
 from riskloom.models.registry import Registry
 from riskloom.models.scoring import score_history
 from riskloom.models.training_set import TrainingSet
-from riskloom.models.trees import with_mean_leaf
 from riskloom.operators.evaluation import METRICS
+from riskloom.operators.matrix import input_vector, scaler_stats
 from riskloom.plans import prepare_sql, steps, training
 from riskloom.schemas import MODEL_INPUTS
 from riskloom.sources.keyed import Journal
@@ -49,6 +49,12 @@ def checked_test_scores(spark, result, data, out_dir):
     return test, details
 
 
+def for_mllib(data):
+    weight = F.when(F.col("is_fraud"), data.weights.fraud_weight).otherwise(data.weights.legitimate_weight)
+    features = array_to_vector(input_vector(data.fills, data.scaler)).alias("features")
+    return data.part("train").select(features, F.col("y_true").alias("label"), weight.alias("weight")).coalesce(1)
+
+
 def lift(test):
     return brute_force.average_precision(test.y_true, test.score) / test.y_true.mean()
 
@@ -97,7 +103,7 @@ def test_fits_do_not_depend_on_the_number_of_cores(spark, data, monkeypatch):
     def fit_with(cores):
         monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
         spread = TrainingSet(data.features.repartition(cores % 7), data.split, data.fills)
-        lstm, _ = sequence.fit(spread, sequence.Settings(hidden_units=4, passes=1, batch_rows=64))
+        lstm = sequence.fit(spread, sequence.Settings(hidden_units=4, passes=1, batch_rows=64)).model
         return lstm.coef, forest.fit(spread, n_trees=2, max_depth=4).trees
 
     (few_coef, few_trees), (many_coef, many_trees) = fit_with(2), fit_with(64)
@@ -107,13 +113,29 @@ def test_fits_do_not_depend_on_the_number_of_cores(spark, data, monkeypatch):
 
 def test_a_pass_in_several_turns_sees_every_window_once(data, monkeypatch):
     monkeypatch.setattr(vectors, "FAN_IN", 2)
-    settings = sequence.Settings(hidden_units=4, layers=2, passes=1, learning_rate=0, shards=3, batches_per_turn=5)
-    model, (loss,) = sequence.fit(data, settings)
+    settings = sequence.Settings(hidden_units=4, layers=2, passes=1, learning_rate=0, shards=3, batch_rows=128)
+    fit = sequence.fit(data, settings)
+    model, (loss,) = fit.model, fit.pass_losses
+    assert fit.settings.turns == 4
     rows = sequence.score(model, data.part("train"), F.lit(True)).select("y_true", "score").toPandas()
     losses = np.where(rows.y_true, -data.weights.pos_weight * np.log(rows.score), -np.log(1 - rows.score))
     assert loss == pytest.approx(losses.mean(), rel=1e-5)
 
 
+@pytest.mark.parametrize("n_rows", [0, 1, 14_000, 700_000, 350_000_000, 10**12])
+def test_shards_grow_with_the_rows_and_turns_do_not(n_rows):
+    layout = sequence.Settings().for_rows(n_rows)
+    assert 1 <= layout.turns <= 4 and layout.for_rows(n_rows) == layout
+    assert n_rows / (layout.shards * layout.turns) <= sequence.MAX_SHARE_BATCHES * layout.batch_rows
+
+
+def test_many_more_batches_take_no_more_rounds(data, monkeypatch):
+    rounds, add_up = [], sequence.sum_of_parts
+    monkeypatch.setattr(sequence, "sum_of_parts", lambda *given: rounds.append(given[2]) or add_up(*given))
+    sequence.fit(data, sequence.Settings(sequence_length=2, hidden_units=2, passes=1, batch_rows=4))
+    assert len(rounds) == 4 and min(rounds) > 8
+
+
 @pytest.mark.parametrize("n_layers", [1, 3])
 def test_lstm_gradient_matches_finite_differences(n_layers):
     draw = np.random.default_rng(1)
@@ -139,7 +161,7 @@ def test_logistic_coefficients_reach_the_least_objective(spark, larger_sample_di
     own = objective(terms.coefficient[list(MODEL_INPUTS)].to_numpy(), terms.coefficient["intercept"])
     assert terms.objective.tolist() == pytest.approx([own] * 30)
     estimator = LogisticRegression(weightCol="weight", regParam=1 / len(labels), standardization=False, maxIter=200)
-    other = estimator.fit(data.for_mllib(data.scaler).coalesce(1))
+    other = estimator.fit(for_mllib(data))
     assert own <= objective(other.coefficients.toArray(), other.intercept) * (1 + 1e-7)
 
 
@@ -147,12 +169,14 @@ def test_there_are_no_coefficients_without_both_classes(spark, tables):
     assert training.logistic_coefficients(spark, tables(transactions=[transaction(1), transaction(2)])).isEmpty()
 
 
-def test_the_tree_table_scores_like_mllib(spark, data):
-    rows = data.for_mllib()
-    fitted = RandomForestClassifier(weightCol="weight", numTrees=4, maxDepth=5).fit(rows)
-    trees = forest.tree_table(spark, fitted)
-    both = with_mean_leaf(fitted.transform(rows), trees, vector_to_array(rows.features), "own")
-    assert both.agg(F.max(F.abs(F.col("own") - vector_to_array(F.col("probability"))[1]))).first()[0] < 1e-12
+def test_the_scaler_from_merged_moments_equals_the_aggregated_one(data, monkeypatch):
+    monkeypatch.setattr(vectors, "FAN_IN", 2)
+    shifted = data.features.withColumns({"amount": F.col("amount") + 1e9, "home_distance_km": F.lit(0.1)})
+    other = TrainingSet(shifted.repartition(5), data.split, data.fills)
+    expected = scaler_stats(other.train_matrix).orderBy("input_index").toPandas()
+    for scaler in (other.scaler, logistic.fit(other, max_iterations=1).model.scaler):
+        assert scaler.means == pytest.approx(expected["mean"].tolist(), rel=1e-12)
+        assert scaler.divisors == pytest.approx(expected.divisor.tolist(), rel=1e-8)
 
 
 def test_held_out_labels_and_file_layout_do_not_affect_a_fit(data):

@@ -21,6 +21,7 @@ from riskloom.plans import (
     online,
     prepare,
     profile,
+    release,
     rollout,
     scoring,
     traffic,
@@ -30,7 +31,7 @@ from riskloom.session import build_session, local_session
 from riskloom.sources.workspace import FEATURES_DIR_SETTING
 
 _DATA_JOBS = (ingest, lake, features, online, profile, prepare)
-_MODEL_JOBS = (training, evaluation, rollout, contest, scoring, drift, traffic)
+_MODEL_JOBS = (training, evaluation, rollout, contest, release, scoring, drift, traffic)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

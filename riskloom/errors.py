@@ -26,4 +26,4 @@ class StaleInputError(JobError):
 
 
 class TopicOrderError(JobError):
-    """The files of a folder topic do not arrive in the order in which they were published."""
+    """A folder topic has a gap, so that its rows cannot be taken in the order in which they were published."""

@@ -42,6 +42,11 @@ def epoch_micros(name: str) -> Column:
     return F.expr(f"cast(cast(`{name}` - {_EPOCH} as decimal(18, 6)) * {SECOND_US} as bigint)")
 
 
+def from_epoch_micros(name: str) -> Column:
+    """The zone-less time that the named column's ``epoch_micros`` stand for."""
+    return F.expr(f"timestampadd(microsecond, `{name}`, timestamp_ntz '1970-01-01 00:00:00')")
+
+
 def from_epoch_seconds(seconds: Column) -> Column:
     """The timestamp that lies whole ``seconds`` after the epoch."""
     return F.timestamp_add("SECOND", seconds, F.expr(_EPOCH))

@@ -123,6 +123,20 @@ class Registry:
         """The ``event_seq`` of the last event of each version that has one."""
         return dict(self.table("registry_events").groupBy("model_version").agg(F.max("event_seq")).collect())
 
+    def plan_rollback(self, version: int | None, reason: str) -> tuple[str, list[Move]]:
+        """The name and moves of the decision that restores an archived version, by default the one archived last."""
+        archived = [row.model_version for row in self.stages().where("stage = 'archived'").collect()]
+        if version is None and not archived:
+            return "", []
+        last_events = self.last_events()
+        version = max(archived, key=last_events.get) if version is None else version
+        if version not in archived:
+            raise RegistryError(f"version {version} is not archived, so it cannot be rolled back to")
+        moves = [Move("rollback", self.model(version), "archived", "production", reason)]
+        if production := self.in_production():
+            moves.append(Move("rollback", production, "production", "archived", reason))
+        return f"rollback-{version}-after-event-{last_events[version]}", moves
+
     def recorded(self, decision: str) -> DataFrame | None:
         """The events of a named decision, if it was recorded."""
         events = self._journal("registry_events")

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.text import lossy_text
 from riskloom.functions.times import ISO_JSON_OPTIONS, SECOND_US, epoch_micros, parse_iso
+from riskloom.operators.frames import union_all
 from riskloom.operators.ordered import highest, running, total
-from riskloom.schemas import RAW_FIELDS, TRANSACTION
+from riskloom.operators.quality import violating
+from riskloom.schemas import FEATURES, RAW_FIELDS, TRANSACTION
 
 ARRIVAL_ORDER = ("msg_offset", "msg_partition")
 MESSAGE_KEY = ("msg_partition", "msg_offset")
@@ -194,3 +196,22 @@ def audit_delivery(records: DataFrame, history: DataFrame) -> DataFrame:
             F.expr("count_if(n_messages > 1) as n_repeated"),
         )
     )
+
+
+def message_outcomes(rejects: DataFrame, landed: DataFrame, batch: DataFrame, features: DataFrame) -> DataFrame:
+    """What became of each message, from the dead letters, the lake, its deduplicated batch and that one's features."""
+    key, seq = list(MESSAGE_KEY), "account_txn_seq_num"
+    identity = [*key, "transaction_id", "account_id", "dt"]
+    last = features.groupBy("account_id").agg(F.max(seq).alias(seq), F.lit(True).alias("in_snapshot"))
+    marked = features.join(last, ["account_id", seq], "left").select("transaction_id", *FEATURES, "in_snapshot")
+    parts = {
+        "dead_letter": rejects.selectExpr(*key, "error_code as reason"),
+        "superseded": landed.join(batch, key, "left_anti").select(identity),
+        "quarantined": violating(batch).selectExpr(*identity, "failed_checks as reason"),
+        "reconciled": batch.select(identity).join(marked, "transaction_id"),
+    }
+    return (
+        union_all(rows.withColumn("outcome", F.lit(outcome)) for outcome, rows in parts.items())
+        .select(*key, "outcome", "reason", *identity[len(key) :], *FEATURES, "in_snapshot")
+        .fillna({"in_snapshot": False})
+    )

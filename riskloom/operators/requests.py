@@ -78,6 +78,17 @@ def with_as_of(requests: DataFrame, features: DataFrame, ttl_days: int = FEATURE
     )
 
 
+def with_previous(transactions: DataFrame, features: DataFrame) -> DataFrame:
+    """Turn numbered transactions into requests, with the feature row of the account's one before as ``stored``.
+
+    With the sequence number in the key, a busy account spreads over all tasks.
+    """
+    key, stored = "account_txn_seq_num", F.struct(*ACCOUNT_FEATURES).alias("stored")
+    before = features.select("account_id", (F.col(key) + 1).alias(key), stored)
+    asked = transactions.withColumn("received_at", F.col("timestamp"))
+    return asked.join(before, ["account_id", key], "left").drop(key)
+
+
 def request_features(looked_up: DataFrame) -> DataFrame:
     """Replace ``stored`` by ``cold_start`` and the 15 features.
 

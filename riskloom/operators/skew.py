@@ -77,6 +77,11 @@ class HeavyKeys:
     def __bool__(self) -> bool:
         return self.table is not None
 
+    def pieces(self) -> dict:
+        """For each key but null, the number of tasks that it should be spread over."""
+        found = self.table.collect() if self else []
+        return {key: math.ceil(pieces) for key, pieces in found if key is not None}
+
     def only(self, rows: DataFrame) -> DataFrame:
         """The rows with a heavy key, of which there must be some."""
         return self._join(rows, "left_semi")

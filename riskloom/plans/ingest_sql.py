@@ -1,6 +1,7 @@
 """The results of the message jobs in DuckDB SQL."""
 
-from riskloom.plans.lake_sql import RAW
+from riskloom.plans.features_sql import FEATURE_LIST, features_of
+from riskloom.plans.lake_sql import FAILED_CHECKS, RAW
 from riskloom.schemas import RAW_FIELDS
 
 _JSON_TYPES = {"amount": "'BIGINT', 'UBIGINT', 'DOUBLE'", "is_fraud": "'BOOLEAN'"}
@@ -89,3 +90,20 @@ SHIFTED_REPLAY = f"""
 SELECT row_number() OVER (ORDER BY timestamp, transaction_id) AS send_position, * REPLACE ({FIVEFOLD_AMOUNT})
 FROM transactions QUALIFY send_position <= 5000
 """
+
+MESSAGE_OUTCOMES = f"""
+WITH traced AS MATERIALIZED (
+    SELECT *, {FAILED_CHECKS} AS failed_checks, CASE WHEN error_code IS NOT NULL THEN 'dead_letter'
+        WHEN row_number() OVER latest_first > 1 THEN 'superseded'
+        WHEN failed_checks <> '' THEN 'quarantined' ELSE 'reconciled' END AS outcome
+    FROM ({VALIDATED_MESSAGES})
+    WINDOW latest_first AS (
+        PARTITION BY transaction_id ORDER BY timestamp::DATE DESC, msg_offset DESC, msg_partition DESC)),
+featured AS (
+    SELECT transaction_id, 'reconciled' AS outcome, {FEATURE_LIST},
+        account_txn_seq_num = count(*) OVER (PARTITION BY account_id) AS is_last
+    FROM ({features_of("FROM traced WHERE outcome = 'reconciled'")}))
+SELECT msg_partition, msg_offset, outcome, if(outcome = 'quarantined', failed_checks, error_code) AS reason,
+    transaction_id, account_id, timestamp::DATE AS dt, {FEATURE_LIST}, coalesce(is_last, false) AS in_snapshot
+FROM traced LEFT JOIN featured USING (transaction_id, outcome)
+"""

@@ -12,7 +12,7 @@ _VIOLATIONS = {
     ("pattern", "account_id"): "NOT regexp_full_match(account_id, 'acct_[0-9]{6}')",
     ("not_blank", "transaction_id"): r"regexp_full_match(transaction_id, '[\t-\r\x{85}\p{Z}]*')",
 }
-_FAILED_CHECKS = "concat_ws(',', {})".format(
+FAILED_CHECKS = "concat_ws(',', {})".format(
     ", ".join(f"CASE WHEN {test} THEN '{name}:{column}' END" for (name, column), test in sorted(_VIOLATIONS.items()))
 )
 _CHECK_COUNTS = "unnest([{}], recursive := true)".format(
@@ -45,10 +45,10 @@ SELECT *, unexpected_count = 0 AS passed FROM checks
 """
 
 QUARANTINE = f"""
-SELECT line_id, dt, {RAW}, {_FAILED_CHECKS} AS failed_checks FROM ({LAKE_BATCH}) WHERE failed_checks <> ''
+SELECT line_id, dt, {RAW}, {FAILED_CHECKS} AS failed_checks FROM ({LAKE_BATCH}) WHERE failed_checks <> ''
 """
 
-CLEAN_BATCH = f"SELECT line_id, {RAW} FROM ({LAKE_BATCH}) WHERE {_FAILED_CHECKS} = ''"
+CLEAN_BATCH = f"SELECT line_id, {RAW} FROM ({LAKE_BATCH}) WHERE {FAILED_CHECKS} = ''"
 
 MERGED_HISTORY = f"""
 WITH batch AS ({CLEAN_BATCH}), stored AS (SELECT transaction_id, {_CONTENT} AS content FROM transactions)
@@ -60,7 +60,7 @@ FROM batch LEFT JOIN stored USING (transaction_id)
 
 DAILY_LEDGER = f"""
 WITH records AS (
-    SELECT dt, transaction_id, {_CONTENT} AS content, {_FAILED_CHECKS} <> '' AS is_bad,
+    SELECT dt, transaction_id, {_CONTENT} AS content, {FAILED_CHECKS} <> '' AS is_bad,
         line_id < max(line_id) OVER (PARTITION BY dt, transaction_id) AS is_repeat
     FROM lake_records),
 versions AS (

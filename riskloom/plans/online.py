@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.errors import JobError
 from riskloom.models.registry import Registry
@@ -19,9 +19,13 @@ from riskloom.operators.snapshot import SNAPSHOT_COLUMNS
 from riskloom.plans import steps
 from riskloom.schemas import FEATURES, RAW_FIELDS, TRANSACTION
 from riskloom.sources.scratch import stage
+from riskloom.sources.topics import Topic
 from riskloom.sources.workspace import Workspace
 from riskloom.streaming.features import FeatureStream
-from riskloom.streaming.runner import BatchHandler
+from riskloom.streaming.runner import BatchHandler, StreamRun
+
+# The session setting that gives a new stream the accounts that will be busy, as a JSON object of their state shards.
+ACCOUNT_SHARDS_SETTING = "spark.riskloom.accountShards"
 
 _IDENTITY = ("transaction_id", "account_id", "timestamp")
 
@@ -33,7 +37,7 @@ def stream_online_features(
     workspace = Workspace(spark, data_dir, out_dir)
     sink = _append_to(workspace, "online_features", *MESSAGE_KEY, *_IDENTITY, "is_late", *FEATURES)
     stream = _feature_stream(workspace, "online_features", every)
-    stream.from_messages(steps.message_stream(workspace, topic), sink).awaitTermination()
+    stream.from_messages(steps.message_topic(workspace, topic), sink)
     return workspace.journal("online_features").read()
 
 
@@ -42,7 +46,8 @@ def stream_snapshot(
 ) -> DataFrame:
     """Keep the online snapshot, with one row per account, fresh from the message stream."""
     workspace = Workspace(spark, data_dir, out_dir)
-    start_snapshot_stream(workspace, steps.message_stream(workspace, topic), every).awaitTermination()
+    run = steps.stream_run(workspace, "snapshot", every)
+    keep_snapshot_fresh(workspace, steps.message_topic(workspace, topic), run)
     return steps.snapshot_table(spark, workspace.path("snapshot")).read().select(*SNAPSHOT_COLUMNS)
 
 
@@ -55,8 +60,8 @@ def stream_score_transactions(
     columns = (*MESSAGE_KEY, "transaction_id", "account_id", "model_version", "score", "flagged")
     append = _append_to(workspace, "scored_transactions", *columns)
     _feature_stream(workspace, "scored_transactions", every).from_messages(
-        steps.message_stream(workspace, topic), lambda features, number: append(score_rows(model, features), number)
-    ).awaitTermination()
+        steps.message_topic(workspace, topic), lambda features, number: append(score_rows(model, features), number)
+    )
     return workspace.journal("scored_transactions").read()
 
 
@@ -68,7 +73,7 @@ def stream_batch_parity_features(
     order = ("timestamp", "transaction_id")
     sink = _append_to(workspace, "parity_features", *_IDENTITY, *FEATURES)
     stream = _feature_stream(workspace, "parity_features", every, like_offline=True)
-    stream.from_records(steps.table_stream(workspace, "transactions", topic, order), order, sink).awaitTermination()
+    stream.from_records(steps.table_topic(workspace, "transactions", topic, order), order, sink)
     return workspace.journal("parity_features").read()
 
 
@@ -103,7 +108,7 @@ def stream_features_from_history(
         new = steps.clean_batch(workspace, None).join(workspace.table("transactions"), "transaction_id", "left_anti")
         topic = steps.replay(workspace, "new_records", new.select(*columns), ["line_id"])
     sink = _append_to(workspace, "continued_features", *_IDENTITY, "is_late", *FEATURES)
-    stream.from_records(steps.topic_stream(workspace, topic, columns), ["line_id"], sink).awaitTermination()
+    stream.from_records(steps.topic_at(workspace, topic, columns), ["line_id"], sink)
     return workspace.journal("continued_features").read()
 
 
@@ -150,18 +155,20 @@ def online_offline_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def start_snapshot_stream(workspace: Workspace, topic: DataFrame, every: str | None) -> StreamingQuery:
-    """Start upserting the features of a message stream into the workspace's snapshot."""
+def keep_snapshot_fresh(workspace: Workspace, topic: Topic, run: StreamRun) -> None:
+    """Upsert the features of a message topic into the workspace's snapshot, until the run ends."""
     table = steps.snapshot_table(workspace.spark, workspace.path("snapshot"))
     # Upserting the same rows again changes nothing, so a repeated batch needs no guard.
-    return _feature_stream(workspace, "snapshot", every).from_messages(
-        topic, lambda features, _: table.upsert(features.select(*SNAPSHOT_COLUMNS))
-    )
+    _features_in(workspace, run).from_messages(topic, lambda rows, _: table.upsert(rows.select(*SNAPSHOT_COLUMNS)))
 
 
 def _feature_stream(workspace: Workspace, name: str, every: str | None, like_offline: bool = False) -> FeatureStream:
-    run = steps.stream_run(workspace, name, every)
-    return FeatureStream(run, workspace.table("accounts"), workspace.table("cities"), like_offline)
+    return _features_in(workspace, steps.stream_run(workspace, name, every), like_offline)
+
+
+def _features_in(workspace: Workspace, run: StreamRun, like_offline: bool = False) -> FeatureStream:
+    shards = json.loads(workspace.spark.conf.get(ACCOUNT_SHARDS_SETTING, "{}"))
+    return FeatureStream(run, workspace.table("accounts"), workspace.table("cities"), like_offline, shards)
 
 
 def _append_to(workspace: Workspace, table: str, *columns: str) -> BatchHandler:
@@ -181,4 +188,4 @@ def _online_features(workspace: Workspace) -> DataFrame:
     """What the stream gives for the stored messages. Where it is cut does not matter, so one batch will do."""
     records = steps.accepted_records(workspace, *RAW_FIELDS)
     accounts, cities = workspace.table("accounts"), workspace.table("cities")
-    return continue_features(records, ARRIVAL_ORDER, None, accounts, cities).features
+    return stage(continue_features(records, ARRIVAL_ORDER, None, accounts, cities))

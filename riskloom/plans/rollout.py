@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.errors import MissingInputError, RegistryError
 from riskloom.models.bundle import Model
-from riskloom.models.registry import Move, Registry
+from riskloom.models.registry import Registry
 from riskloom.operators import rollout
 from riskloom.operators.frames import union_all
 from riskloom.operators.matrix import TimeSplit
@@ -112,17 +112,9 @@ def roll_back(
     By default it is the one that was archived last, and nothing happens if there is none.
     """
     registry = Registry(Workspace(spark, data_dir, out_dir))
-    archived = [row.model_version for row in registry.stages().where("stage = 'archived'").collect()]
-    last_events = registry.last_events()
-    if version is None and not archived:
+    decision, moves = registry.plan_rollback(version, reason)
+    if not moves:
         return _steps(spark, None)
-    version = max(archived, key=last_events.get) if version is None else version
-    if version not in archived:
-        raise RegistryError(f"version {version} is not archived, so it cannot be rolled back to")
-    moves = [Move("rollback", registry.model(version), "archived", "production", reason)]
-    if production := registry.in_production():
-        moves.append(Move("rollback", production, "production", "archived", reason))
-    decision = f"rollback-{version}-after-event-{last_events[version]}"
     registry.record(decision, moves)
     return _steps(spark, registry.recorded(decision))
 

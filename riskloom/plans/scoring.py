@@ -113,7 +113,7 @@ def score_requests(
     workspace = Workspace(spark, data_dir, out_dir)
     model, received = _serving_model(workspace, bundle_dir), workspace.table("predict_requests")
     workspace.write("rejected_requests", requests.rejected(received))
-    snapshot = steps.serving_snapshot(workspace, snapshot_dir).read()
+    snapshot = steps.serving_snapshot(workspace, snapshot_dir).read(keys=received)
     return workspace.write("predictions", predict(model, received, snapshot))
 
 
@@ -129,14 +129,14 @@ def stream_score_requests(
     """Score a stream of requests against the newest snapshot, without changing any feature state."""
     workspace = Workspace(spark, data_dir, out_dir)
     predictions = workspace.journal("streamed_predictions")
-    serving.start_request_scoring(
-        steps.table_stream(workspace, "predict_requests", topic),
+    serving.answer_requests(
+        steps.table_topic(workspace, "predict_requests", topic),
         steps.stream_run(workspace, "requests", every),
         _serving_model(workspace, bundle_dir),
         steps.serving_snapshot(workspace, snapshot_dir),
         predictions,
         workspace.journal("streamed_rejects"),
-    ).awaitTermination()
+    )
     return predictions.read()
 
 

@@ -104,14 +104,17 @@ _DEFAULTS = {
     "home_distance_km": "-1",
     "avg_amount_last_5_txns": "amount",
 }
+STORED_OR_DEFAULT = ", ".join(
+    f"if(cold_start, {_DEFAULTS.get(name, 1)}, {name}) AS {name}" for name in ACCOUNT_FEATURES
+)
 
 
-def _request_rows(stored: str, key: str) -> str:
-    features = (f"if(cold_start, {_DEFAULTS.get(name, 1)}, {name}) AS {name}" for name in ACCOUNT_FEATURES)
+def request_rows(stored: str, key: str) -> str:
+    """The acceptable requests with the features of the ``stored`` row of their ``key``."""
     return f"""
 SELECT request_id, asked.transaction_id, asked.account_id, amount, merchant_category,
     account_txn_seq_num IS NULL AS cold_start,
-    {calendar("coalesce(asked.timestamp, received_at)")}, {", ".join(features)}
+    {calendar("coalesce(asked.timestamp, received_at)")}, {STORED_OR_DEFAULT}
 FROM predict_requests asked LEFT JOIN ({stored}) USING ({key})
 WHERE request_id IN (SELECT request_id FROM ({VALIDATED_REQUESTS}) WHERE accepted)
 """
@@ -119,19 +122,19 @@ WHERE request_id IN (SELECT request_id FROM ({VALIDATED_REQUESTS}) WHERE accepte
 
 REQUEST_FEATURES = f"""
 SELECT request_id, cold_start, {NAMED_INPUTS}
-FROM ({_request_rows(SNAPSHOT, "account_id")}), model_versions WHERE model_version = {PRODUCTION}
+FROM ({request_rows(SNAPSHOT, "account_id")}), model_versions WHERE model_version = {PRODUCTION}
 """
 
 # A request that came without a transaction id has a null here, where the job makes up an id.
 PREDICTIONS = f"""
 SELECT request_id, nullif(transaction_id, '') AS transaction_id, account_id, score AS fraud_score, flagged AS is_fraud,
     threshold, model_version, algorithm, cold_start
-FROM ({forest_scores_of(_request_rows(SNAPSHOT, "account_id"), PRODUCTION)})
+FROM ({forest_scores_of(request_rows(SNAPSHOT, "account_id"), PRODUCTION)})
 """
 
 BACKTESTED_REQUESTS = f"""
 SELECT request_id, fraud_score AS snapshot_score, score AS as_of_score, as_of.cold_start AS as_of_cold_start,
     is_fraud AS snapshot_flagged, flagged AS as_of_flagged, is_fraud <> flagged AS decision_changed
 FROM ({PREDICTIONS})
-JOIN ({forest_scores_of(_request_rows(FEATURES_AS_OF, "request_id"), PRODUCTION)}) as_of USING (request_id)
+JOIN ({forest_scores_of(request_rows(FEATURES_AS_OF, "request_id"), PRODUCTION)}) as_of USING (request_id)
 """

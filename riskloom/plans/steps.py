@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,10 +16,11 @@ from riskloom.operators.frames import keep_last
 from riskloom.operators.matrix import TRAIN_SHARE, VAL_SHARE, TimeSplit
 from riskloom.operators.snapshot import RECENCY, latest_per_account, within
 from riskloom.schemas import RAW_FIELDS, TABLES
-from riskloom.sources import files, topics
-from riskloom.sources.keyed import KeyedTable
+from riskloom.sources import files
+from riskloom.sources.buckets import BucketedTable
 from riskloom.sources.lake import read_lake
 from riskloom.sources.scratch import stage
+from riskloom.sources.topics import Topic, append_to_topic
 from riskloom.sources.workspace import Workspace
 from riskloom.streaming.runner import StreamRun
 
@@ -67,9 +67,9 @@ def train_transactions(workspace: Workspace) -> DataFrame:
     return transactions.where(TimeSplit.fit(transactions).holds("train"))
 
 
-def snapshot_table(spark: SparkSession, folder: str) -> KeyedTable:
+def snapshot_table(spark: SparkSession, folder: str) -> BucketedTable:
     """A stored snapshot, in which an older feature row never replaces a newer one."""
-    return KeyedTable(spark, folder, ["account_id"], RECENCY)
+    return BucketedTable(spark, folder, "account_id", RECENCY)
 
 
 def snapshot_rows(workspace: Workspace, start: str = SNAPSHOT_START, end: str = SNAPSHOT_END) -> DataFrame:
@@ -77,7 +77,7 @@ def snapshot_rows(workspace: Workspace, start: str = SNAPSHOT_START, end: str =
     return latest_per_account(within(history_features(workspace, F.col("timestamp") < instant(end)), start, end))
 
 
-def serving_snapshot(workspace: Workspace, snapshot_dir: str | None) -> KeyedTable:
+def serving_snapshot(workspace: Workspace, snapshot_dir: str | None) -> BucketedTable:
     """The snapshot in ``snapshot_dir``, or else the workspace's own, which is backfilled if it is not there."""
     table = snapshot_table(workspace.spark, snapshot_dir or workspace.path("snapshot"))
     if snapshot_dir is None and not table.versions():
@@ -121,31 +121,29 @@ def accepted_records(workspace: Workspace, *columns: str) -> DataFrame:
 
 def replay(workspace: Workspace, name: str, rows: DataFrame, order: Sequence[str] = ()) -> str:
     """The workspace's topic of stored ``rows``. It is published once, so that a rerun resumes on it."""
-    spark, pattern = workspace.spark, workspace.path("topics", f"{name}-*")
-    if not files.complete_folders(spark, pattern):
-        folder = workspace.path("topics", f"{name}-{uuid.uuid4().hex}")
-        topics.append_to_topic(rows, folder, order)
-        files.write_json(spark, files.join(folder, "_SUCCESS"), {})
-    return files.complete_folders(spark, pattern)[0]
+    folder = workspace.path("replays", name)
+    if not files.glob(workspace.spark, files.join(folder, "log-*")):
+        append_to_topic(rows, folder, order)
+    return folder
 
 
-def topic_stream(workspace: Workspace, topic: str, columns: Mapping[str, str]) -> DataFrame:
-    """A topic as a stream. If it is read from its latest row, the workspace remembers where that was."""
-    bookmark = workspace.path("bookmarks", f"{hashlib.md5(topic.encode()).hexdigest()}.json")
-    return topics.read_topic(workspace.spark, topic, columns, bookmark)
+def topic_at(workspace: Workspace, address: str, columns: Mapping[str, str], ordered: bool = True) -> Topic:
+    """A topic to follow. If it is read from its latest row, the workspace remembers where that was."""
+    bookmark = workspace.path("bookmarks", f"{hashlib.md5(address.encode()).hexdigest()}.json")
+    return Topic(workspace.spark, address, columns, bookmark, ordered)
 
 
-def table_stream(workspace: Workspace, table: str, topic: str | None, order: Sequence[str] = ()) -> DataFrame:
-    """Rows shaped like ``table`` as a stream: from ``topic``, or else from a replay of the stored table."""
-    topic = topic or replay(workspace, table, workspace.table(table), order)
-    return topic_stream(workspace, topic, TABLES[table])
+def table_topic(workspace: Workspace, table: str, address: str | None, order: Sequence[str] = ()) -> Topic:
+    """Rows shaped like ``table``: from the topic at ``address``, or else from a replay of the stored table."""
+    address = address or replay(workspace, table, workspace.table(table), order)
+    return topic_at(workspace, address, TABLES[table], ordered=bool(order))
 
 
-def message_stream(workspace: Workspace, topic: str | None) -> DataFrame:
+def message_topic(workspace: Workspace, address: str | None) -> Topic:
     """The transaction messages in arrival order."""
-    return table_stream(workspace, "txn_messages", topic, messages.ARRIVAL_ORDER)
+    return table_topic(workspace, "txn_messages", address, messages.ARRIVAL_ORDER)
 
 
-def stream_run(workspace: Workspace, name: str, every: str | None) -> StreamRun:
-    """The checkpoint and state of the named query."""
-    return StreamRun(workspace.spark, workspace.path("streams", name), every)
+def stream_run(workspace: Workspace, name: str, every: str | None, idle_seconds: float | None = None) -> StreamRun:
+    """The checkpoint of the named query, and when it looks for rows and ends."""
+    return StreamRun(workspace.spark, workspace.path("streams", name), every, idle_seconds)

@@ -19,8 +19,8 @@ def stream_serving_dashboard(
     """Keep the panels for traffic, latency, flag rate, outcomes and inferences up to date from the stream."""
     workspace = Workspace(spark, data_dir, out_dir)
     panels = KeyedTable(spark, workspace.path("panels"), _PANEL_KEY)
-    log = steps.table_stream(workspace, "gateway_log", topic)
-    serving.start_dashboard(log, steps.stream_run(workspace, "dashboard", every), panels).awaitTermination()
+    log = steps.table_topic(workspace, "gateway_log", topic)
+    serving.keep_dashboard(log, steps.stream_run(workspace, "dashboard", every), panels)
     return panels.read().select(*_PANEL_KEY, "metric_value")
 
 

@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # A micro-batch then writes only the keys that it changed.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Jobs share most of their generated code, but need more of it than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column expression makes wide plans slow to build.

@@ -7,7 +7,7 @@ replayed micro-batches harmless. Each table has one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,7 +61,7 @@ class KeyedTable:
     """A table with one row per key and numbered versions.
 
     Among rows of one key, the greatest ``precedence`` wins, then the later version. An upsert writes
-    only its own rows and readers merge them. A winning row whose ``is_deleted`` is true hides its key.
+    only its own rows and readers merge them.
 
     A long-lived writer, such as a stream, removes the versions that it wrote itself once two later
     rewrites have replaced them. Versions from other runs are never removed.
@@ -71,20 +71,19 @@ class KeyedTable:
     path: str
     keys: Sequence[str]
     precedence: Sequence[str] = ()
-    sorted_by: Sequence[str] = ()
     _own_folders: list[str] = field(default_factory=list, init=False, repr=False)
 
     def versions(self) -> list[int]:
         """The numbers of the versions written so far, ascending."""
         return [_number(folder) for folder in self._folders()]
 
-    def read(self, version: int | None = None, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The table as of ``version``, by default the newest. ``only`` picks keys before any rows are merged."""
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table as of ``version``, by default the newest."""
         folders = self._since_rewrite(version)
         if not folders:
             raise MissingInputError(f"{self.path} holds no table")
-        stored = only(self.spark.read.parquet(*folders))
-        return self._winners(stored, merge=len(folders) > 1).drop("_version", "is_deleted")
+        stored = self.spark.read.parquet(*folders)
+        return (self._latest(stored) if len(folders) > 1 else stored).drop("_version")
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows``, which have one row per key, the whole table."""
@@ -103,7 +102,7 @@ class KeyedTable:
             self._write(self._latest(incoming) if self.precedence else incoming, version, "changes")
         else:
             everything = incoming.unionByName(self.spark.read.parquet(*folders)) if folders else incoming
-            self._write(self._winners(everything, merge=bool(folders or self.precedence)), version, "whole")
+            self._write(self._latest(everything) if folders or self.precedence else everything, version, "whole")
 
     def _is_rewrite_due(self, whole: str, *upserts: str) -> bool:
         if not upserts or len(upserts) % UPSERTS_PER_REWRITE:
@@ -113,7 +112,7 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         folder = files.join(self.path, f"version-{version:012d}-{kind}")
-        _publish(rows.sortWithinPartitions(*self.sorted_by) if self.sorted_by else rows, folder)
+        _publish(rows, folder)
         self._own_folders.append(folder)
         rewrites = [index for index, own in enumerate(self._own_folders) if own.endswith("whole")]
         for _ in range(rewrites[-2] if len(rewrites) > 1 else 0):
@@ -136,10 +135,6 @@ class KeyedTable:
         winner = F.max_by(values, F.struct(*self.precedence, "_version"))
         return rows.groupBy(*self.keys).agg(winner.alias("_row")).select(*self.keys, "_row.*")
 
-    def _winners(self, rows: DataFrame, merge: bool) -> DataFrame:
-        winners = self._latest(rows) if merge else rows
-        return winners.where("not is_deleted") if "is_deleted" in rows.columns else winners
-
 
 def _number(folder: str) -> int:
     return int(folder.rsplit("-", 2)[1])

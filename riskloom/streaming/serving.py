@@ -4,35 +4,34 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.functions.times import from_epoch_seconds
 from riskloom.models.bundle import Model
 from riskloom.models.scoring import predict
 from riskloom.operators import requests, traffic
-from riskloom.operators.skew import having_keys
 from riskloom.operators.traffic import FLAG_RATE_SECONDS, PANE_SECONDS
 from riskloom.sources import files
+from riskloom.sources.buckets import BucketedTable
 from riskloom.sources.keyed import Journal, KeyedTable
+from riskloom.sources.topics import Topic
 from riskloom.streaming.runner import StreamRun
 
 _HOUR_SECONDS = 3_600
 
 
-def start_request_scoring(
-    received: DataFrame, run: StreamRun, model: Model, snapshot: KeyedTable, predictions: Journal, rejects: Journal
-) -> StreamingQuery:
-    """Answer each micro-batch from the snapshot as it is then. Scoring changes no feature state."""
+def answer_requests(
+    received: Topic, run: StreamRun, model: Model, snapshot: BucketedTable, predictions: Journal, rejects: Journal
+) -> None:
+    """Answer each micro-batch from its accounts' buckets of the snapshot as it is then. No feature state changes."""
 
     def handle(batch: DataFrame, number: int) -> None:
-        known = snapshot.read(only=lambda rows: having_keys(rows, batch, "account_id"))
         rejects.append(number, requests.rejected(batch))
-        predictions.append(number, predict(model, batch, known))
+        predictions.append(number, predict(model, batch, snapshot.read(keys=batch)))
 
-    return run.start(received, handle, stage_first=True)
+    run.follow(received, handle)
 
 
-def start_dashboard(log: DataFrame, run: StreamRun, panels: KeyedTable) -> StreamingQuery:
+def keep_dashboard(log: Topic, run: StreamRun, panels: KeyedTable) -> None:
     """Keep the five panels up to date, however late a row comes.
 
     A windowed stream aggregate must either drop late rows or hold every window for ever. Here each
@@ -63,4 +62,4 @@ def start_dashboard(log: DataFrame, run: StreamRun, panels: KeyedTable) -> Strea
         nearby = run.stage(stored.join(needed, "pane", "left_semi"))
         panels.upsert(traffic.panels(nearby).join(changed, "window_end", "left_semi"), number)
 
-    return run.start(log, handle)
+    run.follow(log, handle)

@@ -4,42 +4,47 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable
+from threading import Event
 
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import SparkSession
+
+from riskloom.concurrency import together
 
-POLL_SECONDS = 0.05
 FIRST_PAUSE_SECONDS = 1.0
 LONGEST_PAUSE_SECONDS = 60.0
 
 
 def run_with_follower(
-    leader: StreamingQuery,
-    start_follower: Callable[[], StreamingQuery],
+    spark: SparkSession,
+    lead: Callable[[], None],
+    follow: Callable[[Callable[[], bool]], None],
     on_failure: Callable[[Exception], None],
-    ends: bool,
 ) -> None:
-    """Wait for ``leader``, and restart the follower from its checkpoint each time that it fails.
+    """Run both queries to their ends, and restart the follower from its checkpoint each time that it fails.
 
-    The pauses in between double while it makes no progress. If the queries are of the kind that ``ends`` with
-    their input, the follower is waited for too, and gets one more attempt once the leader is done.
+    ``follow`` is given a test of whether the leader has ended, after which it gets one more attempt. The pauses in
+    between double for as long as it fails quickly.
     """
-    follower, pause, is_last_attempt = None, FIRST_PAUSE_SECONDS, False
-    try:
-        while True:
-            follower = start_follower()
-            while follower.isActive and (leader.isActive or ends and leader.exception() is None):
-                time.sleep(POLL_SECONDS)
-            if follower.exception() is None:
-                break
-            on_failure(follower.exception())
-            if is_last_attempt:
-                break
-            pause = FIRST_PAUSE_SECONDS if follower.lastProgress else pause
-            is_last_attempt = leader.awaitTermination(pause)
-            if is_last_attempt and not ends:
-                break
+    has_ended = Event()
+
+    def leader() -> None:
+        try:
+            lead()
+        finally:
+            has_ended.set()
+
+    def follower() -> None:
+        pause, is_last_attempt = FIRST_PAUSE_SECONDS, False
+        while not is_last_attempt:
+            is_last_attempt, started = has_ended.is_set(), time.monotonic()
+            try:
+                follow(has_ended.is_set)
+                return
+            except StreamingQueryException as error:
+                on_failure(error)
+            pause = FIRST_PAUSE_SECONDS if time.monotonic() - started > LONGEST_PAUSE_SECONDS else pause
+            has_ended.wait(pause)
             pause = min(2 * pause, LONGEST_PAUSE_SECONDS)
-        leader.awaitTermination()
-    finally:
-        for query in filter(None, (follower, leader)):
-            query.stop()
+
+    together(spark, leader, follower)

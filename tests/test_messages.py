@@ -73,7 +73,7 @@ def test_published_messages_come_back_exactly_and_in_order(spark, tables, out_di
         own.sort(key=lambda sent: (by_id[sent["transaction_id"]]["timestamp"], sent["transaction_id"]))
         assert [sent["msg_offset"] for sent in own] == list(range(len(own)))
 
-    topic = spark.read.parquet(f"{out_dir}/topics/transactions").select(*TABLES["txn_messages"])
+    topic = topics.Topic(spark, f"{out_dir}/topics/transactions", TABLES["txn_messages"]).stored()
     assert_rows(messages.accepted(messages.decode(topic)), history)
 
 

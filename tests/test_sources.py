@@ -8,31 +8,32 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.errors import MissingInputError
-from riskloom.sources import keyed, scratch
+from riskloom.errors import MissingInputError, TopicOrderError
+from riskloom.sources import buckets, keyed, scratch
+from riskloom.sources.buckets import BucketedTable
 from riskloom.sources.keyed import Journal, KeyedTable
 from riskloom.sources.tables import small_table
-from riskloom.sources.topics import append_to_topic
+from riskloom.sources.topics import Topic, append_to_topic
 
 
 def test_upserts_merge_by_precedence_and_survive_a_rewrite(spark, out_dir, monkeypatch):
     monkeypatch.setattr(keyed, "UPSERTS_PER_REWRITE", 2)
     table = KeyedTable(spark, out_dir, ["key"], ["age"])
     batches = [
-        [("a", 2, "first", False), ("a", 1, "older", False), ("b", 1, "first", False)],
-        [("a", 1, "late", False), ("c", 1, "first", False)],
-        [("b", 1, "tie", False), ("c", 2, "", True)],
-        [("d", 1, "first", False)],
+        [("a", 2, "first"), ("a", 1, "older"), ("b", 1, "first")],
+        [("a", 1, "late"), ("c", 1, "first")],
+        [("b", 1, "tie"), ("c", 2, "newer")],
+        [("d", 1, "first")],
     ]
     for batch in batches:
-        table.upsert(small_table(spark, batch, "key string, age int, note string, is_deleted boolean"))
+        table.upsert(small_table(spark, batch, "key string, age int, note string"))
 
     def notes(version=None):
         return dict(table.read(version).select("key", "note").collect())
 
     assert notes(1) == {"a": "first", "b": "first", "c": "first"}
-    assert notes(2) == {"a": "first", "b": "tie"}
-    assert notes() == {"a": "first", "b": "tie", "d": "first"}
+    assert notes(2) == {"a": "first", "b": "tie", "c": "newer"}
+    assert notes() == {"a": "first", "b": "tie", "c": "newer", "d": "first"}
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
 
 
@@ -65,6 +66,53 @@ def test_readers_never_see_a_write_that_failed(spark, out_dir):
     assert table.read().count() == 5
 
 
+def keyed_rows(spark, size, age=0):
+    return spark.range(size).selectExpr("id", f"{age} as age", "sha2(string(id), 256) as note")
+
+
+def bytes_in(rows):
+    return sum(Path(urlsplit(file).path).stat().st_size for file in rows.inputFiles())
+
+
+def test_a_lookup_reads_as_much_of_a_large_bucketed_table_as_of_a_small_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(buckets, "BUCKET_BYTES", 2**16)
+    keys, read = spark.range(4), []
+    for size in (4_000, 100_000):
+        table = BucketedTable(spark, str(tmp_path / str(size)), "id", ["age"])
+        table.replace(keyed_rows(spark, size))
+        assert table.read(keys).join(keys, "id").count() == 4
+        read.append(bytes_in(table.read(keys)))
+    assert read[1] < 2 * read[0] and read[1] < bytes_in(table.read()) / 20
+
+    before = set(table.read().inputFiles())
+    table.upsert(keyed_rows(spark, 4, age=1))
+    assert len(set(table.read().inputFiles()) - before) <= 4
+    assert dict(table.read().groupBy("age").count().collect()) == {0: 99_996, 1: 4}
+
+
+def test_a_bucketed_upsert_follows_precedence_and_is_seen_whole_or_not_at_all(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(buckets, "KEPT_VERSIONS", 2)
+    BucketedTable(spark, out_dir, "id", ["age"]).upsert(keyed_rows(spark, 2, age=5))
+    table = BucketedTable(spark, out_dir, "id", ["age"])
+    table.upsert(keyed_rows(spark, 3, age=4))
+    with pytest.raises(Exception, match="stopped"):
+        table.upsert(keyed_rows(spark, 9, age="if(id = 8, raise_error('stopped'), 9)"))
+    table.upsert(keyed_rows(spark, 1, age=1), always=True)
+    table.upsert(keyed_rows(spark, 3, age=4).where("id = 2").withColumn("note", F.lit("tie")))
+    assert [(age, note == "tie") for _, age, note in sorted(table.read().collect())] == [(1, 0), (5, 0), (4, 1)]
+    assert table.versions() == [0, 2, 3]
+
+
+def test_a_topic_that_lacks_a_publication_is_refused(spark, out_dir):
+    for _ in range(3):
+        append_to_topic(spark.range(1), out_dir, ["id"])
+    topic = Topic(spark, out_dir, {"id": "bigint"})
+    assert topic.stored().count() == 3
+    sorted(Path(out_dir).glob("log-*"))[1].rename(Path(out_dir, "_set-aside"))
+    with pytest.raises(TopicOrderError, match="lacks publication 1"):
+        topic.check()
+
+
 def test_a_journal_takes_each_entry_once(spark, out_dir):
     journal = Journal(spark, out_dir)
     for entry, size in ((0, 2), (0, 50), (1, 3)):
@@ -75,8 +123,7 @@ def test_a_journal_takes_each_entry_once(spark, out_dir):
 def test_topic_files_are_in_order_and_share_a_flood_of_copies(spark, out_dir):
     offsets = spark.range(0, 6000, numPartitions=6).selectExpr("if(id % 2 = 0, 700, id * 7919 % 6000) as offset")
     append_to_topic(offsets, out_dir, ["offset"])
-    by_age = sorted(Path(out_dir).glob("*.parquet"), key=lambda file: file.stat().st_mtime_ns)
-    parts = [pq.read_table(file)["offset"].to_pylist() for file in by_age]
+    parts = [pq.read_table(file)["offset"].to_pylist() for file in sorted(Path(out_dir).glob("log-*/*/part-*"))]
     assert [offset for part in parts for offset in part] == sorted(row.offset for row in offsets.collect())
     assert max(map(len, parts)) < 2000
 

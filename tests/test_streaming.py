@@ -2,23 +2,26 @@
 
 import json
 import os
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from riskloom.errors import TopicOrderError
 from riskloom.operators.account_memory import memory_of_history
-from riskloom.plans import ingest, online, scoring, steps, traffic, traffic_sql
-from riskloom.schemas import FEATURES
+from riskloom.plans import ingest, lake, online, scoring, steps, traffic, traffic_sql
+from riskloom.schemas import FEATURES, TRANSACTION
 from riskloom.sources.keyed import Journal
 from riskloom.sources.scratch import stage
-from riskloom.sources.topics import append_to_topic
+from riskloom.sources.topics import Topic, append_to_topic
+from riskloom.streaming import features
 from riskloom.streaming.features import FeatureStream
 from riskloom.streaming.runner import StreamRun
+from riskloom.streaming.state import combined_locally
 from tests import brute_force
 from tests.compare import assert_rows, assert_same, run_sql
 from tests.rows import ACCOUNTS, CITIES, START, collected, frame, message, stored_rows, transaction
@@ -119,14 +122,50 @@ def test_an_unseen_message_below_the_highest_offset_is_not_dropped(spark, data_d
 
 
 @pytest.mark.parametrize("job", [ingest.consume_transactions, ingest.stream_dedupe])
-def test_a_topic_whose_file_times_mislead_fails_before_any_write(spark, data_dir, out_dir, tmp_path, job):
+def test_a_topic_that_lacks_a_file_fails_before_any_write(spark, data_dir, out_dir, tmp_path, job):
     messages = frame(spark, [message(offset, transaction(offset)) for offset in range(40)], "txn_messages")
     append_to_topic(messages, str(tmp_path / "topic"), ["msg_offset"])
-    for age, file in enumerate(sorted(tmp_path.glob("topic/*.parquet"))):
-        os.utime(file, (time.time() - age,) * 2)
-    with pytest.raises(StreamingQueryException, match="expected the topic's files from number 0"):
+    sorted(tmp_path.glob("topic/*/*/part-*"))[3].unlink()
+    with pytest.raises(TopicOrderError, match="lacks some of the 8 files"):
         job(spark, data_dir, out_dir, str(tmp_path / "topic"))
-    assert {path.name for path in Path(out_dir).iterdir()} <= {"streams", "reports"}
+    assert not Path(out_dir).exists()
+
+
+def test_a_copied_topic_with_wholly_malformed_files_is_consumed_in_order(spark, data_dir, out_dir, tmp_path):
+    # The broken payloads are made up for the test. They fill the first, some middle and the last files.
+    sent = {at: transaction(at % 45, amount=float(at)) for at in (*range(50, 100), *range(150, 170))}
+    messages = frame(spark, [message(at, sent.get(at, b"{broken")) for at in range(230)], "txn_messages")
+    append_to_topic(messages, str(tmp_path / "original"), ["msg_offset"], min_segments=5)
+    shutil.copytree(tmp_path / "original", tmp_path / "copy")
+    for age, file in enumerate(sorted(tmp_path.glob("copy/*/*/part-*"))):
+        os.utime(file, (time.time() - age * 86_400,) * 2)
+
+    firsts = {row["transaction_id"]: row for row in reversed(sent.values())}
+    assert_rows(ingest.stream_dedupe(spark, data_dir, out_dir, str(tmp_path / "copy")), list(firsts.values()))
+    assert len(Journal(spark, f"{out_dir}/first_arrivals").entries()) == 5
+
+
+def test_messages_that_come_before_the_idle_time_is_up_are_traced_too(spark, data_dir, out_dir, send):
+    # The correction moves the transaction back in time, so only a forced upsert lets it into the snapshot.
+    corrected = transaction(2, START + timedelta(days=30, minutes=30), amount=99.0)
+    later = [FIRST_PART[0], message(5, transaction(3, amount=-1.0)), message(7, corrected, partition=1)]
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(lake.ingest_and_reconcile, spark, data_dir, out_dir, send(FIRST_PART), idle_seconds=4)
+        while not (Path(out_dir, "streams/landing/checkpoint/offsets/0").exists() or job.done()):
+            time.sleep(0.1)
+        send(later)
+        traced = job.result(timeout=300)
+
+    assert sorted(traced.select(*traced.columns[:4], "in_snapshot").collect()) == [
+        (0, 1, "reconciled", None, False),
+        (0, 2, "dead_letter", "invalid_json", False),
+        (0, 5, "quarantined", "between:amount", False),
+        (1, 2, "superseded", None, False),
+        (1, 7, "reconciled", None, True),
+    ]
+    snapshot = steps.snapshot_table(spark, f"{out_dir}/snapshot").read()
+    assert_rows(snapshot, [{"timestamp": corrected["timestamp"], "account_txn_seq_num": 2}])
+    assert Path(out_dir, "reports/drift_verdict.json").exists() and not spark.streams.active
 
 
 def test_a_folder_topic_can_be_read_from_its_latest_row(spark, data_dir, out_dir, send):
@@ -137,26 +176,28 @@ def test_a_folder_topic_can_be_read_from_its_latest_row(spark, data_dir, out_dir
     assert_rows(kept, [{"msg_offset": 2}, {"msg_offset": 3}])
 
 
-def shuffled_rows(plan):
-    """The rows that each shuffle of an executed plan wrote."""
-    name = plan.nodeName()
-    if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
-        return shuffled_rows(plan.plan() if name.endswith("QueryStage") else plan.executedPlan())
-    own = [plan.metrics().apply("shuffleRecordsWritten").value()] if name == "Exchange" else []
-    return own + [rows for at in range(plan.children().size()) for rows in shuffled_rows(plan.children().apply(at))]
+def test_a_batch_gets_the_memory_of_its_own_accounts_only(spark, out_dir, send, monkeypatch):
+    recalled, walk = [], features.continue_features
 
+    def watched(arrivals, order, memory, *rest):
+        recalled.append({row["account_id"] for row in collected(memory)})
+        return walk(arrivals, order, memory, *rest)
 
-@pytest.mark.parametrize("n_touched", [10, 1_500])
-def test_the_memory_of_untouched_accounts_is_never_shuffled(spark, out_dir, as_if_huge, n_touched):
+    monkeypatch.setattr(features, "continue_features", watched)
     cities = frame(spark, CITIES, "cities")
     one = stage(memory_of_history(frame(spark, PLAIN[:1]), cities))
     stream = FeatureStream(StreamRun(spark, out_dir), frame(spark, ACCOUNTS, "accounts"), cities)
-    stream.start_from(lambda: one.withColumn("account_id", F.expr("explode(sequence(0, 19999) :: array<string>)")))
-    stream.memory.upsert(stream.memory.read().withColumn("is_deleted", F.lit(False)))
+    stream.start_from(lambda: one.withColumn("account_id", F.expr("explode(sequence(0, 1999) :: array<string>)")))
+    touched = [{str(number) for number in range(n_touched)} for n_touched in (10, 1_500)]
+    for accounts in touched:
+        topic = Topic(spark, send([PLAIN[1] | {"account_id": name} for name in accounts], "transactions"), TRANSACTION)
+        stream.from_records(topic, ["transaction_id"], lambda *_: None)
+    assert recalled == touched
+
 
-    recalled = stream.memory_of(spark.range(n_touched).selectExpr("string(id) as account_id"), version=1)
-    assert len(recalled.collect()) == n_touched * one.count()
-    assert 0 < max(shuffled_rows(recalled._jdf.queryExecution().executedPlan())) <= 2 * n_touched * one.count()
+def test_a_busy_account_reaches_its_state_as_one_row_for_thousands(spark):
+    times = spark.range(30_000, numPartitions=2).selectExpr("'busy' as account_id", "id as us")
+    assert sorted(row.us for row in combined_locally(times, ["us"]).collect()) == [9_999, 14_999, 24_999, 29_999]
 
 
 def test_seen_ids_survive_a_restart(spark, data_dir, out_dir, send):
@@ -171,9 +212,9 @@ def test_backfilled_state_is_applied_once(spark, data_dir, out_dir, send):
     assert "array" not in spark.read.parquet(state_dir).schema.simpleString()
     for line_id in (2, 3):
         topic = send([PLAIN[line_id] | {"line_id": line_id}], "transactions", line_id="bigint")
-        features = online.stream_features_from_history(spark, data_dir, out_dir, topic, state_dir=state_dir)
+        streamed = online.stream_features_from_history(spark, data_dir, out_dir, topic, state_dir=state_dir)
     expected = brute_force.online_features(PLAIN)[2:]
-    assert_rows(features, [{name: row[name] for name in features.columns} for row in expected])
+    assert_rows(streamed, [{name: row[name] for name in streamed.columns} for row in expected])
 
 
 def test_request_scoring_follows_the_snapshot_and_keeps_its_ids(spark, data_dir, out_dir, send):

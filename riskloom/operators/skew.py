@@ -74,6 +74,14 @@ class HeavyKeys:
             return cls(key)
         return cls(key, small_table(rows.sparkSession, found, sizes.schema), sample.piece_rows)
 
+    @classmethod
+    def counted(cls, sizes: DataFrame, key: str, count: str) -> HeavyKeys:
+        """Find them, or the ``MAX_PIECES`` heaviest, in a table with the ``count`` of each key."""
+        piece_rows = int(sizes.sparkSession.conf.get(PIECE_ROWS_SETTING, str(USUAL_PIECE_ROWS)))
+        pieces = sizes.select(F.col(key).alias("_heavy"), (F.col(count) / piece_rows).alias("_pieces"))
+        found = pieces.where(F.col("_pieces") > HEAVY_PIECES).orderBy(F.desc("_pieces")).limit(MAX_PIECES).collect()
+        return cls(key, small_table(sizes.sparkSession, found, pieces.schema), piece_rows) if found else cls(key)
+
     def __bool__(self) -> bool:
         return self.table is not None
 
@@ -130,18 +138,25 @@ def lookup(
 def having_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The ``rows`` whose key occurs in ``wanted``. The others are dropped where they are read, before any shuffle.
 
-    Keys too many to broadcast are hashed into a blocked Bloom filter of bounded size. Only the rows that pass
-    it, among them few others up to some millions of keys, are shuffled for the exact join.
+    If the keys are too many to broadcast, only the rows that are ``sieved`` are shuffled for the exact join.
     """
     keys = wanted.select(key).distinct()
     if is_small(keys):
         return rows.join(F.broadcast(keys), key, "left_semi")
+    return sieved(rows, wanted, key).join(keys, key, "left_semi")
+
+
+def sieved(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` that pass a blocked Bloom filter of the ``wanted`` keys, without a shuffle.
+
+    The filter's size is bounded. Up to some millions of keys, few other rows pass it.
+    """
     hashed = f"xxhash64(`{key}`)"
     word = F.expr(f"pmod(shiftright({hashed}, 32), {SIEVE_WORDS})")
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {6 * part}) & 63))" for part in range(4)))
     sieve = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return rows.join(F.broadcast(sieve), passes, "left_semi").join(keys, key, "left_semi")
+    return rows.join(F.broadcast(sieve), passes, "left_semi")
 
 
 def overlapping_blocks(rows: DataFrame, position: str, size: int, overlap: int) -> DataFrame:

@@ -13,17 +13,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.frames import broadcast_if_small, document_key, keep_only_result, materialize, without
+from riskloom.operators.frames import union_all
 from riskloom.operators.skew import lookup
 
 # Sketches are this much longer than the misses allowed, so that one common phrase makes no candidate.
 _SPARE_HASHES = 3
+# Kana and Han characters, which are written without spaces.
+_UNSPACED = r"[\x{3040}-\x{30FF}\x{3400}-\x{9FFF}]"
 
 
 def find_contamination(docs: DataFrame, items: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """The pairs of a document and an item of which it holds at least ``threshold`` of the distinct shingles.
 
     ``items`` has ``item_id`` and ``text``. A shingle is ``width`` words; words are runs of letters and digits
-    in lower case, so punctuation and layout hide nothing. Texts that are null or have fewer words match nothing.
+    in lower case, so punctuation and layout hide nothing, and each kana or Han character is a word. An item with
+    fewer words is one shingle of its own length; each such length takes one more pass over the documents. Texts of
+    any length count whole, and those that are null or have no word match nothing.
 
     Returns ``doc_id``, ``item_id``, ``n_shingles`` (the item's), ``n_shared`` and ``containment``. Clean
     documents have no row, a repeated row of either table counts once, and null ids are passed on.
@@ -42,8 +47,15 @@ def _matches(docs: DataFrame, items: DataFrame, width: int, threshold: float) ->
     texts = docs.select("doc_id", document_key(), "text")
 
     def search() -> DataFrame:
-        sketched = materialize(_sketch_items(items, width, threshold))
-        return _verify(texts, sketched, materialize(_candidates(texts, sketched, width)), width)
+        worded = items.select("item_id", "text").distinct()
+        worded = materialize(worded.select("item_id", F.xxhash64("item_id", "text").alias("item"), _words()))
+        own_width = F.least(F.size("words"), F.lit(width))
+        widths = [own for (own,) in worded.select(own_width).distinct().collect() if own] or [width]
+        return union_all(of_width(worded.where(own_width == own), own) for own in sorted(widths))
+
+    def of_width(worded: DataFrame, own: int) -> DataFrame:
+        sketched = materialize(_sketch_items(worded, own, threshold))
+        return _verify(texts, sketched, materialize(_candidates(texts, sketched, own)), own)
 
     return keep_only_result(docs.sparkSession, search)
 
@@ -57,11 +69,7 @@ def _sketch_items(items: DataFrame, width: int, threshold: float) -> DataFrame:
     upper_bound = F.pow(2, "partition").cast("int")
     hashes = F.transform(_windows(width), lambda window: F.xxhash64(*(window[str(at)] for at in range(width))))
     return (
-        items.select("item_id", "text")
-        .distinct()
-        .select("item_id", F.xxhash64("item_id", "text").alias("item"), _words())
-        .where(F.size("words") >= width)
-        .withColumn("shingles", F.array_distinct(_shingles(width)))
+        items.withColumn("shingles", F.array_distinct(_shingles(width)))
         .withColumns({"needed": needed(F.size("shingles")), "partition": F.ceil(F.log2(F.size("shingles")))})
         .withColumn("length", upper_bound - needed(upper_bound) + _SPARE_HASHES)
         .withColumn("sketch", F.slice(F.sort_array(F.array_distinct(hashes)), 1, F.col("length")))
@@ -128,6 +136,7 @@ def _verify(texts: DataFrame, items: DataFrame, candidates: DataFrame, width: in
 
 def _words() -> Column:
     text = F.lower(F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit(""))))
+    text = F.regexp_replace(text, _UNSPACED, " $0 ")
     return F.array_remove(F.split(text, r"[^\p{L}\p{N}\p{M}]+"), "").alias("words")
 
 

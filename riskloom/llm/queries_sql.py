@@ -6,11 +6,16 @@ WITH texts AS (
     UNION ALL
     SELECT false, doc_id, text FROM documents
 ), worded AS (
-    SELECT is_item, id, md5(text) AS version, regexp_extract_all(lower(text), '[\p{L}\p{N}\p{M}]+') AS words FROM texts
+    SELECT is_item, id, md5(text) AS version, regexp_extract_all(
+        regexp_replace(lower(text), '[\x{3040}-\x{30FF}\x{3400}-\x{9FFF}]', ' \0 ', 'g'), '[\p{L}\p{N}\p{M}]+'
+    ) AS words, least(len(words), 5) AS own_width
+    FROM texts
 ), sets AS (
-    SELECT is_item, id, version,
-        list_distinct([array_to_string(words[n : n + 4], ' ') FOR n IN range(1, len(words) - 3)]) AS own
-    FROM worded
+    SELECT is_item, id, version, list_distinct([
+        array_to_string(words[n : n + width - 1], ' ') FOR n IN range(1, len(words) - width + 2)
+    ]) AS own
+    FROM worded, (SELECT DISTINCT own_width AS width FROM worded WHERE is_item AND own_width > 0)
+    WHERE NOT is_item OR width = own_width
 ), shingles AS (
     SELECT is_item, id, version, len(own) AS n_shingles, unnest(own) AS shingle FROM sets
 )

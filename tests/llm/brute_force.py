@@ -63,14 +63,15 @@ def similarity_classes(texts: list[str | None], width: int, threshold: str) -> l
 def contamination(texts: list[str | None], items: list[str | None], width: int, threshold: str) -> set[tuple]:
     """The number of a text and of an item, the item's shingles and those shared, where they are enough."""
 
-    def shingles(text: str | None) -> set[tuple]:
-        return set(windows(re.findall(r"[^\W_]+", (text or "").lower()), width))
+    def words(text: str | None) -> list[str]:
+        return re.findall(r"[^\W_]+", re.sub("[぀-ヿ㐀-鿿]", r" \g<0> ", (text or "").lower()))
 
     low, high = Fraction(threshold).as_integer_ratio()
-    wanted = [shingles(item) for item in items]
+    wanted = [set(windows(own, min(width, len(own)) or 1)) for own in map(words, items)]
+    held = [{shingle for size in range(width) for shingle in windows(own, size + 1)} for own in map(words, texts)]
     return {
         (number, item, len(theirs), len(own & theirs))
-        for number, own in enumerate(map(shingles, texts))
+        for number, own in enumerate(held)
         for item, theirs in enumerate(wanted)
         if theirs and high * len(own & theirs) >= low * len(theirs)
     }

@@ -45,3 +45,11 @@ def test_clean_documents_stay_and_no_python_runs_in_tasks(spark, monkeypatch):
 
 def test_an_empty_benchmark_finds_nothing(spark):
     assert find_contamination(documents(spark, ["a b c d e f"]), benchmark(spark, [])).isEmpty()
+
+
+def test_items_shorter_than_a_shingle_or_without_spaces_are_found(spark):
+    items = ["zebra", "Red zebra", "a red zebra", "What is red, zebra?", "zebra red", "水的沸点是多少度？", "沸点"]
+    texts = ["I saw a red zebra.", "so what is red zebra", "zebra", "a red horse", "他问水的沸点是多少度呢", "red"]
+    found = sorted(row[:4] for row in find_contamination(documents(spark, texts), benchmark(spark, items)).collect())
+    assert found == sorted(brute_force.contamination(texts, items, 5, "0.8"))
+    assert [row[:2] for row in found] == [(0, 0), (0, 1), (0, 2), (1, 0), (1, 1), (1, 3), (2, 0), (4, 5), (4, 6)]

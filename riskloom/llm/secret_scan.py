@@ -37,14 +37,22 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f][0-9a-f]{23,}"),
 )
+# A private key runs to its END line. Without one it runs over its header and base64 lines, however they are quoted.
+_KEY_LABEL = r"[A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+_KEY_GAP, _KEY_CHARACTER = r"""(?:[\s"',>#*]|\+(?=[\s"'])|\\++[nrt\s])*+""", r"(?:[A-Za-z0-9+/=]|\\++(?:/|u00))"
+_KEY_LINE = rf"{_KEY_GAP}(?:(?:Proc-Type|DEK-Info|Version|Comment): [^\r\n\\]*+|{_KEY_CHARACTER}{{16,}}+)"
+_PRIVATE_KEY = (
+    rf"-----BEGIN {_KEY_LABEL}(?:(?:[^-]++|-(?!----))*+-----END {_KEY_LABEL}"
+    rf"|(?:{_KEY_LINE})++(?:{_KEY_GAP}{_KEY_CHARACTER}++)?)?"
+)
 # The published formats of common keys and tokens.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[\w+/=\s]*+-----END [A-Z ]*PRIVATE KEY-----)?"),
+    Rule("private_key", _PRIVATE_KEY),
     Rule("github", r"\bgh[pousr]_[A-Za-z0-9]{36,}|\bgithub_pat_\w{22,}"),
     Rule("slack", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("google", r"\bAIza[\w-]{35}"),
     Rule("stripe", r"\b[rs]k_live_[A-Za-z0-9]{16,}"),
-    Rule("jwt", r"\beyJ[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
+    Rule("jwt", r"(?<![\w-])eyJ[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
     Rule("bearer", r"\bBearer [\w.~+/-]{24,}=*"),
     Rule("url_password", r"://[^\s/:@]++:[^\s/@]{3,}+@"),
 )
@@ -65,7 +73,8 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """For each row ``doc_id`` and ``spans``: the ``kind``, ``start`` and ``end`` of every whole match.
 
     Spans count code points with the end excluded, and are ordered by start, then by rule. Those of different
-    rules may overlap. Patterns are Python's, with ASCII classes. A null or empty text has no spans.
+    rules may overlap. Patterns are Python's, with ASCII classes. A null or empty text has no spans, and
+    a repeated row is scanned each time. The built-in rules take linear time in a text of any length.
     """
     spans = _scan(rules, lambda _, found: pa.array(found, _SPANS), from_arrow_type(_SPANS).simpleString())
     return docs.select("doc_id", spans.alias("spans"))

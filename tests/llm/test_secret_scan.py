@@ -1,7 +1,9 @@
 """The trigram index never loses a match. Every credential here is made up for the tests."""
 
+import json
 import random
 import re
+import time
 
 import pytest
 from hypothesis import given, settings
@@ -66,3 +68,24 @@ def test_known_formats_are_found_and_redacted(spark):
     docs = documents(spark, [*(f"é {secret} end" for secret in secrets.values()), "clean", None])
     assert [row["spans"][0]["kind"] for row in by_id(find_secrets(docs)) if row["spans"]] == list(secrets)
     assert [row["text"] for row in by_id(redact_secrets(docs))] == ["é [REDACTED] end"] * len(secrets) + ["clean", None]
+
+
+def test_no_part_of_a_private_key_survives(spark):
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    body = "\n".join(["TUFERSBVUC/+" * 5] * 3 + ["TUFERQ=="])
+    headers = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,TUFERSBVUC\n"
+    keys = [f"{begin}\n{head}\n{body}{tail}" for head in ("", headers) for tail in (f"\n{end}", "")]
+    texts = [*keys, *(key.replace("\n", '\\n" +\r\n  "') for key in keys)]
+    texts += [json.dumps(key)[1:-1].replace("/", "\\/") for key in keys]
+    redacted = by_id(redact_secrets(documents(spark, [f'key: "{text}"; the rest' for text in texts])))
+    assert [row["text"] for row in redacted] == ['key: "[REDACTED]"; the rest'] * len(texts)
+
+
+@pytest.mark.parametrize("rule", RULES, ids=lambda rule: rule.kind)
+def test_a_megabyte_of_false_starts_is_scanned_quickly(rule):
+    starts = "eyJ- eyJXXXXXXXX. token= AKIA_ abc_ ghp_ xoxb_ AIza. sk_live_ Bearer ://a: :// ----- \\ +".split()
+    pattern, header = re.compile(rule.pattern, re.ASCII), "-----BEGIN PRIVATE KEY-----"
+    for start in [*starts, "-----BEGIN ", header, "token ", " "]:
+        started = time.process_time()
+        pattern.findall(header + start * (2**20 // len(start)))
+        assert time.process_time() - started < 2, start

@@ -41,20 +41,18 @@ class ToxicityModel:
         return self.calibration(self.trees.margins(feature_matrix(texts, self.lexicon)))
 
 
-def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_terms: int = 50_000
-) -> ToxicityModel | None:
+def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> ToxicityModel | None:
     """Learn from the documents whose ``doc_id`` has ``toxic`` 0 or 1 in ``labels``. None if there are none.
 
-    At most ``max_examples`` labels are used, picked by a hash of the id, and the lexicon keeps its ``max_terms``
-    most telling terms. Null ids and labels are skipped. Equal texts count once, as toxic if any label says so.
+    At most ``max_examples`` labels are used, picked by a hash of the id, and the lexicon keeps every telling term
+    of their texts. Null ids and labels are skipped. Equal texts count once, as toxic if any label says so.
     """
     with scope(docs.sparkSession):
         examples = _examples(docs, labels, max_examples)
         n_examples, n_toxic = examples.agg(F.count("*"), F.sum("toxic")).first()
         if not n_examples:
             return None
-        *by_fold, lexicon = _learn_lexicons(examples, (n_toxic + 0.5) / (n_examples + 1), max_terms)
+        *by_fold, lexicon = _learn_lexicons(examples, (n_toxic + 0.5) / (n_examples + 1))
         table = _features(examples, by_fold).toArrow().sort_by("digest")
     matrix = np.column_stack([table[name].to_numpy() for name in FEATURES])
     toxic, folds = table["toxic"].to_numpy(), table["fold"].to_numpy()
@@ -97,7 +95,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     )
 
 
-def _learn_lexicons(examples: DataFrame, toxic_share: float, max_terms: int) -> list[Lexicon]:
+def _learn_lexicons(examples: DataFrame, toxic_share: float) -> list[Lexicon]:
     """One lexicon without each fold, and last the one from all examples."""
 
     def statistics(left_out: int) -> Column:
@@ -113,8 +111,6 @@ def _learn_lexicons(examples: DataFrame, toxic_share: float, max_terms: int) ->
         .agg(F.array(*map(statistics, range(_FOLDS + 1))).alias("versions"))
         .withColumn("evidence", F.array_max("versions.evidence"))
         .where("evidence > 0")
-        .orderBy(F.desc("evidence"), "term")
-        .limit(max_terms)
         .toArrow()
     )
     hashes = terms["term"].to_numpy().view(np.uint64)

@@ -43,6 +43,21 @@ def test_trees_learn_an_interaction():
     assert ((trees.margins(points[3000:]) > 0) == labels[3000:]).mean() > 0.97
 
 
+def test_boosted_stumps_equal_a_search_of_all_cuts():
+    draw = np.random.default_rng(4)
+    points = draw.integers(0, 5, (300, 3)).astype(float)
+    labels = (points @ [1, -2, 0.5] + draw.normal(size=300) > 0).astype(int)
+    trees = BoostedTrees.fit(points, labels, n_trees=6, depth=1)
+    margins = np.full(300, trees.base)
+    for _ in range(6):
+        shares, tried = 1 / (1 + np.exp(-margins)), []
+        for is_left in (points[:, feature] <= cut for feature in range(3) for cut in range(4)):
+            sums = [((labels - shares)[own].sum(), (shares - shares**2)[own].sum() + 1) for own in (is_left, ~is_left)]
+            tried.append((sum(pull**2 / mass for pull, mass in sums), np.where(is_left, *np.divide(*zip(*sums)))))
+        margins += 0.25 * max(tried, key=lambda stump: stump[0])[1]
+    assert trees.margins(points) == pytest.approx(margins)
+
+
 def test_calibration_pools_violators():
     calibration = IsotonicCalibration.fit(np.array([1.0, 2, 3, 4, 4]), np.array([0, 1, 0, 1, 1]))
     assert calibration(np.array([-9, 1, 2.5, 4, 9])).tolist() == [0, 0, 0.5, 1, 1]

@@ -19,8 +19,8 @@ UNDETERMINED = "und"
 
 _HAS_LETTER = r"text rlike r'\p{L}'"
 _MULTIPLIER = np.uint32(0x9E3779B1)
-# With many languages, this keeps the weights gathered for one product within some tens of megabytes.
-_WEIGHTS_AT_ONCE = 2**22
+# This keeps the weights gathered for one product within the processor's cache.
+_WEIGHTS_AT_ONCE = 2**16
 
 
 @dataclass(frozen=True)
@@ -30,32 +30,29 @@ class CharacterNgrams:
     longest: int = 4
     bits: int = 16
 
-    def counts(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The sparse matrix of counts as its texts, buckets and values, ordered by text."""
+    def buckets(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """The sparse counts: each character's text, and for each length the bucket of the run that starts there.
+
+        A run that would cross the end of its text gets the spare bucket ``2 ** bits``.
+        """
         spaced = [f" {text.lower()} " for text in texts.decoded()]
         points = np.frombuffer("".join(spaced).replace("\n", " ").encode("utf-32-le"), np.uint32)
         sizes = np.array([len(text) for text in spaced])
-        cell_type = np.uint32 if len(texts) < 2 ** (32 - self.bits) else np.uint64
-        rows, ends = (owners(sizes) << self.bits).astype(cell_type), bounds_of(sizes)[1:]
-        cells = np.empty((self.longest, len(points)), cell_type)
-        hashes = np.zeros(len(points), np.uint32)
-        for reach in range(self.longest):
+        ends, hashes = bounds_of(sizes)[1:], np.zeros(len(points), np.uint32)
+        buckets = np.empty((self.longest, len(points)), np.intp)
+        for reach, own in enumerate(buckets):
             hashes ^= hashes >> 15
             hashes += np.roll(points, -reach)
             hashes *= _MULTIPLIER
-            cells[reach] = rows | (hashes >> (32 - self.bits))
-            # Runs that would cross the end of their text from now on go to a row past the last.
-            rows[ends - np.minimum(reach + 1, sizes)] = len(texts) << self.bits
-        cells = cells.ravel()
-        cells.sort()
-        first, counts = runs(cells[: np.searchsorted(cells, cell_type(len(texts) << self.bits))])
-        filled = cells[first].astype(np.int64)
-        return filled >> self.bits, filled & (2**self.bits - 1), counts
+            own[:] = hashes >> (32 - self.bits)
+            for back in range(1, reach + 1):
+                own[ends - np.minimum(back, sizes)] = 2**self.bits
+        return owners(sizes), buckets
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Log prior of each language, and a matrix with the log probability of each bucket in each language."""
+    """Log prior of each language, and a row of their log probabilities for each bucket; zeros for the spare one."""
 
     ngrams: CharacterNgrams
     languages: list[str]
@@ -64,14 +61,13 @@ class LanguageModel:
 
     def posteriors(self, texts: Texts) -> np.ndarray:
         """The probability of each language for each text."""
-        rows, buckets, counts = self.ngrams.counts(texts)
-        first, _ = runs(rows)
-        step = _WEIGHTS_AT_ONCE // len(rows) + 1
-        likelihoods = [
-            np.add.reduceat(self.log_probabilities[at : at + step].take(buckets, axis=1) * counts, first, axis=1)
-            for at in range(0, len(self.languages), step)
-        ]
-        return softmax(np.concatenate(likelihoods).T + self.log_priors)
+        rows, buckets = self.ngrams.buckets(texts)
+        scores, step = np.tile(self.log_priors, (len(texts), 1)), _WEIGHTS_AT_ONCE // len(self.languages) + 1
+        for start in range(0, len(rows), step):
+            first, _ = runs(rows[start : start + step])
+            weights = sum(self.log_probabilities.take(own, axis=0) for own in buckets[:, start : start + step])
+            scores[rows[start + first]] += np.add.reduceat(weights.astype(float), first)
+        return softmax(scores)
 
 
 def fit_language_model(
@@ -98,7 +94,8 @@ def fit_language_model(
     counts.ravel()[totals["cell"].to_numpy()] += totals["count"].to_numpy()
     priors = np.array(list(sizes.values()), float)
     shares = counts / counts.sum(axis=1, keepdims=True)
-    return LanguageModel(ngrams, languages, np.log(priors / priors.sum()), np.log(shares).astype(np.float32))
+    by_bucket = np.pad(np.log(shares).T, [(0, 1), (0, 0)]).astype(np.float32, order="C")
+    return LanguageModel(ngrams, languages, np.log(priors / priors.sum()), by_bucket)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -128,10 +125,12 @@ def _count_by_language(
     ngrams: CharacterNgrams, languages: list[str], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     numbers = {language: number for number, language in enumerate(languages)}
-    totals = np.zeros(len(languages) << ngrams.bits, np.int64)
+    width = 2**ngrams.bits + 1
+    totals = np.zeros(len(languages) * width, np.int64)
     for part, texts in sliced(batches):
-        rows, buckets, counts = ngrams.counts(texts)
-        language = np.array([numbers[name] for name in part["lang"].to_pylist()])
-        np.add.at(totals, language[rows] << ngrams.bits | buckets, counts)
+        rows, buckets = ngrams.buckets(texts)
+        buckets += np.array([width * numbers[name] for name in part["lang"].to_pylist()])[rows]
+        np.add.at(totals, buckets.ravel(), 1)
+    totals = totals.reshape(-1, width)[:, :-1].ravel()
     cells = np.flatnonzero(totals)
     yield pa.record_batch({"cell": cells, "count": totals[cells].astype(float)})

@@ -1,6 +1,8 @@
 """Language identification is right on held-out texts."""
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -16,10 +18,24 @@ LANGUAGES = {"one": "ka lo mi ne".split(), "two": "ak ol im en".split(), "three"
 
 def test_ngrams_stay_inside_their_text():
     texts, ngrams = ["", "a", "Héllo hello", "b"], CharacterNgrams()
-    rows, buckets, counts = ngrams.counts(Texts.of(texts))
+    rows, buckets = ngrams.buckets(Texts.of(texts))
     for number, text in enumerate(texts):
-        assert counts[rows == number].sum() == sum(max(len(text) + 2 - reach, 0) for reach in range(4))
-        assert np.array_equal(buckets[rows == number], ngrams.counts(Texts.of([text.upper()]))[1])
+        own = buckets[:, rows == number]
+        assert (own < 2**ngrams.bits).sum() == sum(max(len(text) + 2 - reach, 0) for reach in range(4))
+        assert np.array_equal(own, ngrams.buckets(Texts.of([text.upper()]))[1])
+
+
+def test_posteriors_equal_plain_naive_bayes_and_ties_go_to_the_first_name(spark):
+    def grams(text):
+        return [f" {text} "[at : at + size] for size in (1, 2) for at in range(len(text) + 3 - size)]
+
+    known, asked = {"b": "abba", "a": "abba", "c": "cab é"}, ["ab", "c", "bé"]
+    model = fit_language_model(documents(spark, list(known.values()), lang=list(known)), CharacterNgrams(2, 18))
+    counts = [Counter(grams(known[name])) for name in sorted(known)]
+    for text, found in zip(asked, model.posteriors(Texts.of(asked)), strict=True):
+        odds = [math.prod((own[gram] + 0.1) / (own.total() + 0.1 * 2**18) for gram in grams(text)) for own in counts]
+        assert found == pytest.approx(np.divide(odds, sum(odds)), rel=1e-4)
+    assert identify_language(documents(spark, ["abba"]), model).first().lang_pred == "a"
 
 
 def test_held_out_texts_get_their_language_and_those_without_letters_none(spark):

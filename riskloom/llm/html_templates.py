@@ -3,7 +3,8 @@
 A token's *occurrence vector* is its count on each page of a host. Tokens with the same vector form an
 *equivalence class*: one part of the template made them together. A class is valid if it is frequent, keeps its
 order from page to page, and nests in the elements around it. The valid classes are the template, all other text
-fills its slots, and the article is the part of the template whose slots hold most of that text.
+fills its slots, and the article is the part of the template whose slots hold most of that text. Tags and
+names only weigh in that choice, and never count against an element that holds the article.
 
 Vectors are compared by an aggregated hash and never built, so a host with a third of all pages is spread over
 all tasks. Only its frequent tokens, at most twice those of its average page, meet in one.
@@ -13,7 +14,6 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Sequence
-from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -23,97 +23,94 @@ from pyspark.sql.types import DataType
 
 from riskloom.llm.frames import broadcast_if_small, keep_only_result, materialize
 from riskloom.llm.hosts import host_of
-from riskloom.llm.html_tokens import ROOT, page_tokens
+from riskloom.llm.html_tokens import PART_TAGS, ROOT, page_tokens
 from riskloom.llm.texts import map_texts
 from riskloom.operators.skew import lookup
 
 _PARSED = (
-    "blocks array<struct<token: bigint, parent: bigint, place: int, text: string>>, "
+    "blocks array<struct<token: bigint, parent: bigint, tag: string, place: int, hinted_at: int, text: string>>, "
     "regions array<struct<token: bigint, tag: string, place: int, end: int, weight: bigint>>, "
-    "counts array<struct<token: bigint, parent: bigint, tag: string, count: int, weight: bigint>>"
+    "counts array<struct<token: bigint, parent: bigint, tag: string, count: int, weight: bigint, kin: int, "
+    "is_hinted: boolean>>"
 )
 _TEMPLATE = pa.schema(
     {"host": pa.string(), "article": pa.int64(), "headlines": pa.list_(pa.int64()), "fixed": pa.list_(pa.int64())}
 )
-# Elements that hold a part of an article, never all of it.
-_PARTS = frozenset("blockquote dl figure h1 h2 h3 h4 h5 h6 header li ol p pre ul".split())
 # The article is looked for inside an element if that holds this share of its parent's slot text.
 _DOMINANT_SHARE = 0.6
-# Repeated records, such as comments and teasers, count this much in that share.
-_RECORD_WEIGHT = 0.2
+# Repeated records, such as comments and teasers, count this much in that share, and apparent furniture this much.
+_RECORD_WEIGHT, _FURNITURE_WEIGHT = 0.2, 0.02
+# If more than this share of an article is the same on other pages, those are copies of it and not a template.
+_MAX_FIXED_SHARE = 1 / 3
 
 
-def extract_main_text(pages: DataFrame, min_pages: int = 5) -> DataFrame:
+def extract_main_text(pages: DataFrame) -> DataFrame:
     """The article of each page without its surroundings, as blocks joined by line breaks.
 
     Returns ``page_id``, ``url``, ``text``, ``n_chars`` and ``has_template``. Character references are decoded and
     white space inside a block becomes one space. A token is frequent if it is on half of its host's pages, and
-    text counts as the template's only if it is on ``min_pages`` too. Equal pages count once. A page without a
-    host, or that does not fit its host's template, gives its largest ``article`` or ``main`` element, or else all
-    that its markup does not mark as furniture. Null or empty html gives an empty text.
+    equal pages count once. Text that the template fixes is left out, except headings and prose that lead to a slot.
+    A page without a host, or that does not fit its host's template, gives its largest ``article`` or ``main`` element,
+    the first on a tie, or else all that does not look like furniture. Null or empty html gives an empty text.
     """
     spark = pages.sparkSession
     parsed_type = to_arrow_type(DataType.fromDDL(_PARSED))
     parse = map_texts(lambda htmls: pa.array(map(_parse, htmls.decoded()), parsed_type), _PARSED, "html")
     parsed = pages.select("page_id", "url", F.xxhash64("html").alias("page"), parse.alias("tokens"))
     parsed = materialize(parsed.select("page_id", "url", host_of("url").alias("host"), "page", "tokens.*"))
-    templates = keep_only_result(spark, lambda: deduce_templates(parsed, min_pages))
+    templates = keep_only_result(spark, lambda: deduce_templates(parsed))
     return (
         lookup(parsed.drop("counts"), templates, "host", spread_by="page_id")
         .withColumn("fitting", F.filter("regions", lambda region: region["token"] == F.col("article")))
         .withColumn("chosen", F.when(F.size("fitting") > 0, F.col("fitting")).otherwise(_largest_marked_region()))
         .withColumn("inside", F.filter("blocks", _is_in_article))
         .withColumn("slots", F.filter("inside", lambda block: ~_has("fixed", block["token"])))
-        # An article that is the same on all pages of its host is still an article.
-        .withColumn("text", F.array_join(F.expr("if(size(slots) > 0, slots.text, inside.text)"), "\n"))
+        .withColumns({"first_slot": F.array_min("slots.place"), "last_slot": F.array_max("slots.place")})
+        .withColumn("is_copied", _length_of("slots") < (1 - _MAX_FIXED_SHARE) * _length_of("inside"))
+        .withColumn("text", F.array_join(F.filter("inside", _is_content)["text"], "\n"))
         .selectExpr("page_id", "url", "text", "bigint(length(text)) as n_chars", "size(fitting) > 0 as has_template")
     )
 
 
-def deduce_templates(parsed: DataFrame, min_pages: int) -> DataFrame:
+def deduce_templates(parsed: DataFrame) -> DataFrame:
     """For each ``host``: the element with its ``article``, its ``headlines``, and the blocks of ``fixed`` text."""
     pages = parsed.where("host is not null").select("host", "page", "counts").dropDuplicates(["host", "page"])
     pages = materialize(pages)
     occurrences = pages.select("host", "page", F.posexplode("counts").alias("rank", "own")).select(
         "host", "page", "rank", "own.*", F.xxhash64("host", "own.token").alias("role")
     )
-    frequent = materialize(_frequent_tokens(occurrences, pages.groupBy("host").count(), min_pages))
+    frequent = materialize(_frequent_tokens(occurrences, pages.groupBy("host").count()))
     valid = frequent.join(_ordered_classes(occurrences, frequent), "class", "left_semi")
     schema = "host string, article bigint, headlines array<bigint>, fixed array<bigint>"
     return valid.groupBy("host").applyInArrow(_nest, schema)
 
 
 def _parse(html: str) -> tuple[list, list, list]:
-    """A page's blocks, the elements that may be its article, and its distinct tokens by first sight.
-
-    The weight of a region is all the text inside it. That of a token is its own text, or that of its own blocks.
-    """
-    tokens = page_tokens(html)
-    before = list(accumulate((token.weight for token in tokens), initial=0))
-    blocks = [(token.token, token.parent, place, token.text) for place, token in enumerate(tokens) if token.text]
-    regions = [
-        (token.token, token.tag, place, token.end, before[token.end] - before[place])
-        for place, token in enumerate(tokens)
-        if token.tag and token.tag not in _PARTS
-    ]
-    weights = defaultdict(int)
-    for token in tokens:
-        weights[token.token] += token.weight
-        weights[token.parent] += token.weight
-    sightings = Counter((token.token, token.parent, token.tag) for token in tokens)
-    return blocks, regions, [(*token, count, weights[token[0]]) for token, count in sightings.items()]
-
-
-def _frequent_tokens(occurrences: DataFrame, host_sizes: DataFrame, min_pages: int) -> DataFrame:
-    """Each host's frequent tokens, with the hash of their occurrence vector as ``class``."""
+    """A page's blocks, the elements that may be its article, and its distinct tokens by first sight."""
+    tokens, blocks, regions, counts = page_tokens(html), [], [], {}
+    for place, own in enumerate(tokens):
+        if own.text:
+            tag = counts[own.parent][2] if own.parent != ROOT else None
+            blocks.append((own.token, own.parent, tag, place, own.hinted_at, own.text))
+        elif own.tag not in PART_TAGS:
+            regions.append((own.token, own.tag, place, own.end, own.weight if own.hinted_at is None else 0))
+        count, weight = counts[own.token][3:5] if own.token in counts else (0, 0)
+        counts[own.token] = (*own[:3], count + 1, weight + own.weight, own.kin, own.hinted_at == place)
+    return blocks, regions, list(counts.values())
+
+
+def _frequent_tokens(occurrences: DataFrame, host_sizes: DataFrame) -> DataFrame:
+    """Each host's frequent tokens, with the hash of their occurrence vector as ``class``. Text must recur."""
     tokens = occurrences.groupBy("host", "role", "token", "parent", "tag").agg(
         F.count("*").alias("support"),
         F.sum("count").alias("total"),
         F.sum("weight").alias("weight"),
+        (F.min("kin") < F.max("kin")).alias("kin_varies"),
+        (2 * F.count_if("is_hinted") > F.count("*")).alias("is_hinted"),
         F.bit_xor(F.xxhash64("host", "page", "count")).alias("class"),
     )
     return (
-        tokens.where(F.col("tag").isNotNull() | (F.col("support") >= min_pages))
+        tokens.where(F.col("tag").isNotNull() | (F.col("support") > 1))
         .join(host_sizes, "host")
         .where("2 * support >= count")
         .drop("count")
@@ -161,19 +158,24 @@ def _nest(tokens: pa.Table) -> pa.Table:
 def _article(elements: Sequence[dict], fixed: Sequence[dict]) -> int | None:
     """The deepest element that pages have once, on the way from the root along which most slot text lies.
 
-    An ``article`` element with slot text is taken whole as soon as the way passes it.
+    An ``article`` element with slot text is taken whole as soon as the way passes it. The way enters apparent
+    furniture only if that also holds most of all text, the fixed included.
     """
 
     def repeats(element: dict) -> bool:
         return element["total"] > 1.5 * element["support"]
 
     mass, children = Counter({element["token"]: element["weight"] for element in elements}), defaultdict(list)
+    mass[ROOT] = sum(element["weight"] for element in elements if element["parent"] == ROOT)
+    all_text = mass.copy()
     for token in fixed:
         mass[token["parent"]] -= token["weight"]
     for element in reversed(elements):
-        part = mass[element["token"]] * (_RECORD_WEIGHT if repeats(element) and children[element["token"]] else 1)
-        mass[element["parent"]] += part
-        is_marked = element["tag"] == "article" and part > 0 and not repeats(element)
+        is_record = (repeats(element) or element["kin_varies"]) and element["tag"] not in PART_TAGS
+        factor = _FURNITURE_WEIGHT if element["is_hinted"] else _RECORD_WEIGHT if is_record else 1
+        part = factor * mass[element["token"]]
+        mass[element["parent"]] -= element["weight"] - part
+        is_marked = element["tag"] == "article" and part > 0 and factor == 1
         children[element["parent"]].append((is_marked, part, element))
 
     article, here = None, ROOT
@@ -181,7 +183,8 @@ def _article(elements: Sequence[dict], fixed: Sequence[dict]) -> int | None:
         is_marked, part, child = max(children[here], key=lambda entry: entry[:2])
         if is_marked:
             return child["token"]
-        if child["tag"] in _PARTS or part <= _DOMINANT_SHARE * mass[here]:
+        is_furniture = child["is_hinted"] and child["weight"] <= _DOMINANT_SHARE * all_text[here]
+        if child["tag"] in PART_TAGS or is_furniture or part <= _DOMINANT_SHARE * mass[here]:
             break
         here = child["token"]
         article = article if repeats(child) else here
@@ -196,8 +199,24 @@ def _largest_marked_region() -> Column:
 
 
 def _is_in_article(block: Column) -> Column:
-    is_inside = F.exists("chosen", lambda region: block["place"].between(region["place"], region["end"] - 1))
-    return (F.size("chosen") == 0) | is_inside | _has("headlines", block["parent"])
+    """A hint counts against a block only if it comes from an element inside the article."""
+
+    def holds(region: Column) -> Column:
+        is_furniture = F.coalesce(block["hinted_at"] > region["place"], F.lit(False))
+        return block["place"].between(region["place"], region["end"] - 1) & ~is_furniture
+
+    belongs_anyway = (F.size("chosen") == 0) | _has("headlines", block["parent"])
+    return F.exists("chosen", holds) | (belongs_anyway & block["hinted_at"].isNull())
+
+
+def _is_content(block: Column) -> Column:
+    is_prose = block["tag"].isin(*sorted(PART_TAGS)) & (block["place"] > F.col("first_slot"))
+    leads_to_slot = (block["tag"].rlike("^h[1-6]$") | is_prose) & (block["place"] < F.col("last_slot"))
+    return F.col("is_copied") | ~_has("fixed", block["token"]) | leads_to_slot
+
+
+def _length_of(blocks: str) -> Column:
+    return F.aggregate(blocks, F.lit(0).cast("bigint"), lambda total, block: total + F.octet_length(block["text"]))
 
 
 def _has(tokens: str, token: Column) -> Column:

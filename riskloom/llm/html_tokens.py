@@ -1,13 +1,16 @@
 """Reading a page as the tokens that templates are deduced from: its elements and its blocks of text.
 
-An element is known by its path of tags and class names, and a block by its element and its text. Broken markup
-is read much as browsers read it: unclosed elements end with their parent, and stray end tags are ignored.
+An element is known by its path of tags and class names, and a block by its element and its text. Nameless containers
+are told apart by their order among their siblings. Broken markup is read much as browsers read it: unclosed elements
+end with their parent, and stray end tags are ignored.
+
+Tags and names that suggest furniture remove no token. They leave a *hint*, which the template may overrule.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from html import unescape
 from typing import NamedTuple
 
@@ -19,15 +22,26 @@ BLOCK_TAGS = frozenset(
     "footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav object ol p pre section select summary svg "
     "table tbody td template tfoot th thead tr ul audio canvas video".split()
 )
-# Elements, roles and class names that mark the surroundings of an article rather than the article.
-FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer form menu nav object select svg template video".split()
-)
+# Elements that hold a part of an article, never all of it.
+PART_TAGS = frozenset("blockquote dd dl dt figure h1 h2 h3 h4 h5 h6 header li ol p pre ul".split())
+# Containers that mean nothing by themselves, and inline elements that have an end tag.
+ORDERED_TAGS = frozenset("div section table td tr".split())
+SPAN_TAGS = frozenset("a b em font i ins label small span strong sup".split())
+# Controls and media, whose content is not running text.
+TEXTLESS_TAGS = frozenset("audio button canvas object select svg template video".split())
+# Elements, and words in roles and class names, that suggest the surroundings of an article.
+FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation newsletter notice "
     "pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe".split()
 )
+# Words that may go with those in a name. With any other, as in "social-impact", the name suggests nothing.
+LAYOUT_WORDS = frozenset(
+    "area article articles bar block body bottom box button buttons col column container content entry form global "
+    "icons inline inner item items left links list main media page panel post posts primary reader right secondary "
+    "section signup site slot top unit user widget wrap wrapper".split()
+)
 # The open elements that a start tag ends. Every block also ends an open paragraph.
 IMPLIED_ENDS = {
     "li": ("li",),
@@ -51,8 +65,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _SERIAL_NUMBER = re.compile(r"[-_]\d+|\d{3,}")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{30,};?")
-# Class names that describe an element's state or subject, not what it is.
-_QUALIFIERS = ("has-", "no-", "with-", "without-", "category-", "tag-")
+_MAY_BE_NAMED = re.compile("class|id|role|hidden|style", re.IGNORECASE)
 
 
 class Token(NamedTuple):
@@ -65,19 +78,26 @@ class Token(NamedTuple):
     end: int
     """The place in the page's list after the last token inside this one."""
     weight: int
-    """The characters of a block outside links."""
+    """The characters of a block, or of all blocks in an element, outside links."""
+    hinted_at: int | None = None
+    """The place of the innermost element that is, or holds, this token and looks like furniture."""
+    kin: int = 1
+    """How many siblings, this one included, only their order tells apart."""
 
 
 class _Element(NamedTuple):
     tag: str
     token: int
     place: int
-    is_furniture: bool
+    hinted_at: int | None
+    is_unseen: bool
     in_article: bool
+    weight_before: int
+    nameless: defaultdict[str, list[int]]
 
 
 def page_tokens(html: str) -> list[Token]:
-    """The tokens of a page in order. What its own markup marks as furniture, and lists of links, are left out."""
+    """The tokens of a page in order. Only controls, hidden elements, inline adverts and lists of links are left out."""
     page, done = _Page(), 0
     for match in _MARKUP.finditer(html):
         if match.start() > done:
@@ -87,32 +107,41 @@ def page_tokens(html: str) -> list[Token]:
         if tag is None:
             continue
         tag = tag.lower()
-        if tag == "a":
-            page.in_link = not is_end and "href" in attributes.lower()
-        elif tag in ("br", "hr"):
+        if tag in ("br", "hr"):
             page.end_block()
-        elif tag in BLOCK_TAGS and is_end:
+        elif tag not in BLOCK_TAGS:
+            page.pass_inline(tag, bool(is_end), attributes)
+        elif is_end:
             page.close(tag)
-        elif tag in BLOCK_TAGS and not (tag == "svg" and attributes.endswith("/")):
+        elif not (tag == "svg" and attributes.endswith("/")):
             page.open(tag, attributes)
     page.add_text(html[done:])
-    return page.finish()
+    return _without_false_hints(page.finish())
 
 
 class _Page:
     def __init__(self) -> None:
-        self.in_link = False
         self._tokens: list[Token] = []
-        self._path = [_Element("", ROOT, -1, False, False)]
+        self._path = [_Element("", ROOT, -1, None, False, False, 0, defaultdict(list))]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
-        self._link_characters = 0
+        self._skipped: list[str] = []
+        self._in_link, self._link_characters, self._weight = False, 0, 0
 
     def add_text(self, raw: str) -> None:
-        if not self._path[-1].is_furniture:
+        if not self._path[-1].is_unseen and not self._skipped:
             text = unescape(_OVERLONG_REFERENCE.sub("\ufffd", raw)) if "&" in raw else raw
             self._pieces.append(text)
-            self._link_characters += len(text.strip()) if self.in_link else 0
+            self._link_characters += len(text.strip()) if self._in_link else 0
+
+    def pass_inline(self, tag: str, is_end: bool, attributes: str) -> None:
+        """An inline element holds no article, so one that is hidden or named as furniture is skipped to its end."""
+        if tag == "a":
+            self._in_link = not is_end and "href" in attributes.lower()
+        if tag in self._skipped[:1]:
+            self._skipped[-1:] = [] if is_end else [tag, tag]
+        elif tag in SPAN_TAGS and not (is_end or self._skipped) and any(_read_attributes(attributes)[1:]):
+            self._skipped = [tag]
 
     def end_block(self) -> None:
         if not self._pieces:
@@ -122,23 +151,28 @@ class _Page:
         self._pieces, self._link_characters = [], 0
         is_menu = 3 * weight < len(text) and not element.in_article and element.tag not in ("p", "h1", "h2", "h3")
         if text and not is_menu:
-            token = _token(f" {text}", element.token)
-            self._tokens.append(Token(token, element.token, None, text, len(self._tokens) + 1, weight))
+            token, end = _token(f" {text}", element.token), len(self._tokens) + 1
+            self._tokens.append(Token(token, element.token, None, text, end, weight, element.hinted_at))
+            self._weight += weight
 
     def open(self, tag: str, attributes: str) -> None:
         self.end_block()
         while self._path[-1].tag in ("p", *IMPLIED_ENDS.get(tag, ())):
             self._leave()
-        parent = self._path[-1]
-        name, is_marked = _read_attributes(attributes) if attributes else ("", False)
-        is_marked = is_marked or tag in FURNITURE_TAGS or tag == "header" and not parent.in_article
-        is_furniture = tag != "main" and (parent.is_furniture or is_marked)
-        token = _token(f"{tag}.{name}", parent.token)
+        parent, place, self._skipped = self._path[-1], len(self._tokens), []
+        name, is_hinted, is_hidden = _read_attributes(attributes)
+        is_hinted = is_hinted or tag in FURNITURE_TAGS or tag == "header" and not parent.in_article
+        is_unseen = parent.is_unseen or is_hidden or tag in TEXTLESS_TAGS
+        if not name and not is_unseen and tag in ORDERED_TAGS:
+            parent.nameless[tag].append(place)
+            name = f" {len(parent.nameless[tag])}"
+        token, hinted_at = _token(f"{tag}.{name}", parent.token), place if is_hinted else parent.hinted_at
         in_article = parent.in_article or tag in ("article", "main")
-        self._path.append(_Element(tag, token, len(self._tokens), is_furniture, in_article))
+        element = _Element(tag, token, place, hinted_at, is_unseen, in_article, self._weight, defaultdict(list))
+        self._path.append(element)
         self._open_tags[tag] += 1
-        if not is_furniture:
-            self._tokens.append(Token(token, ROOT if parent.is_furniture else parent.token, tag, None, 0, 0))
+        if not is_unseen:
+            self._tokens.append(Token(token, parent.token, tag, None, 0, 0))
 
     def close(self, tag: str) -> None:
         if self._open_tags[tag] or tag == "p":
@@ -148,26 +182,56 @@ class _Page:
 
     def finish(self) -> list[Token]:
         self.end_block()
-        while len(self._path) > 1:
+        while self._path:
             self._leave()
         return self._tokens
 
     def _leave(self) -> str:
-        element = self._path.pop()
-        self._open_tags[element.tag] -= 1
-        self.in_link = False
-        if not element.is_furniture:
-            self._tokens[element.place] = self._tokens[element.place]._replace(end=len(self._tokens))
-        return element.tag
-
-
-def _read_attributes(attributes: str) -> tuple[str, bool]:
-    """The name that tells an element from its siblings, and whether it is hidden or named as furniture."""
+        own, tokens = self._path.pop(), self._tokens
+        self._open_tags[own.tag] -= 1
+        self._in_link, self._skipped = False, []
+        if self._path and not own.is_unseen:
+            weight = self._weight - own.weight_before
+            tokens[own.place] = Token(*tokens[own.place][:4], len(tokens), weight, own.hinted_at)
+        for places in own.nameless.values():
+            for place in places:
+                tokens[place] = tokens[place]._replace(kin=len(places))
+        return own.tag
+
+
+def _without_false_hints(tokens: list[Token]) -> list[Token]:
+    """Take the hint from an element that seems to hold the article, whatever it is called.
+
+    It does if it holds the first ``main``, or the first ``article`` or ``h1`` and more text than lies outside all
+    hints. On a page without these, a form or a named element does if it has over twice that much.
+    """
+    landmarks, loose = {}, Counter()
+    for place, token in enumerate(tokens):
+        if token.text:
+            loose[token.hinted_at] += token.weight
+        elif token.tag in ("main", "article", "h1"):
+            landmarks.setdefault(token.tag, place)
+    hinted = [token for place, token in enumerate(tokens) if token.hinted_at == place]
+    free, cleared = loose[None], set()
+    for token in sorted(hinted, key=lambda own: -own.weight):
+        held = {tag for tag, place in landmarks.items() if token.hinted_at <= place < token.end}
+        is_wrapper = not landmarks and token.tag not in FURNITURE_TAGS - {"form"} and token.weight > 2 * free
+        if "main" in held or held and token.weight > free or is_wrapper:
+            cleared.add(token.hinted_at)
+            free += loose[token.hinted_at]
+    return [token._replace(hinted_at=None) if token.hinted_at in cleared else token for token in tokens]
+
+
+def _read_attributes(attributes: str) -> tuple[str, bool, bool]:
+    """The name that tells an element from its siblings, whether it is named as furniture, and whether it is hidden."""
+    if not _MAY_BE_NAMED.search(attributes):
+        return "", False, False
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
     names = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
-    words = re.findall("[a-z]+", " ".join(name for name in names if not name.startswith(_QUALIFIERS)))
+    telling = (set(re.findall("[a-z]+", name)) - LAYOUT_WORDS for name in names)
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    return _SERIAL_NUMBER.sub("", names[0]) if names else "", is_hidden or not FURNITURE_NAMES.isdisjoint(words)
+    name = _SERIAL_NUMBER.sub("", names[0]) if names else ""
+    return name, any(words and words <= FURNITURE_NAMES for words in telling), is_hidden
 
 
 def _token(name: str, parent: int) -> int:

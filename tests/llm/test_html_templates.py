@@ -1,6 +1,8 @@
 """Pages built from known articles give those articles back. All sites here are made up for the tests."""
 
 import random
+import re
+from collections import Counter
 
 import pytest
 
@@ -33,12 +35,13 @@ def extracted(spark, pages):
         ("<nav><ul><li>no<li>no</nav><p hidden>no<p>yes<form>no</form>", ["yes"]),
         ('<div><a href="/">Home</a> | <a href="/b">Blog</a></div><p><a href="/c">yes</a></p>', ["yes"]),
         ('<div class="has-sidebar"><div class="sidebar">no</div>yes</div><form><main>too', ["yes", "too"]),
+        ('<p>a <span class="ad">no <span>no</span> no</span>b<i hidden>no<p>c<img class="ad">d', ["a b", "cd"]),
         ("<div>" * 5000 + f"deep &#{'9' * 5000};", ["deep �"]),
     ],
-    ids=["inline", "raw text", "broken", "furniture", "links", "wrappers", "extreme"],
+    ids=["inline", "raw text", "broken", "furniture", "links", "wrappers", "inline adverts", "extreme"],
 )
 def test_blocks_of_a_page(html, blocks):
-    assert [token.text for token in page_tokens(html) if token.text] == blocks
+    assert [token.text for token in page_tokens(html) if token.text and token.hinted_at is None] == blocks
 
 
 @pytest.mark.parametrize("is_huge", [False, True])
@@ -65,3 +68,58 @@ def test_pages_without_a_usable_template(spark):
     pages = [(None, lone), ("http://a.example/", "<p>Only</p>"), ("http://a.example/", None), ("", "<nav>Menu</nav>")]
     texts = [row["text"] for row in extracted(spark, pages + same)]
     assert texts == ["Title\nBody 😀", "Only", "", ""] + ["Always this"] * 6
+
+
+def test_names_and_forms_never_cost_the_article_whatever_the_number_of_pages(spark):
+    wrappers = [
+        '<div class="content sidebar-right"><article>{}</article><div class="sidebar">{}</div></div>',
+        '<article class="post comments-open">{}</article><div id="comments"><article>{}</article></div>',
+        "<form><div>{}</div><form>{}</form></form>",
+    ]
+    recipe = '<h1>{}</h1><h2>{}</h2><p>{}<section id="social-impact"><h2>{}</h2><p>{}</section>'
+    draw, pages, articles = random.Random(20), [], []
+    for number, wrapper in enumerate(wrappers):
+        for n_pages in (1, 2, 4, 5, 8):
+            for _ in range(n_pages):
+                blocks = [prose(draw, 5), "Ingredients", prose(draw, 40), "Method", prose(draw, 40)]
+                html = wrapper.format(recipe.format(*blocks), prose(draw, 20))
+                pages.append((f"http://h{number}x{n_pages}.example/", html))
+                articles.append("\n".join(blocks))
+    assert [row["text"] for row in extracted(spark, pages)] == articles
+
+
+def test_a_site_without_names_and_semantic_tags_gives_the_same_texts(spark):
+    draw, named, articles = random.Random(21), [], []
+    for _ in range(8):
+        blocks = [prose(draw, 5), *(prose(draw, 60) for _ in range(draw.randint(3, 6)))]
+        comments = "".join(f'<div class="comment"><p>{prose(draw, 40)}</div>' for _ in range(draw.randint(1, 5)))
+        named.append(
+            f'<header>Our site</header><div class="ad">{prose(draw, 12)}</div><main><article><h1>{blocks[0]}</h1><p>'
+            f'{"<p>".join(blocks[1:])}<div class="share">Tell a friend</div></article><section id="comments">{comments}'
+            f"</section></main><aside>{prose(draw, 20)}</aside><footer>We use cookies</footer>"
+        )
+        articles.append("\n".join(blocks))
+    bare = [re.sub("(?<=[</])(div|header|main|article|section|aside|footer)[^>]*", "div", html) for html in named]
+    sites = [("http://named.example/", named), ("http://bare.example/", bare), (None, bare)]
+    texts = [row["text"] for row in extracted(spark, [(url, html) for url, htmls in sites for html in htmls])]
+    assert texts[:16] == articles * 2 and all("We use cookies" in text for text in texts[16:])
+
+
+def test_closing_text_is_left_out_if_its_occurrence_vector_is_that_of_an_element_around_it(spark):
+    draw, htmls = random.Random(22), []
+    for _ in range(12):
+        extras = ['<div class="a">Always</div>', f'<div class="b">{draw.choice(["Often"] * 3 + ["Seldom"])}</div>']
+        extras += ['<div class="c">Optional</div>'] * draw.randint(0, 3)
+        htmls.append(f"<article><p>{prose(draw, 80)}</p>{''.join(extras)}</article>")
+    pages = [page_tokens(html) for html in htmls]
+    counts = [Counter(own.token for own in page) for page in pages]
+    parents = {own.token: own.parent for page in pages for own in page}
+
+    def is_fixed(token, around):
+        same = all(own[token] == own[around] for own in counts) and 2 * sum(token in own for own in counts) >= 12
+        return same or around in parents and is_fixed(token, parents[around])
+
+    expected = [[own.text for own in page if own.text and not is_fixed(own.token, own.parent)] for page in pages]
+    assert {text for own in expected for text in own[1:]} == {"Often", "Seldom"}
+    found = extracted(spark, [("http://a.example/", html) for html in htmls])
+    assert [row["text"].split("\n") for row in found] == expected

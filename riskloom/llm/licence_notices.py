@@ -1,5 +1,9 @@
 """The wording by which texts state their licence."""
 
+import re
+
+_CC_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
+
 # For each family: the usual ways to name it, its SPDX tag, and telling sentences of its notice or text.
 NOTICES = {
     "agpl": (
@@ -23,14 +27,13 @@ NOTICES = {
         "Redistribution and use in source and binary forms, with or without modification, are permitted",
     ),
     "cc-by": (
-        "CC BY 4.0",
-        "CC BY 3.0",
+        *(f"CC BY {version}" for version in _CC_VERSIONS),
         "Creative Commons Attribution License",
         "Creative Commons Attribution 4.0 International License",
     ),
     "cc-by-nc": (
         "CC BY-NC",
-        "CC BY-NC 4.0",
+        *(f"CC BY-NC {version}" for version in _CC_VERSIONS),
         "CC BY-NC-ND 4.0",
         "CC BY-NC-SA 4.0",
         "Creative Commons Attribution-NonCommercial",
@@ -38,13 +41,13 @@ NOTICES = {
     ),
     "cc-by-nd": (
         "CC BY-ND",
-        "CC BY-ND 4.0",
+        *(f"CC BY-ND {version}" for version in _CC_VERSIONS),
         "Creative Commons Attribution-NoDerivs",
         "Creative Commons Attribution-NoDerivatives 4.0 International License",
     ),
     "cc-by-sa": (
         "CC BY-SA",
-        "CC BY-SA 4.0",
+        *(f"CC BY-SA {version}" for version in _CC_VERSIONS),
         "Creative Commons Attribution-ShareAlike",
         "Creative Commons Attribution-ShareAlike 4.0 International License",
     ),
@@ -89,21 +92,78 @@ NOTICES = {
     "public-domain": (
         "CC0 1.0",
         "dedicated to the public domain",
+        "into the public domain",
         "This work is in the public domain",
         "This is free and unencumbered software released into the public domain",
     ),
 }
 
+# For each family, its short names. One states a licence only in the company of a cue.
+SHORT_NAMES = {
+    "agpl": ("AGPL", "AGPLv3", "AGPL-3.0", "GNU AGPL", "Affero GPL"),
+    "apache": ("Apache", "Apache 2", "Apache-2.0", "Apache Software"),
+    "bsd": ("BSD", "BSD-2-Clause", "BSD-3-Clause", "3-clause BSD", "2-clause BSD", "new BSD", "simplified BSD"),
+    "cc-by": ("CC BY",),
+    "cc-by-nc": ("CC BY-NC", "CC BY-NC-SA", "CC BY-NC-ND"),
+    "cc-by-nd": ("CC BY-ND",),
+    "cc-by-sa": ("CC BY-SA",),
+    "gpl": ("GPL", "GPLv2", "GPLv3", "GPL v2", "GPL v3", "GPL-2.0", "GPL-3.0", "GNU GPL"),
+    "isc": ("ISC",),
+    "lgpl": ("LGPL", "LGPLv2", "LGPLv3", "LGPL-2.1", "LGPL-3.0", "GNU LGPL", "Lesser GPL"),
+    "mit": ("MIT", "Expat", "MIT-style"),
+    "mpl": ("MPL", "MPL-2.0", "MPLv2"),
+    "public-domain": ("CC0", "Unlicense"),
+}
+CUES = (
+    "License: {}",
+    "{} license",
+    "{} licensed",
+    "under {}",
+    "under the {}",
+    "terms of the {}",
+    "SPDX-License-Identifier: {}",
+)
+
+WORDINGS = {
+    family: tuple(dict.fromkeys([*own, *(cue.format(name) for name in SHORT_NAMES.get(family, ()) for cue in CUES)]))
+    for family, own in NOTICES.items()
+}
+
 # Sentences around a notice that say nothing about its family.
-FRAMES = (
+_PLAIN_FRAMES = (
     "{}",
     "Licensed under {}.",
     "This work is licensed under the {}.",
     "Released under the {}.",
+    "This file is released under the {}.",
     "Distributed under the terms of the {}, see the LICENSE file for details.",
     "Copyright (c) 2020 The Authors. {}.",
     "Content is available under a {} unless otherwise noted.",
+    "The code is covered by the {} and is provided as is, without warranty of any kind.",
+    "Licensed under the {}; you may not use this file except in compliance with the License.",
+    "This program is free software: you can redistribute it and/or modify it under the terms of the {}.",
+    "You should have received a copy of the {} along with this program. If not, see the project's site.",
+    "It is published under the {}, or (at your option) any later version.",
+)
+
+# Sentences that name a licence only to deny it. The brackets hold the denial and what affirms it instead.
+_CONTRASTS = (
+    "This work [is not|is] licensed under the {}.",
+    "It [was not|was] released under the {}.",
+    "The file [is not|is] released under the {}.",
+    "The code [is not|is] covered by the {}.",
+    "The images [are not|are] available under a {}.",
+    "This version [is no longer|is] distributed under the {}.",
+    "The program [is not|is] distributed under the terms of the {}.",
+    "It [has never|has] been published under the {}.",
+    "The {} [does not|does] apply to these files.",
+    "This library [isn't|is] licensed under {}.",
+    "These parts [are not|are] under the {}.",
+    "We [do not|do] use the {}.",
+    "The data [is not|is] subject to the {}.",
 )
+DENIALS, _AFFIRMED = ([re.sub(r"\[(.*)\|(.*)]", side, own) for own in _CONTRASTS] for side in (r"\1", r"\2"))
+FRAMES = (*_PLAIN_FRAMES, *_AFFIRMED)
 
 # Sentences that use the words of notices but state no licence.
 LOOKALIKES = (
@@ -123,4 +183,6 @@ LOOKALIKES = (
     "This work is licensed under the Example Community License, version 3.",
     "See the LICENSE file for details.",
     "SPDX-License-Identifier: NOASSERTION",
+    "The site runs under Apache on a small server.",
+    "He did his research under MIT professors.",
 )

@@ -1,8 +1,9 @@
 """Finding licence statements with a paragraph classifier whose predictions templates must confirm.
 
 Logistic regression over word unigrams and bigrams names a paragraph's licence family, or calls it unknown. It
-learns from reworded notices, and learns the unknown class from the corpus's own paragraphs. A prediction counts
-only if the paragraph also holds most of the n-grams of one of that family's notices.
+learns from reworded notices, and learns the unknown class from denials and the corpus's own paragraphs. It is
+calibrated on wordings that a first fit never saw. A prediction counts only if the paragraph also holds most of the
+n-grams of one of that family's notices.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import random
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -18,17 +20,19 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import Vocabulary, changes, owners
 from riskloom.llm.frames import thinned
-from riskloom.llm.licence_notices import FRAMES, LOOKALIKES, NOTICES
+from riskloom.llm.licence_notices import DENIALS, FRAMES, LOOKALIKES, WORDINGS
 from riskloom.llm.sparse_logistic import SparseLogistic, SparseRows
 from riskloom.llm.texts import Texts, as_bytes, lists_of, map_texts, ngram_hashes, struct_of
 
 UNKNOWN = "unknown"
 
 _FINDINGS = "array<struct<family: string, probability: double, similarity: double, start: bigint, end: bigint>>"
-_VARIANTS_PER_NOTICE = 24
-_MAX_BACKGROUND_BYTES = 2000
-# One example in so many is kept out of the fit, to calibrate it.
+# Each class gets about this many examples, and each wording at least so many.
+_EXAMPLES_PER_CLASS, _MIN_VARIANTS = 160, 4
+# One wording in so many is kept out of the first fit with all its variants, to calibrate on.
 _CALIBRATION_STRIDE = 4
+# A longer line was not wrapped.
+_WRAP_BYTES = 132
 
 
 @dataclass(frozen=True)
@@ -43,7 +47,7 @@ class Templates:
     def of(cls, notices: Mapping[str, Sequence[str]]) -> Templates:
         """Families are numbered from 1, after the unknown class."""
         texts = [notice for own in notices.values() for notice in own]
-        ngrams = Vocabulary(_ngrams(Texts.of([*texts, *FRAMES, *LOOKALIKES]))[1])
+        ngrams = Vocabulary(_ngrams(Texts.of([*texts, *FRAMES, *DENIALS, *LOOKALIKES]))[1])
         present = _features(Texts.of(texts), ngrams)
         shares = np.zeros((len(texts), len(ngrams.hashes)))
         shares[present.rows, present.columns] = 1 / np.bincount(present.rows)[present.rows]
@@ -66,7 +70,7 @@ class LicenceModel:
 
     def findings(self, texts: Texts, min_probability: float, min_similarity: float) -> pa.Array:
         """The list of confirmed paragraphs of each text."""
-        bounds = np.union1d(texts.bounds, np.flatnonzero(texts.data == ord("\n")) + 1)
+        bounds = _paragraph_bounds(texts)
         paragraphs = _features(Texts(texts.data, bounds), self.templates.ngrams)
         probabilities = self.classifier.probabilities(paragraphs)
         stating = np.flatnonzero(1 - probabilities[:, 0] >= min_probability)
@@ -92,33 +96,42 @@ class LicenceModel:
 
 
 def fit_licence_model(
-    docs: DataFrame, notices: Mapping[str, Sequence[str]] = NOTICES, max_background: int = 2000, seed: int = 0
+    docs: DataFrame, notices: Mapping[str, Sequence[str]] = WORDINGS, max_background: int = 2000, seed: int = 0
 ) -> LicenceModel:
     """Train on variants of ``notices``, against at most ``max_background`` paragraphs of ``docs`` picked by hash.
 
-    Those paragraphs are labelled unknown, except the ones that resemble a notice, which are left out. Without
-    any, the unknown class is learned from built-in sentences alone.
+    Those paragraphs, of any length, are labelled unknown, except the ones that resemble a notice, which are left
+    out. Without any, the unknown class is learned from built-in sentences alone.
     """
-    templates = Templates.of(notices)
-    sample = _sample_paragraphs(docs, max_background)
-    resemblance = templates.similarities(_features(Texts.of(sample), templates.ngrams), np.arange(len(sample)))
-    background = [paragraph for paragraph, own in zip(sample, resemblance, strict=True) if own.max() < 0.75]
-    examples = list(_examples([LOOKALIKES, *notices.values()], background, random.Random(seed)))
+    templates, chance = Templates.of(notices), random.Random(seed)
+    sample = _sample_paragraphs(docs, max_background, templates.ngrams)
+    resemblance = templates.similarities(_stacked(sample), np.arange(len(sample)))
+    background = [columns for columns, own in zip(sample, resemblance, strict=True) if own.max() < 0.75]
 
-    def encoded(held_out: bool) -> tuple[SparseRows, np.ndarray]:
-        part = [example for at, example in enumerate(examples) if (at % _CALIBRATION_STRIDE == 0) == held_out]
-        texts, labels = zip(*part, strict=True)
-        return _features(Texts.of(texts), templates.ngrams), np.array(labels)
+    texts, labels, wordings = zip(*_examples([LOOKALIKES, *notices.values()], chance), strict=True)
+    examples = [
+        np.union1d(own, chance.choice(background)) if background and chance.random() < 0.3 else own
+        for own in _columns_of(Texts.of(texts), templates.ngrams).to_numpy(zero_copy_only=False)
+    ]
+    examples += [*background, np.empty(0, int)]
+    labels = np.pad(labels, (0, len(background) + 1))
+    is_held_out = np.append(wordings, np.arange(len(background) + 1)) % _CALIBRATION_STRIDE == 0
 
-    classifier = SparseLogistic.fit(*encoded(False), len(notices) + 1, len(templates.ngrams.hashes))
-    return LicenceModel([UNKNOWN, *notices], templates, classifier.calibrated(*encoded(True)))
+    def part(is_chosen: np.ndarray) -> tuple[SparseRows, np.ndarray]:
+        return _stacked(list(compress(examples, is_chosen))), labels[is_chosen]
+
+    shape = len(notices) + 1, len(templates.ngrams.hashes)
+    calibration = SparseLogistic.fit(*part(~is_held_out), *shape).calibration(*part(is_held_out))
+    classifier = SparseLogistic.fit(_stacked(examples), labels, *shape).calibrated(*calibration)
+    return LicenceModel([UNKNOWN, *notices], templates, classifier)
 
 
 def scan_licences(
     docs: DataFrame, model: LicenceModel, min_probability: float = 0.5, min_similarity: float = 0.75
 ) -> DataFrame:
-    """Classify every paragraph, which is a line of the text, and return one row for each document.
+    """Classify every paragraph, and return one row for each document.
 
+    A paragraph ends with its line, unless that line is short and breaks off in the middle of a sentence.
     ``findings`` lists the paragraphs that state a licence with at least ``min_probability`` and are confirmed:
     their ``family``, its ``probability``, the ``similarity`` to its closest notice, and ``start`` and ``end`` in
     code points. ``licence`` is the family of the likeliest finding, the first on a tie, and ``probability`` and
@@ -135,32 +148,54 @@ def scan_licences(
     )
 
 
-def _sample_paragraphs(docs: DataFrame, count: int) -> list[str]:
+def _paragraph_bounds(texts: Texts) -> np.ndarray:
+    """Where the paragraphs start, followed by the end of the batch."""
+    bounds = np.union1d(texts.bounds, np.flatnonzero(texts.data == ord("\n")) + 1)
+    starts, ends = bounds[:-2], bounds[1:-1]
+    last = ends - 2 - (texts.data[ends - 2] == ord("\r"))
+    ending, following = texts.data.take(last, mode="clip"), texts.data[ends]
+    breaks_off = ((ending | 0x20) - ord("a") < 26) | (ending - ord("0") < 10) | np.isin(ending, list(b",-"))
+    is_wrapped = breaks_off & (last >= starts) & (ends - starts <= _WRAP_BYTES) & ~np.isin(following, list(b"\r\n"))
+    return np.union1d(texts.bounds, ends[~is_wrapped])
+
+
+def _sample_paragraphs(docs: DataFrame, count: int, ngrams: Vocabulary) -> list[np.ndarray]:
+    """The features of ``count`` paragraphs. They are worked out in the tasks, so a paragraph's length is no burden."""
+
+    def described(texts: Texts) -> pa.Array:
+        bounds = _paragraph_bounds(texts)
+        return lists_of(_columns_of(Texts(texts.data, bounds), ngrams), np.diff(np.searchsorted(bounds, texts.bounds)))
+
     docs = thinned(docs, F.xxhash64("doc_id", as_bytes()), count)
-    lines = docs.select("doc_id", F.posexplode(F.split(as_bytes().cast("string"), "\n")).alias("place", "line"))
-    sample = (
-        lines.where(F.octet_length("line").between(1, _MAX_BACKGROUND_BYTES))
-        .select(F.xxhash64("doc_id", "place", "line").alias("draw"), F.col("line").cast("binary"))
-        .orderBy("draw", "line")
-        .limit(count)
-    )
-    return [bytes(row.line).decode(errors="replace") for row in sample.collect()]
-
-
-def _examples(
-    wordings: Sequence[Sequence[str]], background: Sequence[str], chance: random.Random
-) -> Iterator[tuple[str, int]]:
-    """Each class's wordings in changing frames, some with a word lost and some inside another paragraph."""
-    for label, own in enumerate(wordings):
-        for wording in own:
-            for _ in range(_VARIANTS_PER_NOTICE):
-                words = wording.split()
-                if len(words) > 8 and chance.random() < 0.5:
-                    del words[chance.randrange(len(words))]
-                context = chance.choice(background) if background and chance.random() < 0.3 else ""
-                yield f"{context} {chance.choice(FRAMES).format(' '.join(words))}", label
-    for paragraph in ("", *background):
-        yield paragraph, 0
+    paragraphs = docs.select("doc_id", map_texts(described, "array<array<bigint>>").alias("own"))
+    drawn = paragraphs.select("doc_id", F.posexplode("own")).select(F.xxhash64("doc_id", "pos").alias("draw"), "col")
+    return [np.array(row.col, int) for row in drawn.orderBy("draw", "col").limit(count).collect()]
+
+
+def _examples(classes: Sequence[Sequence[str]], chance: random.Random) -> Iterator[tuple[str, int, int]]:
+    """Texts with their class and their wording's number: in changing frames, some with a word lost, some denied.
+
+    Some follow a sentence of the unknown class, so that its words do not count against a notice beside them.
+    """
+    for number, (label, wording) in enumerate((label, own) for label, listed in enumerate(classes) for own in listed):
+        for variant in range(max(_EXAMPLES_PER_CLASS // len(classes[label]), _MIN_VARIANTS)):
+            words = wording.split()
+            if len(words) > 8 and chance.random() < 0.5:
+                del words[chance.randrange(len(words))]
+            frame, before = chance.choice(FRAMES) if variant else "{}", chance.choice(classes[0]) * (variant % 2)
+            yield f"{before} {frame.format(' '.join(words))}", label, number
+            if label and variant % 3 == 0:
+                yield f"{before} {chance.choice(DENIALS).format(wording)}", 0, number
+
+
+def _columns_of(paragraphs: Texts, ngrams: Vocabulary) -> pa.Array:
+    present = _features(paragraphs, ngrams)
+    return lists_of(present.columns, np.bincount(present.rows, minlength=len(paragraphs)))
+
+
+def _stacked(examples: Sequence[np.ndarray]) -> SparseRows:
+    sizes = np.array([len(own) for own in examples], int)
+    return SparseRows(len(examples), owners(sizes), np.concatenate([sizes[:0], *examples]))
 
 
 def _ngrams(paragraphs: Texts) -> tuple[np.ndarray, np.ndarray]:

@@ -49,15 +49,19 @@ class SparseLogistic:
                 values -= _LEARNING_RATE * gradient / np.sqrt(history)
         return model
 
-    def calibrated(self, examples: SparseRows, labels: np.ndarray) -> SparseLogistic:
-        """The model with the temperature and the extra bias of class 0 that suit unseen examples best."""
+    def calibration(self, examples: SparseRows, labels: np.ndarray) -> tuple[float, float]:
+        """The temperature and the extra bias of class 0 that suit unseen examples best."""
         logits, first = examples.times(self.weights) + self.biases, np.eye(len(self.biases))[0]
 
         def loss(setting: tuple[float, float]) -> float:
             shares = softmax(logits / setting[0] + setting[1] * first)
             return -np.log(shares[np.arange(len(labels)), labels] + 1e-12).sum()
 
-        temperature, shift = min(product(np.geomspace(0.5, 2, 7), np.linspace(-3, 3, 13)), key=loss)
+        return min(product(np.geomspace(0.5, 2, 7), np.linspace(-3, 3, 13)), key=loss)
+
+    def calibrated(self, temperature: float, shift: float) -> SparseLogistic:
+        """The model with a ``calibration`` applied."""
+        first = np.eye(len(self.biases))[0]
         return SparseLogistic(self.weights / temperature, self.biases / temperature + shift * first)
 
     def probabilities(self, examples: SparseRows) -> np.ndarray:

@@ -2,9 +2,12 @@
 
 import random
 
+import numpy as np
 import pytest
 
+from riskloom.llm import licences
 from riskloom.llm.licences import fit_licence_model, scan_licences
+from riskloom.llm.texts import Texts
 from tests.llm.corpus import by_id, documents, prose
 
 STATEMENTS = {
@@ -25,6 +28,66 @@ STATEMENTS = {
     "MIT researchers tuned an Apache server.": "unknown",
     "Licensed under the Homemade Jam License.": "unknown",
     "We reserved all tables on the right.": "unknown",
+    "License: MIT": "mit",
+    "Licensed under GPLv2.": "gpl",
+    "Use it as allowed by the GNU General\nPublic License, version 2": "gpl",
+    "This file is not released under the MIT License.": "unknown",
+}
+
+# Further sentences, on which precision and recall are measured. Some are hard on purpose.
+UNSEEN = {
+    "agpl": ["The backend ships under AGPLv3 terms.", "Self-host it freely (AGPL-3.0 license)."],
+    "apache": ["Our SDK comes with an Apache 2 licence.", "Contributions fall under Apache-2.0 too."],
+    "bsd": ["Everything here carries a 3-clause BSD license.", "Reuse is permitted under the BSD licence."],
+    "cc-by": ["Figure adapted, CC BY 2.0.", "Open under a Creative Commons Attribution licence."],
+    "cc-by-nc": ["Slides: CC BY-NC-SA 3.0", "Artwork shared as CC BY-NC 2.5, so no selling."],
+    "cc-by-nd": ["Republish our stories under CC BY-ND terms."],
+    "cc-by-sa": ["Map tiles CC-BY-SA 2.0", "Wiki text: Creative Commons Attribution-ShareAlike 3.0"],
+    "gpl": ["This plugin is free software under the GNU GPL, v2 or newer.", "License: GPL-3.0-or-later", "GPL'd code"],
+    "isc": ["The package uses the ISC licence."],
+    "lgpl": ["The bindings may be linked under the LGPLv3.", "see the GNU Lesser General\r\nPublic License for more"],
+    "mit": ["Fork away, it is all under the MIT licence!", '"license": "MIT",', "An MIT-licensed toolkit."],
+    "mpl": ["The core is offered under MPL 2.0."],
+    "proprietary": ["(c) Example Press; all rights\nreserved worldwide.", "Société Exemple, tous droits réservés."],
+    "public-domain": ["I hereby place this snippet under CC0.", "The scans are released into the public domain."],
+    "unknown": [
+        "Our fonts are not covered by the GNU General Public License.",
+        "Since May the tool is no longer available under the Apache License.",
+        "The logo is not licensed under CC BY 4.0.",
+        "A taxi license costs more every year.",
+        "Apache helicopters flew under the radar.",
+        "She left MIT to found a company.",
+        "The public reserved judgement on all their rights.",
+        "Add 40 cc by syringe.",
+        "The general published his memoirs.",
+        "Should I pick the MIT License for my project?",
+    ],
+}
+# Sentences that played no part in choosing the built-in wordings either.
+FRESH = {
+    "agpl": ["The community edition stays under the GNU AGPL."],
+    "apache": ["All samples in this folder are Apache 2.0 licensed.", "Weights: Apache-2.0 license"],
+    "bsd": ["We publish the solver under a new BSD licence.", "SPDX-License-Identifier: BSD-2-Clause"],
+    "cc-by": ["Icons by a friend, used under CC BY 3.0."],
+    "cc-by-nc": ["Course notes are Creative Commons Attribution-NonCommercial 4.0."],
+    "cc-by-nd": ["The essay appears here under a Creative Commons Attribution-NoDerivs licence."],
+    "cc-by-sa": ["User posts are licensed under CC BY-SA.", "Picture: Some Body, CC BY-SA 4.0, cropped"],
+    "gpl": ["The firmware is distributed under GPL v3.", "Themes inherit the GNU General Public Licence."],
+    "isc": ["License: ISC (see the file)"],
+    "lgpl": ["You may use the toolkit under the terms of the LGPL."],
+    "mit": ["Code and docs released under MIT.", "The generator is MIT licensed, so do as you like."],
+    "mpl": ["The add-on is made available under the Mozilla Public License."],
+    "proprietary": ["2024 Example Corp. All Rights Reserved", "Ejemplo S.A. Todos los derechos reservados."],
+    "public-domain": ["The dataset is under the Unlicense.", "Its author put the poem into the public domain."],
+    "unknown": [
+        "Trademarks are not covered by the Apache License.",
+        "The pro edition is not available under the MIT License.",
+        "The GNU General Public License does not apply to the artwork.",
+        "Renew your license at the general office.",
+        "The MIT campus lies by the river.",
+        "Two rooms are reserved for the public.",
+        "Restart Apache after the change.",
+    ],
 }
 
 
@@ -48,3 +111,28 @@ def test_findings_point_at_their_paragraphs(spark, model):
     found = [(finding["family"], text[finding["start"] : finding["end"]]) for finding in first["findings"]]
     assert found == [("proprietary", "All rights reserved."), ("mit", buried)]
     assert [(row["licence"], row["probability"], row["findings"]) for row in blank] == [("unknown", None, [])] * 2
+
+
+@pytest.mark.parametrize("sentences", [UNSEEN, FRESH], ids=["unseen", "fresh"])
+def test_precision_and_recall_on_sentences_outside_the_fit(spark, model, sentences, record_property):
+    families, texts = zip(*((family, text) for family, own in sentences.items() for text in own), strict=True)
+    found = [row["licence"] for row in by_id(scan_licences(documents(spark, texts), model))]
+    n_right = sum(own == family != "unknown" for own, family in zip(found, families, strict=True))
+    precision, recall = (n_right / sum(own != "unknown" for own in side) for side in (found, families))
+    record_property("precision_and_recall", (precision, recall))
+    assert min(precision, recall) >= 0.9, [row for row in zip(families, found, texts, strict=True) if row[0] != row[1]]
+
+
+def test_probabilities_are_those_of_plain_sums(spark, model):
+    (row,) = by_id(scan_licences(documents(spark, ["The ISC License.\nthe isc licence!"]), model))
+    spelled = ("the", "isc", "license", "the isc", "isc license")
+    grams = {int(licences._ngrams(Texts.of([gram]))[1][-1]) for gram in spelled}
+    is_present = [own in grams for own in model.templates.ngrams.hashes.tolist()]
+    odds = np.exp(model.classifier.weights[:, is_present].sum(axis=1) + model.classifier.biases)
+    expected = pytest.approx(odds[model.families.index("isc")] / odds.sum())
+    assert [own["probability"] for own in (row, *row["findings"])] == [expected] * 3
+
+
+def test_long_paragraphs_enter_the_fit(spark, model):
+    docs = documents(spark, [f"{'kalo ' * 5000} fishing"])
+    assert [len(own) for own in licences._sample_paragraphs(docs, 10, model.templates.ngrams)] == [1]

@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from riskloom.llm.frames import materialize
 from riskloom.llm.packing_plan import Pattern, plan_packing
@@ -32,7 +33,8 @@ def pack_pieces(
 
     ``pieces`` has ``doc_id``, ``start``, ``ids`` and a ``length`` from 1 to ``window``, as ``tokens.tokenize`` returns
     them. Its other columns are kept, unless they have one of the two new names. Every token is placed once, those
-    of repeated rows and null ids included. Planning suits windows of up to about 8,192.
+    of repeated rows and null ids included. Pieces that tie in id, start and length are ordered by a hash of their
+    plain columns. Planning suits windows of up to about 8,192.
 
     Pieces stay whole unless more than ``max_padding`` would be padding. Then they are computed once more and some
     are cut. ``finish`` may change the columns of the final pieces before they move, such as ids into a checksum.
@@ -119,7 +121,9 @@ def _ranked(pieces: DataFrame, histogram: np.ndarray) -> DataFrame:
     rows = pieces.select("length", lane.alias("lane"), F.struct("*").alias("row"))
     before = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
     lane_starts = rows.groupBy("length", "lane").count().select("length", "lane", before.alias("before"))
-    place = F.row_number().over(Window.partitionBy("length", "lane").orderBy("row.doc_id", "row.start")) - 1
+    plain = (F.col("row")[field.name] for field in pieces.schema if isinstance(field.dataType, AtomicType))
+    order = Window.partitionBy("length", "lane").orderBy("row.doc_id", "row.start", F.xxhash64(*plain))
+    place = F.row_number().over(order) - 1
     return (
         rows.withColumn("place", place)
         .join(F.broadcast(lane_starts), ["length", "lane"])

@@ -14,6 +14,7 @@ from riskloom.llm.packing import assemble_sequences, pack_pieces
 from riskloom.llm.packing_plan import exact_combinations, nonnegative_least_squares, plan_packing, plan_patterns
 from riskloom.llm.queries import TOKENIZER_FILE, packed_pieces
 from riskloom.llm.tokens import tokenize
+from riskloom.sources.tables import small_table
 from tests.llm.corpus import documents, prose
 from tests.rows import collected
 
@@ -38,6 +39,28 @@ def test_least_squares_explains_a_histogram_that_packs_perfectly():
     assert np.bincount(combinations.ravel(), np.tile(repeats, 3))[1:] == pytest.approx(histogram[1:], abs=0.01)
 
 
+@given(st.lists(st.integers(1, 12), min_size=1, max_size=7))
+@settings(max_examples=60, deadline=None, database=None)
+def test_a_small_plan_is_within_one_sequence_of_the_best_of_all_assignments(lengths):
+    def fewest(rest, fills):
+        if not rest:
+            return len(fills)
+        ways = [[*fills[:at], fill + rest[0], *fills[at + 1 :]] for at, fill in enumerate([*fills, 0])]
+        return min(fewest(rest[1:], way) for way in ways if max(way) <= 12)
+
+    planned = sum(pattern.repeats for pattern in plan_patterns(np.bincount(lengths, minlength=13)))
+    assert 0 <= planned - fewest(lengths, []) <= 1
+
+
+def test_pieces_that_tie_are_placed_whatever_their_order(spark):
+    def places(rows):
+        pieces = small_table(spark, rows, "doc_id bigint, start bigint, length bigint, ids binary").coalesce(1)
+        return sorted(pack_pieces(pieces, window=2).select("ids", "sequence_id", "offset").collect())
+
+    tied = [(1, 0, 1, bytes([token, 0, 0, 0])) for token in range(6)]
+    assert places(tied) == places(tied[::-1])
+
+
 def test_typical_lengths_need_little_padding():
     lengths = np.random.default_rng(2).lognormal(5, 0.8, 50_000).astype(int) % 512 + 1
     n_sequences = sum(pattern.repeats for pattern in plan_patterns(np.bincount(lengths, minlength=513)))

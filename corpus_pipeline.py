@@ -1,7 +1,8 @@
 """From raw documents to packed training data: filter, deduplicate, decontaminate, redact and pack.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the input tables.
-All but the last return the columns that they were given. An empty table passes through all of them.
+All but the last return the columns that they were given. An empty table passes through all of them, extra
+columns may have any name, and every stage takes texts of any length whole.
 """
 
 from __future__ import annotations
@@ -21,28 +22,44 @@ from riskloom.llm.secret_scan import redact_secrets
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that break a rule, as null and empty texts do, and all those of a source that mostly does."""
+    """Drop documents that break a rule, as null and empty texts do, and all those of a source that mostly does.
+
+    A long text is judged whole. Repeated rows share their verdict, and a null source is no source.
+    """
     return drop_low_quality(docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group linked by a similarity of 0.8 on five-word shingles, and a repeated row once."""
+    """Keep the first of each group linked by a similarity of 0.8 on five-word shingles.
+
+    A long text is compared whole, and null and empty ones link with nothing and stay. Null ids come last. Of rows
+    equal in id and text, the one stays whose columns are least as JSON text.
+    """
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the ``benchmark`` table. Null and empty texts hold none."""
+    """Drop documents that hold an item of the ``benchmark`` table.
+
+    An item is found anywhere in a long text. Null and empty texts hold none, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, corpus_table(spark, sf_dir, "benchmark"))
 
 
 def secret_redaction(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret and bring ``n_chars`` up to date. All rows stay, and a null text stays null."""
+    """Mask every secret and bring ``n_chars`` up to date.
+
+    A long text is scanned whole, in linear time. All rows stay, repeated ones too, and a null text stays null.
+    """
     redacted = redact_secrets(docs)
     return redacted.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else redacted
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces of token ids with their checksum and their places in sequences of 2,048. A null text is empty."""
+    """Pieces of token ids with their checksum and their places in sequences of 2,048.
+
+    A null or empty text is the end id alone, a long one is cut into pieces, and a repeated row is packed each time.
+    """
     return pack_pieces(token_pieces(docs), finish=lambda pieces: pieces.withColumn("ids_crc32", F.crc32("ids")))
 
 

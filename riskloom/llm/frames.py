@@ -34,6 +34,12 @@ def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
     return keyed_rows(docs).join(broadcast_if_small(keys.select("key")), "key", "left_anti").select("row.*")
 
 
+def once_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """One row for each of the ``keys``. Of rows that differ only in other columns, it is the least as JSON text."""
+    rows = keyed_rows(docs).join(broadcast_if_small(keys.select("key")), "key", "left_semi")
+    return rows.groupBy("key").agg(F.min_by("row", F.to_json("row")).alias("row")).select("row.*")
+
+
 def thinned(rows: DataFrame, draw: Column, about: int) -> DataFrame:
     """The rows with the least 64-bit hashes ``draw``, ``about`` so many.
 

@@ -2,11 +2,8 @@
 
 Documents with the same set are compared once. Within a size band, a set meets only those that share a blocking
 key with it, which loses no link (see ``shingle_sets``). All keys with the same least set form one *cell*, so
-near copies meet a few times rather than once for each key. Cells are compared in ``tiles``.
-
-Classes need no link between sets that are known to be in one. So in a crowded cell a few *scouts* meet all sets
-first, which joins a group of near copies in linear time. Then only the sets outside the cell's largest class meet
-the others. The choice of scouts decides how much work is left, and never a result.
+near copies meet a few times rather than once for each key. Cells are compared in ``tiles``. Where only the classes
+are wanted, ``scouting`` spares most of that work in groups of near copies.
 """
 
 from __future__ import annotations
@@ -17,25 +14,22 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.components import connected_components
-from riskloom.llm.frames import NULL_ID, document_key, keep_only_result, keyed_rows, materialize
-from riskloom.llm.shingle_sets import BAND_MASK, blocking_keys, shingle_sets
+from riskloom.llm.frames import NULL_ID, document_key, keep_only_result, materialize, once_each, without
+from riskloom.llm.scouting import class_roots
+from riskloom.llm.shingle_sets import BAND_MASK, bitmaps, blocking_keys, shingle_sets
 from riskloom.llm.texts import Texts, as_bytes, lists_of, map_texts, struct_of
 from riskloom.llm.tiles import Tiling
-from riskloom.operators.skew import lookup
+from riskloom.operators.skew import HeavyKeys, is_small, lookup, sieved
 
-_SUMMARY = "n_shingles bigint, digest binary, blocking array<bigint>"
-# A cell is crowded beyond this many blocks. Up to there, scouting would move as much text as it saves.
-_CROWDED_BLOCKS = 2
-# About this many scouts are drawn from a crowded cell, besides its most central set.
-_SCOUTS = 8
+_SUMMARY = "n_shingles bigint, digest binary, bitmap binary, blocking array<bigint>"
 
 
 def similarity_classes(
-    docs: DataFrame, width: int = 5, threshold: float = 0.8, block_size: int = 256, count_links: bool = True
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, block_size: int = 256, count_links: bool = False
 ) -> DataFrame:
     """Link documents whose sets of ``width``-word shingles have a Jaccard similarity of ``threshold`` or more.
 
@@ -44,8 +38,8 @@ def similarity_classes(
 
     Returns for each row ``doc_id``, ``n_shingles`` and ``component_id`` (the least id that links lead to, null if
     all are null). ``count_links`` adds ``n_links``, the number of other rows that it links to, repeats of itself
-    included. Counting takes quadratic time in a group of different near copies, so turn it off where those are
-    huge: the classes stay the same. ``block_size`` only decides how the work is spread.
+    included. Counting takes quadratic time in a group of different near copies, which finding the classes
+    alone does not. ``block_size`` only decides how the work is spread.
     """
     component_id = F.nullif("root.id", F.lit(NULL_ID)).alias("component_id")
     classes = _classes(docs, width, threshold, block_size, count_links)
@@ -53,12 +47,15 @@ def similarity_classes(
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8, block_size: int = 256) -> DataFrame:
-    """The first document of each of the ``similarity_classes``, with all its columns. A repeated row stays once."""
+    """The first document of each of the ``similarity_classes``, with all its columns.
+
+    Null and empty texts link with nothing, and stay. Of rows equal in id and text, one stays, as in ``once_each``.
+    """
     classes = _classes(docs, width, threshold, block_size, count_links=False)
-    roots = classes.where("key = root").select("key").distinct()
-    copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    kept = keyed_rows(docs).withColumn("copy", copy).where("copy = 1")
-    return kept.join(roots, "key", "left_semi").select("row.*")
+    counted = classes.groupBy("key", "root").count()
+    odd = materialize(counted.where("key != root or count > 1").selectExpr("key", "key = root as stays"))
+    repeated = odd.where("stays")
+    return without(docs, odd) if repeated.isEmpty() else without(docs, odd).union(once_each(docs, repeated))
 
 
 def _classes(docs: DataFrame, width: int, threshold: float, block_size: int, count_links: bool) -> DataFrame:
@@ -73,21 +70,21 @@ def _join(texts: DataFrame, tiling: Tiling) -> DataFrame:
     summary = map_texts(partial(_summarize, tiling.width, tiling.threshold), _SUMMARY)
     rows = materialize(texts.select("doc_id", "key", summary.alias("set")).select("doc_id", "key", "set.*"))
     worded = rows.where("n_shingles > 0")
-    by_set = worded.groupBy("digest", "n_shingles")
+    by_set = worded.groupBy("digest", "n_shingles", "bitmap")
     sets = materialize(by_set.agg(F.min("key").alias("node"), F.count("*").alias("copies")))
-    entries = materialize(_cell_members(worded, sets)).withColumn("cell", F.explode("cells"))
+    members = materialize(_cell_members(worded, sets))
 
     if tiling.count_links:
-        links = tiling.links(texts, entries.withColumn("seeks", F.lit(True)))
+        links = tiling.links(texts, members.withColumns({"cell": F.explode("cells"), "seeks": F.lit(True)}))
         roots = connected_components(links.select("node", "root"))
         sets = sets.join(links.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
         n_links = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1
     else:
-        roots, n_links = _scouted_roots(texts, entries, tiling), F.lit(None).cast("bigint")
+        roots, n_links = class_roots(texts, members, tiling), F.lit(None).cast("bigint")
     classes = sets.join(roots, "node", "left").select(
         "digest", F.coalesce("root", "node").alias("root"), n_links.alias("n_links")
     )
-    linked = lookup(worded.drop("blocking"), materialize(classes), "digest", spread_by="key")
+    linked = lookup(worded.drop("bitmap", "blocking"), materialize(classes), "digest", spread_by="key")
     alone = rows.where("n_shingles = 0").selectExpr("doc_id", "key", "n_shingles", "key", "0L")
     return linked.select("doc_id", "key", "n_shingles", "root", "n_links").union(alone)
 
@@ -97,6 +94,7 @@ def _summarize(width: int, threshold: Fraction, texts: Texts) -> pa.Array:
     return struct_of(
         n_shingles=np.array([len(shingles) for shingles in sets]),
         digest=pa.array([hashlib.sha256(shingles).digest()[:16] for shingles in sets]),
+        bitmap=pa.array(bitmaps(sets)),
         blocking=lists_of(*blocking_keys(sets, threshold)),
     )
 
@@ -115,41 +113,17 @@ def _cell_members(rows: DataFrame, sets: DataFrame) -> DataFrame:
         .where("least < greatest")
         .select("blocking", "holders", cell.alias("cell"))
     )
+    heavy = None
+    if not is_small(shared):
+        postings, heavy = sieved(postings, shared, "blocking"), HeavyKeys.counted(shared, "blocking", "holders")
     return (
-        lookup(postings, shared, "blocking", spread_by="key", how="inner")
+        lookup(postings, shared, "blocking", spread_by="key", how="inner", heavy=heavy)
         .groupBy("handle")
-        .agg(F.collect_set("cell").alias("cells"), F.sum("holders").alias("holders"))
-        .join(sets.select(handle, "node", "copies", "n_shingles"), "handle")
-        .selectExpr("node as key", "node", "copies", "n_shingles", "cells", "holders div copies as centrality")
-    )
-
-
-def _scouted_roots(texts: DataFrame, entries: DataFrame, tiling: Tiling) -> DataFrame:
-    """The ``root`` of every ``node`` that is not the least of its class."""
-    centre = F.max(F.struct("centrality", "copies", "key"))["key"]
-    crowded = materialize(
-        entries.groupBy("cell")
-        .agg(tiling.n_blocks(F.lit(True)).alias("n_blocks"), F.count("*").alias("n_sets"), centre.alias("centre"))
-        .where((F.col("n_blocks") > _CROWDED_BLOCKS) & (F.col("n_sets") > _SCOUTS))
-    )
-    is_scout = (F.col("key") == F.col("centre")) | (F.pmod(F.xxhash64("cell", "key"), "n_sets") < _SCOUTS)
-    entries = lookup(entries, crowded, "cell", spread_by="key").withColumn("seeks", F.coalesce(is_scout, F.lit(True)))
-    roots = connected_components(tiling.links(texts, entries).select("node", "root"))
-    if crowded.isEmpty():
-        return roots
-    remaining = _outsiders_seek(entries.where("not seeks"), roots)
-    merged = connected_components(tiling.links(texts, remaining).select("node", "root"))
-    moved = lookup(roots, merged.toDF("root", "onward"), "root", spread_by="node")
-    return moved.select("node", F.coalesce("onward", "root").alias("root")).union(merged)
-
-
-def _outsiders_seek(entries: DataFrame, roots: DataFrame) -> DataFrame:
-    """The entries with their class as ``node``, where those outside their cell's largest class seek."""
-    entries = materialize(
-        entries.join(roots, "node", "left").select(
-            "key", F.coalesce("root", "node").alias("node"), "copies", "n_shingles", "cells", "cell"
+        .agg(
+            F.collect_set("cell").alias("cells"),
+            F.max(F.struct("holders", "cell"))["cell"].alias("largest_cell"),
+            F.sum("holders").alias("holders"),
         )
+        .join(sets.select(handle, "node", "copies", "n_shingles", "bitmap"), "handle")
+        .selectExpr("* except (handle, holders)", "node as key", "holders div copies as centrality")
     )
-    sizes = entries.groupBy("cell", "node").count()
-    largest = materialize(sizes.groupBy("cell").agg(F.max(F.struct("count", "node"))["node"].alias("largest")))
-    return lookup(entries, largest, "cell", spread_by="key").withColumn("seeks", F.col("node") != F.col("largest"))

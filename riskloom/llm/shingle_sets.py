@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import pairwise
 
 import numpy as np
 
@@ -13,6 +14,7 @@ from riskloom.llm.texts import Texts, ngram_hashes
 
 # The low bits of a blocking key hold its size band.
 BAND_MASK = 63
+# A bitmap has at least this many bits for each shingle, and their number is a power of two.
 _BITS_PER_SHINGLE = 4
 
 
@@ -57,6 +59,40 @@ def blocking_keys(sets: Sequence[np.ndarray], threshold: Fraction) -> tuple[np.n
     return keys & ~BAND_MASK | band[entry[fullest]], np.bincount(member, n_keys, len(sets)).astype(np.int64)
 
 
+def bitmaps(sets: Sequence[np.ndarray]) -> list[bytes]:
+    """Each set's signature, in which every shingle flips one bit. Its halves can be folded into a shorter one."""
+    sizes = np.array([len(values) for values in sets])
+    n_bits = np.maximum(_BITS_PER_SHINGLE << np.frexp(sizes)[1].astype(np.int64), 64)
+    starts, owner = bounds_of(n_bits), owners(sizes)
+    flipped = starts[owner] + (np.concatenate(sets).view(np.int64) & n_bits[owner] - 1)
+    packed = np.packbits(np.bincount(flipped, minlength=starts[-1]).astype(np.uint8) & 1).tobytes()
+    return [packed[start:end] for start, end in pairwise((starts // 8).tolist())]
+
+
+def possible_links(
+    sizes: np.ndarray, signatures: Sequence[bytes], apart: Sequence[np.ndarray], threshold: Fraction
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each set's number, those of the later sets that it may link to, if any, and the overlaps that this needs.
+
+    Each bit in which two bitmaps differ stands for a shingle that only one set has, which bounds their overlap from
+    above (Sandes, Teodoro and Melo, 2017). Only sets that differ in each array of ``apart`` are compared.
+    """
+    low, high = threshold.as_integer_ratio()
+    n_words = min(map(len, signatures)) // 8
+    folded = np.array([np.bitwise_xor.reduce(np.frombuffer(own, np.uint64).reshape(-1, n_words)) for own in signatures])
+    for number in range(len(sizes) - 1):
+        later = slice(number + 1, None)
+        together = sizes[later] + sizes[number]
+        needed = -(-together * low // (low + high))
+        is_possible = np.minimum(sizes[later], sizes[number]) >= needed
+        for labels in apart:
+            is_possible &= labels[later] != labels[number]
+        if len(at := np.flatnonzero(is_possible)):
+            differing = np.bitwise_count(folded[later].take(at, axis=0) ^ folded[number]).sum(axis=1, dtype=np.int32)
+            if len(at := at[(together[at] - differing) // 2 >= needed[at]]):
+                yield number, at + number + 1, needed[at]
+
+
 @dataclass(frozen=True)
 class Member:
     """A set in a tile. ``earlier_cells`` are the other cells that it is in and that go before the tile's."""
@@ -71,39 +107,18 @@ def tile_links(
 ) -> Iterator[tuple[int, np.ndarray]]:
     """Each member's number with those of the later members that it links to, if any.
 
-    A pair must pass three ever dearer tests: sizes, bitmaps, and the intersection of the sorted shingles. Each
-    bit in which two bitmaps differ stands for a shingle that only one set has, which bounds their overlap from
-    above (Sandes, Teodoro and Melo, 2017). A pair that also meets in an earlier cell is left to that one.
-    A pair with equal ``classes`` is passed over, and the caller may merge classes between results.
+    A pair must pass three ever dearer tests: sizes, bitmaps, and the intersection of the sorted shingles. One that
+    also meets in an earlier cell is left to that one. A pair with equal ``classes`` is passed over, and the caller may
+    merge classes between results.
     """
-    low, high = threshold.as_integer_ratio()
-    sizes = np.array([len(member.shingles) for member in members])
-    blocks = np.array([member.block for member in members])
-    bitmaps = _bitmaps(members, sizes)
-    for number, member in enumerate(members[:-1]):
-        others = np.arange(number + 1, len(members))
-        if across_blocks:
-            others = others[blocks[others] != member.block]
-        if classes is not None:
-            others = others[classes[others] != classes[number]]
-        if not len(others):
-            continue
-        together = sizes + sizes[number]
-        needed = -(-together * low // (low + high))
-        others = others[np.minimum(sizes[others], sizes[number]) >= needed[others]]
-        differing = np.bitwise_count(bitmaps[others] ^ bitmaps[number]).sum(axis=1, dtype=np.int64)
-        others = others[(together[others] - differing) // 2 >= needed[others]]
-        others = others[[member.earlier_cells.isdisjoint(members[other].earlier_cells) for other in others.tolist()]]
-        if len(others):
-            theirs = np.concatenate([members[other].shingles for other in others.tolist()])
-            is_shared = member.shingles.take(np.searchsorted(member.shingles, theirs), mode="clip") == theirs
-            linked = others[count_between(is_shared, bounds_of(sizes[others])) >= needed[others]]
-            if len(linked):
+    sets = [member.shingles for member in members]
+    sizes, blocks = np.array([len(values) for values in sets]), np.array([member.block for member in members])
+    apart = [labels for labels in (blocks if across_blocks else None, classes) if labels is not None]
+    for number, others, needed in possible_links(sizes, bitmaps(sets), apart, threshold):
+        own, earlier = sets[number], members[number].earlier_cells
+        is_due = np.array([earlier.isdisjoint(members[other].earlier_cells) for other in others.tolist()])
+        if len(others := others[is_due]):
+            theirs = np.concatenate([sets[other] for other in others.tolist()])
+            is_shared = own.take(np.searchsorted(own, theirs), mode="clip") == theirs
+            if len(linked := others[count_between(is_shared, bounds_of(sizes[others])) >= needed[is_due]]):
                 yield number, linked
-
-
-def _bitmaps(members: Sequence[Member], sizes: np.ndarray) -> np.ndarray:
-    n_bits = 64 * (int(sizes.max()) * _BITS_PER_SHINGLE // 64 + 1)
-    bits = np.zeros((len(members), n_bits), bool)
-    bits[owners(sizes), np.concatenate([member.shingles for member in members]) % n_bits] = True
-    return np.packbits(bits, axis=1).view(np.uint64)

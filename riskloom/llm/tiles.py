@@ -1,8 +1,9 @@
 """Comparing the shingle sets of each cell in tiles of bounded size.
 
 A cell's sets either *seek* or *wait*. Both kinds are cut into blocks, and a *tile* compares a seeking block with
-itself or with any other. Two waiting blocks never meet, so a cell with few seekers takes linear time. A tile
-returns one row for each linked set, never its pairs.
+itself or with any other. Two waiting blocks never meet, so a cell with few seekers takes linear time. A tile first
+gets only sizes and bitmaps. Texts follow for just the sets whose bound allows a link there. It returns one row for each
+linked set, never its pairs.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
-from itertools import batched, groupby
+from itertools import batched, compress, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import owners
 from riskloom.llm.frames import KEY_TYPE, broadcast_if_small, materialize
-from riskloom.llm.shingle_sets import Member, shingle_sets, tile_links
+from riskloom.llm.shingle_sets import Member, possible_links, shingle_sets, tile_links
 from riskloom.llm.texts import sliced
 from riskloom.operators.skew import lookup
 
@@ -44,10 +45,11 @@ class Tiling:
         return F.least(F.ceil(places / self.block_size), count)
 
     def seats(self, entries: DataFrame) -> DataFrame:
-        """Each set's ``seats``: its block in each cell, which meets that cell's first ``n_partners`` blocks.
+        """A row for each set and ``tile`` in which sizes and bitmaps leave it a possible link.
 
-        ``entries`` has a row for each set and ``cell``, with the set's ``key``, ``copies``, ``n_shingles``, all its
-        ``cells``, the ``node`` that stands for its class so far, and whether it ``seeks``.
+        ``entries`` has a row for each set and ``cell``, with the set's ``key``, ``copies``, ``n_shingles``, ``bitmap``,
+        the ``node`` that stands for its class so far, and whether it ``seeks``. Its ``cells`` are those in which it is
+        sure to meet all other sets, so that a pair need be verified only in the first.
         """
         seeks, draw = F.col("seeks"), F.xxhash64("key")
         layout = entries.groupBy("cell").agg(
@@ -56,30 +58,51 @@ class Tiling:
         unusual = materialize(layout.where("n_seeking != 1 or n_waiting > 0"))
         block = F.when(seeks, F.pmod(draw, "n_seeking")).otherwise(F.col("n_seeking") + F.pmod(draw, "n_waiting"))
         n_partners = F.col("n_seeking") + F.when(seeks, F.col("n_waiting")).otherwise(0)
-        return materialize(
+        tile = F.struct("cell", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+        earlier = F.filter("cells", lambda cell: cell < F.col("cell")).alias("earlier_cells")
+        seats = (
             lookup(entries, unusual, "cell", spread_by="key")
             .fillna({"n_seeking": 1, "n_waiting": 0})
             .where("n_seeking > 0")
-            .groupBy("key", "node", "copies", "cells")
-            .agg(F.collect_list(F.struct("cell", block.alias("block"), n_partners.alias("n_partners"))).alias("seats"))
+            .withColumns({"block": block, "other": F.explode(F.sequence(F.lit(0), n_partners - 1))})
+            .select(tile.alias("tile"), "block", "key", "node", "copies", earlier, "n_shingles", "bitmap")
         )
+        sifted = _by_tile(seats).mapInArrow(partial(_sift_tiles, self.threshold), seats.schema.toNullable())
+        return materialize(sifted.drop("n_shingles", "bitmap"))
 
     def links(self, texts: DataFrame, entries: DataFrame) -> DataFrame:
         """For each tile and each set with links there: its ``node``, the least one they lead to, and their number."""
         seats = self.seats(entries)
         link_tiles = partial(_link_tiles, self.width, self.threshold, self.count_links)
-        wanted = texts.join(broadcast_if_small(seats.select("key")), "key", "left_semi")
-        tile = F.struct("cell", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-        return materialize(
-            seats.join(wanted.select("key", "text").dropDuplicates(["key"]), "key")
-            .select("key", "node", "copies", "cells", "text", F.inline("seats"))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_partners") - 1)))
-            .select(tile.alias("tile"), "block", "key", "node", "copies", "cells", "text")
-            .repartition("tile")
-            .sortWithinPartitions("tile", "node", "key")
-            .drop("key")
-            .mapInArrow(link_tiles, f"node {KEY_TYPE}, root {KEY_TYPE}, n_links bigint")
-        )
+        wanted = texts.join(broadcast_if_small(seats.select("key").distinct()), "key", "left_semi")
+        seated = _by_tile(seats.join(wanted.select("key", "text").dropDuplicates(["key"]), "key")).drop("key")
+        return materialize(seated.mapInArrow(link_tiles, f"node {KEY_TYPE}, root {KEY_TYPE}, n_links bigint"))
+
+
+def _by_tile(seats: DataFrame) -> DataFrame:
+    return seats.repartition("tile").sortWithinPartitions("tile", "node", "key")
+
+
+def _classes_of(rows: list[dict]) -> tuple[list[dict], np.ndarray]:
+    """The distinct nodes of a tile's rows, and the place of each row's among them."""
+    nodes, sizes = zip(*((node, len(list(own))) for node, own in groupby(row["node"] for row in rows)), strict=True)
+    return list(nodes), owners(np.array(sizes))
+
+
+def _sift_tiles(threshold: Fraction, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for schema, own in groupby(batches, lambda batch: batch.schema):
+        tiles = groupby((row for batch in own for row in batch.to_pylist()), lambda row: row["tile"])
+        for some in batched((row for tile, group in tiles for row in _sift(tile, list(group), threshold)), 10_000):
+            yield pa.RecordBatch.from_pylist(some, schema)
+
+
+def _sift(tile: dict, rows: list[dict], threshold: Fraction) -> Iterator[dict]:
+    sizes, blocks = (np.array([row[name] for row in rows]) for name in ("n_shingles", "block"))
+    signatures, is_needed = [row["bitmap"] for row in rows], np.zeros(len(rows), bool)
+    apart = [_classes_of(rows)[1], *([blocks] if tile["low"] != tile["high"] else [])]
+    for number, others, _ in possible_links(sizes, signatures, apart, threshold):
+        is_needed[number] = is_needed[others] = True
+    return compress(rows, is_needed)
 
 
 def _link_tiles(
@@ -97,14 +120,9 @@ def _link_tiles(
 
 
 def _link(tile: dict, rows: list[dict], threshold: Fraction, count_links: bool) -> Iterator[dict]:
-    members = [
-        Member(row["shingles"], row["block"], frozenset(cell for cell in row["cells"] if cell < tile["cell"]))
-        for row in rows
-    ]
+    members = [Member(row["shingles"], row["block"], frozenset(row["earlier_cells"])) for row in rows]
     copies = np.array([row["copies"] for row in rows])
-    classes = [(node, len(list(group))) for node, group in groupby(row["node"] for row in rows)]
-    nodes, sizes = zip(*classes, strict=True)
-    n_links, roots = np.zeros_like(copies), owners(np.array(sizes))
+    n_links, (nodes, roots) = np.zeros_like(copies), _classes_of(rows)
     for number, others in tile_links(members, tile["low"] != tile["high"], threshold, None if count_links else roots):
         n_links[number] += copies[others].sum()
         n_links[others] += copies[number]

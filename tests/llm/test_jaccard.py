@@ -41,26 +41,26 @@ def test_classes_and_link_counts_match_brute_force(spark, small_batches, width,
     for _ in range(15):
         texts.append(edited(draw, texts[-1] if len(texts) > 76 else texts[4], 2))
     texts += [None, "", " \n", " \n", "One", "one", "ÉTÉ", "été", "two words", "Two\twords ", "two words two words"]
-    found = by_id(similarity_classes(documents(spark, texts), width, float(threshold), block_size))
+    found = by_id(similarity_classes(documents(spark, texts), width, float(threshold), block_size, count_links=True))
     expected = brute_force.similarity_classes(texts, width, threshold)
     assert [(row["n_shingles"], row["component_id"], row["n_links"]) for row in found] == expected
 
 
 @pytest.fixture
-def texts_sent(monkeypatch) -> list[int]:
-    """Records how many texts each pass sends to tiles."""
-    sent, seats = [], Tiling.seats
+def passes(monkeypatch) -> list[tuple[int, int]]:
+    """Records for each pass how many sets it puts into cells, and how many texts it sends to tiles."""
+    counts, seats = [], Tiling.seats
 
     def counted(tiling, entries):
         found = seats(tiling, entries)
-        sent.append(sum(seat.n_partners for row in found.collect() for seat in row.seats))
+        counts.append((entries.count(), found.count()))
         return found
 
     monkeypatch.setattr(Tiling, "seats", counted)
-    return sent
+    return counts
 
 
-def test_links_that_the_scouts_miss_are_found_afterwards(spark, small_batches, texts_sent):
+def test_links_that_the_scouts_miss_are_found_afterwards(spark, small_batches, passes):
     draw = random.Random(6)
     original = prose(draw, 150)
     texts = [edited(draw, original, draw.choice([1, 3, 4])) for _ in range(120)]
@@ -68,17 +68,44 @@ def test_links_that_the_scouts_miss_are_found_afterwards(spark, small_batches, t
     found = by_id(similarity_classes(documents(spark, texts), 3, 0.9, block_size=4, count_links=False))
     expected = brute_force.similarity_classes(texts, 3, "0.9")
     assert [(row["n_shingles"], row["component_id"]) for row in found] == [row[:2] for row in expected]
-    assert len(texts_sent) == 2 and texts_sent[1] > 0
+    assert len(passes) >= 2 and passes[-1][1] > 0
 
 
-def test_a_crowd_of_near_copies_is_joined_without_meeting_pair_by_pair(spark, texts_sent):
+def test_a_crowd_of_near_copies_is_joined_without_meeting_pair_by_pair(spark, passes):
     draw = random.Random(7)
     original = prose(draw, 100)
     # Each copy links to the original, but hardly any to another copy.
     texts = [*(edited(draw, original, 1) for _ in range(3000)), original]
     found = by_id(similarity_classes(documents(spark, texts), 3, 0.9, block_size=32, count_links=False))
     assert [row["component_id"] for row in found] == [0] * len(texts)
-    assert sum(texts_sent) < 12 * len(texts)
+    assert sum(n_texts for _, n_texts in passes) < 4 * len(texts)
+
+
+def test_the_work_on_near_copies_without_their_original_grows_in_proportion(spark, passes):
+    draw, work = random.Random(8), []
+    original = prose(draw, 200)
+    texts = [edited(draw, original, 3) for _ in range(4000)]
+    for size in (4000, 1000):
+        passes.clear()
+        found = by_id(similarity_classes(documents(spark, texts[:size]), 5, 0.8))
+        work.append(np.sum(passes, axis=0))
+    assert (work[0] < 5 * work[1]).all() and (work[0] < 4 * len(texts)).all()
+    expected = brute_force.similarity_classes(texts[:1000], 5, "0.8")
+    assert [row["component_id"] for row in found] == [root for _, root, _ in expected]
+
+
+def test_which_of_equal_rows_stays_does_not_depend_on_their_order(spark):
+    for sources in ("bac", "cab"):
+        kept = drop_near_duplicates(documents(spark, ["same words"] * 3, doc_id=[1] * 3, source=sources))
+        assert [row["source"] for row in by_id(kept)] == ["a"]
+
+
+def test_classes_match_brute_force_when_nothing_is_broadcast(spark, as_if_huge):
+    draw = random.Random(9)
+    original = prose(draw, 100)
+    texts = [edited(draw, original, draw.choice([1, 2, 4])) for _ in range(60)]
+    found = by_id(similarity_classes(documents(spark, texts), 5, 0.8, block_size=16))
+    assert [row["component_id"] for row in found] == [row[1] for row in brute_force.similarity_classes(texts, 5, "0.8")]
 
 
 def test_one_document_of_each_class_stays(spark):

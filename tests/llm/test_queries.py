@@ -22,6 +22,7 @@ PER_DOCUMENT = (
     queries.toxicity_scores,
     queries.document_licences,
     queries.document_languages,
+    queries.byte_pair_round_trip,
 )
 OTHER_REPORTS = (queries.benchmark_contamination, queries.page_main_text, queries.packed_pieces)
 JOBS = (corpus_pipeline.run, *PER_DOCUMENT, *OTHER_REPORTS)
@@ -109,6 +110,18 @@ def test_each_pipeline_stage_takes_effect_and_keeps_the_columns(spark, odd_dir):
     assert [row["doc_id"] for row in pieces if row["start"] == 0] == kept[-1]
 
 
+def test_each_later_stage_takes_the_odd_rows_themselves(spark, odd_dir):
+    docs, ids = queries.corpus_table(spark, odd_dir, "documents"), [doc_id for doc_id, _ in ODD_ROWS]
+    stages = [stage for _, stage in corpus_pipeline.STAGES[1:]]
+    with ThreadPoolExecutor(4) as pool:
+        distinct, clean, redacted, pieces = pool.map(lambda stage: by_id(stage(spark, docs, odd_dir)), stages)
+    assert [row["doc_id"] for row in distinct] == [1, *ids[3:]]
+    assert [row["doc_id"] for row in clean] == ids[:3] + ids[4:]
+    assert [(row["text"], row["n_chars"]) for row in redacted[5:8]] == [(None, None), ("", 0), (LONG, len(LONG))]
+    assert [row["doc_id"] for row in redacted] == [row["doc_id"] for row in pieces if row["start"] == 0] == ids
+    assert [row["length"] for row in pieces if row["doc_id"] in (5, 6)] == [1, 1]
+
+
 def test_reports_on_the_sample_tables(spark, larger_sample_dir):
     docs = sorted(stored_rows(larger_sample_dir, "documents"), key=lambda row: row["doc_id"])
     texts, results = [row["text"] for row in docs], run_all(spark, larger_sample_dir, PER_DOCUMENT)

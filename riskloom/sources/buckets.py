@@ -21,7 +21,7 @@ from riskloom.sources import files
 from riskloom.sources.scratch import stage
 
 # Buckets are cut to about this size once they have grown to the given multiple of it, up to so many.
-BUCKET_BYTES, MAX_GROWTH, MAX_BUCKETS = 2**18, 3, 2**12
+BUCKET_BYTES, MAX_GROWTH, MAX_BUCKETS = 2**16, 3, 2**12
 # A long-lived writer removes what it wrote itself once none of its last so many versions needs it.
 KEPT_VERSIONS = 8
 

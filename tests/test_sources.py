@@ -74,8 +74,7 @@ def bytes_in(rows):
     return sum(Path(urlsplit(file).path).stat().st_size for file in rows.inputFiles())
 
 
-def test_a_lookup_reads_as_much_of_a_large_bucketed_table_as_of_a_small_one(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(buckets, "BUCKET_BYTES", 2**16)
+def test_a_lookup_reads_as_much_of_a_large_bucketed_table_as_of_a_small_one(spark, tmp_path):
     keys, read = spark.range(4), []
     for size in (4_000, 100_000):
         table = BucketedTable(spark, str(tmp_path / str(size)), "id", ["age"])

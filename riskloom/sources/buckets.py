@@ -48,6 +48,14 @@ class BucketedTable:
         """Make ``rows``, which have one row per key, the whole table."""
         self._commit(self._write(rows, {"n_buckets": 1, "folders": {}}))
 
+    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Replace the stored rows of ``keys`` by ``rows``, which have no other keys. One without a row is removed."""
+        layout = self._layout()
+        touched = set(self._buckets_of(keys, layout))
+        others = self._rows(layout, touched).join(keys.select(self._key).distinct(), self._key, "left_anti")
+        untouched = {bucket: folder for bucket, folder in layout["folders"].items() if bucket not in touched}
+        self._commit(self._write(rows.unionByName(others), layout | {"folders": untouched}))
+
     def upsert(self, rows: DataFrame, always: bool = False) -> None:
         """Merge ``rows`` into the table. With ``always``, they replace stored rows whatever their precedence."""
         layout, rows = {"n_buckets": 1, "folders": {}}, rows.withColumn("_is_new", F.lit(True))

@@ -146,3 +146,12 @@ def test_a_refresh_repairs_the_account_that_a_correction_leaves(spark, tables, o
     verdict = json.loads(Path(out_dir, "reports/drift_verdict.json").read_text())
     assert verdict["drift_detected"] == (verdict["drifted_column_share"] >= 0.5)
     assert verdict["drift_detected"] == Path(out_dir, "drift_alerts").exists()
+
+
+def test_a_later_refresh_removes_an_account_that_lost_its_only_transaction(spark, tables, out_dir):
+    history = [transaction(number, account_id=f"acct_00000{number}") for number in (1, 2, 3)]
+    for correction in (history[0], history[1] | {"account_id": "acct_000001"}):
+        data_dir = tables(transactions=history, lake_records=[lake_record(0, correction)])
+        lake.refresh_feature_store(spark, data_dir, out_dir)
+    snapshot = steps.snapshot_table(spark, f"{out_dir}/snapshot").read()
+    assert dict(snapshot.select("account_id", "account_txn_seq_num").collect()) == {"acct_000001": 2, "acct_000003": 1}

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import bounds_of
+from riskloom.llm.broadcasts import send_to_executors
 from riskloom.llm.byte_pair_merges import Merges
 from riskloom.llm.byte_pair_words import WordCutter
 from riskloom.llm.texts import Texts, binary_of, lists_of, sliced
@@ -51,7 +52,7 @@ def encode_texts(docs: DataFrame, codec: Codec, round_trip: bool = False) -> Dat
     A very long text, or word, takes time in proportion. ``round_trip`` adds ``decoded``, the text that the ids give
     back, worked out in the same task.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(codec)
+    shared = send_to_executors(docs.sparkSession, codec)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in sliced(batches, _STRETCH_BYTES):
@@ -69,7 +70,7 @@ def decode_ids(encoded: DataFrame, codec: Codec) -> DataFrame:
 
     A null list is empty. Null and unknown ids are passed over, and a character that the ids cut short becomes U+FFFD.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(codec)
+    shared = send_to_executors(encoded.sparkSession, codec)
 
     @F.arrow_udf("binary")
     def spelled(ids: pa.Array) -> pa.Array:

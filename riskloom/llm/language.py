@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from riskloom.errors import ModelError
 from riskloom.llm.arrays import bounds_of, owners, runs, softmax
+from riskloom.llm.broadcasts import send_to_executors
 from riskloom.llm.texts import Texts, as_bytes, map_texts, sliced, struct_of
 
 UNDETERMINED = "und"
@@ -106,7 +107,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     if not model.languages:
         return docs.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = send_to_executors(docs.sparkSession, model)
 
     def likeliest(texts: Texts) -> pa.Array:
         posteriors = shared.value.posteriors(texts)

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import bounds_of, owners, runs
+from riskloom.llm.broadcasts import send_to_executors
 from riskloom.llm.frames import NULL_ID, keep_only_result, materialize
 from riskloom.llm.posting_blocks import Query, QueryGroup, Ranking, ShardIndex
 from riskloom.llm.texts import Texts, as_bytes, binary_of, lists_of, map_texts, sliced
@@ -111,7 +112,7 @@ def _terms_of(texts: Texts) -> tuple[pa.Array, np.ndarray]:
 
 def _best_of_batch(texts: DataFrame, k: int, scoring: Scoring, batch: DataFrame) -> DataFrame:
     """``query``, ``doc_id``, ``score`` and ``rank`` of the best documents for a bounded batch of queries."""
-    broadcast = texts.sparkSession.sparkContext.broadcast
+    broadcast = partial(send_to_executors, texts.sparkSession)
     queries = batch.select("query", "terms").toArrow().sort_by("query")
     terms = queries["terms"].combine_chunks()
     coded = terms.flatten().dictionary_encode()

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import Vocabulary, changes, owners
+from riskloom.llm.broadcasts import send_to_executors
 from riskloom.llm.frames import thinned
 from riskloom.llm.licence_notices import DENIALS, FRAMES, LOOKALIKES, WORDINGS
 from riskloom.llm.sparse_logistic import SparseLogistic, SparseRows
@@ -137,7 +138,7 @@ def scan_licences(
     code points. ``licence`` is the family of the likeliest finding, the first on a tie, and ``probability`` and
     ``similarity`` are its own. A null or empty text, like any without findings, is ``unknown`` with both null.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = send_to_executors(docs.sparkSession, model)
     findings = map_texts(lambda texts: shared.value.findings(texts, min_probability, min_similarity), _FINDINGS)
     likeliest = F.array_position("findings.probability", F.array_max("findings.probability")).cast("int")
     return (

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from riskloom.llm.arrays import bounds_of, expand
+from riskloom.llm.broadcasts import send_to_executors
 from riskloom.llm.texts import Texts, as_bytes, sliced
 
 ID_TYPE = np.dtype("<u4")
@@ -42,7 +43,7 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, window: int = 20
         definition = spark.read.text(tokenizer_path, wholetext=True).first().value
     else:
         definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    encoder = spark.sparkContext.broadcast(Encoder(definition))
+    encoder = send_to_executors(spark, Encoder(definition))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in sliced(batches, _STRETCH_BYTES):

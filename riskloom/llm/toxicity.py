@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import GOLDEN, Vocabulary, changes, runs
 from riskloom.llm.boosting import BoostedTrees, IsotonicCalibration
+from riskloom.llm.broadcasts import send_to_executors
 from riskloom.llm.frames import materialize, thinned
 from riskloom.llm.texts import Texts, as_bytes, map_texts, sliced
 from riskloom.llm.toxicity_features import FEATURES, TERM_LEVELS, Lexicon, Wording, feature_matrix
@@ -68,7 +69,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
     """For each row ``doc_id`` and ``score``, from 0 to 1. A null or empty text scores 0, as all do without a model."""
     if model is None:
         return docs.select("doc_id", F.lit(0.0).alias("score"))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = send_to_executors(docs.sparkSession, model)
     score = map_texts(lambda texts: pa.array(shared.value.scores(texts) * (np.diff(texts.bounds) > 0)), "double")
     return docs.select("doc_id", score.alias("score"))
 
@@ -142,7 +143,7 @@ def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _features(examples: DataFrame, by_fold: list[Lexicon]) -> DataFrame:
-    lexicons = examples.sparkSession.sparkContext.broadcast(by_fold)
+    lexicons = send_to_executors(examples.sparkSession, by_fold)
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

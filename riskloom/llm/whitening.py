@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from riskloom.errors import ModelError
+from riskloom.llm.broadcasts import send_to_executors
 from riskloom.llm.spectrum import leading_eigenpairs
 from riskloom.llm.texts import lists_of
 from riskloom.models.vectors import sum_of_parts
@@ -67,7 +68,7 @@ def fit_whitening(rows: DataFrame, n_components: int, column: str = "embedding")
 
 def whiten(rows: DataFrame, model: Whitening, column: str = "embedding") -> DataFrame:
     """The usable rows with all their columns and ``whitened``, an array with one value for each component."""
-    shared = rows.sparkSession.sparkContext.broadcast(model)
+    shared = send_to_executors(rows.sparkSession, model)
 
     @F.arrow_udf("array<double>")
     def whitened(vectors: pa.Array) -> pa.Array:

@@ -1,7 +1,8 @@
 """Removing every long string that has occurred before, with a suffix array sorted in buckets.
 
 1. A census of anchors (see ``fragments``) ships only hashes. A suffix whose anchor occurs once is alone in its
-   bucket, so it needs no sorting and its bytes stay where they are.
+   bucket, so it needs no sorting and its bytes stay where they are. A large census is taken in lanes first,
+   so that the sightings of a very common anchor never all meet.
 2. The task that cuts the other fragments sorts them first, so a passage in a third of all documents leaves
    each stretch of input once.
 3. What is left is shuffled by anchor and sorted again. An anchor with too many fragments for one task, such
@@ -10,13 +11,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import changes, runs
@@ -27,13 +29,18 @@ from riskloom.llm.texts import as_bytes, sliced
 _COMBINED_BYTES = 2**20
 # A run of one letter has a fragment for every byte, so their number needs a bound of its own.
 _COMBINED_FRAGMENTS = 2**15
+# A sighting of an anchor has met no other so far, or speaks for several that have met, or is spoken for.
+_ALONE, _SPEAKER, _SPOKEN_FOR = range(3)
 
 
-def remove_repeats(docs: DataFrame, min_length: int = 100, bucket_fragments: int = 4096) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_length: int = 100, bucket_fragments: int = 4096, lane_partitions: int = 1024
+) -> DataFrame:
     """Remove each byte covered by a string of ``min_length`` bytes that also starts earlier in the corpus.
 
     Earlier means in an earlier document, or at a smaller offset of the same one. Matches may overlap but never
-    cross documents, and are judged on the input. ``bucket_fragments`` only decides how the work is spread.
+    cross documents, and are judged on the input. The other two parameters only decide how the work is spread: a
+    bucket is split beyond ``bucket_fragments``, and the census has a lane for every ``lane_partitions`` of the input.
 
     Returns for each row ``doc_id``, ``n_bytes``, ``spans`` (the longest removed runs, as byte offsets with the
     end excluded) and ``kept``, the remaining bytes. A cut may fall inside a character. Null, empty and short
@@ -42,7 +49,9 @@ def remove_repeats(docs: DataFrame, min_length: int = 100, bucket_fragments: int
     if min_length < 1:
         raise ValueError("min_length must be positive")
     texts = docs.select("doc_id", document_key(), as_bytes().alias("text"))
-    spans = keep_only_result(docs.sparkSession, lambda: _merged(_repeated_spans(texts, min_length, bucket_fragments)))
+    n_lanes = math.ceil(texts.rdd.getNumPartitions() / lane_partitions)
+    find = partial(_repeated_spans, texts, min_length, bucket_fragments, n_lanes)
+    spans = keep_only_result(docs.sparkSession, lambda: _merged(find()))
     gaps = F.zip_with(
         F.array_prepend("spans.end", 0),
         F.array_append("spans.start", F.length("text")),
@@ -60,9 +69,10 @@ def remove_repeats(docs: DataFrame, min_length: int = 100, bucket_fragments: int
     )
 
 
-def _repeated_spans(texts: DataFrame, min_length: int, bucket_fragments: int) -> DataFrame:
-    texts = texts.select(F.col("key.id").alias("id"), "key", "text")
-    shared = materialize(_shared_anchors(texts, min_length))
+def _repeated_spans(texts: DataFrame, min_length: int, bucket_fragments: int, n_lanes: int) -> DataFrame:
+    """Texts go by a hash of their whole key. Two that collide pool their anchors, which only sorts more suffixes."""
+    texts = texts.select(F.xxhash64("key").alias("id"), "key", "text")
+    shared = materialize(_shared_anchors(texts, min_length, n_lanes))
     combined = materialize(texts.join(shared, "id").mapInArrow(partial(_cut_and_settle, min_length), FRAGMENT))
     fragments = _spread_crowded(combined.where("bucket is not null"), min_length, bucket_fragments)
     across = fragments.repartition("bucket").sortWithinPartitions("bucket")
@@ -70,33 +80,40 @@ def _repeated_spans(texts: DataFrame, min_length: int, bucket_fragments: int) ->
     return nearby.unionByName(across.mapInArrow(partial(_settle_buckets, min_length), SPAN))
 
 
-def _shared_anchors(texts: DataFrame, min_length: int) -> DataFrame:
+def _shared_anchors(texts: DataFrame, min_length: int, n_lanes: int) -> DataFrame:
     """For each id, the anchors of its text that occur more than once in the corpus."""
-    census = texts.select("id", "text").mapInArrow(
-        partial(_census, min_length), "bucket bigint, id bigint, turn int"
-    )
-    salt = F.when(F.col("turn") > 1, F.col("id"))
-    sightings = F.count("*").over(Window.partitionBy(F.xxhash64("bucket", salt)))
-    return (
-        census.withColumn("is_shared", (sightings > 1) | (F.col("turn") > 0))
-        .where("is_shared")
-        .groupBy("id")
-        .agg(F.collect_list("bucket").alias("shared"))
+    census = texts.select("id", "text").mapInArrow(partial(_census, min_length), "bucket bigint, id bigint, turn int")
+    if n_lanes > 1:
+        census = _meet(census, F.pmod("id", F.lit(n_lanes)))
+    shared = _meet(census, F.lit(0)).where(F.col("turn") != _ALONE)
+    return shared.groupBy("id").agg(F.collect_set("bucket").alias("shared"))
+
+
+def _meet(census: DataFrame, lane: Column) -> DataFrame:
+    """Bring each anchor's sightings in a ``lane`` together, after which all but one of them are spoken for."""
+    place = F.when(F.col("turn") == _SPOKEN_FOR, F.col("id")).otherwise(lane)
+    meeting = Window.partitionBy("meeting").orderBy("bucket", "turn", "id")
+    turn = (
+        F.when(F.lag("bucket").over(meeting) == F.col("bucket"), _SPOKEN_FOR)
+        .when(F.lead("bucket").over(meeting) == F.col("bucket"), _SPEAKER)
+        .otherwise(_ALONE)
     )
+    placed = census.withColumn("meeting", F.xxhash64("bucket", place))
+    return placed.select("bucket", "id", F.greatest("turn", turn).alias("turn"))
 
 
 def _census(min_length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's anchors. ``turn`` is 0 for one that a stretch has once, else 1 at first and then 2.
+    """Each document's anchors, with the ``turn`` that they have once the sightings of their stretch have met.
 
-    Rows of turn 2 are known to be shared, so they need not meet the other rows of their anchor.
+    Those spoken for are known to be shared, so they need not meet the other rows of their anchor.
     """
     for rows, texts in sliced(batches):
         cuts = Cuts.of(texts, min_length)
         order = np.argsort(cuts.buckets, kind="stable")
         buckets, owners = cuts.buckets[order], cuts.owners[order]
         first, counts = runs(buckets)
-        turns = np.full(len(buckets), 2, np.int32)
-        turns[first] = counts > 1
+        turns = np.full(len(buckets), _SPOKEN_FOR, np.int32)
+        turns[first] = np.where(counts > 1, _SPEAKER, _ALONE)
         census = pa.record_batch({"bucket": buckets, "id": rows["id"].take(owners), "turn": turns})
         yield census.filter(changes(buckets, owners))
 

@@ -7,7 +7,9 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from riskloom.llm import repeats
 from riskloom.llm.fragments import Cuts, settle
 from riskloom.llm.repeats import remove_repeats
 from riskloom.llm.suffix_sort import BASE, PrefixHashes, Suffixes
@@ -44,14 +46,14 @@ def test_fragments_lose_no_window(texts, min_length):
     assert found == {(number, at) for number, (runs, _) in enumerate(expected) for run in runs for at in range(*run)}
 
 
-@pytest.mark.parametrize("bucket_fragments", [4096, 2])
-def test_a_corpus_matches_brute_force(spark, small_batches, bucket_fragments):
+@pytest.mark.parametrize(("bucket_fragments", "lane_partitions"), [(4096, 1024), (2, 1024), (4096, 1)])
+def test_a_corpus_matches_brute_force(spark, small_batches, bucket_fragments, lane_partitions):
     draw = random.Random(1)
     line, passage = prose(draw, 12), prose(draw, 60)
     texts = [f"{prose(draw, 20)} {draw.choice([line, passage])} {prose(draw, draw.randrange(30))}" for _ in range(40)]
     texts += [texts[3], edited(draw, texts[5], 2), "a" * 300, "né " * 90, "x" * 100, "x" * 101, "x" * 99, "", None]
     texts += [passage[:70], passage[70:140]]
-    found = by_id(remove_repeats(documents(spark, texts), 100, bucket_fragments))
+    found = by_id(remove_repeats(documents(spark, texts), 100, bucket_fragments, lane_partitions))
     spans = [[(span["start"], span["end"]) for span in row["spans"]] for row in found]
     assert list(zip(spans, [row["kept"] for row in found], strict=True)) == brute_force.removed_bytes(texts, 100)
 
@@ -65,3 +67,32 @@ def test_a_repeated_row_is_not_earlier_than_itself_and_null_ids_come_last(spark)
     text = prose(random.Random(2), 40)
     found = by_id(remove_repeats(documents(spark, [text] * 4, doc_id=[None, 5, 5, 7])))
     assert [(row["doc_id"], row["kept"]) for row in found] == [(5, text.encode())] * 2 + [(7, b""), (None, b"")]
+
+
+def test_the_sightings_of_a_common_anchor_never_all_meet(spark, monkeypatch):
+    crowds, meet = [], repeats._meet
+
+    def watched(census, lane):
+        meetings = census.where(F.col("turn") != repeats._SPOKEN_FOR).groupBy("bucket", lane.alias("lane")).count()
+        crowds.append(meetings.agg(F.max("count")).first()[0])
+        return meet(census, lane)
+
+    monkeypatch.setattr(repeats, "_meet", watched)
+    passage = prose(random.Random(3), 40)
+    docs = spark.range(16, numPartitions=16).select(F.col("id").alias("doc_id"), F.lit(passage).alias("text"))
+    assert [row["kept"] for row in by_id(remove_repeats(docs, lane_partitions=4))] == [passage.encode()] + [b""] * 15
+    assert crowds[0] <= 8 and crowds[1] <= 4
+
+
+def test_documents_without_ids_keep_their_anchors_apart(spark, monkeypatch):
+    n_lists, shared_anchors = [], repeats._shared_anchors
+
+    def watched(*arguments):
+        n_lists.append((shared := shared_anchors(*arguments)).count())
+        return shared
+
+    monkeypatch.setattr(repeats, "_shared_anchors", watched)
+    passage = prose(random.Random(4), 40)
+    found = remove_repeats(documents(spark, [f"{passage}{number}" for number in range(6)], doc_id=[None] * 6))
+    assert sorted(len(row["kept"]) for row in found.collect()) == [1] * 5 + [len(passage.encode()) + 1]
+    assert n_lists == [6]

@@ -9,7 +9,7 @@ document is. Candidates are then verified on the shingles themselves.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.frames import broadcast_if_small, document_key, keep_only_result, materialize, without
@@ -18,6 +18,8 @@ from riskloom.operators.skew import lookup
 
 # Sketches are this much longer than the misses allowed, so that one common phrase makes no candidate.
 _SPARE_HASHES = 3
+# A document's candidate items are verified in bundles of at most this many shingles, plus one item's.
+BUNDLE_SHINGLES = 2**17
 # Kana and Han characters, which are written without spaces.
 _UNSPACED = r"[\x{3040}-\x{30FF}\x{3400}-\x{9FFF}]"
 
@@ -109,12 +111,7 @@ def _hash_ceiling(items: DataFrame) -> Column:
 
 
 def _verify(texts: DataFrame, items: DataFrame, candidates: DataFrame, width: int) -> DataFrame:
-    """Count the shingles that candidates truly share. A document is split once, however many items it may hold."""
-    suspects = (
-        lookup(candidates, items.select("item", "item_id", "needed", "shingles"), "item", spread_by="key", how="inner")
-        .groupBy("key")
-        .agg(F.collect_list(F.struct("item", "item_id", "needed", "shingles")).alias("items"))
-    )
+    """Count the shingles that candidates truly share. A document is split once for each bundle of its items."""
     counts = F.transform(
         "items",
         lambda item: item.withField("n_shingles", F.size(item["shingles"]).cast("bigint"))
@@ -124,7 +121,7 @@ def _verify(texts: DataFrame, items: DataFrame, candidates: DataFrame, width: in
     return (
         texts.join(broadcast_if_small(candidates.select("key")), "key", "left_semi")
         .dropDuplicates(["key"])
-        .join(suspects, "key")
+        .join(_bundles(items, candidates), "key")
         .select("doc_id", "key", "items", _words())
         .withColumn("present", F.array_intersect(_shingles(width), F.flatten("items.shingles")))
         .select("doc_id", "key", F.inline(counts))
@@ -134,6 +131,18 @@ def _verify(texts: DataFrame, items: DataFrame, candidates: DataFrame, width: in
     )
 
 
+def _bundles(items: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Each ``key`` with lists of its candidate ``items``, so that a copy of a whole benchmark makes no huge row."""
+    fields = ["item", "item_id", "needed", "shingles"]
+    so_far = Window.partitionBy("key").orderBy("item").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        lookup(candidates, items.select(fields), "item", spread_by="key", how="inner")
+        .withColumn("bundle", F.floor(F.sum(F.size("shingles")).over(so_far) / BUNDLE_SHINGLES))
+        .groupBy("key", "bundle")
+        .agg(F.collect_list(F.struct(fields)).alias("items"))
+    )
+
+
 def _words() -> Column:
     text = F.lower(F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit(""))))
     text = F.regexp_replace(text, _UNSPACED, " $0 ")

@@ -53,3 +53,21 @@ def test_items_shorter_than_a_shingle_or_without_spaces_are_found(spark):
     found = sorted(row[:4] for row in find_contamination(documents(spark, texts), benchmark(spark, items)).collect())
     assert found == sorted(brute_force.contamination(texts, items, 5, "0.8"))
     assert [row[:2] for row in found] == [(0, 0), (0, 1), (0, 2), (1, 0), (1, 1), (1, 3), (2, 0), (4, 5), (4, 6)]
+
+
+def test_a_copy_of_the_whole_benchmark_is_verified_in_bounded_bundles(spark, monkeypatch):
+    sizes, bundles = [], decontamination._bundles
+
+    def watched(items, candidates):
+        rows = bundles(items, candidates)
+        sizes.extend(sum(len(item["shingles"]) for item in row["items"]) for row in rows.collect())
+        return rows
+
+    monkeypatch.setattr(decontamination, "BUNDLE_SHINGLES", 40)
+    monkeypatch.setattr(decontamination, "_bundles", watched)
+    draw = random.Random(9)
+    items = [prose(draw, 20) for _ in range(30)]
+    texts = [" ".join(items), " ".join(items[::2]), prose(draw, 50)]
+    found = find_contamination(documents(spark, texts), benchmark(spark, items)).collect()
+    assert sorted(row[:4] for row in found) == sorted(brute_force.contamination(texts, items, 5, "0.8"))
+    assert len(found) == 45 and max(sizes) <= 40 + 16

@@ -27,6 +27,9 @@ SAMPLES_PER_PIECE = 32
 # A group is split once it would fill this many pieces.
 HEAVY_PIECES = 1.5
 BROADCAST_BYTES = 10 * 2**20
+BROADCAST_ROWS = 2**20
+# Distinct keys take two bits each even in well packed files, so files of this size need no count.
+UNCOUNTED_BYTES = BROADCAST_ROWS // 4
 # A sieve has at most this many words of 64 bits, which bounds its broadcast.
 SIEVE_WORDS = 2**20
 
@@ -107,9 +110,13 @@ class HeavyKeys:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether the optimizer's estimate of the size of ``rows`` allows a broadcast."""
+    """Whether ``rows`` may be broadcast.
+
+    The optimizer estimates their size from compressed files, so those that pass on size are also counted.
+    """
     limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return size <= limit and (size <= UNCOUNTED_BYTES or rows.count() <= BROADCAST_ROWS)
 
 
 def lookup(

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import quantiles, sampling
 from riskloom.operators.ordered import following, group_highest, group_total, highest, running, total
-from riskloom.operators.skew import HeavyKeys, lookup
+from riskloom.operators.skew import BROADCAST_BYTES, BROADCAST_ROWS, HeavyKeys, is_small, lookup
+from riskloom.sources import files
 from riskloom.sources.tables import small_table
 from tests.compare import assert_rows, assert_same
 from tests.rows import awkward_history, frame
@@ -88,3 +89,10 @@ def test_earliest_breaks_ties_by_id(spark, as_if_huge, limit):
     ordered = sorted(history, key=lambda row: (row["timestamp"], row["transaction_id"]))
     expected = [{**row, "position": place} for place, row in enumerate(ordered, start=1)]
     assert_rows(sampling.earliest(frame(spark, history), limit), expected[: limit or None])
+
+
+@pytest.mark.parametrize(("n_rows", "expected"), [(10, True), (BROADCAST_ROWS, True), (BROADCAST_ROWS + 1, False)])
+def test_a_well_compressed_table_is_broadcast_only_if_its_rows_are_few(spark, out_dir, n_rows, expected):
+    spark.range(n_rows).write.parquet(out_dir, compression="zstd")
+    assert files.size_of(spark, out_dir) < BROADCAST_BYTES
+    assert is_small(spark.read.parquet(out_dir)) == expected

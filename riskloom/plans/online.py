@@ -24,7 +24,7 @@ from riskloom.sources.workspace import Workspace
 from riskloom.streaming.features import FeatureStream
 from riskloom.streaming.runner import BatchHandler, StreamRun
 
-# The session setting that gives a new stream the accounts that will be busy, as a JSON object of their state shards.
+# The session setting that gives a stream the accounts that will be busy, as a JSON object of their state shards.
 ACCOUNT_SHARDS_SETTING = "spark.riskloom.accountShards"
 
 _IDENTITY = ("transaction_id", "account_id", "timestamp")

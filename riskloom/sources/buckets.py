@@ -68,7 +68,8 @@ class BucketedTable:
         self._commit(self._write(keep_last(rows, [self._key], order).drop("_is_new", "n_copies"), layout))
 
     def _bucket(self, layout: dict) -> Column:
-        return F.pmod(F.xxhash64(self._key), F.lit(layout["n_buckets"])).cast("string")
+        """Keys are hashed as text, since equal integers of different widths have different hashes."""
+        return F.pmod(F.xxhash64(F.col(self._key).cast("string")), F.lit(layout["n_buckets"])).cast("string")
 
     def _buckets_of(self, rows: DataFrame, layout: dict) -> list[str]:
         if layout["n_buckets"] == 1:
@@ -80,9 +81,12 @@ class BucketedTable:
             raise MissingInputError(f"{self._path} holds no table")
         return files.read_json(self._spark, files.join(self._path, _version_file(versions[-1])))
 
-    def _rows(self, layout: dict, buckets: Iterable[str]) -> DataFrame:
+    def _paths(self, layout: dict, buckets: Iterable[str]) -> list[str]:
         folders = layout["folders"]
-        paths = [files.join(self._path, folders[at], f"_bucket={at}") for at in buckets if at in folders]
+        return [files.join(self._path, folders[at], f"_bucket={at}") for at in buckets if at in folders]
+
+    def _rows(self, layout: dict, buckets: Iterable[str]) -> DataFrame:
+        paths = self._paths(layout, buckets)
         return self._spark.read.schema(layout["schema"]).option("recursiveFileLookup", "true").parquet(*paths)
 
     def _write(self, rows: DataFrame, layout: dict) -> dict:
@@ -99,8 +103,16 @@ class BucketedTable:
         written = {path.rpartition("=")[2]: name for path in files.glob(self._spark, files.join(folder, "_bucket=*"))}
         layout = layout | {"schema": rows.schema.toNullable().toDDL(), "folders": layout["folders"] | written}
 
-        growth = files.size_of(self._spark, folder) // (max(len(written), 1) * BUCKET_BYTES)
-        if growth < MAX_GROWTH or n_buckets >= MAX_BUCKETS:
+        mean_bytes = files.size_of(self._spark, folder) // max(len(written), 1)
+        if mean_bytes < MAX_GROWTH * BUCKET_BYTES or n_buckets >= MAX_BUCKETS:
+            return layout
+        return self._cut_if_grown(layout)
+
+    def _cut_if_grown(self, layout: dict) -> dict:
+        """Rewrite the table in more buckets if it has grown as a whole, and not just by a few wide rows."""
+        stored, n_buckets = files.listing(self._spark, *self._paths(layout, layout["folders"])), layout["n_buckets"]
+        growth = stored.agg(F.sum("length")).first()[0] // (n_buckets * BUCKET_BYTES)
+        if growth < MAX_GROWTH:
             return layout
         finer = {"n_buckets": min(n_buckets * growth, MAX_BUCKETS), "folders": {}}
         return self._write(self._rows(layout, layout["folders"]), finer)

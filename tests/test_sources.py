@@ -102,6 +102,27 @@ def test_a_bucketed_upsert_follows_precedence_and_is_seen_whole_or_not_at_all(sp
     assert table.versions() == [0, 2, 3]
 
 
+def test_a_key_finds_its_bucket_whatever_its_integer_type(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(buckets, "BUCKET_BYTES", 2**14)
+    table = BucketedTable(spark, out_dir, "id", ["age"])
+    table.replace(keyed_rows(spark, 4_000))
+    narrow = keyed_rows(spark, 3, age=1).withColumn("id", F.col("id").cast("int"))
+    assert table.read(narrow).where("id < 3").count() == 3
+    table.upsert(narrow)
+    assert dict(table.read().groupBy("age").count().collect()) == {0: 3_997, 1: 3}
+
+
+def test_one_wide_row_does_not_rewrite_the_other_buckets(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(buckets, "BUCKET_BYTES", 2**14)
+    table = BucketedTable(spark, out_dir, "id", ["age"])
+    table.replace(keyed_rows(spark, 4_000))
+    before = set(table.read().inputFiles())
+    long_note = F.expr("array_join(transform(sequence(1, 1000), at -> sha2(string(at), 256)), '')")
+    table.upsert(keyed_rows(spark, 1, age=1).withColumn("note", long_note))
+    assert len(set(table.read().inputFiles()) - before) == 1
+    assert dict(table.read().groupBy("age").count().collect()) == {0: 3_999, 1: 1}
+
+
 def test_a_topic_that_lacks_a_publication_is_refused(spark, out_dir):
     for _ in range(3):
         append_to_topic(spark.range(1), out_dir, ["id"])

@@ -4,11 +4,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.models import forest
+from riskloom.models import forest, routing, tree_growth
 from riskloom.models.binning import Binning
 from riskloom.models.packed_rows import narrow, numbers_of, with_flags
 from riskloom.models.training_set import TrainingSet
-from riskloom.models.tree_growth import Growth
+from riskloom.models.tree_growth import Draws, Growth
 from riskloom.plans import steps
 from riskloom.sources.workspace import Workspace
 from tests.compare import assert_same
@@ -73,3 +73,39 @@ def test_without_fraud_every_tree_is_one_leaf(data):
     clean = TrainingSet(data.split.label(data.features.withColumn("is_fraud", F.lit(False))), data.split, data.fills)
     trees = collected(forest.fit(clean, n_trees=2).trees)
     assert [(tree["input_index"], tree["leaf_value"]) for tree in trees] == [([-1], [0])] * 2
+
+
+def test_all_crowns_grow_in_the_same_passes(data, monkeypatch):
+    for name, limit in {"BRANCH_ROWS": 1_500, "GROVE_ROWS": 1, "MIN_GROVE_TREES": 1}.items():
+        monkeypatch.setattr(forest, name, limit)
+    passes, add_level = [], forest._Grove._add_level
+    monkeypatch.setattr(forest._Grove, "_add_level", lambda *given: passes.append(1) or add_level(*given))
+    assert forest.fit(data, n_trees=2, max_depth=2).trees.count() == 2
+    assert len(passes) == 2
+
+
+@pytest.mark.parametrize("crowd_rows, bit_set_nodes, n_bins", [(1, 0, 32), (300, 1_024, 256), (10**9, 4, 2)])
+def test_rows_are_routed_and_counted_alike_on_every_path(monkeypatch, crowd_rows, bit_set_nodes, n_bins):
+    monkeypatch.setattr(tree_growth, "CROWD_ROWS", crowd_rows)
+    monkeypatch.setattr(tree_growth, "_CACHED_ROWS", 700)
+    monkeypatch.setattr(routing, "MAX_BIT_SET_NODES", bit_set_nodes)
+    widths, growth = [n_bins] * 13 + [2] * 16, Growth(29, n_bins, 9, 5, (1, 3), seed=1)
+    rows = np.random.default_rng(2).integers(0, [*widths, 2, 4], (5_003, 31)).astype(np.uint8)
+    is_drawn, router = rows[:, -1] > 0, routing.Router(rows)
+    draws, nodes, at, levels = Draws.at(widths, [rows[is_drawn]]), np.ones(1, int), is_drawn.astype(int), []
+    while len(nodes):
+        expected = np.zeros((len(nodes), *growth.histogram_shape))
+        for (place, slot), tried in np.ndenumerate(growth.tried(0, nodes)):
+            own = rows[at == nodes[place]]
+            np.add.at(expected[place, slot], (own[:, 29], own[:, tried]), own[:, -1])
+        assert np.array_equal(growth.histograms(0, nodes, draws), expected)
+
+        levels.append(splits := growth.choose(0, nodes, expected))
+        for node, tested, cut in np.column_stack(splits[:3])[splits.inputs >= 0]:
+            at[at == node] = 2 * node + (rows[at == node, tested] > cut)
+        is_open = growth.is_open(splits)
+        nodes, draws = splits.children[is_open], draws.descend(splits, is_open)
+        ends = np.setdiff1d(at[is_drawn], np.concatenate([level.nodes for level in levels]))
+        for node, own in zip(ends, router.rows_at(levels, ends, is_drawn), strict=True):
+            assert np.array_equal(own, np.flatnonzero(at == node))
+    assert len(levels) == 9

@@ -89,3 +89,10 @@ def test_a_feature_table_is_read_only_if_named_and_up_to_date(spark, tables):
     finally:
         spark.conf.unset(FEATURES_DIR_SETTING)
     assert prepare.prepare_splits(spark, data_dir).count() == len(grown)
+
+
+def test_the_tasks_that_walk_accounts_grow_in_number_and_not_in_size(spark, dimensions, as_if_huge):
+    history = [transaction(number, account_id=f"acct_{number // 2:06d}") for number in range(600)]
+    features = behavioral_features(frame(spark, history), dimensions[0])
+    sizes = features.rdd.glom().map(len).collect()
+    assert sum(sizes) == len(history) and max(sizes) <= 36

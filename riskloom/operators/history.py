@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.features import behavioral_features
 from riskloom.operators.ordered import running, total
-from riskloom.operators.skew import HeavyKeys, having_keys, lookup
+from riskloom.operators.skew import HeavyKeys, having_keys, lacking_keys, sieved
 from riskloom.schemas import FEATURES, RAW_FIELDS
 from riskloom.sources.scratch import stage
 
@@ -29,18 +29,18 @@ def merge(history: DataFrame, batch: DataFrame) -> DataFrame:
 
 def untouched(history: DataFrame, batch: DataFrame) -> DataFrame:
     """The rows of ``history`` whose id is not in ``batch``."""
-    return history.join(batch.select("transaction_id"), "transaction_id", "left_anti")
+    return lacking_keys(history, batch, "transaction_id")
 
 
 def incremental_features(batch: DataFrame, history: DataFrame, accounts: DataFrame, cities: DataFrame) -> DataFrame:
     """Features of the batch's rows as they would be over the merged history.
 
-    Only the histories of the batch's accounts are shuffled. A late row takes its place in time order.
+    Only the histories of the batch's accounts are shuffled, and only once. A late row takes its place in time order.
     """
     batch = batch.select(*RAW_FIELDS)
     heavy = HeavyKeys.of(history.select("account_id").union(batch.select("account_id")), "account_id")
-    touched = batch.select("account_id").distinct()
-    earlier = lookup(history, touched, "account_id", spread_by="transaction_id", how="left_semi", heavy=heavy)
+    # The few other accounts that pass the sieve have no row in the batch, and so none in the result.
+    earlier = sieved(history, batch.select("account_id").dropna(), "account_id")
     merged = (
         untouched(earlier, batch)
         .selectExpr(*RAW_FIELDS, "false as _in_batch")

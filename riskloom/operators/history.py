@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators.features import behavioral_features
 from riskloom.operators.ordered import running, total
-from riskloom.operators.skew import HeavyKeys, having_keys, lacking_keys, sieved
+from riskloom.operators.skew import HeavyKeys, having_keys, is_small, lacking_keys, sieved
 from riskloom.schemas import FEATURES, RAW_FIELDS
 from riskloom.sources.scratch import stage
 
@@ -17,14 +19,17 @@ RESTATEMENT_TOLERANCE = 1e-4
 _CONTENT = f"struct({', '.join(RAW_FIELDS[1:])})"
 
 
-def merge(history: DataFrame, batch: DataFrame) -> DataFrame:
-    """Upsert ``batch`` by transaction id. ``outcome`` is inserted, updated, unchanged or kept."""
-    old = history.selectExpr("transaction_id", f"{_CONTENT} as _old")
-    outcome = f"case when _old is null then 'inserted' when _old = {_CONTENT} then 'unchanged' else 'updated' end"
-    # Unlike a full outer join, these let Spark leave the history unshuffled when the batch is small.
-    overlap = old.join(batch.select("transaction_id"), "transaction_id", "left_semi")
-    incoming = batch.join(overlap, "transaction_id", "left").selectExpr(*RAW_FIELDS, f"{outcome} as outcome")
-    return untouched(history, batch).selectExpr(*RAW_FIELDS, "'kept' as outcome").unionByName(incoming)
+def merge(history: DataFrame, batch: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """Upsert ``batch`` by transaction id. ``outcome`` is inserted, updated, unchanged or kept.
+
+    The history's ``carried`` columns stay with their id, and are null for a new one.
+    """
+    old = history.selectExpr("transaction_id", f"{_CONTENT} as _was", *carried)
+    outcome = f"case when _was is null then 'inserted' when _was = {_CONTENT} then 'unchanged' else 'updated' end"
+    # Unlike a full outer join, these leave the history unshuffled.
+    overlap, columns = sieved(old, batch, "transaction_id"), (*RAW_FIELDS, *carried)
+    incoming = batch.join(overlap, "transaction_id", "left").selectExpr(*columns, f"{outcome} as outcome")
+    return untouched(history, batch).selectExpr(*columns, "'kept' as outcome").unionByName(incoming)
 
 
 def untouched(history: DataFrame, batch: DataFrame) -> DataFrame:
@@ -58,16 +63,19 @@ def feature_changes(stored: DataFrame, batch: DataFrame, accounts: DataFrame, ci
     batch = batch.select(*RAW_FIELDS)
     left_behind = having_keys(stored, batch, "transaction_id").select("account_id")
     touched = stage(batch.select("account_id").union(left_behind).distinct())
-    before = stage(having_keys(stored, touched, "account_id"))
-    after = behavioral_features(stage(merge(before, batch)), accounts, cities)
+    values = f"struct({', '.join(FEATURES)})"
+    # Rows take their stored features along, which spares sorting both whole tables for a join by id.
+    before = having_keys(stored, touched, "account_id").selectExpr(*RAW_FIELDS, f"{values} as _old")
+    before = before if is_small(touched) else stage(before)
+    heavy = HeavyKeys.of(before.select("account_id").union(batch.select("account_id")), "account_id")
+    after = behavioral_features(merge(before, batch, carried=["_old"]), accounts, cities, heavy)
     has_moved = " or ".join(
         f"coalesce(abs({name} - _old.{name}) > {RESTATEMENT_TOLERANCE}d, not {name} <=> _old.{name})"
         for name in FEATURES
     )
-    is_upserted, values = "outcome in ('inserted', 'updated')", f"struct({', '.join(FEATURES)})"
+    is_upserted = "outcome in ('inserted', 'updated')"
     return (
-        after.join(before.selectExpr("transaction_id", f"{values} as _old"), "transaction_id", "left")
-        .where(f"{is_upserted} or not {values} <=> _old")
+        after.where(f"{is_upserted} or not {values} <=> _old")
         .withColumn("outcome", F.expr(f"if({is_upserted}, outcome, if({has_moved}, 'restated', 'kept'))"))
         .select(*RAW_FIELDS, *FEATURES, "outcome")
     )

@@ -28,6 +28,13 @@ def test_untouched_rows_are_exact_with_null_repeated_and_narrower_ids(spark, as_
     assert sorted(row.line for row in history.untouched(rows, batch).collect()) == [0, 1, 4, 5, 7]
 
 
+def test_feature_changes_shuffle_the_stored_rows_once(spark, recomputed, as_if_huge):
+    stored = stage(behavioral_features(frame(spark, STORED)))
+    changes = history.feature_changes(stored, frame(spark, BATCH), None, None)
+    assert rows_shuffled(changes, "transaction_id") <= len(STORED) + 3 * len(BATCH) + 4
+    assert_same(changes.drop("outcome"), recomputed.exceptAll(stored))
+
+
 def test_continued_features_shuffle_the_history_once(spark, recomputed, as_if_huge):
     batch = frame(spark, BATCH)
     features = history.incremental_features(batch, frame(spark, STORED), None, None)

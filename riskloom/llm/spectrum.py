@@ -110,7 +110,8 @@ def _converge(matrix: np.ndarray, bracket: _Slice, found: np.ndarray) -> tuple[f
         elif np.linalg.norm(matrix @ vector - quotient * vector) <= (1 + len(found)) * bracket.resolution:
             return quotient, vector
         else:
-            shift = quotient
+            # A shift right on a repeated eigenvalue would magnify the found vector, and its error, above the new one.
+            shift = quotient + bracket.resolution * (abs(quotient - shift) < bracket.resolution / 2)
     raise ModelError(f"eigenvector number {len(found) + 1} of the covariance did not converge")
 
 

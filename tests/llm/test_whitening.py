@@ -4,7 +4,7 @@ import math
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -32,6 +32,7 @@ def embeddings(spark, vectors, kind="float"):
 
 
 @given(st.lists(EIGENVALUES, min_size=1, max_size=20), st.integers(0, 5))
+@example([1 + 1e-13, 0.93359375, 0, 1 + 1e-13, 0.5, 3, 3, 2.46875], 1)
 @settings(max_examples=400, deadline=None, database=None)
 def test_eigenpairs_with_ties_clusters_and_zeros(values, seed):
     matrix = with_spectrum(values, seed)

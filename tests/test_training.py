@@ -220,3 +220,13 @@ def test_sequence_tuning_saves_the_winner_with_its_length(spark, larger_sample_d
     test = score_history(model, data.features, data.split.holds("test")).toPandas()
     assert best["test_auc_pr"] == pytest.approx(brute_force.average_precision(test.y_true, test.score))
     assert best["test_recall"] == pytest.approx(test.flagged[test.y_true == 1].mean())
+
+
+def test_sequence_tuning_deals_the_rows_once_and_fits_the_same_models(spark, larger_sample_dir, data, monkeypatch):
+    staged, models, stage, fit = [], {}, sequence.stage, sequence.fit
+    monkeypatch.setattr(sequence, "stage", lambda rows, **how: staged.append(1) or stage(rows, **how))
+    monkeypatch.setattr(sequence, "fit", lambda *given: models.setdefault(given[1].sequence_length, fit(*given)))
+    training.tune_sequence_model(spark, larger_sample_dir, hidden_sizes=(2,), sequence_lengths=(2, 5))
+    assert len(staged) == 1
+    alone = fit(data, sequence.Settings(sequence_length=2, hidden_units=2))
+    assert np.array(models[2].model.gate_weights) == pytest.approx(np.array(alone.model.gate_weights), abs=1e-9)

@@ -26,6 +26,8 @@ def score_rows(model: Model, features: DataFrame) -> DataFrame:
 
 def score_history(model: Model, features: DataFrame, wanted: Column | None = None) -> DataFrame:
     """Like ``score_rows`` for any model, given whole histories. Only the ``wanted`` rows are scored."""
+    if model.algorithm == "lstm" and wanted is not None:
+        features = sequence.within_reach(features, wanted, model.sequence_length)
     wanted = F.lit(True) if wanted is None else wanted
     if model.algorithm == "lstm":
         return _flag(model, sequence.score(model, features, wanted))

@@ -29,6 +29,7 @@ from riskloom.models.training_set import TrainingSet
 from riskloom.models.vectors import as_matrix, sum_of_parts
 from riskloom.operators.sampling import sample_histories
 from riskloom.operators.sequences import SEQUENCE_LENGTH, step_blocks
+from riskloom.operators.skew import sieved
 from riskloom.schemas import MODEL_INPUTS
 from riskloom.sources.scratch import stage
 
@@ -178,6 +179,14 @@ def score(model: Model, features: DataFrame, wanted: Column) -> DataFrame:
     return blocks.mapInArrow(score_partition, f"{features.schema.toNullable().toDDL()}, score double")
 
 
+def within_reach(features: DataFrame, wanted: Column, length: int) -> DataFrame:
+    """All rows in the windows of the ``wanted`` ones, and few others. The rest are dropped before any shuffle."""
+    stretch = f"account_txn_seq_num div {length}"
+    reached = features.where(wanted).selectExpr("account_id", f"explode(array({stretch} - 1, {stretch})) as _at")
+    keyed = features.withColumn("_stretch", F.xxhash64("account_id", F.expr(stretch)))
+    return sieved(keyed, reached.select(F.xxhash64("account_id", "_at").alias("_stretch")), "_stretch").drop("_stretch")
+
+
 def _pack_share(key: tuple, rows: pa.Table) -> pa.Table:
     """One shard's rows for one turn as a single value, so that a turn needs no shuffle and converts no rows."""
     rows = rows.sort_by([(name, "ascending") for name in _BLOCK_ORDER])

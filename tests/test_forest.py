@@ -109,3 +109,15 @@ def test_rows_are_routed_and_counted_alike_on_every_path(monkeypatch, crowd_rows
         for node, own in zip(ends, router.rows_at(levels, ends, is_drawn), strict=True):
             assert np.array_equal(own, np.flatnonzero(at == node))
     assert len(levels) == 9
+
+
+def test_a_binned_row_takes_three_words_even_with_values_beyond_all_cuts(data):
+    rows, sizes = narrow(data.part("train"), data.fills), (data.weights.n_legitimate, data.weights.n_fraud)
+    binning = Binning.fit(rows, sizes, 32)
+    assert binning.row_type["code"].itemsize == 12
+    rows = rows.withColumn("amount", F.expr("if(draw % 7 = 0, double('nan'), amount)"))
+    table, blocks = rows.toArrow(), binning.blocks(rows).toArrow()["block"].to_pylist()
+    inputs = with_flags(numbers_of(table), table["category"])
+    expected = [*map(np.searchsorted, binning.cuts, np.nan_to_num(inputs, nan=1e300)), table["label"].to_numpy()]
+    codes = np.frombuffer(b"".join(blocks), binning.row_type)["code"].T
+    assert np.array_equal(binning.fields.unpack(codes)[:-1], expected)

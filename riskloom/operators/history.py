@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.operators.distant_past import condensed, renumbered
 from riskloom.operators.features import behavioral_features
+from riskloom.operators.frames import union_all
 from riskloom.operators.ordered import running, total
 from riskloom.operators.skew import HeavyKeys, having_keys, is_small, lacking_keys, sieved
 from riskloom.schemas import FEATURES, RAW_FIELDS
@@ -40,18 +42,16 @@ def untouched(history: DataFrame, batch: DataFrame) -> DataFrame:
 def incremental_features(batch: DataFrame, history: DataFrame, accounts: DataFrame, cities: DataFrame) -> DataFrame:
     """Features of the batch's rows as they would be over the merged history.
 
-    Only the histories of the batch's accounts are shuffled, and only once. A late row takes its place in time order.
+    Of the batch's accounts, only the recent rows are shuffled whole, and the distant past as counts. A late row takes
+    its place in time order.
     """
     batch = batch.select(*RAW_FIELDS)
-    heavy = HeavyKeys.of(history.select("account_id").union(batch.select("account_id")), "account_id")
     # The few other accounts that pass the sieve have no row in the batch, and so none in the result.
     earlier = sieved(history, batch.select("account_id").dropna(), "account_id")
-    merged = (
-        untouched(earlier, batch)
-        .selectExpr(*RAW_FIELDS, "false as _in_batch")
-        .unionByName(batch.withColumn("_in_batch", F.lit(True)))
-    )
-    return behavioral_features(merged, accounts, cities, heavy).where("_in_batch").drop("_in_batch")
+    past = condensed(untouched(earlier, batch).select(*RAW_FIELDS), batch)
+    merged = stage(union_all([batch.withColumn("_in_batch", F.lit(True)), past]))
+    features = behavioral_features(merged.select(*RAW_FIELDS, "_in_batch"), accounts, cities)
+    return renumbered(features.where("_in_batch").drop("_in_batch"), merged)
 
 
 def feature_changes(stored: DataFrame, batch: DataFrame, accounts: DataFrame, cities: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from riskloom.models.binning import Binning
 from riskloom.models.packed_rows import narrow, numbers_of, with_flags
 from riskloom.models.training_set import TrainingSet
 from riskloom.models.tree_growth import Draws, Growth
-from riskloom.plans import steps
+from riskloom.plans import steps, training
 from riskloom.sources.workspace import Workspace
 from tests.compare import assert_same
 from tests.rows import collected
@@ -121,3 +121,10 @@ def test_a_binned_row_takes_three_words_even_with_values_beyond_all_cuts(data):
     expected = [*map(np.searchsorted, binning.cuts, np.nan_to_num(inputs, nan=1e300)), table["label"].to_numpy()]
     codes = np.frombuffer(b"".join(blocks), binning.row_type)["code"].T
     assert np.array_equal(binning.fields.unpack(codes)[:-1], expected)
+
+
+def test_tuning_bins_the_train_rows_once(spark, larger_sample_dir, monkeypatch):
+    passes, blocks = [], Binning.blocks
+    monkeypatch.setattr(Binning, "blocks", lambda *given: passes.append(1) or blocks(*given))
+    assert training.tune_random_forest(spark, larger_sample_dir, max_depths=(2,), n_trees=2).count() == 2
+    assert len(passes) == 1

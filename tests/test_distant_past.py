@@ -5,7 +5,7 @@ from datetime import timedelta
 import pytest
 
 from riskloom.operators import history
-from riskloom.plans import drift
+from riskloom.plans import drift, features
 from tests import brute_force
 from tests.compare import assert_rows
 from tests.rows import ACCOUNTS, CITIES, START, awkward_history, frame, lake_record, transaction
@@ -14,6 +14,7 @@ LONG_HISTORY = [transaction(at, START + timedelta(hours=6 * at), amount=1.0 + at
 
 JOBS = [
     drift.drift_injected_shift,
+    features.snapshot_upsert,
 ]
 
 

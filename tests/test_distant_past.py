@@ -15,6 +15,7 @@ LONG_HISTORY = [transaction(at, START + timedelta(hours=6 * at), amount=1.0 + at
 JOBS = [
     drift.drift_injected_shift,
     features.snapshot_upsert,
+    drift.drift_categorical,
 ]
 
 

@@ -100,7 +100,9 @@ def compare_periods(baseline: DataFrame, current: DataFrame, keys: Sequence[str]
             _sum_through=total("base * value"),
             _base_sum=group_total("base * value"),
             _nearest=highest("if(base > 0, struct(value, base), null)"),
-        ).where("base_n > 0")
+        )
+        .where("base_n > 0")
+        .withColumn("_nearest", F.expr("if(now is not null, _nearest, null)"))
     )
     base = by_value.where("base is not null")
     now = by_value.where("now is not null").selectExpr(
@@ -115,7 +117,9 @@ def compare_periods(baseline: DataFrame, current: DataFrame, keys: Sequence[str]
     pieces = base.selectExpr(
         *keys, "double(base_through - base) as _rank", "struct(value, base_through, _sum_through) as _line"
     )
-    readings = now.selectExpr(*keys, period, "value", "stack(3, _a, 1, _b, 1, _c, -2) as (_rank, _weight)")
+    # Except where the two distributions cross, c is a or b and needs no reading of its own.
+    ranks = "_a, if(_c = _a, -1, 1), _b, if(_c = _b, -1, 1), _c, if(_c in (_a, _b), 0, -2)"
+    readings = now.selectExpr(*keys, period, "value", f"stack(3, {ranks}) as (_rank, _weight)").where("_weight != 0")
     area = "_weight * (_on._sum_through + (_rank - _on.base_through) * _on.value - _rank * value)"
     areas = (
         running(pieces.unionByName(readings, allowMissingColumns=True), keys, ["_rank", period], _on=highest("_line"))

@@ -16,6 +16,7 @@ JOBS = [
     drift.drift_injected_shift,
     features.snapshot_upsert,
     drift.drift_categorical,
+    drift.drift_by_day,
 ]
 
 

@@ -17,6 +17,7 @@ from riskloom.sources.tables import small_table
 from riskloom.sources.workspace import Workspace
 from tests import brute_force
 from tests.compare import assert_rows, run_sql
+from tests.plans import rows_shuffled
 from tests.rows import collected
 
 
@@ -99,3 +100,10 @@ def test_drift_is_reported_and_raises_an_alert(spark, sample_dir, out_dir):
     verdict = {"drifted_column_count": 29, "drifted_column_share": 1.0, "drift_detected": True}
     assert workspace.last_report("drift_verdict") == verdict
     assert_rows(workspace.journal("drift_alerts").read(), [verdict])
+
+
+def test_a_period_that_never_crosses_the_baseline_needs_two_readings_for_a_value(spark):
+    current = series(spark, x=range(20, 60)).selectExpr("*", "1 as day")
+    compared = drift.compare_periods(series(spark, x=range(40)), current, ["name"], "day")
+    assert rows_shuffled(compared, "_weight") == 40 + 2 * 40
+    assert_rows(compared, [{"distance": 20.0}])

@@ -17,6 +17,7 @@ JOBS = [
     features.snapshot_upsert,
     drift.drift_categorical,
     drift.drift_by_day,
+    drift.drift_numeric_approx,
 ]
 
 

@@ -18,6 +18,7 @@ JOBS = [
     drift.drift_categorical,
     drift.drift_by_day,
     drift.drift_numeric_approx,
+    drift.drift_small_baseline,
 ]
 
 

@@ -19,6 +19,7 @@ JOBS = [
     drift.drift_by_day,
     drift.drift_numeric_approx,
     drift.drift_small_baseline,
+    drift.drift_numeric,
 ]
 
 

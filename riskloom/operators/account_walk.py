@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.frames import union_all
 from riskloom.operators.ordered import Scan, running, total
-from riskloom.operators.skew import overlapping_blocks
+from riskloom.operators.skew import in_pieces, overlapping_blocks
 from riskloom.sources.scratch import stage
 
 RECENT_AMOUNTS = 5
@@ -67,6 +67,7 @@ def walk_in_pieces(
     entries have only the order columns, so scans must take their values from other columns.
     """
     staged = stage(rows)
+    n_pieces = staged.count() // piece_rows
     # At equal times departures come first, and a first use comes just before its own row.
     entries = [staged.withColumns({"_is_current": F.lit(True), "_is_row": F.lit(True)})]
     for name, width in widths.items():
@@ -84,6 +85,7 @@ def walk_in_pieces(
         ["account_id"],
         [order[0], "_is_current", *order[1:], "_is_row"],
         like=union_all(entries),
+        n_tasks=n_pieces,
         _position=total("int(_is_row)"),
         **{count: total(f"coalesce({flag}, 0)") for flag, count in NOVELTY.values()},
         **{name: total(f"int(_is_row) - coalesce({name}, 0)") for name in widths},
@@ -91,8 +93,9 @@ def walk_in_pieces(
     ).where("_is_row")
 
     block = Window.partitionBy("account_id", "_block").orderBy("_position")
+    blocks = overlapping_blocks(counted, "_position", piece_rows, RECENT_AMOUNTS)
     return (
-        overlapping_blocks(counted, "_position", piece_rows, RECENT_AMOUNTS)
+        in_pieces(blocks, n_pieces, "account_id", "_block")
         .withColumns({flag: F.col(count) - F.lag(count, 1, 0).over(block) for flag, count in NOVELTY.values()})
         .withColumns(_look_back(block))
         .where("not _is_copy")

@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from riskloom.functions.times import ISO_JSON_OPTIONS
 from riskloom.operators.frames import null_safe_join
-from riskloom.operators.skew import HEAVY_PIECES, MIN_PIECE_ROWS, sample_pieces
+from riskloom.operators.skew import HEAVY_PIECES, MIN_PIECE_ROWS, in_pieces, sample_pieces
 
 # Without keys all other cores would stand idle, so smaller pieces pay.
 MIN_UNKEYED_PIECE_ROWS = 10_000
@@ -90,12 +90,18 @@ def following(value: str) -> Scan:
 
 
 def running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], like: DataFrame | None = None, **scans: Scan
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    like: DataFrame | None = None,
+    n_tasks: int | None = None,
+    **scans: Scan,
 ) -> DataFrame:
     """Add one column per scan, computed over each group of ``keys`` in ascending ``order``.
 
     ``rows`` is counted and sampled first, and read twice more if a group must be cut, so it should
     be cheap to read. Otherwise pass ``like``: cheap rows whose keys and order are spread similarly.
+    The ranges are sorted by about ``n_tasks`` tasks, or else by as many as Spark chooses.
     """
     cuts = _Cuts.find(rows if like is None else like, keys, order)
     if cuts is None:
@@ -111,7 +117,9 @@ def running(
         .select(*keys, "_piece", *(scan.across(name, between).alias(f"_given_{name}") for name, scan in scans.items()))
     )
     inside = Window.partitionBy(*keys, "_piece").orderBy(*order)
-    own = cuts.number_pieces(rows).withColumns({name: scan.within(inside) for name, scan in scans.items()})
+    ranges = cuts.number_pieces(rows)
+    ranges = in_pieces(ranges, n_tasks, *keys, "_piece") if n_tasks else ranges
+    own = ranges.withColumns({name: scan.within(inside) for name, scan in scans.items()})
     return (
         null_safe_join(own, F.broadcast(given), [*keys, "_piece"], "left")
         .withColumns({name: scan.combine(F.col(name), F.col(f"_given_{name}")) for name, scan in scans.items()})

@@ -96,3 +96,9 @@ def test_the_tasks_that_walk_accounts_grow_in_number_and_not_in_size(spark, dime
     features = behavioral_features(frame(spark, history), dimensions[0])
     sizes = features.rdd.glom().map(len).collect()
     assert sum(sizes) == len(history) and max(sizes) <= 36
+
+
+def test_the_tasks_that_walk_one_busy_account_grow_in_number_and_not_in_size(spark, as_if_huge):
+    history = [transaction(number, START + timedelta(hours=number)) for number in range(480)]
+    sizes = behavioral_features(frame(spark, history)).rdd.glom().map(len).collect()
+    assert sum(sizes) == len(history) and max(sizes) <= 60

@@ -4,11 +4,12 @@ from datetime import timedelta
 
 import pytest
 
-from riskloom.plans import release, steps
+from riskloom.plans import release, scoring, steps
 from tests.rows import START, transaction
 
 JOBS = [
     release.roll_back_and_rescore,
+    scoring.score_requests,
 ]
 
 

@@ -10,6 +10,7 @@ from tests.rows import START, transaction
 JOBS = [
     release.roll_back_and_rescore,
     scoring.score_requests,
+    scoring.stream_score_requests,
 ]
 
 

@@ -20,6 +20,7 @@ JOBS = [
     drift.drift_numeric_approx,
     drift.drift_small_baseline,
     drift.drift_numeric,
+    drift.drift_report,
 ]
 
 

@@ -34,9 +34,9 @@ def merge(history: DataFrame, batch: DataFrame, carried: Sequence[str] = ()) ->
     return untouched(history, batch).selectExpr(*columns, "'kept' as outcome").unionByName(incoming)
 
 
-def untouched(history: DataFrame, batch: DataFrame) -> DataFrame:
-    """The rows of ``history`` whose id is not in ``batch``."""
-    return lacking_keys(history, batch, "transaction_id")
+def untouched(history: DataFrame, batch: DataFrame, reread: bool = False) -> DataFrame:
+    """The rows of ``history`` whose id is not in ``batch``. With ``reread``, reading them shuffles none again."""
+    return lacking_keys(history, batch, "transaction_id", reread)
 
 
 def incremental_features(batch: DataFrame, history: DataFrame, accounts: DataFrame, cities: DataFrame) -> DataFrame:
@@ -47,8 +47,8 @@ def incremental_features(batch: DataFrame, history: DataFrame, accounts: DataFra
     """
     batch = batch.select(*RAW_FIELDS)
     # The few other accounts that pass the sieve have no row in the batch, and so none in the result.
-    earlier = sieved(history, batch.select("account_id").dropna(), "account_id")
-    past = condensed(untouched(earlier, batch).select(*RAW_FIELDS), batch)
+    earlier = sieved(history, batch.select("account_id").dropna(), "account_id", reread=True)
+    past = condensed(untouched(earlier, batch, reread=True).select(*RAW_FIELDS), batch)
     merged = stage(union_all([batch.withColumn("_in_batch", F.lit(True)), past]))
     features = behavioral_features(merged.select(*RAW_FIELDS, "_in_batch"), accounts, cities)
     return renumbered(features.where("_in_batch").drop("_in_batch"), merged)

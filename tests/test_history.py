@@ -40,3 +40,17 @@ def test_continued_features_shuffle_the_history_once(spark, recomputed, as_if_hu
     features = history.incremental_features(batch, frame(spark, STORED), None, None)
     assert rows_shuffled(features, "amount") <= len(STORED) + len(BATCH)
     assert_same(features, recomputed.join(batch, "transaction_id", "left_semi"))
+
+
+def test_the_passes_over_a_history_do_not_repeat_its_join_by_id(spark, recomputed, as_if_huge, monkeypatch):
+    passed, condense = [], history.condensed
+    monkeypatch.setattr(history, "condensed", lambda rows, batch: passed.append(rows) or condense(rows, batch))
+    batch = frame(spark, BATCH)
+    features = history.incremental_features(batch, frame(spark, STORED), None, None)
+    assert [rows_shuffled(rows, column) for rows in passed for column in ("transaction_id", "bit_or")] == [0, 0]
+    assert_same(features, recomputed.join(batch, "transaction_id", "left_semi"))
+
+
+def test_rows_that_pass_a_full_sieve_by_chance_are_kept_for_rereading(spark, as_if_huge, monkeypatch):
+    monkeypatch.setattr("riskloom.operators.skew.SIEVE_WORDS", 1)
+    assert_same(history.untouched(frame(spark, STORED), frame(spark, BATCH), reread=True), frame(spark, STORED[2:]))

@@ -102,7 +102,10 @@ def drift_categorical(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, limit: float = DRIFT_LIMIT
 ) -> DataFrame:
     """Measure how far the shares of flags, categories and locations have moved from the whole train split."""
-    data, current = _sides(Workspace(spark, data_dir), lake_dir)
+    workspace = Workspace(spark, data_dir)
+    data, current = together(
+        spark, lambda: steps.train_inputs(workspace, ["location"]), lambda: _current(workspace, lake_dir)
+    )
     labels = ("merchant_category", "location")
     # Adding zero gives both zeros the same text.
     series = {name: f"string({name} + 0)" for name in drift.maybe_few_valued(data.train_matrix)}
@@ -114,7 +117,7 @@ def drift_categorical(
         return matrix.selectExpr(f"stack({len(series)}, {cells}) as (input_name, value)")
 
     return (
-        drift.compare_shares(values(data.part("train")), values(current), ["input_name"])
+        drift.compare_shares(values(data.features), values(current), ["input_name"])
         .where((F.col("n_values") <= FEW_VALUES) | F.col("input_name").isin(*labels))
         .withColumn("drifted", F.col("drift_score") >= limit)
     )

@@ -17,6 +17,7 @@ from riskloom.operators import drift, evaluation, sampling
 from riskloom.operators.drift import DRIFT_LIMIT, FEW_VALUES
 from riskloom.operators.matrix import Fills, input_name, input_values, model_matrix
 from riskloom.operators.skew import lookup
+from riskloom.operators.train_inputs import INPUT_SOURCES
 from riskloom.plans import steps
 from riskloom.schemas import MODEL_INPUTS
 from riskloom.sources import files
@@ -30,6 +31,7 @@ BASELINE_ROWS = 100_000
 BASELINE_SEED = 42
 
 _INPUT = ["input_index"]
+_DAY = "date(timestamp) as dt"
 
 
 @releases_scratch
@@ -83,7 +85,7 @@ def drift_numeric_approx(
 
     def store_summary() -> None:
         if summary_dir is None and not files.exists(spark, files.join(folder, "matrix.json")):
-            data = steps.training_set(workspace, train_only=True)
+            data = steps.train_inputs(workspace)
             workspace.write("drift_summary/cells", drift.summarize(data.train_matrix))
             files.write_json(spark, files.join(folder, "matrix.json"), data.fills.to_record())
 
@@ -163,7 +165,7 @@ def drift_injected_shift(
 def drift_by_day(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Report drift for each day of the new batch on its own, so that a recent shift is not diluted."""
     data, current = _sides(Workspace(spark, data_dir), lake_dir)
-    daily = input_values(model_matrix(current, data.fills, ["date(timestamp) as dt"]), ["dt"])
+    daily = input_values(model_matrix(current, data.fills, ["dt"]), ["dt"])
     judged = drift.with_scores(drift.compare_periods(input_values(data.train_matrix), daily, _INPUT, "dt"))
     return drift.with_verdict(judged, by=["dt"]).select(
         "dt", input_name(), "method", "n_current", "drift_score", "drifted", "drifted_column_count", "drift_detected"
@@ -242,7 +244,7 @@ def _sides(workspace: Workspace, lake_dir: str | None) -> tuple[TrainingSet, Dat
 
 
 def _current(workspace: Workspace, lake_dir: str | None) -> DataFrame:
-    return stage(steps.lake_features(workspace, lake_dir))
+    return stage(steps.lake_features(workspace, lake_dir).selectExpr(_DAY, "location", *INPUT_SOURCES))
 
 
 def _compare(baseline: DataFrame, **currents: DataFrame) -> DataFrame:

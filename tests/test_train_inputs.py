@@ -36,3 +36,15 @@ def test_shares_are_compared_without_writing_train_ids_or_times(spark, data_dir,
     (location,) = drift.drift_categorical(spark, data_dir).where("input_name = 'location'").collect()
     assert written["location"] == location.n_baseline == 326
     assert not IDS_AND_TIMES & written.keys()
+
+
+def test_summaries_are_made_without_writing_ids_or_times_of_either_side(spark, data_dir, monkeypatch):
+    sides, summarize = [], drift.drift.summarize
+
+    def noting(matrix, grid=None):
+        sides.append(spark.read.parquet(*matrix.inputFiles()))
+        return summarize(matrix, grid)
+
+    monkeypatch.setattr(drift.drift, "summarize", noting)
+    drift.drift_numeric_approx(spark, data_dir)
+    assert [(side.count(), IDS_AND_TIMES.intersection(side.columns)) for side in sides] == [(326, set()), (10, set())]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.hashing import seeded_digest
@@ -38,15 +38,18 @@ def sample_rows(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
     if n_rows <= size:
         return rows
     hashed = rows.withColumn("_digest", seeded_digest(F.col(key), seed))
-    # Digests are uniform, so the sample all but surely lies in this lowest part of their range.
-    share = (size + 6 * math.sqrt(size) + 20) / n_rows
-    if share < 1:
-        likely = hashed.where(F.col("_digest") < f"{int(share * 2**64):016x}")
-        hashed = likely if likely.count() >= size else hashed
+    likely = hashed.where(may_be_sampled(F.col("_digest"), size, n_rows))
+    hashed = likely if likely.count() >= size else hashed
     ranked = running(hashed, [], ["_digest", key], _rank=total())
     return ranked.where(F.col("_rank") <= size).drop("_digest", "_rank")
 
 
+def may_be_sampled(digest: Column, size: int, n_rows: int) -> Column:
+    """Whether a uniform ``digest`` is in the lowest part of its range, which all but surely holds the sample."""
+    n_likely = size + 6 * math.sqrt(size) + 20
+    return digest < f"{int(n_likely / n_rows * 2**64):016x}" if n_likely < n_rows else F.lit(True)
+
+
 def sample_histories(transactions: DataFrame, size: int, seed: int) -> DataFrame:
     """Every transaction of ``size`` accounts, each of which had the same chance to be drawn."""
     account_ids = stage(transactions.select("account_id").distinct())

@@ -9,8 +9,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from riskloom.operators.matrix import Fills, model_matrix
+from riskloom.functions.hashing import seeded_digest
+from riskloom.operators.matrix import FILLED_FEATURES, Fills, model_matrix
+from riskloom.operators.sampling import may_be_sampled, sample_rows
 from riskloom.schemas import FEATURES
 from riskloom.sources.scratch import stage
 
@@ -30,6 +33,21 @@ class TrainInputs:
         staged = stage(train_features.select(*keep, *INPUT_SOURCES))
         return cls(staged, Fills.fit(staged))
 
+    @classmethod
+    def sample(cls, train_features: DataFrame, n_rows: int, size: int, seed: int) -> TrainInputs:
+        """The ``sample_rows`` of about ``n_rows`` train rows, with their ids. The fills are those of all rows.
+
+        Of a row that has no chance to be drawn, only the filled features are staged. Should that leave too few
+        rows, all are staged after all, so no result depends on ``n_rows``.
+        """
+        key = "transaction_id"
+        row = F.when(may_be_sampled(seeded_digest(F.col(key), seed), size, n_rows), F.struct(key, *INPUT_SOURCES))
+        staged = stage(train_features.select(*FILLED_FEATURES, row.alias("_row")))
+        candidates = staged.where("_row is not null").select("_row.*")
+        if candidates.count() < min(size, staged.count()):
+            candidates = stage(train_features.select(key, *INPUT_SOURCES))
+        return cls(sample_rows(candidates, key, size, seed), Fills.fit(staged))
+
     @property
     def train_matrix(self) -> DataFrame:
         """The 29 inputs of the rows."""

@@ -129,14 +129,16 @@ def drift_small_baseline(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, size: int = 1_000
 ) -> DataFrame:
     """Test each input for drift at the 5% level, as suits a baseline of at most 1,000 rows."""
-    data, current = _sides(Workspace(spark, data_dir), lake_dir)
+    workspace = Workspace(spark, data_dir)
+    data, current = together(
+        spark, lambda: steps.train_sample(workspace, size, BASELINE_SEED), lambda: _current(workspace, lake_dir)
+    )
 
     def rounded(features: DataFrame) -> DataFrame:
         values = input_values(model_matrix(features, data.fills))
         return values.withColumn("value", F.expr("if(value = rint(value), value, round(value, 6))"))
 
-    baseline = sampling.sample_rows(data.part("train"), "transaction_id", size, BASELINE_SEED)
-    tested = drift.significance_tests(drift.compare(rounded(baseline), {"now": rounded(current)}, _INPUT))
+    tested = drift.significance_tests(drift.compare(rounded(data.features), {"now": rounded(current)}, _INPUT))
     return tested.select(input_name(), "method", "statistic", "critical_value", "drifted")
 
 

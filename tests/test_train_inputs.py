@@ -4,9 +4,14 @@ from datetime import timedelta
 
 import pytest
 
-from riskloom.operators.matrix import Fills
+from riskloom.operators.features import behavioral_features
+from riskloom.operators.matrix import FILLED_FEATURES, Fills
+from riskloom.operators.sampling import sample_rows
+from riskloom.operators.train_inputs import TrainInputs
 from riskloom.plans import drift
-from tests.rows import START, lake_record, transaction
+from riskloom.sources.scratch import stage
+from tests.compare import assert_same
+from tests.rows import START, frame, lake_record, transaction
 
 HISTORY = [transaction(at, START + timedelta(minutes=at * at), amount=1.0 + at % 17) for at in range(400)]
 IDS_AND_TIMES = {"transaction_id", "account_id", "device_id", "timestamp"}
@@ -48,3 +53,16 @@ def test_summaries_are_made_without_writing_ids_or_times_of_either_side(spark, d
     monkeypatch.setattr(drift.drift, "summarize", noting)
     drift.drift_numeric_approx(spark, data_dir)
     assert [(side.count(), IDS_AND_TIMES.intersection(side.columns)) for side in sides] == [(326, set()), (10, set())]
+
+
+def test_a_small_baseline_writes_only_the_filled_features_of_most_train_rows(spark, data_dir, written):
+    drift.drift_small_baseline(spark, data_dir, size=10)
+    assert {name: count for name, count in written.items() if count > 80} == dict.fromkeys(FILLED_FEATURES, 326)
+
+
+@pytest.mark.parametrize("n_rows", [0, 400, 10**9])
+def test_sample_and_fills_are_the_same_however_many_rows_were_expected(spark, n_rows):
+    features = stage(behavioral_features(frame(spark, HISTORY)))
+    sampled = TrainInputs.sample(features, n_rows, 10, seed=7)
+    assert_same(sampled.features, sample_rows(features, "transaction_id", 10, seed=7).select(sampled.features.columns))
+    assert sampled.fills == Fills(399 * 60.0, -1)

@@ -81,9 +81,16 @@ def group_highest(value: str) -> Scan:
 
 def following(value: str) -> Scan:
     """The next non-null value of an SQL expression after the row; null if none follows."""
+
+    def first(order: Sequence[str]) -> Column:
+        # An aggregate that holds a struct makes each task sort all the rows that it reads.
+        if list(order) == [value]:
+            return F.min(F.expr(value))
+        return F.min_by(F.expr(value), F.when(F.expr(value).isNotNull(), F.struct(*order)))
+
     return Scan(
         lambda window: F.expr(f"lead({value}) ignore nulls").over(window),
-        lambda order: F.min_by(F.expr(value), F.when(F.expr(value).isNotNull(), F.struct(*order))),
+        first,
         lambda summary, pieces: F.expr(f"lead({summary}) ignore nulls").over(pieces),
         F.coalesce,
     )

@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 from riskloom.concurrency import together
 from riskloom.functions.numeric import scale_to_cents
 from riskloom.functions.times import utc_now
-from riskloom.models.training_set import TrainingSet
 from riskloom.operators import drift, evaluation, sampling
 from riskloom.operators.drift import DRIFT_LIMIT, FEW_VALUES
 from riskloom.operators.matrix import Fills, input_name, input_values, model_matrix
 from riskloom.operators.skew import lookup
-from riskloom.operators.train_inputs import INPUT_SOURCES
+from riskloom.operators.train_inputs import INPUT_SOURCES, TrainInputs
 from riskloom.plans import steps
 from riskloom.schemas import MODEL_INPUTS
 from riskloom.sources import files
@@ -104,10 +103,7 @@ def drift_categorical(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, limit: float = DRIFT_LIMIT
 ) -> DataFrame:
     """Measure how far the shares of flags, categories and locations have moved from the whole train split."""
-    workspace = Workspace(spark, data_dir)
-    data, current = together(
-        spark, lambda: steps.train_inputs(workspace, ["location"]), lambda: _current(workspace, lake_dir)
-    )
+    data, current = _sides(Workspace(spark, data_dir), lake_dir, "location")
     labels = ("merchant_category", "location")
     # Adding zero gives both zeros the same text.
     series = {name: f"string({name} + 0)" for name in drift.maybe_few_valued(data.train_matrix)}
@@ -151,7 +147,7 @@ def drift_injected_shift(
     scaled = batch.withColumn("amount", scale_to_cents(F.col("amount"), factor))
     data, plain, shifted = together(
         spark,
-        lambda: steps.training_set(workspace, train_only=True),
+        lambda: steps.train_inputs(workspace),
         lambda: stage(steps.batch_features(workspace, batch)),
         lambda: stage(steps.batch_features(workspace, scaled)),
     )
@@ -239,9 +235,9 @@ def _export_baseline(workspace: Workspace, size: int, seed: int) -> DataFrame:
     return rows
 
 
-def _sides(workspace: Workspace, lake_dir: str | None) -> tuple[TrainingSet, DataFrame]:
-    """The train split, and the features of the clean lake batch."""
-    train_split = partial(steps.training_set, workspace, train_only=True)
+def _sides(workspace: Workspace, lake_dir: str | None, *keep: str) -> tuple[TrainInputs, DataFrame]:
+    """The train split with any further columns to ``keep``, and the features of the clean lake batch."""
+    train_split = partial(steps.train_inputs, workspace, keep)
     return tuple(together(workspace.spark, train_split, partial(_current, workspace, lake_dir)))
 
 

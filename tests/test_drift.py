@@ -107,3 +107,13 @@ def test_a_period_that_never_crosses_the_baseline_needs_two_readings_for_a_value
     compared = drift.compare_periods(series(spark, x=range(40)), current, ["name"], "day")
     assert rows_shuffled(compared, "_weight") == 40 + 2 * 40
     assert_rows(compared, [{"distance": 20.0}])
+
+
+def test_the_pieces_of_a_long_series_are_summed_up_without_a_sort(spark, as_if_huge, capsys):
+    draw = np.random.default_rng(3)
+    base, now = draw.normal(size=90), draw.normal(0.5, size=40)
+    compared = drift.compare(series(spark, x=base), {"now": series(spark, x=now)}, ["name"])
+    compared.explain()
+    plan = capsys.readouterr().out
+    assert "_piece" in plan and "SortAggregate" not in plan
+    assert_rows(compared, [{"distance": brute_force.wasserstein(base, now)}])

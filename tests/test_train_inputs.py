@@ -66,3 +66,9 @@ def test_sample_and_fills_are_the_same_however_many_rows_were_expected(spark, n_
     sampled = TrainInputs.sample(features, n_rows, 10, seed=7)
     assert_same(sampled.features, sample_rows(features, "transaction_id", 10, seed=7).select(sampled.features.columns))
     assert sampled.fills == Fills(399 * 60.0, -1)
+
+
+def test_distances_are_measured_without_writing_train_ids_or_times(spark, data_dir, written):
+    (amount,) = drift.drift_numeric(spark, data_dir).where("input_name = 'amount'").collect()
+    assert written["amount"] == amount.n_baseline == 326
+    assert not IDS_AND_TIMES & written.keys()

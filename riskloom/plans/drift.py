@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from riskloom.concurrency import together
 from riskloom.functions.numeric import scale_to_cents
 from riskloom.functions.times import utc_now
-from riskloom.operators import drift, evaluation, sampling
+from riskloom.operators import drift, evaluation
 from riskloom.operators.drift import DRIFT_LIMIT, FEW_VALUES
 from riskloom.operators.matrix import Fills, input_name, input_values, model_matrix
 from riskloom.operators.skew import lookup
@@ -228,9 +228,8 @@ def write_drift_report(workspace: Workspace, features: DataFrame, baseline: Data
 
 
 def _export_baseline(workspace: Workspace, size: int, seed: int) -> DataFrame:
-    data = steps.training_set(workspace, train_only=True)
-    sample = sampling.sample_rows(data.part("train"), "transaction_id", size, seed)
-    rows = workspace.write("drift_baseline/rows", model_matrix(sample, data.fills, ["transaction_id"]))
+    data = steps.train_sample(workspace, size, seed)
+    rows = workspace.write("drift_baseline/rows", model_matrix(data.features, data.fills, ["transaction_id"]))
     files.write_json(workspace.spark, workspace.path("drift_baseline", "matrix.json"), data.fills.to_record())
     return rows
 

@@ -72,3 +72,9 @@ def test_distances_are_measured_without_writing_train_ids_or_times(spark, data_d
     (amount,) = drift.drift_numeric(spark, data_dir).where("input_name = 'amount'").collect()
     assert written["amount"] == amount.n_baseline == 326
     assert not IDS_AND_TIMES & written.keys()
+
+
+def test_a_report_writes_only_the_filled_features_of_most_train_rows(spark, data_dir, written, monkeypatch):
+    monkeypatch.setattr(drift, "BASELINE_ROWS", 10)
+    assert drift.drift_report(spark, data_dir).count() == 29
+    assert {name: count for name, count in written.items() if count > 80} == dict.fromkeys(FILLED_FEATURES, 326)
